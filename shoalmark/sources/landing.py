@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from shoalmark.schemas import SNAPSHOT_KEY
 from shoalmark.sources.filesystem import Folder, escape_glob
-from shoalmark.sources.tables import empty_table, read_if_present, replace_partitions, restore_species_key
+from shoalmark.sources.tables import empty_table, replace_partitions, restore_species_key
 
 RECORDS_PER_FILE = 1_000
 
@@ -27,19 +27,21 @@ def write_landed(records: DataFrame, path: str, records_per_file: int = RECORDS_
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Every landed record: ``species_key``, ``ingest_date`` and ``record_json``."""
-    return restore_species_key(read_if_present(spark, path, _SCHEMA, "text"))
+    return _read_folders(spark, path, Folder(spark, path).subfolders("species_key=*/ingest_date=*"))
 
 
 def read_latest_landed(
     spark: SparkSession, path: str, species: Sequence[str], run_day: datetime.date | None = None
 ) -> DataFrame:
     """The species' records of one run day, or else of each one's latest. Files of other days are not even listed."""
-    wanted, latest = set(species), {}
-    for name in Folder(spark, path).subfolders(f"species_key=*/ingest_date={run_day or '*'}"):
-        key = unquote(name.split("/")[0].removeprefix("species_key="))
-        if key in wanted:
-            latest[key] = escape_glob(f"{path}/{name}")
-    if not latest:
+    oldest_first = Folder(spark, path).subfolders(f"species_key=*/ingest_date={run_day or '*'}")
+    latest = {unquote(name.split("/")[0].removeprefix("species_key=")): name for name in oldest_first}
+    return _read_folders(spark, path, [latest[key] for key in latest.keys() & set(species)])
+
+
+def _read_folders(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    if not names:
         return empty_table(spark, StructType.fromDDL(_SCHEMA))
-    lines = spark.read.load(list(latest.values()), format="text", schema=_SCHEMA, basePath=path)
-    return lines.select(*SNAPSHOT_KEY, "record_json")
+    folders = [escape_glob(f"{path}/{name}") for name in names]
+    lines = spark.read.load(folders, format="text", schema=_SCHEMA, basePath=path)
+    return restore_species_key(lines.select(*SNAPSHOT_KEY, "record_json"))
