@@ -11,6 +11,8 @@ from shoalmark.schemas import RECORD_FIELDS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 # Every field is read as text, so that a quoted number or a numeric date does not spoil its record.
 _RECORD_TYPE = "struct<" + ", ".join(f"{field.json_name}: string" for field in RECORD_FIELDS) + ">"
 
@@ -54,21 +56,30 @@ def page_length(body: ColumnOrName) -> Column:
     return _using(parsed, lambda page: F.when(page.isNotNull(), F.coalesce(F.array_size(page.results), F.lit(0))))
 
 
+def _blank_strings(text: ColumnOrName) -> Column:
+    """Empty the string values of valid JSON, but not its keys.
+
+    Read as text, a string loses its quotes and can pass for any type. Once emptied, it is the only empty text.
+    """
+    return F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")', "$1$2$3")
+
+
 def page_records(body: ColumnOrName) -> Column:
     """The elements of a valid page's ``results`` array, objects or not, each as one line of JSON.
 
-    Reading elements as text keeps their numbers and key order, but strips the quotes off bare strings. The rare
-    page that holds anything but objects is read once more as variants, which tell where quotes belong.
+    The rare page that holds anything but objects is read once more, to give bare strings their quotes back.
     """
 
-    def results(element_type: str) -> Column:
-        return F.from_json(body, f"struct<results: array<{element_type}>>", _STRICT).results
+    def results(text: ColumnOrName, element_type: str = "string") -> Column:
+        return F.from_json(text, f"results array<{element_type}>", _STRICT).results
 
-    def restore(text: Column, value: Column) -> Column:
-        return F.when(json_type(value) == "string", F.to_json(value)).otherwise(F.coalesce(text, F.lit("null")))
+    def restore(element: Column, blanked: Column) -> Column:
+        quoted = F.to_json(element.cast("variant"))
+        return F.when(blanked == "", quoted).otherwise(F.coalesce(element, F.lit("null")))
 
-    only_objects = F.forall(results("struct<id: string>"), F.isnotnull)
-    return F.when(only_objects, results("string")).otherwise(F.zip_with(results("string"), results("variant"), restore))
+    only_objects = F.forall(results(body, "struct<id: string>"), F.isnotnull)
+    restored = F.zip_with(results(body), results(_blank_strings(body)), restore)
+    return F.when(only_objects, results(body)).otherwise(restored)
 
 
 def parse_record(record_json: ColumnOrName) -> Column:
@@ -95,19 +106,17 @@ def field_count(record_json: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(F.array_distinct(F.json_object_keys(record_json))), F.lit(0)).cast("long")
 
 
-def field_values(record_json: ColumnOrName) -> Column:
-    """A record's top-level fields as a map from key to variant."""
-    return F.from_json(record_json, "map<string, variant>", _STRICT)
+def field_types(record_json: ColumnOrName) -> Column:
+    """A map from a record's top-level keys to their JSON types: string, number, boolean, null, array or object."""
 
+    def json_type(_: Column, blanked: Column) -> Column:
+        return (
+            F.when(blanked == "", "string")
+            .when(blanked.isNull(), "null")
+            .when(blanked.isin("true", "false"), "boolean")
+            .when(blanked.startswith("["), "array")
+            .when(blanked.startswith("{"), "object")
+            .otherwise("number")
+        )
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type.isNull() | (sql_type == "VOID"), "null")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    return F.transform_values(F.from_json(_blank_strings(record_json), "map<string, string>", _STRICT), json_type)

@@ -11,7 +11,7 @@ from shoalmark.operators import chunks, paging
 from shoalmark.schemas import SNAPSHOT_KEY
 from shoalmark.sources.fetchers import Fetcher
 from shoalmark.sources.landing import read_landed, write_landed
-from shoalmark.sources.scratch import materialize, materialize_and_measure
+from shoalmark.sources.scratch import materialize
 from shoalmark.sources.tables import append_new, read_if_present, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -26,9 +26,9 @@ def ingest(lake: Lake, fetcher: Fetcher, taxa: DataFrame, max_records: int = pag
     pages = fetcher(taxa)
     walk = paging.walk_fetches(pages, taxa, max_records)
     write_landed(paging.fetched_records(pages, walk).withColumnRenamed("run_date", "ingest_date"), lake.path(BRONZE))
-    audit, n_failed = materialize_and_measure(paging.audit_fetches(walk), F.count_if(F.col("outcome") == "failed"))
+    audit = materialize(paging.audit_fetches(walk))
     replace_partitions(audit, lake.path(FETCH_AUDIT), ["run_date"])
-    if n_failed:
+    if n_failed := audit.where(F.col("outcome") == "failed").count():
         log.warning("%d fetches failed and landed nothing; see %s", n_failed, lake.path(FETCH_AUDIT))
     return audit
 

@@ -9,7 +9,7 @@ from shoalmark.operators.cleaning import deduplicate, valid_records
 from shoalmark.operators.joins import join_null_safe
 from shoalmark.schemas import MART_KEY, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA, RECORD_KEY
 from shoalmark.sources.keyed_table import KeyedTable
-from shoalmark.sources.scratch import materialize, materialize_and_measure
+from shoalmark.sources.scratch import materialize
 
 
 def merged_table(lake: Lake) -> KeyedTable:
@@ -57,11 +57,9 @@ def update_mart(mart: KeyedTable, records: KeyedTable) -> None:
 
     written = records.written_since(applied)
     adjustments = materialize(merging.change_totals(merging.signed_changes(written, records.lookup(written, applied))))
-    adjusted, n_inexact = materialize_and_measure(
-        merging.adjust_totals(mart.lookup(adjustments), adjustments), F.count_if("is_inexact")
-    )
+    adjusted = materialize(merging.adjust_totals(mart.lookup(adjustments), adjustments))
     groups = adjusted.where(~F.col("is_inexact")).drop("is_inexact")
-    if n_inexact:
-        inexact = adjusted.where("is_inexact").select(*MART_KEY)
+    inexact = adjusted.where("is_inexact").select(*MART_KEY)
+    if not inexact.isEmpty():
         groups = groups.unionByName(join_null_safe(merging.mart_totals(records.read()), inexact, MART_KEY, "left_semi"))
     mart.upsert(groups, records_version=current)

@@ -12,11 +12,11 @@ from shoalmark.lake import BROKEN_FILES, BRONZE, HISTORY, SILVER, Lake
 from shoalmark.operators import chunks
 from shoalmark.operators.cleaning import clean_snapshots, type_json_records
 from shoalmark.operators.snapshots import record_versions, snapshot_calendar
-from shoalmark.schemas import OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA, RECORD_KEY, SNAPSHOT_KEY
+from shoalmark.schemas import OCCURRENCES_SCHEMA, RECORD_KEY, SNAPSHOT_KEY
 from shoalmark.sources.chunk_files import read_latest_chunks
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.landing import read_latest_landed
-from shoalmark.sources.scratch import materialize_and_measure
+from shoalmark.sources.scratch import materialize
 from shoalmark.sources.species_table import Snapshot, SpeciesTable
 from shoalmark.sources.taxa import SEA_TURTLES
 
@@ -73,10 +73,11 @@ def clean_chunk_files(
     anything is changed.
     """
     files = chunks.dated_files(read_latest_chunks(lake.spark, chunks_dir, species, run_day))
-    parsed, n_broken = materialize_and_measure(chunks.parse_files(files), F.count("broken_text"))
-    if n_broken:
+    parsed = materialize(chunks.parse_files(files))
+    broken = chunks.broken_files_in(parsed)
+    if n_broken := broken.count():
         if strict:
-            raise BrokenFiles(f"{n_broken} broken files, such as {chunks.broken_files_in(parsed).first().file_path}")
+            raise BrokenFiles(f"{n_broken} broken files, such as {broken.first().file_path}")
         list_broken_files(lake, parsed)
         log.warning("%d broken files gave no records; see %s", n_broken, lake.path(BROKEN_FILES))
     return _publish(lake, chunks.records_in(parsed), _snapshots_in(parsed, counted="record_no"))

@@ -6,15 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.lake import CHECKS, REPAIRED, WAREHOUSE, Lake
+from shoalmark.lake import CHECKS, MART, REPAIRED, WAREHOUSE, Lake
 from shoalmark.operators.cleaning import collapse_copies
 from shoalmark.operators.models import STAGING_COLUMNS, to_facts, to_monthly_mart, to_staging
 from shoalmark.operators.quality import check_models
-from shoalmark.schemas import MART_KEY, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA
+from shoalmark.schemas import MART_KEY, MART_SCHEMA, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA
 from shoalmark.sources.tables import read_by_species, write_by_species
 
 SOURCE_VIEW = "occurrences"
-WAREHOUSE_TABLE = "warehouse_occurrences"
 
 
 class QualityGateFailed(RuntimeError):
@@ -29,11 +28,11 @@ class Models(NamedTuple):
     mart: DataFrame
 
 
-def load_warehouse(lake: Lake, cleaned: DataFrame, species: Sequence[str], table: str = WAREHOUSE_TABLE) -> DataFrame:
-    """Replace the named table by the cleaned rows of the given species, all as they are. Returns the table."""
+def load_warehouse(lake: Lake, cleaned: DataFrame, species: Sequence[str]) -> DataFrame:
+    """Replace the lake's named table by the cleaned rows of the given species, all as they are. Returns the table."""
     rows = cleaned.where(F.col("species_key").isin(list(species))).select(*OCCURRENCE_COLUMNS)
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=lake.folder(WAREHOUSE).uri())
-    return lake.spark.table(table)
+    rows.write.saveAsTable(lake.table, format="parquet", mode="overwrite", path=lake.folder(WAREHOUSE).uri())
+    return lake.spark.table(lake.table)
 
 
 def read_warehouse(lake: Lake) -> DataFrame:
@@ -72,6 +71,16 @@ def publish_models_of(occurrences: DataFrame) -> Models:
     return publish_models(occurrences.sparkSession, SOURCE_VIEW)
 
 
+def build_mart(lake: Lake) -> DataFrame:
+    """Publish the models over the loaded rows, and store the mart."""
+    return lake.store(publish_models_of(read_warehouse(lake)).mart, MART)
+
+
+def read_mart(lake: Lake) -> DataFrame:
+    """The stored monthly mart."""
+    return lake.spark.read.schema(MART_SCHEMA).parquet(lake.path(MART))
+
+
 def enforce_quality(lake: Lake, facts: DataFrame, mart: DataFrame) -> DataFrame:
     """Run the seven checks, store and return their outcomes, and raise ``QualityGateFailed`` if any has failures."""
     outcomes = lake.store(check_models(facts, mart), CHECKS)
@@ -84,6 +93,11 @@ def enforce_quality(lake: Lake, facts: DataFrame, mart: DataFrame) -> DataFrame:
     return outcomes
 
 
+def check_warehouse(lake: Lake) -> DataFrame:
+    """Enforce quality on the facts of the loaded rows and on the stored mart."""
+    return enforce_quality(lake, publish_models_of(read_warehouse(lake)).facts, read_mart(lake))
+
+
 def repair_warehouse(lake: Lake, occurrences: DataFrame) -> DataFrame:
     """Write the table anew, by species, without incomplete rows and stale copies. Returns what was written."""
     repaired = collapse_copies(occurrences)

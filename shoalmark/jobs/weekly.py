@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.jobs import bronze, scoring, silver, warehouse
-from shoalmark.lake import MART, PROGRESS, Lake
-from shoalmark.schemas import MART_SCHEMA
+from shoalmark.lake import PROGRESS, WAREHOUSE_TABLE, Lake
 from shoalmark.sources.fetchers import Fetcher, StoredPages
 from shoalmark.sources.run_log import checked_run_id
 from shoalmark.sources.tables import read_table
@@ -42,13 +41,13 @@ class WeeklyRun:
         warehouse.load_warehouse(self.lake, silver.silver_table(self.lake).read(), species_keys(self.taxa))
 
     def model(self) -> None:
-        self.lake.store(self._publish_models().mart, MART)
+        warehouse.build_mart(self.lake)
 
     def check(self) -> None:
-        warehouse.enforce_quality(self.lake, self._publish_models().facts, read_mart(self.lake))
+        warehouse.check_warehouse(self.lake)
 
     def score(self) -> None:
-        scoring.score_mart(self.lake, read_mart(self.lake), self.run_id)
+        scoring.score_mart(self.lake, warehouse.read_mart(self.lake), self.run_id)
 
     def report(self) -> None:
         scoring.emit_report(self.lake)
@@ -63,10 +62,6 @@ class WeeklyRun:
             log.info("Run %s finished stage %s", self.run_id, stage)
         return unfinished
 
-    def _publish_models(self) -> warehouse.Models:
-        """Views last only as long as a session, so every stage that needs them publishes them."""
-        return warehouse.publish_models_of(warehouse.read_warehouse(self.lake))
-
 
 def _with_one_retry(stage: Callable[[], None]) -> None:
     try:
@@ -78,11 +73,6 @@ def _with_one_retry(stage: Callable[[], None]) -> None:
         stage()
 
 
-def read_mart(lake: Lake) -> DataFrame:
-    """The monthly mart that the last run published."""
-    return lake.spark.read.schema(MART_SCHEMA).parquet(lake.path(MART))
-
-
 def run_weekly_refresh(
     spark: SparkSession,
     input_dir: str,
@@ -90,6 +80,7 @@ def run_weekly_refresh(
     run_id: str | None = None,
     fetcher: Fetcher | None = None,
     until: str = STAGES[-1],
+    table: str = WAREHOUSE_TABLE,
 ) -> list[str]:
     """Refresh the lake at ``output_dir`` for the taxa in ``input_dir``. Returns the stages that ran.
 
@@ -97,5 +88,5 @@ def run_weekly_refresh(
     resume it. A failed data check raises ``QualityGateFailed`` before anything is scored.
     """
     fetcher = fetcher or StoredPages(read_table(spark, input_dir, "api_pages"))
-    run = WeeklyRun(Lake(spark, output_dir), fetcher, read_table(spark, input_dir, "taxa"), checked_run_id(run_id))
-    return run.advance(until)
+    taxa = read_table(spark, input_dir, "taxa")
+    return WeeklyRun(Lake(spark, output_dir, table), fetcher, taxa, checked_run_id(run_id)).advance(until)

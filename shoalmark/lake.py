@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoalmark.sources.filesystem import Folder
 from shoalmark.sources.scratch import scratch_dir
 
+WAREHOUSE_TABLE = "warehouse_occurrences"
+
 BRONZE = "bronze/records"
 FETCH_AUDIT = "bronze/fetch_audit"
 COMPACTED = "bronze/compacted"
@@ -34,15 +36,19 @@ PROGRESS = "progress"
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder on shared storage. Jobs write only to the subfolders named in this module."""
+    """A root folder on shared storage, and the catalog name of its warehouse table.
+
+    Jobs write only to the subfolders named in this module, never to the root itself.
+    """
 
     spark: SparkSession
     root: str
+    table: str = WAREHOUSE_TABLE
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared checkpoint folder, which lasts as long as the application."""
-        return cls(spark, scratch_dir(spark, "lake"))
+        return cls(spark, scratch_dir(spark, "lake"), table="trial_occurrences")
 
     def path(self, *names: str) -> str:
         """The location of something in the lake."""

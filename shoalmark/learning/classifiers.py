@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.learning.features import FIRST_TEST_YEAR, data_split, indicator_features, setting_features
-from shoalmark.sources.scratch import materialize_and_measure
+from shoalmark.sources.scratch import materialize
 from shoalmark.sources.taxa import species_keys
 
 LIFE_STAGES = ["hatchling", "juvenile", "subadult", "adult"]
@@ -25,10 +25,11 @@ def _with_probabilities(
     """
     class_no = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col(label)) - 1
     folded = train.groupBy(F.array(*features).alias("inputs"), class_no.cast("double").alias("label")).count()
-    examples, n_examples = materialize_and_measure(folded, F.count("*"))
-    if not n_examples:
+    examples = materialize(folded)
+    if examples.isEmpty():
         return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    # A two-class forest keeps its session in its summary, which cannot always be sent to tasks. Spare classes get 0.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 3)}}
     forest = RandomForestClassifier(weightCol="count", predictionCol="", rawPredictionCol="", **FOREST_SETTINGS).fit(
         examples.withColumn("features", array_to_vector(F.col("inputs"))).withMetadata("label", nominal)
     )
@@ -72,7 +73,6 @@ def predict_species_mix(facts: DataFrame, first_test_year: int = FIRST_TEST_YEAR
     train = facts.where(F.col("year") < first_test_year)
     species = species_keys(train.select("species_key").distinct())
     recent = facts.where(F.col("year") >= first_test_year)
-    # With a single species the forest still has two classes, of which the second is cut off here.
     by_species = F.map_from_arrays(F.lit(species).cast("array<string>"), F.slice("probabilities", 1, len(species)))
     return _with_probabilities(recent, train, "species_key", species, setting_features()).select(
         "occurrence_id", "species_key", "event_date", F.explode(by_species).alias("candidate_species", "probability")

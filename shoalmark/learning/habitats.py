@@ -34,7 +34,10 @@ def cluster_habitats(occurrences: DataFrame, n_habitats: int = N_HABITATS) -> Da
             F.array(*map(F.avg, scaled)).alias("middle"), F.count("*").alias("n")
         )
         examples = materialize(boxes).select(array_to_vector(F.col("middle")).alias("features"), "n")
-        model = KMeans(k=n_habitats, weightCol="n", maxIter=30, tol=0.02, seed=0).fit(examples)
+        # k-means fails if its seeding ends with fewer than k centres; among few boxes that takes more steps.
+        n_boxes = examples.count()
+        seeding = {"k": min(n_habitats, n_boxes), "initSteps": 2 if n_boxes > 100 * n_habitats else n_habitats}
+        model = KMeans(weightCol="n", maxIter=30, tol=0.02, seed=0, **seeding).fit(examples)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
 
     distances = [sum((value - at) * (value - at) for value, at in zip(scaled, centre)) for centre in centres]

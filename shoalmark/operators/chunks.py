@@ -98,10 +98,6 @@ def find_rejects(files: DataFrame) -> DataFrame:
 
 def field_drift(files: DataFrame) -> DataFrame:
     """Per species, day, JSON field and type: the records that have it, that day and on the previous day with files."""
-    fields = split_files(files).select(
-        *SNAPSHOT_KEY, F.explode_outer(json_records.field_values("record_json")).alias("field_name", "value")
-    )
-    typed = fields.withColumn("json_type", json_records.json_type(F.col("value")))
-    compared = beside_previous_counts(typed, ["field_name", "json_type"], snapshots=files)
-    renamed = compared.withColumnsRenamed({"new_count": "n_records", "old_count": "previous_records"})
-    return renamed.where(F.isnotnull("field_name"))
+    field = F.explode(json_records.field_types("record_json")).alias("field_name", "json_type")
+    compared = beside_previous_counts(split_files(files).select(*SNAPSHOT_KEY, field), ["field_name", "json_type"], files)
+    return compared.withColumnsRenamed({"new_count": "n_records", "old_count": "previous_records"})

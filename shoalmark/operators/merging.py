@@ -70,11 +70,12 @@ def adjust_totals(stored: DataFrame, adjustments: DataFrame) -> DataFrame:
 
     ``is_inexact`` marks a group whose sums cannot be trusted, as after the correction of a huge fill value.
     """
-    inexact = [
-        (F.sum(f"n_nonzero_{name}") > 0) & ~(F.abs(F.sum(f"sum_{name}")) > _CANCELLATION * F.sum(F.abs(f"sum_{name}")))
-        for name in CONDITIONS
-    ]
-    adjusted = _add_up(stored.unionByName(adjustments), reduce(or_, inexact).alias("is_inexact"))
+
+    def is_inexact(name: str) -> Column:
+        total, turnover = F.sum(f"sum_{name}"), F.sum(F.abs(f"sum_{name}"))
+        return (F.sum(f"n_nonzero_{name}") > 0) & (F.isnan(total) | (F.abs(total) <= _CANCELLATION * turnover))
+
+    adjusted = _add_up(stored.unionByName(adjustments), reduce(or_, map(is_inexact, CONDITIONS)).alias("is_inexact"))
     return adjusted.withColumns(
         {f"sum_{name}": F.when(F.col(f"n_nonzero_{name}") > 0, F.col(f"sum_{name}")).otherwise(0.0) for name in CONDITIONS}
     )

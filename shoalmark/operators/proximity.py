@@ -17,7 +17,7 @@ from shoalmark.operators.cells import CUBE, LEAF_SIZE, Box, CellTree, cube_of, j
 from shoalmark.operators.components import connected_components
 from shoalmark.operators.joins import spread
 from shoalmark.schemas import PLACE
-from shoalmark.sources.scratch import materialize, materialize_and_measure
+from shoalmark.sources.scratch import materialize
 
 
 def _tight_side(reach: float) -> float:
@@ -97,12 +97,11 @@ def nearest_values(
             metres(place.span(box)).alias("max_m"),
             F.least("best_m", metres(separation("place", "near"))).alias("best_m"),
         )
-        kept = bounded.where(can_win).withColumn("best_m", F.min("best_m").over(per_place)).where(can_win)
-        kept, n_in_doubt = materialize_and_measure(kept, F.count_if(in_doubt))
+        kept = materialize(bounded.where(can_win).withColumn("best_m", F.min("best_m").over(per_place)).where(can_win))
         settled.append(kept.where(~in_doubt))
-        if not n_in_doubt:
-            break
         doubtful = kept.where(in_doubt).select(*by, "place", "cell", "best_m")
+        if doubtful.isEmpty():
+            break
         cells = tree.split(cells.join(_cells_in(doubtful, "cell"), "cell", "left_semi"), depth)
         candidates = spread(doubtful, "place").join(packed(cells, "near"), F.col("cell") == F.col("near.parent"))
 
@@ -169,8 +168,8 @@ def chain_points(
             taken_whole = taken_whole.join(_cells_in(links, "src", "dst"), "cell", "left_semi")
             edges.append(tree.members(taken_whole, depth, ["cell"]).select(*by, "point", "cell").toDF(*links.columns))
         doubtful = verdicts.where(F.isnotnull("cell_a")).join(links.select("src", "dst"), ["src", "dst"], "left_anti")
-        doubtful, n_in_doubt = materialize_and_measure(doubtful.select(*by, "cell_a", "cell_b"), F.count("*"))
-        if not n_in_doubt:
+        doubtful = materialize(doubtful.select(*by, "cell_a", "cell_b"))
+        if doubtful.isEmpty():
             break
         cells = tree.split(cells.join(_cells_in(doubtful, "cell_a", "cell_b"), "cell", "left_semi"), depth, ["hub"])
         pairs = (

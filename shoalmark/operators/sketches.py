@@ -75,7 +75,10 @@ def find_frequent_places(sightings: DataFrame, min_share: float = 0.002) -> Data
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", "place", tracked).alias("sketch"))
     )
-    merged = partial.agg(F.sum("n").alias("n"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
+    # Grouped by a constant, no sightings give no row; there is no combining zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
+    )
     coordinates = F.split("item", " ").cast("array<double>")
     return (
         merged.select("n", F.inline(F.call_function("approx_top_k_estimate", "sketch", listed)))

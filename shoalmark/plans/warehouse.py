@@ -19,9 +19,9 @@ from shoalmark.sources.taxa import species_keys
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from service pages to the anomaly report; return each series' totals and, if any, its scores."""
     lake = Lake.temporary(spark)
-    weekly.run_weekly_refresh(spark, data_dir, lake.root)
+    weekly.run_weekly_refresh(spark, data_dir, lake.root, table=lake.table)
     totals = (
-        named_series(weekly.read_mart(lake))
+        named_series(warehouse.read_mart(lake))
         .groupBy(*SERIES_KEY)
         .agg(F.sum("sighting_count").alias("n_sightings"), F.count("*").alias("n_months"))
     )
@@ -31,9 +31,9 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Halt a weekly run after landing, start it again under its id, and return the mart that it then publishes."""
     lake, run_id = Lake.temporary(spark), checked_run_id()
-    weekly.run_weekly_refresh(spark, data_dir, lake.root, run_id, until="land")
-    weekly.run_weekly_refresh(spark, data_dir, lake.root, run_id)
-    return weekly.read_mart(lake)
+    weekly.run_weekly_refresh(spark, data_dir, lake.root, run_id, until="land", table=lake.table)
+    weekly.run_weekly_refresh(spark, data_dir, lake.root, run_id, table=lake.table)
+    return warehouse.read_mart(lake)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -117,13 +118,43 @@ def tuples(result: pa.Table) -> list[tuple]:
     return [tuple(_comparable(*item) for item in row.items()) for row in result.to_pylist()]
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
-    """Check names and rows against DuckDB's, and return the number of rows."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert_same_rows(tuples(actual), tuples(expected))
-    return len(actual)
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
+
+
+def data_files(folder: str) -> list[Path]:
+    """The files under a folder that Spark would read."""
+    return sorted(path for path in Path(folder).rglob("*") if path.is_file() and not path.name.startswith((".", "_")))
 
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def connected_sets(edges) -> set[frozenset]:
+    """The node sets of a graph's components, by flooding."""
+    adjacent = defaultdict(set)
+    for a, b in edges:
+        adjacent[a].add(b)
+        adjacent[b].add(a)
+    found = set()
+    while adjacent:
+        members, frontier = set(), {next(iter(adjacent))}
+        while frontier:
+            members |= frontier
+            frontier = set().union(*(adjacent.pop(node) for node in frontier)) - members
+        found.add(frozenset(members))
+    return found
+
+
+def labelled_sets(labels) -> set[frozenset]:
+    """The node sets that (node, label) pairs describe. Nodes with a null label are in none."""
+    members = defaultdict(set)
+    for node, label in labels:
+        members[label].add(node)
+    return {frozenset(nodes) for label, nodes in members.items() if label is not None}
