@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.learning.features import FIRST_TEST_YEAR, data_split, indicator_features, setting_features
@@ -15,40 +15,42 @@ LIFE_STAGES = ["hatchling", "juvenile", "subadult", "adult"]
 FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 8, "maxBins": 64, "featureSubsetStrategy": "0.5", "seed": 0}
 
 
-def _with_probabilities(
-    rows: DataFrame, train: DataFrame, label: str, classes: Sequence[str], features: Sequence[Column]
-) -> DataFrame:
-    """Add to ``rows`` the ``probabilities`` of the classes, as learned from ``train``; null if that is empty.
+def _fold(train: DataFrame, *columns: str) -> DataFrame:
+    """Fold the training facts that agree in setting and columns into one example with their ``count``.
 
-    Training facts that look the same are folded into one weighted example, so the forest's repeated passes run over
-    far fewer rows than there are facts, and none is left out.
+    The forest's repeated passes then run over far fewer rows than there are facts, and none is left out.
     """
-    class_no = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col(label)) - 1
-    folded = train.groupBy(F.array(*features).alias("inputs"), class_no.cast("double").alias("label")).count()
-    examples = materialize(folded)
+    setting = setting_features()
+    return materialize(train.withColumns(setting).groupBy(*setting, *columns).count())
+
+
+def _with_probabilities(
+    rows: DataFrame, examples: DataFrame, label: str, classes: Sequence[str], texts: Sequence[str] = ()
+) -> DataFrame:
+    """Add the classes' ``probabilities`` given setting and text columns, or null if there are no examples."""
     if examples.isEmpty():
         return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
+    setting = setting_features()
+    indicators = [feature for column in texts for feature in indicator_features(examples, column)]
+    features = array_to_vector(F.array(*setting, *indicators)).alias("features")
     # A two-class forest keeps its session in its summary, which cannot always be sent to tasks. Spare classes get 0.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 3)}}
-    forest = RandomForestClassifier(weightCol="count", predictionCol="", rawPredictionCol="", **FOREST_SETTINGS).fit(
-        examples.withColumn("features", array_to_vector(F.col("inputs"))).withMetadata("label", nominal)
-    )
-    scored = forest.transform(rows.withColumn("features", array_to_vector(F.array(*features))))
+    class_no = (F.array_position(F.lit(list(classes)), F.col(label)) - 1.0).alias("label", metadata=nominal)
+    learner = RandomForestClassifier(weightCol="count", predictionCol="", rawPredictionCol="", **FOREST_SETTINGS)
+    forest = learner.fit(examples.select(features, class_no, "count"))
+    scored = forest.transform(rows.withColumns(setting).select(*rows.columns, features))
     return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
 
 
 def predict_life_stages(facts: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Predict every fact's life stage from its species, setting and basis of record."""
     stated = F.trim(F.lower("life_stage"))
-    rows = facts.withColumn("known_stage", F.when(stated.isin(LIFE_STAGES), stated)).withColumn(
-        "data_split", data_split("known_stage", first_test_year)
-    )
-    train = rows.where(F.col("data_split") == "train")
-    features = setting_features()
-    for column in ("species_key", "basis_of_record"):
-        features += indicator_features(train, column)
+    rows = facts.withColumn("known_stage", F.when(stated.isin(LIFE_STAGES), stated))
+    rows = rows.withColumn("data_split", data_split("known_stage", first_test_year))
+    texts = ["species_key", "basis_of_record"]
+    examples = _fold(rows.where(F.col("data_split") == "train"), "known_stage", *texts)
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
-    return _with_probabilities(rows, train, "known_stage", LIFE_STAGES, features).select(
+    return _with_probabilities(rows, examples, "known_stage", LIFE_STAGES, texts).select(
         "occurrence_id",
         "species_key",
         "event_date",
@@ -70,11 +72,11 @@ def life_stage_metrics(predictions: DataFrame) -> DataFrame:
 
 def predict_species_mix(facts: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """For each recent fact and each species seen earlier, the probability of that species in the fact's setting."""
-    train = facts.where(F.col("year") < first_test_year)
-    species = species_keys(train.select("species_key").distinct())
+    examples = _fold(facts.where(F.col("year") < first_test_year), "species_key")
+    species = species_keys(examples.select("species_key").distinct())
     recent = facts.where(F.col("year") >= first_test_year)
     by_species = F.map_from_arrays(F.lit(species).cast("array<string>"), F.slice("probabilities", 1, len(species)))
-    return _with_probabilities(recent, train, "species_key", species, setting_features()).select(
+    return _with_probabilities(recent, examples, "species_key", species).select(
         "occurrence_id", "species_key", "event_date", F.explode(by_species).alias("candidate_species", "probability")
     )
 

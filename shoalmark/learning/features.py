@@ -26,22 +26,23 @@ def depth_band(bands_per_doubling: int = 1) -> Column:
     return (F.signum("depth_m") * F.ceil(bands_per_doubling * F.log2(1 + F.abs("depth_m")))).cast("long")
 
 
-def setting_features() -> list[Column]:
+def setting_features() -> dict[str, Column]:
     """Place, month and sea conditions for tree models, coarse enough that many facts share the same values."""
-    features = [
-        F.floor("latitude"),
-        F.floor("longitude"),
-        F.col("month"),
+    features = {
+        "latitude_band": F.floor("latitude"),
+        "longitude_band": F.floor("longitude"),
+        "calendar_month": F.col("month"),
         # Seasons are half a year apart in the two hemispheres.
-        (F.col("month") + F.when(F.col("latitude") < 0, 6).otherwise(0)) % 12,
-        depth_band(2),
-        F.floor(F.col("sea_surface_temp") / 2),
-        F.floor("sea_surface_salinity"),
-    ]
-    return [F.coalesce(feature.cast("double"), F.lit(_MISSING)) for feature in features]
-
-
-def indicator_features(train: DataFrame, column: str, n_values: int = 16) -> list[Column]:
-    """A 0/1 feature for each of the values that a text column has most often in training."""
-    commonest = train.groupBy(column).count().dropna().orderBy(F.desc("count"), column).take(n_values)
+        "northern_month": (F.col("month") + F.when(F.col("latitude") < 0, 6).otherwise(0)) % 12,
+        "depth_band": depth_band(2),
+        "temperature_band": F.floor(F.col("sea_surface_temp") / 2),
+        "salinity_band": F.floor("sea_surface_salinity"),
+    }
+    return {name: F.coalesce(feature.cast("double"), F.lit(_MISSING)) for name, feature in features.items()}
+
+
+def indicator_features(examples: DataFrame, column: str, n_values: int = 16) -> list[Column]:
+    """A 0/1 feature for each of the values that a text column has most often among examples with a ``count``."""
+    counts = examples.where(F.isnotnull(column)).groupBy(column).agg(F.sum("count").alias("count"))
+    commonest = counts.orderBy(F.desc("count"), column).take(n_values)
     return [F.col(column).eqNullSafe(row[column]).cast("double") for row in commonest]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoalmark.functions.geo import grid_cell
 from shoalmark.learning.features import FIRST_TEST_YEAR, data_split, season_angle
 from shoalmark.schemas import PLACE
+from shoalmark.sources.scratch import materialize
 
 COLDEST, WARMEST = -2.0, 40.0
 RIDGE_PENALTY = 0.01
@@ -20,32 +21,42 @@ _PRIOR_MEASUREMENTS = 5
 def _climate_terms() -> list[Column]:
     """Powers of latitude, and a yearly wave whose sign and strength change with latitude."""
     north = F.col("latitude") / 90
-    waves = [F.sin(season_angle()), F.cos(season_angle())]
-    strengths = [F.lit(1.0), north, F.tanh(10 * north)]
-    return [north, F.abs(north), north**2, F.abs(north) ** 3, *(wave * part for wave in waves for part in strengths)]
+    poleward = F.abs(north)
+    strengths = [F.lit(1.0), north, north / (poleward + 0.1)]
+    waves = [wave * strength for wave in (F.sin("season"), F.cos("season")) for strength in strengths]
+    return [north, poleward, north * north, north * north * poleward, *waves]
 
 
-def _fit_climatology(train: DataFrame) -> Column:
+def _fit_climatology(examples: DataFrame) -> Column:
     terms = _climate_terms()
-    examples = train.select(array_to_vector(F.array(*terms)).alias("features"), F.col("observed_sst").alias("label"))
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(examples)
+    learner = LinearRegression(labelCol="observed_sst", weightCol="n", solver="normal", regParam=RIDGE_PENALTY)
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*terms))))
     return sum((term * float(weight) for term, weight in zip(terms, model.coefficients)), F.lit(model.intercept))
 
 
 def predict_temperatures(facts: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
-    """Give every fact a ``predicted_sst``, learned from the believable measurements before the test years."""
+    """Give every fact a ``predicted_sst``, learned from the believable measurements before the test years.
+
+    One pass averages those measurements per region, degree of latitude and week; all fitting is done on the averages.
+    """
     believable = F.when(F.col("sea_surface_temp").between(COLDEST, WARMEST), F.col("sea_surface_temp"))
-    rows = facts.withColumn("observed_sst", believable).withColumn("data_split", data_split("observed_sst", first_test_year))
+    region = grid_cell(REGION_DEGREES)
+    rows = facts.withColumns({"observed_sst": believable, "season": season_angle(), **region})
+    rows = rows.withColumn("data_split", data_split("observed_sst", first_test_year))
     columns = ["occurrence_id", "event_date", *PLACE, "data_split", "observed_sst"]
-    is_train = F.col("data_split") == "train"
-    if rows.where(is_train).isEmpty():
+    examples = materialize(
+        rows.where(F.col("data_split") == "train")
+        .groupBy(*region, F.floor("latitude").alias("degree"), F.floor(F.dayofyear("event_date") / 7).alias("week"))
+        .agg(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in ("latitude", "season", "observed_sst")))
+    )
+    if examples.isEmpty():
         return rows.select(*columns, F.lit(None).cast("double").alias("predicted_sst"))
 
-    rows = rows.withColumns({"usual_sst": _fit_climatology(rows.where(is_train)), **grid_cell(REGION_DEGREES)})
-    correction = F.sum(F.col("observed_sst") - F.col("usual_sst")) / (F.count("*") + _PRIOR_MEASUREMENTS)
-    one_row_per_grid_cell = rows.where(is_train).groupBy("cell_x", "cell_y").agg(correction.alias("correction"))
-    predicted = F.col("usual_sst") + F.coalesce("correction", F.lit(0.0))
-    return rows.join(F.broadcast(one_row_per_grid_cell), ["cell_x", "cell_y"], "left").select(
+    usual = _fit_climatology(examples)
+    correction = F.sum(F.col("n") * (F.col("observed_sst") - usual)) / (F.sum("n") + _PRIOR_MEASUREMENTS)
+    one_row_per_region = examples.groupBy(*region).agg(correction.alias("correction"))
+    predicted = usual + F.coalesce("correction", F.lit(0.0))
+    return rows.join(F.broadcast(one_row_per_region), list(region), "left").select(
         *columns, F.least(F.greatest(predicted, F.lit(COLDEST)), F.lit(WARMEST)).alias("predicted_sst")
     )
 

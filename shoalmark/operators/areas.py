@@ -9,23 +9,32 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.functions.columns import computed_once
 from shoalmark.functions.geo import grid_cell
 from shoalmark.functions.numbers import finite, is_finite
 from shoalmark.operators.joins import broadcast_if_small
 
-_CELL_DEGREES = 4
-_CELL = ["cell_x", "cell_y"]
+_CELL_DEGREES = 2
 _BOUNDS = ["west", "east", "south", "north"]
-_MAX_STRIPS = 128
+_MAX_STRIPS = 256
+
+
+def _cell_number(cell_x: Column, cell_y: Column) -> Column:
+    """A cell as one small integer, the kind of join key that Spark looks up fastest."""
+    return cell_x * (180 // _CELL_DEGREES + 1) + cell_y
+
+
+def _with_cell(points: DataFrame) -> DataFrame:
+    return points.withColumn("cell", _cell_number(**grid_cell(_CELL_DEGREES)))
 
 
 def _file_by_cell(boxes: DataFrame) -> DataFrame:
-    """One row per box and grid cell that it touches on the globe."""
-    for cell, low, high, limit in (("cell_x", "west", "east", 180), ("cell_y", "south", "north", 90)):
+    """One row per box and grid ``cell`` that it touches on the globe."""
+    for axis, low, high, limit in (("cell_x", "west", "east", 180), ("cell_y", "south", "north", 90)):
         first, last = F.greatest(low, F.lit(-limit)), F.least(high, F.lit(limit))
         touched = F.sequence(F.floor(first / _CELL_DEGREES), F.floor(last / _CELL_DEGREES))
-        boxes = boxes.withColumn(cell, F.explode(F.when(first <= last, touched)))
-    return boxes
+        boxes = boxes.withColumn(axis, F.explode(F.when(first <= last, touched)))
+    return boxes.withColumn("cell", _cell_number(F.col("cell_x"), F.col("cell_y"))).drop("cell_x", "cell_y")
 
 
 def _holds(box: Column) -> Column:
@@ -52,13 +61,19 @@ def assign_basins(facts: DataFrame, rules: DataFrame) -> DataFrame:
         bound("min_lat", -math.inf).alias("south"),
         bound("max_lat", math.inf).alias("north"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rule_order", "rule_id", "basin_name", *_BOUNDS)))
-    filed = _file_by_cell(boxes).groupBy(*_CELL, "rule_set").agg(in_order.alias("boxes"))
+    box = F.struct("rule_set", F.struct("rule_order", "rule_id").alias("precedence"), "basin_name", *_BOUNDS)
+    filed = broadcast_if_small(_file_by_cell(boxes).select("cell", box.alias("box")))
+
+    # A box wins unless an earlier one holds the fact too. Put as two joins, that needs no grouping by fact.
+    winner, rival = F.col("box"), F.col("rival")
+    beaten = _holds(rival) & (rival.rule_set == winner.rule_set) & (rival.precedence < winner.precedence)
     return (
-        facts.withColumns(grid_cell(_CELL_DEGREES))
-        .join(broadcast_if_small(filed), _CELL)
-        .withColumn("ocean_basin", F.explode(F.slice(F.filter("boxes", _holds), 1, 1).basin_name))
-        .drop(*_CELL, "boxes")
+        _with_cell(facts)
+        .join(filed, "cell")
+        .where(_holds(winner))
+        .join(filed.toDF("rival_cell", "rival"), (F.col("cell") == F.col("rival_cell")) & beaten, "left_anti")
+        .withColumns({"rule_set": winner.rule_set, "ocean_basin": winner.basin_name})
+        .drop("cell", "box")
     )
 
 
@@ -70,9 +85,18 @@ def _strip(latitude: Column) -> Column:
 def _crosses_ray(edge: Column) -> Column:
     """Whether an edge crosses the ray that runs east from a row's position."""
     longitude, latitude = F.col("longitude"), F.col("latitude")
-    spans = (edge.low.lat <= latitude) & (latitude < edge.high.lat)
-    rise, run = edge.high.lat - edge.low.lat, edge.high.lon - edge.low.lon
-    return spans & ((longitude - edge.low.lon) * rise < (latitude - edge.low.lat) * run)
+    spans = (edge.bottom <= latitude) & (latitude < edge.top)
+    return spans & (longitude < edge.bottom_lon + (latitude - edge.bottom) * edge.slant)
+
+
+def _edge(start: Column, end: Column) -> Column:
+    """The edge between two corners, described from its lower end."""
+    return F.struct(
+        F.least(start.lat, end.lat).alias("bottom"),
+        F.greatest(start.lat, end.lat).alias("top"),
+        F.when(start.lat < end.lat, start.lon).otherwise(end.lon).alias("bottom_lon"),
+        F.try_divide(end.lon - start.lon, end.lat - start.lat).alias("slant"),
+    )
 
 
 def locate_in_outlines(points: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -91,25 +115,21 @@ def locate_in_outlines(points: DataFrame, outlines: DataFrame) -> DataFrame:
         F.array_max(corners.lat).alias("north"),
         F.least(F.size(corners), F.lit(_MAX_STRIPS)).alias("n_strips"),
     )
-
-    def upward(start: Column, end: Column) -> Column:
-        rising = F.struct(start.alias("low"), end.alias("high"))
-        return F.when(start.lat < end.lat, rising).otherwise(F.struct(end.alias("low"), start.alias("high")))
-
     next_corners = F.concat(F.slice(corners, 2, F.size(corners)), F.slice(corners, 1, 1))
     strips = (
-        rings.withColumn("edge", F.explode(F.zip_with(corners, next_corners, upward)))
-        .withColumn("strip", F.explode(F.sequence(_strip(F.col("edge.low.lat")), _strip(F.col("edge.high.lat")))))
+        rings.withColumn("edge", F.explode(F.zip_with(corners, next_corners, _edge)))
+        .withColumn("strip", F.explode(F.sequence(_strip(F.col("edge.bottom")), _strip(F.col("edge.top")))))
         .groupBy("outline_id", "strip")
         .agg(F.collect_list("edge").alias("edges"))
     )
     return (
-        points.withColumns(grid_cell(_CELL_DEGREES))
-        .join(broadcast_if_small(_file_by_cell(rings.drop("corners"))), _CELL)
+        _with_cell(points)
+        .join(broadcast_if_small(_file_by_cell(rings.drop("corners"))), "cell")
         .where(_holds(F.struct(*_BOUNDS)))
         .withColumn("strip", _strip(F.col("latitude")))
         .join(broadcast_if_small(strips), ["outline_id", "strip"])
-        .where(F.size(F.filter("edges", _crosses_ray)) % 2 == 1)
+        .withColumn("crossings", computed_once(F.size(F.filter("edges", _crosses_ray))))
+        .where(F.col("crossings") % 2 == 1)
         .select("outline_id", *points.columns)
     )
 

@@ -19,6 +19,9 @@ CUBE = [f"cube_{axis}" for axis in AXES]
 # A cell with at most this many points is split straight into its points.
 LEAF_SIZE = 32
 
+# About as costly as the jobs of one more level.
+_COMPARISONS_PER_CORE = 1_000_000
+
 # A power of two, so that the borders of a cell and of its parts agree exactly in floating point.
 _PARTS_PER_AXIS = 4
 
@@ -84,12 +87,14 @@ def join_within(
 
     Each right box must lie inside one block. One side must be thin, with a bounded number of rows per block.
     """
-    blocks = [f"_block_{axis}" for axis in AXES]
-    for block, low, high in zip(blocks, *left_box):
+    steps = [f"_step_{axis}" for axis in AXES]
+    for step, low, high in zip(steps, *left_box):
         reached = F.sequence(F.floor((low - reach) / block_km), F.floor((high + reach) / block_km))
-        left = left.withColumn(block, F.explode(reached))
-    right = right.withColumns({block: F.floor(low / block_km) for block, low in zip(blocks, right_box.low)})
-    return left.join(right, [*blocks, *by]).where(left_box.gap(right_box) <= reach).drop(*blocks)
+        left = left.withColumn(step, F.explode(reached))
+    # One hashed key sorts much faster than three coordinates. The distance test makes a collision harmless.
+    left = left.withColumn("_block", F.xxhash64(*steps, *by)).drop(*steps)
+    right = right.withColumn("_block", F.xxhash64(*(F.floor(low / block_km) for low in right_box.low), *by))
+    return left.join(right, ["_block", *by]).where(left_box.gap(right_box) <= reach).drop("_block")
 
 
 class CellTree:
@@ -114,9 +119,17 @@ class CellTree:
         """The points in cells of one depth, with the cells' ``carry`` columns. Below depth 0, pass no single points."""
         return self._points.withColumns(self._cube(depth)).join(cells.select(*self._keys, *carry), self._keys)
 
-    def split(self, cells: DataFrame, depth: int, inherit: Sequence[str] = ()) -> DataFrame:
-        """The parts of cells of one depth, each with its ``parent``: smaller cells, or the points of a leaf."""
-        is_leaf = (F.col("size") <= self._leaf_size) | F.lit(depth >= _MAX_DEPTH)
+    def split(self, cells: DataFrame, depth: int, n_comparisons: float, inherit: Sequence[str] = ()) -> DataFrame:
+        """The parts of cells of one depth, each with its ``parent``: smaller cells, or the points of a leaf.
+
+        ``n_comparisons`` is what the search would have left to do with single points. If that is cheaper than
+        another level, larger cells count as leaves too.
+        """
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        leaf_size = self._leaf_size**2 if n_comparisons <= _COMPARISONS_PER_CORE * cores else self._leaf_size
+        is_leaf = (F.col("size") <= leaf_size) | F.lit(depth >= _MAX_DEPTH)
+        # Stored, the few cells in doubt show their true size, and the points need not be shuffled to meet them.
+        cells = materialize(cells)
         members = (
             self.members(cells.where(F.col("size") > 1), depth, ["cell", "size", *inherit])
             .withColumns({"parent": F.col("cell"), "alone": F.when(is_leaf, F.col("point"))})

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.functions.columns import computed_once
 from shoalmark.functions.dates import parse_day
 from shoalmark.functions.geo import is_located, is_on_globe
 from shoalmark.functions.labels import BASINS, OTHER, BasinBox, ocean_basin
@@ -37,7 +38,8 @@ def to_staging(occurrences: DataFrame) -> DataFrame:
     return (
         occurrences.where(is_located())
         .withColumnRenamed("depth", "depth_m")
-        .withColumns({"event_date": parse_day("event_date"), **{name: finite(name) for name in CONDITIONS.values()}})
+        .withColumn("event_date", computed_once(parse_day("event_date")))
+        .withColumns({name: finite(name) for name in CONDITIONS.values()})
         .withColumns({"year": F.year("event_date").cast("long"), "month": F.month("event_date").cast("long")})
     )
 

@@ -25,8 +25,9 @@ def _tight_side(reach: float) -> float:
     return reach / math.sqrt(3) * (1 - 1e-9)
 
 
-def _cells_in(pairs: DataFrame, *columns: str) -> DataFrame:
-    return pairs.select(F.explode(F.array(*columns)).alias("cell")).distinct()
+def _named_in(cells: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The cells whose id is in one of the rows' columns."""
+    return cells.join(rows.select(F.explode(F.array(*columns)).alias("cell")).distinct(), "cell", "left_semi")
 
 
 def neighbours(probes: DataFrame, points: DataFrame, by: Sequence[str], radius_km: float) -> DataFrame:
@@ -36,7 +37,7 @@ def neighbours(probes: DataFrame, points: DataFrame, by: Sequence[str], radius_k
     """
     reach = chord_km(radius_km)
     left, right = packed(probes, "probe", by), packed(points, "other", by)
-    return join_within(left, Box.at("probe"), right, Box.at("other"), by, reach, block_km=2 * reach)
+    return join_within(left, Box.at("probe"), right, Box.at("other"), by, reach, block_km=4 * reach)
 
 
 def thin_points(points: DataFrame, by: Sequence[str], radius_km: float, weight: Column, min_weight: int) -> DataFrame:
@@ -82,7 +83,7 @@ def nearest_values(
     cells = tree.roots()
     place, box = Box.at("place"), Box.around("near")
     probes = packed(places.select(*by, *PLACE).withColumns(cartesian()), "place", by).withColumn("best_m", F.lit(radius_m))
-    candidates = join_within(probes, place, packed(cells, "near", by), box, by, reach, block_km=2 * reach)
+    candidates = join_within(probes, place, packed(cells, "near", by), box, by, reach, block_km=8 * reach)
     per_place = Window.partitionBy("place.latitude", "place.longitude", *by)
     can_win, in_doubt = F.col("min_m") <= F.col("best_m"), F.col("min_m") < F.col("max_m")
 
@@ -92,6 +93,7 @@ def nearest_values(
             *by,
             "place",
             "near.cell",
+            "near.size",
             "near.least",
             metres(place.gap(box)).alias("min_m"),
             metres(place.span(box)).alias("max_m"),
@@ -99,10 +101,11 @@ def nearest_values(
         )
         kept = materialize(bounded.where(can_win).withColumn("best_m", F.min("best_m").over(per_place)).where(can_win))
         settled.append(kept.where(~in_doubt))
-        doubtful = kept.where(in_doubt).select(*by, "place", "cell", "best_m")
-        if doubtful.isEmpty():
+        doubtful = kept.where(in_doubt)
+        n_comparisons = doubtful.agg(F.sum("size")).first()[0]
+        if not n_comparisons:
             break
-        cells = tree.split(cells.join(_cells_in(doubtful, "cell"), "cell", "left_semi"), depth)
+        cells = tree.split(_named_in(cells, doubtful, "cell"), depth, n_comparisons)
         candidates = spread(doubtful, "place").join(packed(cells, "near"), F.col("cell") == F.col("near.parent"))
 
     nearest = F.min(F.struct(F.col("min_m").alias("distance_m"), F.col("least").alias(value)))
@@ -135,6 +138,7 @@ def _judge_pairs(pairs: DataFrame, by: Sequence[str], reach: float) -> DataFrame
             F.coalesce(b.hub, b.cell).alias("dst"),
             F.when(~linked, a.cell).alias("cell_a"),
             F.when(~linked, b.cell).alias("cell_b"),
+            F.when(~linked, a["size"].cast("double") * b["size"]).alias("n_comparisons"),
         )
         .distinct()
     )
@@ -153,8 +157,8 @@ def chain_points(
     side = _tight_side(reach)
     tree = CellTree(points, by, side, source, leaf_size)
     roots = cells = tree.roots().withColumn("hub", F.when(F.col("least") != F.col("greatest"), F.col("cell")))
-    left, right = packed(spread(cells, "cell"), "a", by), packed(cells, "b", by)
-    pairs = join_within(left, Box.around("a"), right, Box.around("b"), by, reach, block_km=4 * side)
+    left, right = packed(cells, "a", by), packed(cells, "b", by)
+    pairs = join_within(left, Box.around("a"), right, Box.around("b"), by, reach, block_km=16 * side)
     pairs = pairs.where(F.col("a.cell") < F.col("b.cell"))
 
     edges = []
@@ -164,14 +168,17 @@ def chain_points(
         edges.append(links)
         if source != "point":
             # The points of a cell with one source are only joined once a link takes in the whole cell.
-            taken_whole = cells.where(F.isnull("hub") & (F.col("size") > 1))
-            taken_whole = taken_whole.join(_cells_in(links, "src", "dst"), "cell", "left_semi")
-            edges.append(tree.members(taken_whole, depth, ["cell"]).select(*by, "point", "cell").toDF(*links.columns))
-        doubtful = verdicts.where(F.isnotnull("cell_a")).join(links.select("src", "dst"), ["src", "dst"], "left_anti")
-        doubtful = materialize(doubtful.select(*by, "cell_a", "cell_b"))
+            taken_whole = _named_in(cells.where(F.isnull("hub") & (F.col("size") > 1)), links, "src", "dst")
+            spokes = tree.members(materialize(taken_whole), depth, ["cell"])
+            edges.append(spokes.select(*by, F.col("point").alias("src"), F.col("cell").alias("dst")))
+        doubtful = verdicts.where(F.isnotnull("cell_a"))
         if doubtful.isEmpty():
             break
-        cells = tree.split(cells.join(_cells_in(doubtful, "cell_a", "cell_b"), "cell", "left_semi"), depth, ["hub"])
+        doubtful = materialize(doubtful.join(links.select("src", "dst"), ["src", "dst"], "left_anti"))
+        n_comparisons = doubtful.agg(F.sum("n_comparisons")).first()[0]
+        if not n_comparisons:
+            break
+        cells = tree.split(_named_in(cells, doubtful, "cell_a", "cell_b"), depth, n_comparisons, inherit=["hub"])
         pairs = (
             spread(doubtful, "cell_a", "cell_b")
             .join(packed(cells, "a"), F.col("cell_a") == F.col("a.parent"))

@@ -18,6 +18,7 @@ from shoalmark.sources.scratch import materialize
 
 # Five plain segments: such a path can neither leave the target folder nor be another file's parent.
 _SAFE_PATH = r"\A(?!\.\.?/)[^/\x00]+/\d{4}/\d\d/\d\d/(?!\.\.?\z)[^/\x00]+\z"
+_BYTES_PER_TASK = 128 * 1024 * 1024
 _DAY_FOLDERS = "*/[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
@@ -55,10 +56,10 @@ def unpack_files(files: DataFrame, root: str) -> None:
 def _inspect_latest_days(days: DataFrame, uri: str) -> DataFrame:
     """Per species, find the newest of its ``folders`` that has chunk files.
 
-    One row names that ``folder``. Spark's file sources pass over empty files and those whose name starts with a dot
-    or an underscore, so each of these gets a further row, with its path and text.
+    One row gives that ``folder`` and its ``size``. Spark's file sources pass over empty files and those whose name
+    starts with a dot or an underscore, so each of these gets a further row, with its path and text.
     """
-    schema = pa.schema([("folder", pa.string()), ("file_path", pa.string()), ("file_text", pa.string())])
+    schema = pa.schema({"folder": pa.string(), "size": pa.int64(), "file_path": pa.string(), "file_text": pa.string()})
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = _open(uri)
@@ -68,7 +69,7 @@ def _inspect_latest_days(days: DataFrame, uri: str) -> DataFrame:
                 chunks = [file for file in listing if file.is_file and file.base_name.endswith(".json")]
                 if not chunks:
                     continue
-                rows = [{"folder": folder}]
+                rows = [{"folder": folder, "size": sum(file.size for file in chunks)}]
                 for file in chunks:
                     if file.size == 0 or file.base_name.startswith((".", "_")):
                         with storage.open_input_stream(file.path) as stream:
@@ -77,7 +78,7 @@ def _inspect_latest_days(days: DataFrame, uri: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 break
 
-    return days.mapInArrow(inspect, "folder string, file_path string, file_text string")
+    return days.mapInArrow(inspect, "folder string, size bigint, file_path string, file_text string")
 
 
 def read_latest_chunks(
@@ -96,11 +97,14 @@ def read_latest_chunks(
     per_species = spread(days, "species_key").groupBy("species_key").agg(newest_first)
     found = materialize(_inspect_latest_days(per_species, storage.uri()))
 
-    passed_over = found.where(F.isnull("folder")).drop("folder")
-    folders = [escape_glob(f"{storage.path}/{row.folder}") for row in found.select("folder").dropna().collect()]
-    if not folders:
+    passed_over = found.select("file_path", "file_text").dropna()
+    sizes = dict(found.select("folder", "size").dropna().collect())
+    if not sizes:
         return passed_over
+    folders = [escape_glob(f"{storage.path}/{folder}") for folder in sizes]
     files = spark.read.load(folders, format="binaryFile", pathGlobFilter="*.json").select(
         F.substring_index("path", "/", -5).alias("file_path"), F.col("content").cast("string").alias("file_text")
     )
-    return files.where(~F.col("file_path").rlike(r"/[._][^/]*\z")).unionByName(passed_over)
+    # Spark reckons every file as megabytes, and would give each few dozen small ones a task of their own.
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
+    return files.where(~F.col("file_path").rlike(r"/[._][^/]*\z")).coalesce(n_tasks).unionByName(passed_over)
