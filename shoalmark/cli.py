@@ -134,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Arguments], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
+        name = run.__name__.lstrip("_")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
 

@@ -1,10 +1,14 @@
 """Parsing of published event dates, and month arithmetic."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoalmark.functions.columns import ColumnOrName, as_column
 
+DAYS_PER_YEAR = 365.25
+
 _YEAR = r"(?!0000)\d{4}"
 _DAY = rf"{_YEAR}-\d\d?-\d\d?"
 
@@ -49,6 +53,11 @@ def event_period(text: ColumnOrName) -> Column:
     )
 
 
+def season_angle(day: ColumnOrName = "event_date") -> Column:
+    """The day of the year as an angle, in radians."""
+    return F.dayofyear(day) * (2 * math.pi / DAYS_PER_YEAR)
+
+
 def month_start(year: ColumnOrName = "year", month: ColumnOrName = "month") -> Column:
     """The first day of the month."""
     return F.make_date(year, month, F.lit(1))

@@ -73,7 +73,8 @@ def sweep_thresholds(
     """Count each series' high and low months under several thresholds, and log a run record for each threshold."""
     run_id, counts = checked_run_id(run_id), _counts(mart)
     thresholds = sorted({float(threshold) for threshold in thresholds})
-    flagged = lake.store(anomalies.sweep_thresholds(anomalies.score_months(counts), thresholds), SCORING_RUNS, run_id, "sweep")
+    scored = anomalies.score_months(counts)
+    flagged = lake.store(anomalies.sweep_thresholds(scored, thresholds), SCORING_RUNS, run_id, "sweep")
     metrics = anomalies.run_metrics(
         counts.withColumn("threshold_std", F.explode(F.lit(thresholds))),
         flagged.withColumn("anomaly_count", F.col("n_high") + F.col("n_low")),

@@ -10,7 +10,9 @@ from shoalmark.learning.features import FIRST_TEST_YEAR
 from shoalmark.sources.run_log import log_run
 
 
-def _record(lake: Lake, name: str, predictions: DataFrame, metrics: Callable[[DataFrame], DataFrame], **parameters) -> DataFrame:
+def _record(
+    lake: Lake, name: str, predictions: DataFrame, metrics: Callable[[DataFrame], DataFrame], **parameters
+) -> DataFrame:
     stored = lake.store(predictions, MODELS, name, "predictions")
     log_run(metrics(stored), lake.path(MODELS, name, "run_log"), **parameters)
     return stored

@@ -1,7 +1,5 @@
 """Inputs and data splits that the models share."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +14,6 @@ def data_split(label: str, first_test_year: int = FIRST_TEST_YEAR) -> Column:
     return F.when(F.isnull(label), "unlabelled").when(F.col("year") < first_test_year, "train").otherwise("test")
 
 
-def season_angle() -> Column:
-    """The day of the year as an angle."""
-    return F.dayofyear("event_date") * (2 * math.pi / 365.25)
-
-
 def depth_band(bands_per_doubling: int = 1) -> Column:
     """Depth on a logarithmic scale of whole numbers: 0 at the surface, negative for negative depths."""
     return (F.signum("depth_m") * F.ceil(bands_per_doubling * F.log2(1 + F.abs("depth_m")))).cast("long")

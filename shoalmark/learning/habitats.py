@@ -1,5 +1,7 @@
 """Habitat types from sea conditions, and how well each place and month suits each species."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -17,29 +19,35 @@ N_HABITATS = 6
 _BOX_SIDE = 0.1
 
 
-def cluster_habitats(occurrences: DataFrame, n_habitats: int = N_HABITATS) -> DataFrame:
-    """Give each located record with all three measures the ``habitat`` whose centre is nearest in scaled measures.
+def _standardized(rows: DataFrame) -> list[Column]:
+    """Each measure less its mean, in standard deviations; 0 for one that has no usable deviation."""
+    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in HABITAT_MEASURES)).first()
+    return [
+        (F.col(name) - mean) / std if std and math.isfinite(std) else F.lit(0.0)
+        for name, (mean, std) in zip(HABITAT_MEASURES, moments)
+    ]
+
+
+def _find_centres(rows: DataFrame, scaled: list[Column], k: int) -> list[list[float]]:
+    """Sum the rows into small boxes once, so that the iterations of k-means run over those and not over the table."""
+    box = F.array(*(F.floor(value / _BOX_SIDE) for value in scaled)).alias("box")
+    boxes = materialize(rows.groupBy(box).agg(F.array(*map(F.avg, scaled)).alias("middle"), F.count("*").alias("n")))
+    n_boxes = boxes.count()
+    if n_boxes < 2:
+        return [[0.0] * len(scaled)]
+    # k-means fails if its seeding ends with fewer than k centres; among few boxes that takes more steps.
+    seeding = {"k": min(k, n_boxes), "initSteps": 2 if n_boxes > 100 * k else k, "seed": 0}
+    learner = KMeans(weightCol="n", maxIter=30, tol=0.02, **seeding)
+    model = learner.fit(boxes.withColumn("features", array_to_vector(F.col("middle"))))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
-    ``squared_distance`` is that to the centre. The rows are summed into small boxes once, so that the iterations of
-    k-means run over the boxes and not over the table.
-    """
+
+def cluster_habitats(occurrences: DataFrame, n_habitats: int = N_HABITATS) -> DataFrame:
+    """Give each located record with all three measures the nearest ``habitat``, and its ``squared_distance`` to it."""
     located = with_finite_numbers(occurrences.where(is_located()))
     rows = located.select("occurrence_id", "species_key", *HABITAT_MEASURES).dropna(subset=HABITAT_MEASURES)
-    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in HABITAT_MEASURES)).first()
-    scaled = [(F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(HABITAT_MEASURES, moments)]
-
-    centres = [[0.0] * len(scaled)]
-    if any(std for _, std in moments):
-        boxes = rows.groupBy(F.array(*(F.floor(value / _BOX_SIDE) for value in scaled)).alias("box")).agg(
-            F.array(*map(F.avg, scaled)).alias("middle"), F.count("*").alias("n")
-        )
-        examples = materialize(boxes).select(array_to_vector(F.col("middle")).alias("features"), "n")
-        # k-means fails if its seeding ends with fewer than k centres; among few boxes that takes more steps.
-        n_boxes = examples.count()
-        seeding = {"k": min(n_habitats, n_boxes), "initSteps": 2 if n_boxes > 100 * n_habitats else n_habitats}
-        model = KMeans(weightCol="n", maxIter=30, tol=0.02, seed=0, **seeding).fit(examples)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-
+    scaled = _standardized(rows)
+    centres = _find_centres(rows, scaled, n_habitats)
     distances = [sum((value - at) * (value - at) for value, at in zip(scaled, centre)) for centre in centres]
     return rows.withColumn("distances", F.array(*distances)).select(
         *rows.columns,

@@ -28,12 +28,12 @@ def _aspects() -> dict[str, _Aspect]:
         cell_x, cell_y = grid_cell(degrees).values()
         return cell_x * 1000 + cell_y
 
-    species = F.col("species_key")
+    species, zone = F.col("species_key"), F.floor(F.col("latitude") / 10)
     return {
         "place": _Aspect(cell(5), [species]),
         "season": _Aspect(F.col("month"), [species, cell(20)]),
         "depth": _Aspect(depth_band(), [species]),
-        "temperature": _Aspect(banded("sea_surface_temp", 2), [F.floor(F.col("latitude") / 10), F.quarter("event_date")]),
+        "temperature": _Aspect(banded("sea_surface_temp", 2), [zone, F.quarter("event_date")]),
         "salinity": _Aspect(banded("sea_surface_salinity", 1), [cell(20)]),
     }
 

@@ -5,8 +5,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.functions.dates import season_angle
 from shoalmark.functions.geo import grid_cell
-from shoalmark.learning.features import FIRST_TEST_YEAR, data_split, season_angle
+from shoalmark.learning.features import FIRST_TEST_YEAR, data_split
 from shoalmark.schemas import PLACE
 from shoalmark.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmark.functions.dates import month_index
+from shoalmark.functions.dates import month_index, month_start
 from shoalmark.operators.decomposition import StlSettings, decompose
 from shoalmark.operators.joins import broadcast_if_small, spread
 from shoalmark.operators.ranking import number_rows
@@ -85,6 +85,25 @@ def list_anomalies(scored: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataF
     )
 
 
+def group_episodes(flagged: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Merge the rows of ``list_anomalies`` that follow one another in the calendar and point the same way."""
+    alike = [*keys, "direction"]
+    # Within an unbroken run, a month's index and its place among the flagged months rise in step.
+    episode = month_index() - F.row_number().over(Window.partitionBy(*alike).orderBy("year", "month"))
+    return (
+        flagged.withColumn("episode", episode)
+        .groupBy(*alike, "episode")
+        .agg(
+            F.min(month_start()).alias("first_month"),
+            F.max(month_start()).alias("last_month"),
+            F.count("*").alias("n_months"),
+            F.sum("sighting_count").alias("sighting_count"),
+            F.max_by("z_score", F.abs("z_score")).alias("peak_z_score"),
+        )
+        .drop("episode")
+    )
+
+
 def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Count the months that each threshold would flag as high and as low, from one decomposition."""
     return (

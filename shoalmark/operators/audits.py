@@ -1,6 +1,6 @@
-"""Audits of the warehouse table: what is wrong with its datasets, ids, names, dates and measures."""
+"""Audits of the warehouse table: what is wrong with its datasets, ids, names, dates, positions and measures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.dates import event_period, parse_day
@@ -11,7 +11,7 @@ from shoalmark.operators.cleaning import with_finite_numbers
 from shoalmark.operators.joins import broadcast_if_small, join_around_hot_keys
 from shoalmark.operators.models import measurements
 from shoalmark.operators.ranking import exact_quantiles
-from shoalmark.schemas import VALUE_COLUMNS
+from shoalmark.schemas import PLACE, VALUE_COLUMNS
 from shoalmark.sources.scratch import materialize
 
 
@@ -46,6 +46,49 @@ def recover_dates(occurrences: DataFrame) -> DataFrame:
     return occurrences.select(*kept, event_period("event_date").alias("period")).select(*kept, "period.*")
 
 
+def suggest_position_repairs(occurrences: DataFrame, degrees: float = 2, min_gain: float = 20) -> DataFrame:
+    """Find the positions that a common slip explains: swapped coordinates, a wrong sign, longitude counted to 360.
+
+    A reading is suggested if its cell holds ``min_gain`` times as many of the species' records (``n_there``) as the
+    published position's (``n_here``, 0 off the globe). Of several, the one in the fullest cell wins.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    readings = {
+        "published": (latitude, longitude),
+        "swap": (longitude, latitude),
+        "negate_latitude": (-latitude, longitude),
+        "negate_longitude": (latitude, -longitude),
+        "wrap_longitude": (latitude, longitude - 360),
+    }
+
+    def cell(north: Column, east: Column) -> Column:
+        on_globe = north.between(-90, 90) & east.between(-180, 180)
+        return F.when(on_globe, F.floor(east / degrees) * 1_000_000 + F.floor(north / degrees))
+
+    located = occurrences.where(is_located())
+    counts = located.groupBy(F.col("species_key").alias("seen"), cell(latitude, longitude).alias("cell")).count()
+    counts = broadcast_if_small(materialize(counts))
+    for name, (north, east) in readings.items():
+        reading = F.struct(F.coalesce("count", F.lit(0)).alias("n"), F.lit(name).alias("repair"), north, east)
+        located = (
+            located.join(counts, (F.col("species_key") == F.col("seen")) & (cell(north, east) == F.col("cell")), "left")
+            .withColumn(name, reading.cast("struct<n: bigint, repair: string, north: double, east: double>"))
+            .drop(*counts.columns)
+        )
+    best, n_here = F.greatest(*readings), F.col("published.n")
+    return located.where(best.n >= F.greatest(min_gain * n_here, n_here + 1)).select(
+        "occurrence_id",
+        "species_key",
+        "dataset_id",
+        *PLACE,
+        best.repair.alias("repair"),
+        best.north.alias("repaired_latitude"),
+        best.east.alias("repaired_longitude"),
+        n_here.alias("n_here"),
+        best.n.alias("n_there"),
+    )
+
+
 def find_id_conflicts(occurrences: DataFrame) -> DataFrame:
     """The ids in two or more rows, and whether those rows differ in species, in another field or not at all."""
     identified = with_finite_numbers(occurrences.where(F.isnotnull("occurrence_id")))
@@ -53,7 +96,9 @@ def find_id_conflicts(occurrences: DataFrame) -> DataFrame:
         identified.groupBy("occurrence_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     )
     conflict_type = (
-        F.when(F.col("n_species") > 1, "cross_species").when(F.col("n_versions") > 1, "conflicting").otherwise("identical")
+        F.when(F.col("n_species") > 1, "cross_species")
+        .when(F.col("n_versions") > 1, "conflicting")
+        .otherwise("identical")
     )
     return (
         join_around_hot_keys(identified, repeated, ["occurrence_id"], "n_rows")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.geo import cartesian
+from shoalmark.operators.joins import join_around_hot_keys
 from shoalmark.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -48,7 +49,8 @@ class Box(NamedTuple):
 
     def gap(self, other: "Box") -> Column:
         """The least distance that a point of this box can have from one of the other."""
-        return _length([F.greatest(low - top, bottom - high, F.lit(0.0)) for low, high, bottom, top in zip(*self, *other)])
+        zero = F.lit(0.0)
+        return _length([F.greatest(low - top, bottom - high, zero) for low, high, bottom, top in zip(*self, *other)])
 
     def span(self, other: "Box") -> Column:
         """The greatest distance that a point of this box can have from one of the other."""
@@ -67,7 +69,7 @@ def separation(a: str, b: str) -> Column:
 
 def index_points(rows: DataFrame) -> DataFrame:
     """Materialize rows with a unique ``point`` id and their position as ``x``, ``y`` and ``z``."""
-    return materialize(rows.withColumn("point", F.monotonically_increasing_id())).withColumns(cartesian())
+    return materialize(rows.withColumns({"point": F.monotonically_increasing_id(), **cartesian()}))
 
 
 def cube_of(side_km: float) -> dict[str, Column]:
@@ -115,9 +117,13 @@ class CellTree:
         """The cells of depth 0."""
         return materialize(self._summarize(self._points.withColumns(self._cube(0)), []))
 
-    def members(self, cells: DataFrame, depth: int, carry: Sequence[str]) -> DataFrame:
-        """The points in cells of one depth, with the cells' ``carry`` columns. Below depth 0, pass no single points."""
-        return self._points.withColumns(self._cube(depth)).join(cells.select(*self._keys, *carry), self._keys)
+    def members(self, cells: DataFrame, depth: int, inherit: Sequence[str] = ()) -> DataFrame:
+        """The points in the cubes of cells of one depth, each with its ``cell``, that cell's ``size`` and ``inherit``.
+
+        The single points that a leaf was split into have no cube of their own, and must not be passed.
+        """
+        lookup = cells.select(*self._keys, "cell", "size", *inherit)
+        return join_around_hot_keys(self._points.withColumns(self._cube(depth)), lookup, self._keys, "size")
 
     def split(self, cells: DataFrame, depth: int, n_comparisons: float, inherit: Sequence[str] = ()) -> DataFrame:
         """The parts of cells of one depth, each with its ``parent``: smaller cells, or the points of a leaf.
@@ -131,7 +137,7 @@ class CellTree:
         # Stored, the few cells in doubt show their true size, and the points need not be shuffled to meet them.
         cells = materialize(cells)
         members = (
-            self.members(cells.where(F.col("size") > 1), depth, ["cell", "size", *inherit])
+            self.members(cells.where(F.col("size") > 1), depth, inherit)
             .withColumns({"parent": F.col("cell"), "alone": F.when(is_leaf, F.col("point"))})
             .withColumns(self._cube(depth + 1))
         )

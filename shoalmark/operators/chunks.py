@@ -98,6 +98,7 @@ def find_rejects(files: DataFrame) -> DataFrame:
 
 def field_drift(files: DataFrame) -> DataFrame:
     """Per species, day, JSON field and type: the records that have it, that day and on the previous day with files."""
-    field = F.explode(json_records.field_types("record_json")).alias("field_name", "json_type")
-    compared = beside_previous_counts(split_files(files).select(*SNAPSHOT_KEY, field), ["field_name", "json_type"], files)
+    by = ["field_name", "json_type"]
+    fields = split_files(files).select(*SNAPSHOT_KEY, F.explode(json_records.field_types("record_json")).alias(*by))
+    compared = beside_previous_counts(fields, by, snapshots=files)
     return compared.withColumnsRenamed({"new_count": "n_records", "old_count": "previous_records"})

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.operators.joins import join_around_hot_keys
 from shoalmark.sources.scratch import materialize
 
 MAX_EDGES_PER_TASK = 2_000_000
@@ -29,11 +30,17 @@ def _label(edges: DataFrame, max_edges: int, seed: int) -> DataFrame:
     if edges.groupBy("share").count().where(F.col("count") > max_edges).isEmpty():
         return materialize(edges.groupBy("share").applyInArrow(_label_share, "node bigint, component bigint"))
 
-    lucky_end = F.when(F.xxhash64("src", F.lit(seed)) < F.xxhash64("dst", F.lit(seed)), F.col("src"))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), lucky_end.otherwise(F.col("dst")).alias("end"))
-    leaders = materialize(offers.groupBy("node").agg(F.min_by("end", F.xxhash64("end", F.lit(seed))).alias("leader")))
+    def lot(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    lower_end = F.when(lot("src") < lot("dst"), F.col("src")).otherwise(F.col("dst"))
+    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("offer"))
+    leaders = materialize(
+        offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("leader"), F.count("*").alias("degree"))
+    )
     for end in ("src", "dst"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+        edges = join_around_hot_keys(edges, leaders.withColumnRenamed("node", end), [end], "degree")
+        edges = edges.drop(end, "degree").withColumnRenamed("leader", end)
     contracted = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
     labels = _label(contracted, max_edges, seed + 1).withColumnRenamed("node", "leader")
     joined = leaders.join(labels, "leader", "left")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.functions.columns import computed_once
 from shoalmark.functions.geo import grid_cell
 from shoalmark.operators.cells import index_points
 from shoalmark.operators.components import connected_components
 from shoalmark.operators.joins import join_around_hot_keys
-from shoalmark.operators.overlaps import count_shared_items, with_set_sizes
+from shoalmark.operators.overlaps import count_shared_items, describe_owners
 from shoalmark.operators.proximity import chain_points
 from shoalmark.schemas import PLACE, RECORD_KEY
 from shoalmark.sources.scratch import materialize
@@ -43,14 +44,14 @@ def drop_republished(facts: DataFrame) -> DataFrame:
 def measure_overlap(facts: DataFrame) -> DataFrame:
     """For each pair of datasets with an event in common: their numbers of events, and how many they share."""
     holdings = materialize(facts.where(F.isnotnull("dataset_id")).select(*EVENT_KEY, "dataset_id").distinct())
-    pairs = with_set_sizes(count_shared_items(holdings, EVENT_KEY, "dataset_id"), holdings.groupBy("dataset_id").count())
-    return pairs.select(
+    sizes = holdings.groupBy("dataset_id").agg(F.count("*").alias("n_events"))
+    return describe_owners(count_shared_items(holdings, EVENT_KEY, "dataset_id"), sizes).select(
         F.col("owner_a").alias("dataset_a"),
         F.col("owner_b").alias("dataset_b"),
-        F.col("size_a").alias("n_events_a"),
-        F.col("size_b").alias("n_events_b"),
+        "n_events_a",
+        "n_events_b",
         "n_shared",
-        (F.col("n_shared") / F.least("size_a", "size_b")).alias("containment"),
+        (F.col("n_shared") / F.least("n_events_a", "n_events_b")).alias("containment"),
     )
 
 
@@ -60,8 +61,8 @@ def find_similar_footprints(
     """Pairs of datasets that cover much the same species, months and one-degree cells, with their Jaccard similarity.
 
     Banded MinHash proposes the pairs, so a cell that many datasets visit does not pair them all. With the defaults
-    it misses fewer than one in a thousand at similarity 0.6, and none with equal footprints. Every proposed pair is
-    then measured on the footprints themselves.
+    it misses about one in a thousand at similarity 0.6, and none with equal footprints. Each proposed pair is then
+    measured on theta sketches, which are exact up to 4,096 units and keep the cost per pair bounded beyond that.
     """
     unit = F.xxhash64("species_key", "year", "month", *grid_cell(1).values()).alias("unit")
     footprints = materialize(facts.where(F.isnotnull("dataset_id")).select("dataset_id", unit).distinct())
@@ -72,19 +73,18 @@ def find_similar_footprints(
         .groupBy("dataset_id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
-    proposed = count_shared_items(materialize(buckets), ["band", "bucket"], "dataset_id").drop("n_shared")
-    sized = with_set_sizes(proposed, footprints.groupBy("dataset_id").count())
-    plausible = materialize(sized.where(F.least("size_a", "size_b") >= min_similarity * F.greatest("size_a", "size_b")))
+    proposed = count_shared_items(materialize(buckets), ["band", "bucket"], "dataset_id")
 
-    similarity = F.count("*") / (F.col("size_a") + F.col("size_b") - F.count("*"))
+    sketch = F.theta_sketch_agg("unit", 12)
+    sketches = footprints.groupBy("dataset_id").agg(sketch.alias("units"), F.theta_sketch_estimate(sketch).alias("n"))
+    n_both = F.theta_sketch_estimate(F.theta_intersection("units_a", "units_b"))
+    similarity = F.least(F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both")), F.lit(1.0))
     return (
-        footprints.toDF("owner_a", "unit")
-        .join(plausible, "owner_a")
-        .join(footprints.toDF("owner_b", "unit"), ["unit", "owner_b"], "left_semi")
-        .groupBy(F.col("owner_a").alias("dataset_a"), F.col("owner_b").alias("dataset_b"), "size_a", "size_b")
-        .agg(similarity.alias("approx_similarity"))
+        describe_owners(proposed, sketches)
+        .withColumn("n_both", computed_once(n_both))
+        .select("owner_a", "owner_b", similarity)
+        .toDF("dataset_a", "dataset_b", "approx_similarity")
         .where(F.col("approx_similarity") >= min_similarity)
-        .drop("size_a", "size_b")
     )
 
 

@@ -5,7 +5,7 @@ A grid has a fixed number of cells, so a window over one species' cells is bound
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.geo import grid_cell
@@ -55,7 +55,7 @@ def stratified_sample(points: DataFrame, per_stratum: int = 50, degrees: float =
     quota = F.least(size, F.lit(per_stratum))
     start = F.pmod(F.xxhash64(F.lit(seed), *stratum), size)
 
-    def drawn_among(first_points):
+    def drawn_among(first_points: Column) -> Column:
         return F.call_function("div", first_points * quota + start, size)
 
     draws = drawn_among(F.col("copies_before") + F.col("copies")) - drawn_among(F.col("copies_before"))
@@ -101,7 +101,7 @@ def find_hotspots(points: DataFrame, cells_per_degree: int = 4, min_sightings: i
     """Merge each species' well-visited cells that touch, by an edge or a corner, into regions named by their peak."""
     half_turn = 180 * cells_per_degree
 
-    def wrapped(cell_x):
+    def wrapped(cell_x: Column) -> Column:
         return (F.pmod(cell_x + half_turn, F.lit(2 * half_turn)) - half_turn).alias("cell_x")
 
     dense = materialize(

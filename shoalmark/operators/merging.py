@@ -10,8 +10,11 @@ from shoalmark.operators.models import CONDITIONS, facts_of
 from shoalmark.schemas import MART_KEY, RECORD_KEY, VALUE_COLUMNS
 
 # A stored mart holds sums and counts, from which a record can be taken out again; means could not give it back.
-MART_TOTALS_SCHEMA = "ocean_basin string, scientific_name string, year bigint, month bigint, sighting_count bigint, " + (
-    ", ".join(f"sum_{name} double, n_{name} bigint, n_nonzero_{name} bigint" for name in CONDITIONS)
+MART_TOTALS_SCHEMA = ", ".join(
+    [
+        "ocean_basin string, scientific_name string, year bigint, month bigint, sighting_count bigint",
+        *(f"sum_{name} double, n_{name} bigint, n_nonzero_{name} bigint" for name in CONDITIONS),
+    ]
 )
 
 # A sum that ends up this much smaller than what was moved in and out of it has lost too many digits.
@@ -75,10 +78,11 @@ def adjust_totals(stored: DataFrame, adjustments: DataFrame) -> DataFrame:
         total, turnover = F.sum(f"sum_{name}"), F.sum(F.abs(f"sum_{name}"))
         return (F.sum(f"n_nonzero_{name}") > 0) & (F.isnan(total) | (F.abs(total) <= _CANCELLATION * turnover))
 
+    def without_residue(name: str) -> Column:
+        return F.when(F.col(f"n_nonzero_{name}") > 0, F.col(f"sum_{name}")).otherwise(0.0)
+
     adjusted = _add_up(stored.unionByName(adjustments), reduce(or_, map(is_inexact, CONDITIONS)).alias("is_inexact"))
-    return adjusted.withColumns(
-        {f"sum_{name}": F.when(F.col(f"n_nonzero_{name}") > 0, F.col(f"sum_{name}")).otherwise(0.0) for name in CONDITIONS}
-    )
+    return adjusted.withColumns({f"sum_{name}": without_residue(name) for name in CONDITIONS})
 
 
 def mart_from_totals(totals: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.columns import computed_once
-from shoalmark.functions.dates import parse_day
+from shoalmark.functions.dates import event_period, parse_day
 from shoalmark.functions.geo import is_located, is_on_globe
 from shoalmark.functions.labels import BASINS, OTHER, BasinBox, ocean_basin
 from shoalmark.functions.numbers import finite
@@ -33,6 +33,10 @@ STAGING_COLUMNS = [
 CONDITIONS = {"sst": "sea_surface_temp", "sss": "sea_surface_salinity", "depth": "depth_m"}
 
 
+def _year_and_month(day: Column) -> dict[str, Column]:
+    return {"year": F.year(day).cast("long"), "month": F.month(day).cast("long")}
+
+
 def to_staging(occurrences: DataFrame) -> DataFrame:
     """Located records with a parsed date, year and month, which are null where the date is not a plain day."""
     return (
@@ -40,7 +44,7 @@ def to_staging(occurrences: DataFrame) -> DataFrame:
         .withColumnRenamed("depth", "depth_m")
         .withColumn("event_date", computed_once(parse_day("event_date")))
         .withColumns({name: finite(name) for name in CONDITIONS.values()})
-        .withColumns({"year": F.year("event_date").cast("long"), "month": F.month("event_date").cast("long")})
+        .withColumns(_year_and_month(F.col("event_date")))
     )
 
 
@@ -66,6 +70,22 @@ def to_monthly_mart(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def count_with_recovered_dates(occurrences: DataFrame) -> DataFrame:
+    """The mart's counts if every date that lies within one month is taken: timestamps, short ranges, plain months.
+
+    ``n_recovered`` is the part of ``sighting_count`` that the strict date rule loses.
+    """
+    first_day, last_day = F.col("period.first_day"), F.col("period.last_day")
+    return (
+        occurrences.where(is_on_globe())
+        .withColumn("period", computed_once(event_period("event_date")))
+        .where(last_day <= F.last_day(first_day))
+        .withColumns({"ocean_basin": ocean_basin(), **_year_and_month(first_day)})
+        .groupBy(*MART_KEY)
+        .agg(F.count("*").alias("sighting_count"), F.count_if(F.col("period.date_form") != "day").alias("n_recovered"))
+    )
+
+
 def roll_up(facts: DataFrame) -> DataFrame:
     """Sightings, datasets and mean conditions per basin, species and year, with subtotals and a grand total.
 

@@ -1,6 +1,6 @@
 """What a sighting's surroundings say about it: isolation, a missing temperature, membership of a gathering."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.operators.cells import index_points
@@ -49,7 +49,7 @@ def cluster_by_density(facts: DataFrame, radius_km: float = 25, min_sightings: i
     in_reach = neighbours(thin, core, by, radius_km).groupBy("probe.point").agg(F.min("other.name").alias("name"))
     rest = thin.join(in_reach, "point", "left")
 
-    def described(rows: DataFrame, role) -> DataFrame:
+    def described(rows: DataFrame, role: Column) -> DataFrame:
         name = [F.col(f"name.{coordinate}").alias(f"cluster_{coordinate}") for coordinate in PLACE]
         return rows.select(*by, *PLACE, "n_sightings", role.alias("role"), *name)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.operators.joins import join_around_hot_keys, spread
@@ -30,7 +30,7 @@ def count_shared_items(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     )
 
-    def owners(condition):
+    def owners(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.col(owner))))
 
     block, partner = F.col("block"), F.col("partner")
@@ -49,8 +49,9 @@ def count_shared_items(
     )
 
 
-def with_set_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add ``size_a`` and ``size_b`` to pairs of owners, from a table of owner and size."""
+def describe_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add to pairs what a table keyed by its first column says of either owner, with the suffixes ``_a`` and ``_b``."""
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.toDF(f"owner_{side}", f"size_{side}"), f"owner_{side}")
+        names = [f"{name}_{side}" for name in ("owner", *owners.columns[1:])]
+        pairs = pairs.join(owners.toDF(*names), f"owner_{side}")
     return pairs

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoalmark.functions.json_records import page_length, page_records, record_id
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.ranking import running_totals
+from shoalmark.sources.scratch import materialize
 
 MAX_RECORDS = 500_000
 
@@ -34,12 +35,12 @@ def walk_fetches(pages: DataFrame, taxa: DataFrame, max_records: int = MAX_RECOR
     ``is_reached`` says whether the walk gets that far, and ``n_records_before`` how many records it has by then.
     ``outcome`` is set on the page that ends the walk.
     """
-    answers = listed_pages(pages, taxa).select(
-        *PAGE_KEY, F.struct("requested_at", "request_id", "page_size", records_on_page().alias("length")).alias("answer")
-    )
+    answer = F.struct("requested_at", "request_id", "page_size", records_on_page().alias("length")).alias("answer")
     length = F.col("answer.length")
     latest = (
-        answers.groupBy(*PAGE_KEY)
+        listed_pages(pages, taxa)
+        .select(*PAGE_KEY, answer)
+        .groupBy(*PAGE_KEY)
         .agg(F.max("answer").alias("answer"), F.count("*").alias("n_requests"))
         .select(
             *PAGE_KEY,
@@ -57,7 +58,7 @@ def walk_fetches(pages: DataFrame, taxa: DataFrame, max_records: int = MAX_RECOR
         .when((F.col("stops") == 1) & (F.col("n_records") == 0), "empty_page")
         .when(F.col("stops") == 1, "short_page")
     )
-    return running_totals(latest, FETCH_KEY, ["page_offset"], ["n_records", "stops"]).select(
+    walk = running_totals(latest, FETCH_KEY, ["page_offset"], ["n_records", "stops"]).select(
         *PAGE_KEY,
         "request_id",
         "n_requests",
@@ -66,6 +67,7 @@ def walk_fetches(pages: DataFrame, taxa: DataFrame, max_records: int = MAX_RECOR
         reached.alias("is_reached"),
         F.when(reached, outcome).alias("outcome"),
     )
+    return materialize(walk)
 
 
 def audit_fetches(walk: DataFrame) -> DataFrame:

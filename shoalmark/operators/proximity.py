@@ -82,7 +82,8 @@ def nearest_values(
     tree = CellTree(points, by, reach, value, leaf_size)
     cells = tree.roots()
     place, box = Box.at("place"), Box.around("near")
-    probes = packed(places.select(*by, *PLACE).withColumns(cartesian()), "place", by).withColumn("best_m", F.lit(radius_m))
+    probes = packed(places.select(*by, *PLACE).withColumns(cartesian()), "place", by)
+    probes = probes.withColumn("best_m", F.lit(radius_m))
     candidates = join_within(probes, place, packed(cells, "near", by), box, by, reach, block_km=8 * reach)
     per_place = Window.partitionBy("place.latitude", "place.longitude", *by)
     can_win, in_doubt = F.col("min_m") <= F.col("best_m"), F.col("min_m") < F.col("max_m")
@@ -118,7 +119,7 @@ def nearest_values(
 
 
 def _judge_pairs(pairs: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
-    """Reduce pairs of cells ``a`` and ``b`` to edges from ``src`` to ``dst``; those in doubt also name the two cells."""
+    """Reduce pairs of cells ``a`` and ``b`` to edges (``src``, ``dst``); those in doubt also name their cells."""
     a, b = F.col("a"), F.col("b")
     box_a, box_b = Box.around("a"), Box.around("b")
     sources_differ = (a.least != b.greatest) | (a.greatest != b.least)
@@ -169,7 +170,7 @@ def chain_points(
         if source != "point":
             # The points of a cell with one source are only joined once a link takes in the whole cell.
             taken_whole = _named_in(cells.where(F.isnull("hub") & (F.col("size") > 1)), links, "src", "dst")
-            spokes = tree.members(materialize(taken_whole), depth, ["cell"])
+            spokes = tree.members(materialize(taken_whole), depth)
             edges.append(spokes.select(*by, F.col("point").alias("src"), F.col("cell").alias("dst")))
         doubtful = verdicts.where(F.isnotnull("cell_a"))
         if doubtful.isEmpty():
@@ -186,9 +187,12 @@ def chain_points(
         )
 
     components = connected_components(reduce(DataFrame.unionByName, edges), by)
-    return (
-        tree.members(roots, 0, ["hub"])
-        .withColumn("node", F.coalesce("hub", "point"))
-        .join(components, "node", "left")
-        .select(*points.columns, F.coalesce("component", "hub").alias("chain"))
-    )
+    # A cube of one point is its own node, so only the points of larger cubes without a hub are looked up one by one.
+    as_one = F.isnotnull("hub") | (F.col("size") == 1)
+    roots = roots.join(components, as_one & (F.col("cell") == F.col("node")), "left")
+    roots = materialize(roots.select(*CUBE, *by, "cell", "size", F.coalesce("component", "hub").alias("chain")))
+    chained = tree.members(roots, 0, ["chain"])
+    if source != "point":
+        chained = chained.join(components, F.col("point") == F.col("node"), "left")
+        chained = chained.withColumn("chain", F.coalesce("chain", "component"))
+    return chained.select(*points.columns, "chain")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.columns import ColumnOrName
@@ -19,6 +19,19 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _window_sums(by: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]) -> dict[str, Column]:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    frames = {
+        "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {
+        f"{weight}_{name}": F.coalesce(F.sum(weight).over(frame), F.lit(0))
+        for weight in weights
+        for name, frame in frames.items()
+    }
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]
 ) -> DataFrame:
@@ -29,33 +42,25 @@ def running_totals(
     the sums of its other slices added. Only a slice's first and last group can do so, hence what is broadcast has
     at most two rows per slice.
     """
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    if not by:
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, weights).drop("_all")
 
-    def sums(group: Sequence[str], ordering: Sequence[ColumnOrName]) -> dict:
-        ordered = Window.partitionBy(*group).orderBy(*ordering)
-        frames = {
-            "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
-            "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-        }
-        return {
-            f"{weight}_{name}": F.coalesce(F.sum(weight).over(frame), F.lit(0))
-            for weight in weights
-            for name, frame in frames.items()
-        }
-
-    across = sums(by, ["_slice"])
-    across.update({f"{weight}_total": across[f"{weight}_total"] - F.col(weight) for weight in weights})
-    elsewhere = (
-        sliced.groupBy(*by, "_slice")
+    # Stored, so that both uses below see the same slices: their borders come from a sample.
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    part = [*by, "_slice"]
+    in_other_slices = _window_sums(by, ["_slice"], weights)
+    for weight in weights:
+        in_other_slices[f"{weight}_total"] -= F.col(weight)
+    carried = (
+        sliced.groupBy(*part)
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(*by, "_slice", F.struct(*(total.alias(name) for name, total in across.items())).alias("_elsewhere"))
-        .where(F.exists(F.array("_elsewhere.*"), lambda total: total != 0))
+        .select(*part, F.struct(*(total.alias(name) for name, total in in_other_slices.items())).alias("_carried"))
+        .where(F.exists(F.array("_carried.*"), lambda total: total != 0))
     )
-    within = sliced.withColumns(sums([*by, "_slice"], order))
     return (
-        join_null_safe(within, F.broadcast(elsewhere), [*by, "_slice"], "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"_elsewhere.{name}", F.lit(0)) for name in across})
-        .drop("_slice", "_elsewhere")
+        join_null_safe(sliced.withColumns(_window_sums(part, order, weights)), F.broadcast(carried), part, "left")
+        .withColumns({name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in in_other_slices})
+        .drop("_slice", "_carried")
     )
 
 
@@ -73,10 +78,10 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapp
     counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_n"))
     placed = running_totals(counts, by, [value], ["_n"])
 
-    def value_at(place):
+    def value_at(place: Column) -> Column:
         return F.max(F.when((F.col("_n_before") <= place) & (place < F.col("_n_before") + F.col("_n")), F.col(value)))
 
-    def quantile(level: float):
+    def quantile(level: float) -> Column:
         place = level * (F.col("_n_total") - 1)
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         return below + (above - below) * F.max(place - F.floor(place))

@@ -3,12 +3,13 @@
 A series has at most one row per calendar month, so windows over one series stay small however many facts it counts.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmark.functions.dates import month_index, month_start, year_and_month
+from shoalmark.functions.dates import DAYS_PER_YEAR, month_index, month_start, season_angle, year_and_month
 from shoalmark.schemas import SERIES_KEY
 
 # Two full seasons: the least that a seasonal decomposition can work with.
@@ -108,6 +109,57 @@ def profile_seasons(facts: DataFrame, keys: Sequence[str] = _BASIN_SPECIES) -> D
     )
 
 
+def time_seasons(facts: DataFrame, keys: Sequence[str] = _BASIN_SPECIES) -> DataFrame:
+    """Per group and year: where in the year the sightings centre, and how many days later than in all years pooled.
+
+    Days are averaged around the circle, so a season that spans New Year centres there and not in July.
+    ``concentration`` runs from 0 (evenly spread, and then there is no centre) to 1 (all on one day).
+    """
+    days_per_radian = DAYS_PER_YEAR / (2 * math.pi)
+    x, y = F.col("x"), F.col("y")
+    usual_x, usual_y = (F.sum(part).over(Window.partitionBy(*keys)) for part in (x, y))
+
+    def day_of(along: Column, across: Column) -> Column:
+        return F.when(F.hypot(along, across) > 1e-6, F.atan2(across, along) * days_per_radian)
+
+    return (
+        facts.groupBy(*keys, "year")
+        .agg(
+            F.count("*").alias("n_sightings"),
+            F.sum(F.cos(season_angle())).alias("x"),
+            F.sum(F.sin(season_angle())).alias("y"),
+        )
+        .select(
+            *keys,
+            "year",
+            "n_sightings",
+            F.round(F.pmod(day_of(x, y), F.lit(DAYS_PER_YEAR)), 6).alias("centre_day"),
+            F.round(F.hypot(x, y) / F.col("n_sightings"), 6).alias("concentration"),
+            F.round(day_of(x * usual_x + y * usual_y, y * usual_x - x * usual_y), 6).alias("days_late"),
+        )
+    )
+
+
+def rate_per_visit(facts: DataFrame) -> DataFrame:
+    """Per basin, species and month with sightings: the share of the basin's visits that recorded the species.
+
+    A visit is a dataset's day with any record in the basin. Unlike a count, the share does not rise just because
+    more people are looking, or because one of them logs the same animals many times.
+    """
+    month = ["ocean_basin", "year", "month"]
+    visit = F.struct("event_date", "dataset_id")
+    per_visit = facts.groupBy(*month, "species_key", "event_date", "dataset_id").count()
+    # The rows with a null species are the totals over all species.
+    totals = per_visit.groupingSets([[*month, "species_key"], month], *month, "species_key").agg(
+        F.sum("count").alias("sighting_count"), F.count_distinct(visit).alias("n_detections")
+    )
+    return (
+        totals.withColumn("n_visits", F.max("n_detections").over(Window.partitionBy(*month)))
+        .where(F.isnotnull("species_key"))
+        .withColumn("detection_rate", F.col("n_detections") / F.col("n_visits"))
+    )
+
+
 def correlate_with_temperature(facts: DataFrame, keys: Sequence[str] = _BASIN_SPECIES, max_lag: int = 3) -> DataFrame:
     """Per group and lag: the Pearson correlation of monthly counts with the mean temperature that much earlier.
 

@@ -22,9 +22,8 @@ def _distinct_sketch(*columns: Column) -> Column:
 def estimate_distincts(sightings: DataFrame) -> DataFrame:
     """Sightings and the estimated distinct ids, datasets and places, per common name and (as null) in total."""
     counted = {"approx_ids": ["occurrence_id"], "approx_datasets": ["dataset_id"], "approx_places": PLACE}
-    per_name = sightings.groupBy("common_name").agg(
-        F.count("*").alias("n"), *(_distinct_sketch(*map(F.col, columns)).alias(name) for name, columns in counted.items())
-    )
+    sketches = [_distinct_sketch(*map(F.col, columns)).alias(name) for name, columns in counted.items()]
+    per_name = sightings.groupBy("common_name").agg(F.count("*").alias("n"), *sketches)
     return per_name.rollup("common_name").agg(
         F.sum("n").alias("n_sightings"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     )
@@ -34,11 +33,8 @@ def estimate_quantiles(facts: DataFrame, rank_error: float = 0.001) -> DataFrame
     """Five quantiles of each measure per basin and species, each within ``rank_error`` of its true rank."""
     group = ["ocean_basin", "species_key"]
     quantiles = F.percentile_approx("measured", list(QUANTILE_LEVELS.values()), math.ceil(1 / rank_error))
-    return (
-        measurements(facts, group)
-        .groupBy(*group, "measure")
-        .agg(F.count("*").alias("n_values"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILE_LEVELS)))
-    )
+    named = [quantiles[place].alias(name) for place, name in enumerate(QUANTILE_LEVELS)]
+    return measurements(facts, group).groupBy(*group, "measure").agg(F.count("*").alias("n_values"), *named)
 
 
 def sketch_monthly_cells(facts: DataFrame, degrees: float = 0.0625) -> DataFrame:
@@ -79,9 +75,9 @@ def find_frequent_places(sightings: DataFrame, min_share: float = 0.002) -> Data
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("n"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
-    coordinates = F.split("item", " ").cast("array<double>")
+    coordinates = [F.split("item", " ")[at].cast("double").alias(name) for at, name in enumerate(PLACE)]
     return (
         merged.select("n", F.inline(F.call_function("approx_top_k_estimate", "sketch", listed)))
         .where(F.col("count") > min_share * F.col("n"))
-        .select(*(coordinates[at].alias(name) for at, name in enumerate(PLACE)), F.col("count").alias("approx_sightings"))
+        .select(*coordinates, F.col("count").alias("approx_sightings"))
     )

@@ -3,16 +3,17 @@
 A species' snapshots follow one another by its own calendar: a day that it misses changes nothing.
 """
 
+import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.operators.cleaning import clean_snapshots
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.models import facts_of
 from shoalmark.operators.series import monthly_counts
-from shoalmark.schemas import MART_KEY, OCCURRENCE_COLUMNS, RECORD_FIELDS, RECORD_KEY, SERIES_KEY, SNAPSHOT_KEY, VALUE_COLUMNS
+from shoalmark.schemas import MART_KEY, RECORD_FIELDS, RECORD_KEY, SERIES_KEY, SNAPSHOT_KEY, VALUE_COLUMNS
 from shoalmark.sources.scratch import materialize
 
 
@@ -46,11 +47,10 @@ def _trace_records(cleaned: DataFrame, calendar: DataFrame) -> DataFrame:
 def record_changes(records: DataFrame) -> DataFrame:
     """The ids added, removed or changed from each cleaned snapshot to the next, naming the raw fields that differ."""
     new, old = F.col("fields"), F.col("old_fields")
-    differing = F.concat_ws(
-        ",", *(F.when(~new[field.column].eqNullSafe(old[field.column]), field.raw_column) for field in RECORD_FIELDS[1:])
-    )
+    names = [F.when(~new[field.column].eqNullSafe(old[field.column]), field.raw_column) for field in RECORD_FIELDS[1:]]
+    differing = F.concat_ws(",", *names)
 
-    def change(change_type: str, day: str, previous_day: str, fields=None):
+    def change(change_type: str, day: str, previous_day: str, fields: Column | None = None) -> Column:
         return F.struct(
             F.col(day).alias("ingest_date"),
             "occurrence_id",
@@ -84,8 +84,7 @@ def record_versions(cleaned: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         edges.withColumn("valid_to", F.coalesce(vanishes_on, following))
         .where("starts")
-        .select(*RECORD_KEY, "fields.*", "valid_from", "valid_to")
-        .select(*OCCURRENCE_COLUMNS, "valid_from", "valid_to")
+        .select("occurrence_id", "fields.*", "species_key", "valid_from", "valid_to")
     )
 
 
@@ -95,15 +94,16 @@ def beside_previous_counts(rows: DataFrame, by: Sequence[str], snapshots: DataFr
     A group that one of the two lacks counts 0 there; ``old_count`` is null in a species' first snapshot.
     ``snapshots`` lists the snapshots that exist, which may include some without any of these rows.
     """
-    counts = rows.groupBy(*SNAPSHOT_KEY, *by).agg(F.count("*").alias("n")).join(snapshot_calendar(snapshots), SNAPSHOT_KEY)
+    counts = rows.groupBy(*SNAPSHOT_KEY, *by).agg(F.count("*").alias("n"))
     zero = F.lit(0).cast("long")
 
-    def entry(day: str, new_count, old_count):
+    def entry(day: str, new_count: Column, old_count: Column) -> Column:
         return F.struct(F.col(day).alias("ingest_date"), new_count.alias("new_count"), old_count.alias("old_count"))
 
     today = entry("ingest_date", F.col("n"), F.when(F.isnotnull("previous_date"), zero))
     return (
-        counts.select("species_key", *by, F.inline(F.array(today, entry("next_date", zero, F.col("n")))))
+        counts.join(snapshot_calendar(snapshots), SNAPSHOT_KEY)
+        .select("species_key", *by, F.inline(F.array(today, entry("next_date", zero, F.col("n")))))
         .where(F.isnotnull("ingest_date"))
         .groupBy(*SNAPSHOT_KEY, *by)
         .agg(F.sum("new_count").alias("new_count"), F.sum("old_count").alias("old_count"))
@@ -117,7 +117,7 @@ def count_revisions(records: DataFrame) -> DataFrame:
     return compared.where(F.col("old_count") != F.col("new_count")).select(*SNAPSHOT_KEY, *by, "old_count", "new_count")
 
 
-def counts_as_of(records: DataFrame, run_dates: Sequence) -> DataFrame:
+def counts_as_of(records: DataFrame, run_dates: Sequence[datetime.date]) -> DataFrame:
     """The mart's counts as they stood on each ``run_date``: those of every species' latest snapshot by that day.
 
     Each snapshot is cleaned and counted once; only its counts are repeated for the days on which it was current.

@@ -52,3 +52,8 @@ def similar_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of records that different datasets probably made of one sighting: same day, within a kilometre."""
     return duplicates.cluster_near_duplicates(inputs.facts(spark, data_dir))
+
+
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose position makes far more sense once a swap, a wrong sign or a 0-360 longitude is undone."""
+    return audits.suggest_position_repairs(read_table(spark, data_dir, "occurrences"))

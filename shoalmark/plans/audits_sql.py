@@ -14,7 +14,7 @@ SELECT dataset_id, count(*) AS n_rows, count(DISTINCT occurrence_id) AS n_ids,
     min(event_day) FILTER (on_globe) AS first_date, max(event_day) FILTER (on_globe) AS last_date
 FROM (SELECT *, {EVENT_DAY} AS event_day, {IS_ON_GLOBE} AS on_globe FROM {OCCURRENCES}) GROUP BY ALL"""
 
-EVENT_DATE_RECOVERY = f"""
+DATED_OCCURRENCES = f"""
 WITH readings AS (
     SELECT *, {day_of("written")} AS plain_day,
         {day_of("regexp_extract(written, '^([0-9-]+)[T ][0-9][0-9]:[0-9][0-9]', 1)")} AS stamped_day,
@@ -22,9 +22,9 @@ WITH readings AS (
         {day_of("regexp_extract(written, '^([^/]*)/([^/]*)$', 2)")} AS range_end,
         CASE WHEN length(written) = 7 THEN {day_of("(written || '-01')")} END AS month_start,
         {day_of("(written || '-01-01')")} AS year_start
-    FROM (SELECT occurrence_id, species_key, event_date, trim(event_date, ' ') AS written FROM occurrences)
+    FROM (SELECT *, trim(event_date, ' ') AS written FROM occurrences)
 )
-SELECT occurrence_id, species_key, event_date,
+SELECT *,
     CASE WHEN coalesce(written, '') = '' THEN 'missing' WHEN plain_day IS NOT NULL THEN 'day'
         WHEN stamped_day IS NOT NULL THEN 'timestamp' WHEN range_start <= range_end THEN 'range'
         WHEN month_start IS NOT NULL THEN 'month' WHEN year_start IS NOT NULL THEN 'year' ELSE 'invalid' END
@@ -34,6 +34,9 @@ SELECT occurrence_id, species_key, event_date,
         make_date(year(year_start), 12, 31)) AS last_day
 FROM readings"""
 
+EVENT_DATE_RECOVERY = f"""
+SELECT occurrence_id, species_key, event_date, date_form, first_day, last_day FROM ({DATED_OCCURRENCES})"""
+
 ID_CONFLICTS = f"""
 SELECT occurrence_id, count(*) AS n_rows, count(DISTINCT species_key) AS n_species,
     count(DISTINCT row({FIELDS})) AS n_versions,
@@ -98,3 +101,24 @@ links AS MATERIALIZED (
 )
 SELECT *, count(*) OVER (PARTITION BY species_key, cluster_id) AS cluster_size
 FROM (SELECT species_key, src AS occurrence_id, min(origin) AS cluster_id FROM reached GROUP BY ALL)"""
+
+COORDINATE_REPAIRS = f"""
+WITH located AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_no FROM {OCCURRENCES} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+), readings AS (
+    SELECT row_no, species_key,
+        unnest(['published', 'swap', 'negate_latitude', 'negate_longitude', 'wrap_longitude']) AS repair,
+        unnest([latitude, longitude, -latitude, latitude, latitude]) AS north,
+        unnest([longitude, latitude, longitude, -longitude, longitude - 360]) AS east
+    FROM located
+), supported AS (
+    SELECT *, count(*) FILTER (repair = 'published')
+        OVER (PARTITION BY species_key, floor(north / 2)::BIGINT, floor(east / 2)::BIGINT) AS n
+    FROM readings WHERE north BETWEEN -90 AND 90 AND east BETWEEN -180 AND 180
+), best AS (
+    SELECT row_no, repair, north AS repaired_latitude, east AS repaired_longitude,
+        max(if(repair = 'published', n, 0)) OVER (PARTITION BY row_no) AS n_here, n AS n_there
+    FROM supported QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY n DESC, repair DESC) = 1
+)
+SELECT occurrence_id, species_key, dataset_id, latitude, longitude, best.* EXCLUDE (row_no)
+FROM located JOIN best USING (row_no) WHERE n_there >= greatest(20 * n_here, 1)"""

@@ -50,7 +50,9 @@ def measure_histograms(
     return explore.histograms(filtered_sightings(spark, data_dir, common_names, life_stages))
 
 
-def map_points(spark: SparkSession, data_dir: str, common_names: Choice = None, life_stages: Choice = None) -> DataFrame:
+def map_points(
+    spark: SparkSession, data_dir: str, common_names: Choice = None, life_stages: Choice = None
+) -> DataFrame:
     """The position of every selected sighting."""
     return explore.positions(filtered_sightings(spark, data_dir, common_names, life_stages))
 

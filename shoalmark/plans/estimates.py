@@ -19,8 +19,8 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_range_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per species and month, and estimate from those the cells occupied per year and to date."""
-    summaries = Lake.temporary(spark).store(sketches.sketch_monthly_cells(inputs.facts(spark, data_dir)), RANGE_SKETCHES)
-    return sketches.estimate_range_growth(summaries)
+    summaries = sketches.sketch_monthly_cells(inputs.facts(spark, data_dir))
+    return sketches.estimate_range_growth(Lake.temporary(spark).store(summaries, RANGE_SKETCHES))
 
 
 def frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shoalmark.plans.inputs_sql import (
     RESPONSES,
     SNAPSHOT_CALENDAR,
     cleaned,
+    json_line,
     typed,
 )
 
@@ -44,7 +45,7 @@ def fetched_records(max_records: int = 500_000) -> str:
 
 BRONZE_INGEST = f"""
 SELECT species_key, run_date AS ingest_date, record ->> '$.id' AS occurrence_id,
-    len(json_keys(record)) AS n_fields, record::VARCHAR AS record_json
+    len(json_keys(record)) AS n_fields, {json_line("record")} AS record_json
 FROM {fetched_records()}"""
 
 CAPPED_FETCH = f"SELECT * EXCLUDE (record), record ->> '$.id' AS occurrence_id FROM {fetched_records(25)}"
@@ -116,7 +117,7 @@ SELECT file_path, record_no,
     CASE WHEN occurrence_id IS NULL THEN 'missing_id'
         WHEN (record ->> 'decimalLatitude') IS NULL OR (record ->> 'decimalLongitude') IS NULL THEN 'missing_coordinate'
         ELSE 'bad_coordinate' END,
-    occurrence_id, record::VARCHAR
+    occurrence_id, {json_line("record")}
 FROM {typed(CHUNK_RECORDS, "file_path, record_no, record")} WHERE NOT ({IS_VALID})"""
 
 BRONZE_SCHEMA_DRIFT = f"""

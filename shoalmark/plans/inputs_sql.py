@@ -8,6 +8,13 @@ SMALLEST_FIRST = ", ".join(f"{name} NULLS LAST" for name in FIELDS.split(", "))
 IS_VALID = "occurrence_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
 IS_ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
+OCEAN_BASIN = """CASE
+    WHEN longitude <= -100 THEN 'North Pacific'
+    WHEN longitude <= -60 AND latitude >= 0 THEN 'North Atlantic'
+    WHEN longitude <= 20 THEN 'South Atlantic'
+    WHEN longitude <= 147 THEN 'Indian Ocean'
+    ELSE 'South Pacific' END"""
+
 COMMON_NAME = """CASE
     WHEN contains(lower(scientific_name), 'dermochelys coriacea') THEN 'Leatherback'
     WHEN contains(lower(scientific_name), 'chelonia mydas') THEN 'Green Turtle'
@@ -35,6 +42,13 @@ def distance_km(a: str, b: str) -> str:
         * pow(sin(radians({a}.longitude - {b}.longitude) / 2), 2)))))"""
 
 
+def json_line(record: str) -> str:
+    """JSON as text in Spark's layout, which escapes characters beyond U+FFFF as surrogate pairs."""
+    escaped = r"printf('\u%04X\u%04X', 55232 + unicode(wide) // 1024, 56320 + unicode(wide) % 1024)"
+    return rf"""list_reduce(regexp_extract_all({record}, '[^\x{{0}}-\x{{ffff}}]'),
+        lambda line, wide: replace(line, wide, {escaped}), {record}::VARCHAR)"""
+
+
 def with_finite_numbers(records: str) -> str:
     """The records with null for NaN and the infinities."""
     numbers = ("latitude", "longitude", "depth", "sea_surface_temp", "sea_surface_salinity")
@@ -58,12 +72,7 @@ def staged(records: str) -> str:
 
 def facts(records: str) -> str:
     """The dated records on the globe, with their basin."""
-    return f"""(SELECT *, CASE
-            WHEN longitude <= -100 THEN 'North Pacific'
-            WHEN longitude <= -60 AND latitude >= 0 THEN 'North Atlantic'
-            WHEN longitude <= 20 THEN 'South Atlantic'
-            WHEN longitude <= 147 THEN 'Indian Ocean'
-            ELSE 'South Pacific' END AS ocean_basin
+    return f"""(SELECT *, {OCEAN_BASIN} AS ocean_basin
         FROM {staged(records)} WHERE {IS_ON_GLOBE} AND event_date IS NOT NULL)"""
 
 

@@ -61,3 +61,8 @@ def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged month by dataset, to tell a real event from one publisher's bulk upload."""
     return anomalies.attribute_to_datasets(inputs.facts(spark, data_dir))
+
+
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive months flagged in the same direction, so that one long event is reported once."""
+    return anomalies.group_episodes(anomalous_months(spark, data_dir))

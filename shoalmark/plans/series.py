@@ -34,3 +34,13 @@ def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sst_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How monthly sightings correlate with the sea temperature of the same month and the three before."""
     return series.correlate_with_temperature(inputs.facts(spark, data_dir))
+
+
+def season_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, when each species' season in each basin is centred, and how early or late that is."""
+    return series.time_seasons(inputs.facts(spark, data_dir))
+
+
+def detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly series corrected for effort: the share of a basin's dataset-days on which each species was seen."""
+    return series.rate_per_visit(inputs.facts(spark, data_dir))

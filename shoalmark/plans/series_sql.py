@@ -78,3 +78,28 @@ SELECT ocean_basin, species_key, lag_months, count(sst) AS n_pairs,
     CASE WHEN count(sst) >= 3 AND max(n) > min(n) AND max(sst) - min(sst) >= 1e-9 THEN round(corr(n, sst), 9) END
         AS correlation
 FROM pairs GROUP BY ALL"""
+
+SEASON_TIMING = f"""
+WITH centres AS (
+    SELECT ocean_basin, species_key, year, count(*) AS n_sightings,
+        atan2(avg(sin(angle)), avg(cos(angle))) / (2 * pi()) * 365.25 AS centre,
+        sqrt(avg(sin(angle)) ** 2 + avg(cos(angle)) ** 2) AS concentration
+    FROM (SELECT *, dayofyear(event_date) / 365.25 * 2 * pi() AS angle FROM {FACTS})
+    GROUP BY ocean_basin, species_key, ROLLUP (year)
+)
+SELECT ocean_basin, species_key, yearly.year, yearly.n_sightings,
+    round((yearly.centre + 365.25) % 365.25, 6) AS centre_day, round(yearly.concentration, 6) AS concentration,
+    round((yearly.centre - pooled.centre + 1.5 * 365.25) % 365.25 - 0.5 * 365.25, 6) AS days_late
+FROM centres yearly JOIN centres pooled USING (ocean_basin, species_key)
+WHERE yearly.year IS NOT NULL AND pooled.year IS NULL"""
+
+DETECTION_RATES = f"""
+WITH facts AS MATERIALIZED {FACTS}
+SELECT *, n_detections / n_visits AS detection_rate
+FROM (
+    SELECT ocean_basin, year, month, species_key, count(*) AS sighting_count,
+        count(DISTINCT (event_date, dataset_id)) AS n_detections
+    FROM facts GROUP BY ALL
+) JOIN (
+    SELECT ocean_basin, year, month, count(DISTINCT (event_date, dataset_id)) AS n_visits FROM facts GROUP BY ALL
+) USING (ocean_basin, year, month)"""

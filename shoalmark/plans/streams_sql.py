@@ -9,6 +9,7 @@ from shoalmark.plans.inputs_sql import (
     RESPONSES,
     cleaned,
     facts,
+    json_line,
     mart,
     typed,
 )
@@ -16,7 +17,7 @@ from shoalmark.plans.inputs_sql import (
 _LATEST_VERSIONS = cleaned(RAW_RECORDS, newest_first="fetched_at")
 
 LANDED_PAGES = f"""
-SELECT * EXCLUDE (record), record ->> '$.id' AS occurrence_id, record::VARCHAR AS record_json
+SELECT * EXCLUDE (record), record ->> '$.id' AS occurrence_id, {json_line("record")} AS record_json
 FROM (
     SELECT fetch_id, species_key, run_date, page_offset, generate_subscripts(results, 1) AS record_no,
         coalesce(unnest(results), 'null') AS record

@@ -73,3 +73,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings, datasets and mean conditions by basin, species and year, with subtotals and a grand total."""
     return models.roll_up(inputs.facts(spark, data_dir))
+
+
+def recovered_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's counts with the records added back whose date is a timestamp, a short range or a plain month."""
+    return models.count_with_recovered_dates(read_table(spark, data_dir, "occurrences"))

@@ -1,7 +1,20 @@
 """The results of ``plans.warehouse``, stated in DuckDB SQL."""
 
+from shoalmark.plans.audits_sql import DATED_OCCURRENCES
 from shoalmark.plans.ingest_sql import fetched_records
-from shoalmark.plans.inputs_sql import FACTS, IS_VALID, MART, OCCURRENCES, cleaned, facts, mart, staged, typed
+from shoalmark.plans.inputs_sql import (
+    FACTS,
+    IS_ON_GLOBE,
+    IS_VALID,
+    MART,
+    OCCURRENCES,
+    OCEAN_BASIN,
+    cleaned,
+    facts,
+    mart,
+    staged,
+    typed,
+)
 
 _STAGING_COLUMNS = """occurrence_id, scientific_name, species, latitude, longitude, event_date, year, month, depth_m,
     life_stage, basis_of_record, sea_surface_temp, sea_surface_salinity, dataset_id"""
@@ -48,3 +61,9 @@ SELECT CASE WHEN year IS NOT NULL THEN 'year' WHEN species_key IS NOT NULL THEN
     ocean_basin, species_key, year, count(*) AS sighting_count, count(DISTINCT dataset_id) AS n_datasets,
     avg(sea_surface_temp) AS avg_sst, avg(sea_surface_salinity) AS avg_sss, avg(depth) AS avg_depth
 FROM {FACTS} GROUP BY ROLLUP (ocean_basin, species_key, year) HAVING count(*) > 0"""
+
+RECOVERED_MONTHLY_COUNTS = f"""
+SELECT {OCEAN_BASIN} AS ocean_basin, scientific_name, year(first_day) AS year, month(first_day) AS month,
+    count(*) AS sighting_count, count(*) FILTER (date_form <> 'day') AS n_recovered
+FROM ({DATED_OCCURRENCES}) WHERE {IS_ON_GLOBE} AND date_trunc('month', first_day) = date_trunc('month', last_day)
+GROUP BY ALL"""

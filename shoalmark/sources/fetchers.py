@@ -7,18 +7,17 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoalmark.operators.paging import MAX_RECORDS, records_on_page
-from shoalmark.schemas import API_PAGES_SCHEMA
 from shoalmark.sources.scratch import materialize
 
 Fetcher = Callable[[DataFrame], DataFrame]
+HttpGet = Callable[[str], tuple[int | None, str | None]]
 
 PAGE_SIZE = 10_000
 TIMEOUT_SECONDS = 60
@@ -45,6 +44,18 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         return None, None
 
 
+def _answer(get: HttpGet, attempts: int, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand on each request with its answer as soon as it has one, since a body can be megabytes long."""
+    for batch in requests:
+        for place, url in enumerate(batch["url"].to_pylist()):
+            for _ in range(attempts):
+                status, body = get(url)
+                if status == 200:
+                    break
+            answered = batch.slice(place, 1).append_column("http_status", pa.array([status], pa.int32()))
+            yield answered.append_column("response_body", pa.array([body], pa.string()))
+
+
 @dataclass(frozen=True)
 class ServiceFetcher:
     """Requests ``url?taxonid=&size=&offset=`` from the executors, one task per page.
@@ -61,44 +72,34 @@ class ServiceFetcher:
     pages_per_wave: int = 5
     max_connections: int = 16
     attempts: int = 2
-    get: Callable[[str], tuple[int | None, str | None]] = http_get
+    get: HttpGet = http_get
 
     def __call__(self, taxa: DataFrame) -> DataFrame:
-        n_pages = math.ceil(self.max_records / self.page_size)
-        unfinished, waves = taxa.select("taxon_id"), []
-        for first in range(0, n_pages, self.pages_per_wave):
-            page = F.explode(F.lit(list(range(first, min(first + self.pages_per_wave, n_pages)))))
-            requests = unfinished.withColumn("page", page).select(
-                (F.col("taxon_id") * n_pages + F.col("page")).alias("request_id"),
-                "taxon_id",
-                (F.col("page").cast("long") * self.page_size).alias("page_offset"),
-            )
-            waves.append(materialize(self._answer(requests)))
-            is_full = F.coalesce(records_on_page() >= self.page_size, F.lit(False))
+        page_numbers = range(math.ceil(self.max_records / self.page_size))
+        is_full = F.coalesce(records_on_page() >= self.page_size, F.lit(False))
+        unfinished, waves = taxa, []
+        for first in page_numbers[:: self.pages_per_wave]:
+            page_no = F.explode(F.lit(list(page_numbers[first:][: self.pages_per_wave]))).alias("page_no")
+            waves.append(materialize(self._request(unfinished.select("taxon_id", page_no), len(page_numbers))))
             unfinished = waves[-1].groupBy("taxon_id").agg(F.bool_and(is_full).alias("goes_on")).where("goes_on")
             if unfinished.isEmpty():
                 break
         return reduce(DataFrame.unionByName, waves)
 
-    def _answer(self, requests: DataFrame) -> DataFrame:
-        answers = requests.repartition(self.max_connections, "request_id").mapInArrow(
-            self._request_pages, requests.schema.toDDL() + ", http_status int, response_body string"
+    def _request(self, wanted: DataFrame, pages_per_taxon: int) -> DataFrame:
+        offset = F.col("page_no").cast("long") * self.page_size
+        url = F.format_string(f"%s?taxonid=%d&size={self.page_size}&offset=%d", F.lit(self.url), "taxon_id", offset)
+        requests = wanted.withColumn("url", url).repartition(self.max_connections, "url")
+        schema = f"{requests.schema.toDDL()}, http_status int, response_body string"
+        answers = requests.mapInArrow(partial(_answer, self.get, self.attempts), schema)
+        return answers.select(
+            (F.col("taxon_id") * pages_per_taxon + F.col("page_no")).alias("request_id"),
+            F.col("taxon_id").alias("fetch_id"),
+            "taxon_id",
+            F.lit(self.run_date).alias("run_date"),
+            F.current_timestamp().alias("requested_at"),
+            offset.alias("page_offset"),
+            F.lit(self.page_size).alias("page_size"),
+            "http_status",
+            "response_body",
         )
-        constants = {
-            "fetch_id": F.col("taxon_id"),
-            "run_date": F.lit(self.run_date),
-            "requested_at": F.current_timestamp(),
-            "page_size": F.lit(self.page_size),
-        }
-        return answers.withColumns(constants).select(*StructType.fromDDL(API_PAGES_SCHEMA).names)
-
-    def _request_pages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, request in enumerate(batch.to_pylist()):
-                url = f"{self.url}?taxonid={request['taxon_id']}&size={self.page_size}&offset={request['page_offset']}"
-                for _ in range(self.attempts):
-                    status, body = self.get(url)
-                    if status == 200:
-                        break
-                answer = batch.slice(place, 1).append_column("http_status", pa.array([status], pa.int32()))
-                yield answer.append_column("response_body", pa.array([body], pa.string()))

@@ -61,9 +61,16 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a subfolder with a new, unique name that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder that is created under a new, unique name, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._at(""))
+        self._fs.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))

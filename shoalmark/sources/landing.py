@@ -35,10 +35,16 @@ def read_latest_landed(
 ) -> DataFrame:
     """The species' records of one run day, or else of each one's latest. Files of other days are not even listed."""
     oldest_first = Folder(spark, path).subfolders(f"species_key=*/ingest_date={run_day or '*'}")
-    latest = {unquote(name.split("/")[0].removeprefix("species_key=")): name for name in oldest_first}
+    latest = {_species_of(name): name for name in oldest_first}
     return _read_folders(spark, path, [latest[key] for key in latest.keys() & set(species)])
 
 
+def _species_of(folder: str) -> str:
+    """Undo the escaping by which Spark makes a folder name of a value."""
+    escaped = folder.split("/")[0].removeprefix("species_key=")
+    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)
+
+
 def _read_folders(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     if not names:
         return empty_table(spark, StructType.fromDDL(_SCHEMA))

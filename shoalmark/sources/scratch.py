@@ -1,14 +1,19 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalmark.sources.filesystem import Folder
+from shoalmark.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the ``scratch_scope``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
@@ -19,7 +24,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shoalmark-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"shoalmark-{purpose}")
+    folder = TemporaryFolder(spark, shared, f"shoalmark-{purpose}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block as soon as it ends. Streams use one per batch."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

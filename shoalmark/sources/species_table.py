@@ -12,7 +12,10 @@ from shoalmark.schemas import SILVER_SCHEMA, SNAPSHOT_KEY
 from shoalmark.sources.tables import empty_table, read_if_present
 from shoalmark.sources.versioned import VersionedTable
 
-_LOG_ENTRY = "species_key: string, ingest_date: date, commit_no: bigint, rows_read: bigint, rows_written: bigint, rows_replaced: bigint"
+_LOG_ENTRY = (
+    "species_key: string, ingest_date: date, commit_no: bigint, "
+    "rows_read: bigint, rows_written: bigint, rows_replaced: bigint"
+)
 
 
 class Snapshot(NamedTuple):

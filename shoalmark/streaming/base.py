@@ -1,12 +1,14 @@
 """What all streams share: a place in the lake, a checkpoint, and protection against replayed batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoalmark.lake import STREAMS, Lake
 from shoalmark.sources.keyed_table import KeyedTable
+from shoalmark.sources.scratch import scratch_scope
 
 
 class Stream(ABC):
@@ -36,6 +38,16 @@ class Stream(ABC):
         return self.read()
 
 
+def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that hands every batch to ``apply``, and keeps none of the scratch data that this makes."""
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(apply_and_tidy)
+
+
 def has_batch(table: KeyedTable, batch_id: int) -> bool:
     """Whether a table has committed a batch. After a failure, Spark hands the last batch over again."""
     return batch_id <= table.commit_info().get("batch_id", -1)

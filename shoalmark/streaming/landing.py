@@ -12,7 +12,7 @@ from shoalmark.schemas import SILVER_SCHEMA
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.scratch import materialize
 from shoalmark.sources.tables import read_if_present, replace_partitions
-from shoalmark.streaming.base import Stream, has_batch
+from shoalmark.streaming.base import Stream, each_batch, has_batch
 
 _RESPONSE = (
     "fetch_id bigint, taxon_id bigint, species_key string, run_date date, page_offset bigint, "
@@ -29,11 +29,12 @@ class PageLanding(Stream):
         super().__init__(lake)
         self._taxa = taxa
         schema = f"{_RESPONSE}, record_no bigint, occurrence_id string, record_json string"
-        self.table = KeyedTable(lake.spark, self.home.path("pages"), schema, paging.PAGE_KEY, ["species_key", "run_date"])
+        folders = ["species_key", "run_date"]
+        self.table = KeyedTable(lake.spark, self.home.path("pages"), schema, paging.PAGE_KEY, partition_by=folders)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         responses = paging.listed_pages(source, self._taxa).withColumn("is_good", paging.records_on_page().isNotNull())
-        return responses.writeStream.foreachBatch(self.apply_batch)
+        return each_batch(responses, self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Report the bad responses, and replace each page for which a newer good one came."""
@@ -46,7 +47,8 @@ class PageLanding(Stream):
         good = responses.where("is_good")
         recency = F.struct("requested_at", "request_id")
         # A page without records is stored as one empty row, so that an older response cannot refill it.
-        first_rows = self.table.lookup(good).where(F.coalesce("record_no", F.lit(1)) == 1)
+        stored = self.table.lookup(good.select(*paging.PAGE_KEY).distinct())
+        first_rows = stored.where(F.coalesce("record_no", F.lit(1)) == 1)
         newer = (
             first_per_group(good, paging.PAGE_KEY, [recency.desc()])
             .join(first_rows.select(*paging.PAGE_KEY, recency.alias("landed")), paging.PAGE_KEY, "left")
@@ -91,4 +93,5 @@ class FileCleaning(Stream):
 
     def _rows(self, kind: str) -> DataFrame:
         schema = f"{SILVER_SCHEMA}, file_path string, record_no bigint, broken_text string, kind string"
-        return read_if_present(self.home.spark, self.home.path("rows"), schema).where(F.col("kind") == kind).drop("kind")
+        rows = read_if_present(self.home.spark, self.home.path("rows"), schema)
+        return rows.where(F.col("kind") == kind).drop("kind")

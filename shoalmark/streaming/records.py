@@ -1,5 +1,8 @@
 """Streams of raw records that keep a cleaned table, a mart or a feed of new ids current."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,7 +14,7 @@ from shoalmark.schemas import OCCURRENCES_SCHEMA, RECORD_KEY
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.scratch import materialize
 from shoalmark.sources.tables import read_if_present
-from shoalmark.streaming.base import Stream, has_batch
+from shoalmark.streaming.base import Stream, each_batch, has_batch
 
 # State on disk, with only each batch's changes uploaded: for state that outgrows the executors' memory.
 _LARGE_STATE = {
@@ -33,7 +36,7 @@ class SilverUpsert(Stream):
         self.records = KeyedTable(lake.spark, self.home.path("records"), schema, RECORD_KEY)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.apply_batch)
+        return each_batch(source, self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Let the batch's rows compete with the stored rows of their keys."""
@@ -67,29 +70,37 @@ class MonthlyMart(SilverUpsert):
         return mart_from_totals(self.mart.read())
 
 
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every row. This first step keeps a hot id from flooding one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 class NewOccurrences(Stream):
     """Appends each species and id to a feed when it first arrives, and never again."""
 
     name = "new_occurrences"
+    _SCHEMA = "species_key string, occurrence_id string"
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        first_seen = standardize(source).where(is_valid()).select("species_key", "occurrence_id").dropDuplicates()
+        keys = standardize(source).where(is_valid()).select("species_key", "occurrence_id")
+        first_seen = keys.mapInArrow(_drop_nearby_repeats, self._SCHEMA).dropDuplicates()
         return first_seen.writeStream.format("parquet").option("path", self.home.path("feed"))
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Every id ever seen is state. A query copies the session's settings when it starts, so they are put back."""
+        """Every id ever seen is state, so keep it on disk unless the session says otherwise.
+
+        A query copies the session's settings when it starts; afterwards they are put back.
+        """
         conf = source.sparkSession.conf
-        before = {name: conf.get(name, None) for name in _LARGE_STATE}
+        unset = [name for name in _LARGE_STATE if conf.get(name, None) is None]
         try:
-            for name, value in _LARGE_STATE.items():
-                conf.set(name, value)
+            for name in unset:
+                conf.set(name, _LARGE_STATE[name])
             return super().start(source, interval)
         finally:
-            for name, value in before.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
+            for name in unset:
+                conf.unset(name)
 
     def read(self) -> DataFrame:
-        return read_if_present(self.home.spark, self.home.path("feed"), "species_key string, occurrence_id string")
+        return read_if_present(self.home.spark, self.home.path("feed"), self._SCHEMA)

@@ -1,6 +1,5 @@
 """Input tables made up for the tests, crowded with edge cases and deliberately corrupted values."""
 
-import json
 import math
 import random
 
@@ -9,20 +8,21 @@ from tests.support import GREEN, LOGGERHEAD, WEEKS, chunk, moment, page
 
 NAN, INF = math.nan, math.inf
 
-TAXA = [(1, GREEN), (2, LOGGERHEAD), (3, "007"), (4, "odd key=[50%]"), (5, GREEN), (6, "never_seen")]
-SPECIES = [GREEN] * 5 + [LOGGERHEAD] * 3 + ["007", "odd key=[50%]", "unlisted", ""]
+TAXA = [(1, GREEN), (2, LOGGERHEAD), (3, "007"), (4, "ödd key=[50%]"), (5, GREEN), (6, "never_seen"), (7, "")]
+SPECIES = [GREEN] * 5 + [LOGGERHEAD] * 3 + ["007", "ödd key=[50%]", "unlisted", ""]
 NAMES = ["Chelonia mydas"] * 12 + [
     "Caretta caretta",
     "CHELONIA  MYDAS ",
     "Caretta caretta x Chelonia mydas",
-    "Chelonia mydas",
+    "Chelonia\u00a0mydas",
     "Dermochelys coriacea",
     ' a "quoted",\r\nname\\ ',
     "\U0001f422",
-    "￮",
+    "\uffee",
     "",
     None,
 ]
+ODD_IDS = [None, "", "ID1", "id1 "]
 ODD_DATES = [
     *("2020-1-5", " 2020-01-05 ", "\t2020-01-05", "2020-01-05\n", "2020-02-30", "2020-02-29", "0000-01-01"),
     *("20-01-05", "12020-01-05", "+2020-01-05", "2020-001-05", "２０２０-01-05", "1899-12-31"),
@@ -33,7 +33,8 @@ ODD_DATES = [
 # Poles, the date line, basin edges and the origin.
 CENTRES = [(89.99, 0), (-90, 45), (0, 180), (0, -180), (30, -100), (0, -60), (-5, 20), (12, 147), (0, 0), (26, -79)]
 ODD_NUMBERS = [None, None, NAN, INF, -INF, 0.0, -0.0]
-JSON_NUMBERS = ["2.5", " 2.5 ", "1e1", "+3", ".5", "5.", "1d", "0x1p3", "NaN", "1e999", "3,5", "", True, [1], {"a": 1}, 7]
+JSON_NUMBERS = ["2.5", " 2.5 ", "1e1", "+3", ".5", "5.", "1d", "0x1p3", "NaN", "1e999", "3,5", ""]
+JSON_NUMBERS += [True, [1], {"a": 1}, 7]
 NOT_JSON_ARRAYS = ["", "  ", "null", '{"id": "x"}', '[{"id": "x"}', '[{"id": "x"}] junk', "[{'id': 'x'}]", "[][]"]
 NON_OBJECTS = [None, 3, "text", '{"id": "quoted"}', [{"id": "nested"}], True, ""]
 
@@ -48,6 +49,8 @@ def _position(pick: random.Random) -> tuple:
         return pick.choice([*ODD_NUMBERS, 90.5]), float(longitude)
     if pick.random() < 0.03:
         return latitude, pick.choice([*ODD_NUMBERS, -180.5])
+    if pick.random() < 0.02:
+        return pick.choice([(float(longitude), latitude), (latitude, 0.0 - longitude), (latitude, longitude % 360.0)])
     return latitude, float(longitude)
 
 
@@ -65,7 +68,7 @@ def _record(pick: random.Random, n_ids: int) -> dict:
 
     latitude, longitude = _position(pick)
     return {
-        "occurrence_id": pick.choice([None, "", "ID1", "id1 "]) if pick.random() < 0.04 else f"id{pick.randrange(n_ids)}",
+        "occurrence_id": pick.choice(ODD_IDS) if pick.random() < 0.04 else f"id{pick.randrange(n_ids)}",
         "scientific_name": pick.choice(NAMES),
         "species": pick.choice(["Chelonia mydas", None]),
         "latitude": latitude,
@@ -132,6 +135,10 @@ def _files(pick: random.Random) -> list[dict]:
     return [*files, chunk("007/2026/03/22/blank.json", ""), chunk("../2026/03/01/outside.json", "[]")]
 
 
+def _page_element(pick: random.Random):
+    return _json_record(pick) if pick.random() < 0.97 else pick.choice(NON_OBJECTS)
+
+
 def _pages(pick: random.Random) -> list[dict]:
     spoiled = [{"http_status": status} for status in (500, None)] + [
         {"response_body": body}
@@ -139,12 +146,13 @@ def _pages(pick: random.Random) -> list[dict]:
     ]
     pages = []
     for number in range(60):
-        fetch = {"fetch_id": number // 2, "taxon_id": pick.choice([1, 1, 1, 2, 3, 4, 5, 99]), "run_date": WEEKS[number % 2]}
+        taxon_id = pick.choice([1, 1, 1, 2, 3, 4, 5, 7, 99])
+        fetch = {"fetch_id": number // 2, "taxon_id": taxon_id, "run_date": WEEKS[number % 2]}
         size = pick.choice([1, 5, 10, 25])
         for offset in range(0, size * pick.randint(1, 6), size):
             for _ in range(pick.choice([0, 1, 1, 1, 1, 2, 3])):
                 length = pick.choice([size] * 12 + [size + 1, size - 1, 0])
-                results = [_json_record(pick) if pick.random() < 0.97 else pick.choice(NON_OBJECTS) for _ in range(length)]
+                results = [_page_element(pick) for _ in range(length)]
                 damage = pick.choice(spoiled) if pick.random() < 0.12 else {}
                 request = {"page_size": size, "requested_at": moment(pick.randrange(3))}
                 pages.append(page(len(pages), offset, results, **fetch, **request, **damage))
@@ -178,9 +186,10 @@ def _outlines(pick: random.Random) -> list[dict]:
         ]
 
     rings = [ring(pick.choice([3, 5, 12, 300])) for _ in range(20)]
-    rings += [[], ring(2), [*ring(5), None], [*ring(5), {"lon": NAN, "lat": 0.0}], [*ring(5), {"lon": 0.0, "lat": None}]]
+    rings += [[], ring(2)]
+    rings += [[*ring(5), corner] for corner in (None, {"lon": NAN, "lat": 0.0}, {"lon": 0.0, "lat": None})]
     rings.append([{"lon": lon, "lat": 26.123456} for lon in (-90.0, -80.0, -70.0)])
-    return [{"outline_id": number, "basin_name": f"Sea {number % 7}", "corners": corners} for number, corners in enumerate(rings)]
+    return [{"outline_id": n, "basin_name": f"Sea {n % 7}", "corners": corners} for n, corners in enumerate(rings)]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

@@ -53,8 +53,8 @@ def chunk(path: str, content: list | str) -> dict:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    corners = "array<struct<lon: double, lat: double>>"
-    columns = TABLE_SCHEMAS[name].replace(corners, "struct(lon double, lat double)[]").replace("timestamp", "timestamptz")
+    columns = TABLE_SCHEMAS[name].replace("timestamp", "timestamptz")
+    columns = columns.replace("array<struct<lon: double, lat: double>>", "struct(lon double, lat double)[]")
     with duckdb.connect() as connection:
         schema = connection.sql(f"CREATE TABLE shape ({columns}); FROM shape").to_arrow_table().schema
     return pa.Table.from_pylist(rows, schema)

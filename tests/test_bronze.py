@@ -5,7 +5,6 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
-from pathlib import Path
 
 import pytest
 
@@ -47,7 +46,7 @@ def test_why_each_fetch_ends(spark, taxa, as_on_a_cluster):
         6: [(0, full, {"requested_at": moment()}), (0, full, {"requested_at": moment(), **bad})],
     }
     requests = [(fetch_id, *request) for fetch_id, listed in fetches.items() for request in listed]
-    pages = [page(n, offset, results, fetch_id=fetch, **more) for n, (fetch, offset, results, more) in enumerate(requests)]
+    pages = [page(n, offset, found, fetch_id=fetch, **more) for n, (fetch, offset, found, more) in enumerate(requests)]
     audit = paging.audit_fetches(paging.walk_fetches(table(spark, "api_pages", pages), taxa, max_records=5))
     assert rows(audit.drop("species_key", "run_date")) == [
         (1, 3, 2, 3, "short_page"),
@@ -63,7 +62,7 @@ def test_records_land_untouched_in_files_of_at_most_a_thousand(lake):
     published = [json_record(f"id{number}", remarks={"note": "é\n", "seen": None}) for number in range(2500)]
     ingest(lake, [page(1, 0, published, page_size=10_000)])
     files = data_files(lake.path(BRONZE))
-    assert {str(file.parent.relative_to(lake.path(BRONZE))) for file in files} == {f"species_key={GREEN}/ingest_date=2026-02-01"}
+    assert {str(file.parent) for file in files} == {lake.path(BRONZE, f"species_key={GREEN}", "ingest_date=2026-02-01")}
     assert [len(file.read_text().splitlines()) for file in files] == [1000, 1000, 500]
     assert [json.loads(line) for file in files for line in file.read_text().splitlines()] == published
 
@@ -94,7 +93,8 @@ def test_the_service_is_asked_from_tasks_until_each_listing_ends(spark, lake, tm
             return None, None
         return 200, json.dumps({"results": [{"id": number} for number in range(available[taxon])[offset:][:size]]})
 
-    fetcher = ServiceFetcher("https://records.invalid", WEEKS[0], page_size=10, max_records=55, pages_per_wave=2, get=service)
+    limits = {"page_size": 10, "max_records": 55, "pages_per_wave": 2}
+    fetcher = ServiceFetcher("https://records.invalid", WEEKS[0], get=service, **limits)
     audit = bronze.ingest(lake, fetcher, taxa_table(spark, {f"s{taxon}": taxon for taxon in range(1, 6)}))
     assert rows(audit, "species_key", "n_requests", "n_records", "outcome") == [
         ("s1", 2, 0, "empty_page"),
@@ -128,7 +128,7 @@ def test_compaction_loses_nothing_and_can_be_repeated(spark, lake, taxa):
     for _ in range(2):
         assert rows(bronze.compact(lake, files, taxa), "n_files", "n_broken", "n_records", "n_ids") == [(41, 1, 80, 1)]
     (written,) = data_files(lake.path(COMPACTED))
-    assert sorted(map(str, map(json.loads, Path(written).read_text().splitlines()))) == sorted(map(str, published * 2))
+    assert sorted(map(str, map(json.loads, written.read_text().splitlines()))) == sorted(map(str, published * 2))
     assert rows(lake.read(BROKEN_FILES), "file_text") == [("[{",)]
 
 

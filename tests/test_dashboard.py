@@ -27,7 +27,8 @@ def test_a_rerun_replaces_the_feeds_with_the_new_selection(spark, lake):
     ]
     occurrences = table(spark, "occurrences", records)
     assert refresh_dashboard(lake, occurrences)["map_points"].count() == 3
-    feeds = {name: rows(feed) for name, feed in refresh_dashboard(lake, occurrences, ["Green Turtle"], ["adult"]).items()}
+    written = refresh_dashboard(lake, occurrences, ["Green Turtle"], ["adult"])
+    feeds = {name: rows(feed) for name, feed in written.items()}
     assert [row[-1] for row in feeds.pop("basin_timeline")] == [1, 2]
     assert feeds == {
         "headline_figures": [(1, 25.0, 2.0, 1, "1", "25.0", "2.0")],
@@ -62,8 +63,8 @@ def test_the_timeline_is_in_time_order(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_sample_fills_each_stratum_and_follows_the_latitudes(request, spark, tables, as_on_a_cluster):
     data_dir = request.getfixturevalue(tables)
-    cell = "floor(longitude / 5)::BIGINT, floor(latitude / 5)::BIGINT"
-    points = tuples(run_sql(f"SELECT {COMMON_NAME}, {cell}, occurrence_id, latitude, longitude FROM {POINTS}", data_dir))
+    labels = f"{COMMON_NAME}, floor(longitude / 5)::BIGINT, floor(latitude / 5)::BIGINT"
+    points = tuples(run_sql(f"SELECT {labels}, occurrence_id, latitude, longitude FROM {POINTS}", data_dir))
     sizes, sample = Counter(point[:3] for point in points), rows(map_sample(spark, data_dir))
 
     assert Counter(row[:3] for row in sample) == {stratum: min(size, 50) for stratum, size in sizes.items()}

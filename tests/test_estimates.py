@@ -83,6 +83,6 @@ def test_similar_datasets(spark, data_dir):
 
 def test_similar_datasets_among_sliding_footprints(spark, tmp_path):
     records = [
-        occurrence(dataset_id=f"d{start}", longitude=float(cell)) for start in range(40) for cell in range(start, start + 20)
+        occurrence(dataset_id=f"d{start}", longitude=float(start + step)) for start in range(40) for step in range(20)
     ]
     assert_similar_pairs_found(spark, write_tables(tmp_path, occurrences=records))

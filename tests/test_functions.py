@@ -20,8 +20,8 @@ def assert_maps(spark, expression, expected: dict) -> None:
 def test_only_plain_real_days_parse(spark):
     days = {text: day("2020-01-05") for text in ("2020-01-05", "2020-1-5", "  2020-01-05 ")}
     extremes = {text: day(text) for text in ("0001-01-01", "1582-10-10", "9999-12-31")}
-    others = ["2020-01-05T10:30:00Z", "2020-01-05/2020-01-09", "2020-01", "2021-02-29", "0000-01-01", "2020-01-05\n", ""]
-    assert_maps(spark, parse_day, {**days, **extremes, **dict.fromkeys([*others, None])})
+    others = ["2020-01-05T10:30:00Z", "2020-01-05/2020-01-09", "2020-01", "2021-02-29", "0000-01-01", "2020-01-05\n"]
+    assert_maps(spark, parse_day, {**days, **extremes, **dict.fromkeys([*others, "", None])})
 
 
 def test_event_periods(spark):
@@ -58,7 +58,8 @@ def test_the_earlier_basin_takes_a_shared_edge(spark):
 
 
 def test_pattern_order_decides_the_common_name(spark):
-    green = dict.fromkeys(["CHELONIA MYDAS", "Chelonia mydas agassizii", "Caretta caretta x Chelonia mydas"], "Green Turtle")
+    spellings = ["CHELONIA MYDAS", "Chelonia mydas agassizii", "Caretta caretta x Chelonia mydas"]
+    green = dict.fromkeys(spellings, "Green Turtle")
     assert_maps(spark, common_name, {**green, "Caretta caretta": "Loggerhead", "Cheloniidae": "Other", None: "Other"})
 
 
@@ -67,7 +68,7 @@ def test_only_a_null_life_stage_is_relabelled(spark):
 
 
 def test_names_are_normalized(spark):
-    assert_maps(spark, normalized_name, {"\tChelonia  MYDAS\r\n": "chelonia mydas", None: None})
+    assert_maps(spark, normalized_name, {"\tChelonia \u00a0MYDAS\r\n": "chelonia mydas", None: None})
 
 
 def test_a_chunk_must_be_strict_json_and_an_array_of_objects(spark):

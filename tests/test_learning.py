@@ -82,10 +82,12 @@ def test_the_species_mix_beats_the_training_shares(spark, lake, sample_dir):
 
 def test_one_training_row_decides_and_test_rows_teach_nothing(spark, tmp_path):
     recent = occurrence(event_date="2023-01-01", sea_surface_temp=5.0, life_stage="juvenile", species_key=LOGGERHEAD)
-    data_dir = write_tables(tmp_path, occurrences=[occurrence(sea_surface_temp=28.0, life_stage=" ADULT")] + [recent] * 9)
+    earlier = occurrence(sea_surface_temp=28.0, life_stage=" ADULT")
+    data_dir = write_tables(tmp_path, occurrences=[earlier] + [recent] * 9)
     assert set(rows(predictions.sst_model(spark, data_dir), "predicted_sst")) == {(28.0,)}
     assert set(rows(predictions.life_stage_model(spark, data_dir), "predicted_stage")) == {("adult",)}
-    assert rows(predictions.species_mix_model(spark, data_dir), "candidate_species", "probability") == [(GREEN, 1.0)] * 9
+    mix = predictions.species_mix_model(spark, data_dir)
+    assert rows(mix, "candidate_species", "probability") == [(GREEN, 1.0)] * 9
 
 
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):

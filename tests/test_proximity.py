@@ -26,7 +26,8 @@ class Crowds:
         self.group = (random.random(len(places)) < 0.2).astype(int)
         self.source = np.where(random.random(len(places)) < 0.01, 9, np.arange(len(places)) // 45 % 2)
         self.value = random.integers(1, 4, len(places))
-        columns = [range(len(places)), *(c.tolist() for c in (self.group, self.latitude, self.longitude, self.source, self.value))]
+        arrays = (np.arange(len(places)), self.group, self.latitude, self.longitude, self.source, self.value)
+        columns = [array.tolist() for array in arrays]
         schema = "no int, g int, latitude double, longitude double, source int, value int"
         self.points = index_points(spark.createDataFrame(list(zip(*columns)), schema))
 

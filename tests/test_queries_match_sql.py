@@ -33,6 +33,7 @@ SQL_OF = {
     warehouse.monthly_basin_mart: warehouse_sql.MONTHLY_BASIN_MART,
     warehouse.quality_gate: warehouse_sql.QUALITY_GATE,
     warehouse.mart_rollup: warehouse_sql.MART_ROLLUP,
+    warehouse.recovered_monthly_counts: warehouse_sql.RECOVERED_MONTHLY_COUNTS,
     ingest.bronze_ingest: ingest_sql.BRONZE_INGEST,
     ingest.fetch_audit: ingest_sql.FETCH_AUDIT,
     ingest.capped_fetch: ingest_sql.CAPPED_FETCH,
@@ -66,6 +67,7 @@ SQL_OF = {
     audits.cross_dataset_dedup: audits_sql.CROSS_DATASET_DEDUP,
     audits.dataset_overlap: audits_sql.DATASET_OVERLAP,
     audits.near_duplicate_clusters: audits_sql.NEAR_DUPLICATE_CLUSTERS,
+    audits.coordinate_repairs: audits_sql.COORDINATE_REPAIRS,
     spatial.custom_basin_mart: spatial_sql.CUSTOM_BASIN_MART,
     spatial.outline_sightings: spatial_sql.OUTLINE_SIGHTINGS,
     spatial.range_shift: spatial_sql.RANGE_SHIFT,
@@ -81,6 +83,8 @@ SQL_OF = {
     series.sighting_trends: series_sql.SIGHTING_TRENDS,
     series.level_shifts: series_sql.LEVEL_SHIFTS,
     series.sst_count_correlation: series_sql.SST_COUNT_CORRELATION,
+    series.season_timing: series_sql.SEASON_TIMING,
+    series.detection_rates: series_sql.DETECTION_RATES,
     streams.stream_page_landing: streams_sql.LANDED_PAGES,
     streams.stream_file_cleaning: streams_sql.CLEANED_FILES,
     streams.stream_silver_upsert: streams_sql.LATEST_RECORDS,

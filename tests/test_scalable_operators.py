@@ -33,7 +33,7 @@ def test_running_totals_carry_across_slices(spark):
 
 
 def test_rows_are_numbered_by_code_point(spark):
-    texts = ["", "a", "B", "é", "￮", "\U0001f422", *map(str, range(300))]
+    texts = ["", "a", "B", "é", "\uffee", "\U0001f422", *map(str, range(300))]
     numbered = number_rows(spark.createDataFrame([(text,) for text in texts], "text string"), "no", ["text"])
     assert rows(numbered, "no", "text") == list(enumerate(sorted(texts), 1))
 
@@ -45,7 +45,7 @@ def test_quantiles_interpolate_like_numpy(spark):
     for group, value in data:
         groups[group] += [] if value is None else [value]
     levels = {"low": 0.0, "p05": 0.05, "median": 0.5, "high": 1.0}
-    expected = [(group, *np.quantile(values, list(levels.values())).tolist()) for group, values in groups.items() if values]
+    expected = [(group, *np.quantile(values, [*levels.values()])) for group, values in groups.items() if values]
     result = exact_quantiles(spark.createDataFrame(data, "g string, v double"), ["g"], "v", levels)
     assert_same_rows(result.collect(), expected)
 
@@ -69,7 +69,8 @@ def test_shared_items_are_counted_once_per_pair(spark, block_size):
     owners = {item: pick.sample(range(25), pick.choice([1, 1, 2, 2, 3, 25])) for item in range(120)}
     expected = Counter(pair for listed in owners.values() for pair in itertools.combinations(sorted(listed), 2))
     holdings = [(item, owner) for item, listed in owners.items() for owner in listed]
-    result = count_shared_items(spark.createDataFrame(holdings, "item int, owner int"), ["item"], "owner", [], block_size)
+    frame = spark.createDataFrame(holdings, "item int, owner int")
+    result = count_shared_items(frame, ["item"], "owner", block_size=block_size)
     assert rows(result) == sorted((*pair, count) for pair, count in expected.items())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.jobs import scoring as jobs
 from shoalmark.lake import REPORT, SCORING_LOG, SCORING_RUNS, SUMMARY
+from shoalmark.operators.anomalies import group_episodes
 from shoalmark.operators.cleaning import standardize
 from shoalmark.plans import inputs, inputs_sql, scoring
 from shoalmark.sources.summary_csv import SUMMARY_SCHEMA, read_summary, write_summary
@@ -56,6 +57,24 @@ def test_anomalous_months(spark, data_dir, scored):
     assert_same_rows(scoring.anomalous_months(spark, data_dir).collect(), expected, tolerance=1e-6)
 
 
+def test_episodes_join_consecutive_months_of_one_direction(spark):
+    months = [(2019, 12, 5, 2.5), (2020, 1, 7, 3.0), (2020, 2, 0, -2.2), (2020, 3, 1, -4.0), (2020, 5, 1, -2.1)]
+    flagged = spark.createDataFrame(
+        [("s", *month, "high" if month[-1] > 0 else "low") for month in months],
+        "series string, year long, month long, sighting_count long, z_score double, direction string",
+    )
+    assert [tuple(map(str, episode[1:])) for episode in rows(group_episodes(flagged, ["series"]))] == [
+        ("high", "2019-12-01", "2020-01-01", "2", "12", "3.0"),
+        ("low", "2020-02-01", "2020-03-01", "2", "1", "-4.0"),
+        ("low", "2020-05-01", "2020-05-01", "1", "1", "-2.1"),
+    ]
+
+
+def test_episodes_cover_every_flagged_month(spark, data_dir, scored):
+    episodes = scoring.anomaly_episodes(spark, data_dir).collect()
+    assert sum(episode.n_months for episode in episodes) == sum(series.summary()[1] for series in scored.values())
+
+
 def test_report(spark, data_dir, scored):
     found = {key: series.summary()[1] for key, series in scored.items()}
     expected = [(*key, n, f"{key[0]} / {key[1]}: {n} anomalies", sum(found.values())) for key, n in found.items()]
@@ -118,7 +137,8 @@ def test_a_run_logs_its_metrics_and_keeps_its_summary(spark, lake, data_dir, sco
     mart = counts(data_dir)
     jobs.score_mart(lake, inputs.mart(spark, data_dir), "first")
     total = sum(series.summary()[1] for series in scored.values())
-    assert rows(lake.read(SCORING_LOG).drop("recorded_at")) == [("first", "STL", 12, 2.0, len(mart), total, len(scored))]
+    logged = lake.read(SCORING_LOG).drop("recorded_at")
+    assert rows(logged) == [("first", "STL", 12, 2.0, len(mart), total, len(scored))]
     assert rows(lake.read(SCORING_RUNS, "first", "summary")) == rows(read_summary(spark, lake.path(SUMMARY)))
     skipped = {row[:2] for row in mart if row[1] is not None} - set(scored)
     assert {row[:2] for row in rows(lake.read(SCORING_RUNS, "first", "skipped_series"))} == skipped
@@ -151,7 +171,8 @@ def test_a_backfill_keeps_earlier_records_and_adds_only_new_days(spark, lake):
 
 
 def test_any_name_survives_the_csv(spark, lake):
-    names = [" outer ", 'a "b", c', "two\nlines", "dos\r\nlines", "\r", "back\\", '\\"', '"', '""', "#", "é 幼体", "", "null"]
+    names = [" outer ", 'a "b", c', "two\nlines", "dos\r\nlines", "\r", "back\\", '\\"', '"', '""']
+    names += ["#", "é 幼体", "", "null"]
     summary = [("Indian Ocean", name, 24, number, -0.0001, 12345678.1234) for number, name in enumerate(names)]
     write_summary(spark.createDataFrame(summary, SUMMARY_SCHEMA), lake.path(SUMMARY))
     assert rows(read_summary(spark, lake.path(SUMMARY))) == sorted(summary)

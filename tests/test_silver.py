@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.jobs import silver
 from shoalmark.lake import BROKEN_FILES
-from shoalmark.operators.cleaning import clean_snapshots, collapse_copies, deduplicate, standardize, valid_records
+from shoalmark.operators.cleaning import collapse_copies, deduplicate, standardize, valid_records
 from shoalmark.plans import inputs
 from shoalmark.plans.changes_sql import OCCURRENCE_HISTORY
 from shoalmark.sources.chunk_files import unpack_files

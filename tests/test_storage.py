@@ -7,9 +7,9 @@ import pytest
 from shoalmark.sources.filesystem import Folder
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.run_log import checked_run_id
-from shoalmark.sources.scratch import materialize, scratch_dir
+from shoalmark.sources.scratch import materialize, scratch_dir, scratch_scope
 from shoalmark.sources.versioned import SchemaMismatch
-from tests.support import data_files, rows
+from tests.support import rows
 
 SCHEMA = "key string, value int"
 
@@ -63,13 +63,19 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("log/0.json") == "first é"
 
 
-def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    stored = materialize(session.range(0, 10, numPartitions=2))
+def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
+    stored = materialize(spark.range(0, 10, numPartitions=2))
+    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
     assert stored.count() == 10
-    assert len(data_files(tmp_path)) == len(stored.inputFiles()) == 2
+    assert [Folder(spark, file).uri().startswith(shared.uri()) for file in stored.inputFiles()] == [True, True]
+
+
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    before = scratch_dir(spark, "test")
+    with scratch_scope():
+        inside = scratch_dir(spark, "test")
+    after = scratch_dir(spark, "test")
+    assert [Folder(spark, path).exists() for path in (before, inside, after)] == [True, False, True]
 
 
 def test_a_cluster_must_name_a_checkpoint_folder():

@@ -11,7 +11,18 @@ from shoalmark.sources.tables import read_table, stream_table
 from shoalmark.streaming.landing import FileCleaning, PageLanding
 from shoalmark.streaming.monitors import QualityWindows, SurgeAlerts
 from shoalmark.streaming.records import MonthlyMart, NewOccurrences, SilverUpsert
-from tests.support import GREEN, TAXA, arrow_table, assert_matches_sql, chunk, json_record, occurrence, page, rows, table
+from tests.support import (
+    GREEN,
+    TAXA,
+    arrow_table,
+    assert_matches_sql,
+    chunk,
+    json_record,
+    occurrence,
+    page,
+    rows,
+    table,
+)
 
 
 class Feed:
@@ -53,7 +64,8 @@ def test_shuffled_batches_a_restart_and_a_replay_change_nothing(spark, lake, tmp
         return kind(lake, read_table(spark, awkward_dir, "taxa")) if kind in (PageLanding, FileCleaning) else kind(lake)
 
     everything, feed = pq.read_table(f"{awkward_dir}/{source}.parquet"), Feed(spark, tmp_path, source)
-    first, second, third = map(everything.take, np.array_split(np.random.default_rng(0).permutation(len(everything)), 3))
+    shuffled = np.random.default_rng(0).permutation(len(everything))
+    first, second, third = map(everything.take, np.array_split(shuffled, 3))
     feed.add(first)
     feed.add(second)
     new_stream().catch_up(feed.source)

@@ -28,7 +28,8 @@ def test_a_load_replaces_the_named_table_and_keeps_repeats(spark, lake):
 
 def test_models_are_views_that_a_rebuild_replaces(spark):
     warehouse.publish_models_of(occurrences(spark, occurrence(longitude=50.0)))
-    warehouse.publish_models_of(occurrences(spark, occurrence(), occurrence(event_date="2020"), occurrence(latitude=91.0)))
+    reloaded = occurrences(spark, occurrence(), occurrence(event_date="2020"), occurrence(latitude=91.0))
+    warehouse.publish_models_of(reloaded)
     assert [spark.table(view).count() for view in ("staging_occurrences", "sighting_facts")] == [3, 1]
     assert rows(spark.sql("SELECT ocean_basin, sighting_count FROM monthly_basin_mart")) == [("North Atlantic", 1)]
 
@@ -95,7 +96,12 @@ def test_a_mart_update_writes_only_touched_groups_and_only_once(spark, lake):
 
 @pytest.mark.parametrize(
     ("before", "after"),
-    [([0.1, 9.9e36], [0.1, 0.2]), ([0.1, 0.2, 0.0], [0.0, None, 0.0]), ([0.3, 0.1], [None, None]), ([1e308] * 3, [1.0] * 3)],
+    [
+        ([0.1, 9.9e36], [0.1, 0.2]),
+        ([0.1, 0.2, 0.0], [0.0, None, 0.0]),
+        ([0.3, 0.1], [None, None]),
+        ([1e308] * 3, [1.0] * 3),
+    ],
 )
 def test_means_stay_exact_when_values_are_taken_back(spark, lake, before, after):
     merged, mart = incremental.merged_table(lake), incremental.mart_totals_table(lake)
