@@ -1,9 +1,11 @@
 """Nested cubic cells over points on the globe, for distance searches whose cost does not grow with crowding.
 
-A search compares the bounding boxes of cells. Most comparisons settle every pair of points in the two cells at
-once; only the cells that leave a doubt are split and compared again.
+Space is divided into *cubes*, and a *cell* is one group's points in one cube. A search compares the bounding boxes
+of cells. Most comparisons settle every pair of points in the two cells at once; only the cells that leave a doubt
+are split and compared again. All distances here are chords in kilometres, and ``reach`` is the search radius.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -77,6 +79,16 @@ def cube_of(side_km: float) -> dict[str, Column]:
     return {name: F.floor(F.col(axis) / side_km) for name, axis in zip(CUBE, AXES)}
 
 
+def tight_side(reach: float) -> float:
+    """The side of a tight cube: one in which any two points are within reach of each other."""
+    return reach / math.sqrt(3) * (1 - 1e-9)
+
+
+def cells_named_in(cells: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The cells whose id is in one of the rows' columns."""
+    return cells.join(rows.select(F.explode(F.array(*columns)).alias("cell")).distinct(), "cell", "left_semi")
+
+
 def packed(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Put all columns but ``by`` into one struct column, ready to be one side of a comparison."""
     return rows.select(*by, F.struct(*(column for column in rows.columns if column not in by)).alias(name))
@@ -87,7 +99,8 @@ def join_within(
 ) -> DataFrame:
     """Pair the rows of a group whose boxes are at most ``reach`` apart, by an equi-join on blocks of space.
 
-    Each right box must lie inside one block. One side must be thin, with a bounded number of rows per block.
+    Each right box must lie inside one block: for cells, ``block_km`` is their side times a power of two. One side
+    must be thin, with a bounded number of rows per block.
     """
     steps = [f"_step_{axis}" for axis in AXES]
     for step, low, high in zip(steps, *left_box):
@@ -134,7 +147,6 @@ class CellTree:
         cores = cells.sparkSession.sparkContext.defaultParallelism
         leaf_size = self._leaf_size**2 if n_comparisons <= _COMPARISONS_PER_CORE * cores else self._leaf_size
         is_leaf = (F.col("size") <= leaf_size) | F.lit(depth >= _MAX_DEPTH)
-        # Stored, the few cells in doubt show their true size, and the points need not be shuffled to meet them.
         cells = materialize(cells)
         members = (
             self.members(cells.where(F.col("size") > 1), depth, inherit)

@@ -42,9 +42,14 @@ def _label(edges: DataFrame, max_edges: int, seed: int) -> DataFrame:
         edges = join_around_hot_keys(edges, leaders.withColumnRenamed("node", end), [end], "degree")
         edges = edges.drop(end, "degree").withColumnRenamed("leader", end)
     contracted = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
-    labels = _label(contracted, max_edges, seed + 1).withColumnRenamed("node", "leader")
-    joined = leaders.join(labels, "leader", "left")
-    return materialize(joined.select("node", F.coalesce("component", "leader").alias("component")))
+    # A leader that has no edge left is a whole component by now.
+    labelled_leaders = materialize(
+        leaders.groupBy("leader")
+        .count()
+        .join(_label(contracted, max_edges, seed + 1).withColumnRenamed("node", "leader"), "leader", "left")
+        .withColumn("component", F.coalesce("component", "leader"))
+    )
+    return materialize(join_around_hot_keys(leaders, labelled_leaders, ["leader"], "count").select("node", "component"))
 
 
 def connected_components(

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shoalmark.functions.columns import computed_once
 from shoalmark.functions.geo import grid_cell
 from shoalmark.operators.cells import index_points
+from shoalmark.operators.chains import chain_points
 from shoalmark.operators.components import connected_components
-from shoalmark.operators.joins import join_around_hot_keys
+from shoalmark.operators.joins import HOT_KEY_ROWS, join_around_hot_keys
 from shoalmark.operators.overlaps import count_shared_items, describe_owners
-from shoalmark.operators.proximity import chain_points
 from shoalmark.schemas import PLACE, RECORD_KEY
 from shoalmark.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def drop_republished(facts: DataFrame) -> DataFrame:
     """For each event, keep the facts of the dataset that has most of them, and those without a dataset.
 
     ``n_datasets`` counts the datasets that had the event. Most events have one and need no ruling, so only the
-    others are joined back to the facts.
+    others are joined back to the facts, along with the hot ones, which the join must know of.
     """
     claim = F.when(F.isnotnull("dataset_id"), F.struct((-F.col("n")).alias("fewer_is_later"), "dataset_id"))
     rulings = (
@@ -28,7 +28,7 @@ def drop_republished(facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .groupBy(*EVENT_KEY)
         .agg(F.min(claim).dataset_id.alias("winner"), F.count("dataset_id").alias("n_datasets"), F.sum("n").alias("n"))
-        .where(F.col("n_datasets") != 1)
+        .where((F.col("n_datasets") != 1) | (F.col("n") >= HOT_KEY_ROWS))
     )
     ruled = join_around_hot_keys(facts, materialize(rulings), EVENT_KEY, "n", how="left")
     return ruled.where(F.coalesce(F.col("dataset_id") == F.col("winner"), F.lit(True))).select(
@@ -101,12 +101,15 @@ def cluster_near_duplicates(facts: DataFrame, radius_km: float = 1) -> DataFrame
     records = materialize(memberships.groupBy(*RECORD_KEY).agg(F.min("chain").alias("node"), F.count("*").alias("n")))
     ties = join_around_hot_keys(memberships, records.where(F.col("n") > 1), RECORD_KEY, "n")
     edges = ties.select("species_key", F.col("chain").alias("src"), F.col("node").alias("dst"))
-    members = records.join(connected_components(edges, ["species_key"]), "node", "left").select(
-        "species_key", "occurrence_id", F.coalesce("component", "node").alias("cluster")
+    chains = materialize(
+        records.groupBy("node")
+        .agg(F.min("occurrence_id").alias("first_id"), F.count("*").alias("n_records"))
+        .join(connected_components(edges, ["species_key"]), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-
-    clusters = members.groupBy("cluster").agg(
-        F.min("occurrence_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    clusters = chains.groupBy("component").agg(
+        F.min("first_id").alias("cluster_id"), F.sum("n_records").alias("cluster_size")
     )
-    clusters = materialize(clusters.where(F.col("cluster_size") > 1))
-    return join_around_hot_keys(members, clusters, ["cluster"], "cluster_size").drop("cluster")
+    named = join_around_hot_keys(chains, materialize(clusters), ["component"], "cluster_size")
+    members = join_around_hot_keys(records, named.where(F.col("cluster_size") > 1), ["node"], "n_records")
+    return members.select("species_key", "occurrence_id", "cluster_id", "cluster_size")

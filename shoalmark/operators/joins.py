@@ -2,22 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from shoalmark.functions.columns import all_of
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about the memory that the rows take. Nested values are reckoned by their length as JSON."""
+    size = F.lit(8 * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+    return F.coalesce(F.sum(size), F.lit(0))
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a lookup and mark it for broadcast if it fits; a larger one is left to a shuffle join.
 
     Measuring runs the lookup's plan, so materialize an expensive one first.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    (size,) = lookup.agg(_total_bytes(lookup)).first()
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
@@ -45,15 +57,19 @@ def join_around_hot_keys(
     rows_per_key: str,
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """An inner or left join to a materialized lookup with one row per key, that never shuffles a hot key's rows.
 
-    The lookup's column ``rows_per_key`` says how many rows each key has. The ``MAX_HOT_KEYS`` hottest are joined
-    by broadcast, where they lie; all others by an ordinary join.
+    A small lookup is broadcast whole. Of a large one, only the ``MAX_HOT_KEYS`` keys with the most rows are, as told
+    by its column ``rows_per_key``; the rows of all other keys go through an ordinary join.
     """
     keys = list(keys)
-    hot = lookup.where(F.col(rows_per_key) >= hot_key_rows).orderBy(F.desc(rows_per_key), *keys).limit(MAX_HOT_KEYS)
-    if hot.isEmpty():
+    size, n_hot = lookup.agg(_total_bytes(lookup), F.count_if(F.col(rows_per_key) >= hot_key_rows)).first()
+    if size <= max_bytes:
+        return rows.join(F.broadcast(lookup), keys, how)
+    if not n_hot:
         return rows.join(lookup, keys, how)
+    hot = lookup.orderBy(F.desc(rows_per_key), *keys).limit(min(n_hot, MAX_HOT_KEYS))
     ordinary = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(lookup, keys, how)
     return ordinary.unionByName(rows.join(F.broadcast(hot), keys))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.operators.cells import index_points
+from shoalmark.operators.chains import chain_points
 from shoalmark.operators.joins import join_around_hot_keys
-from shoalmark.operators.proximity import chain_points, nearest_values, neighbours, thin_points
+from shoalmark.operators.proximity import nearest_values, neighbours, thin_points
 from shoalmark.schemas import PLACE
 from shoalmark.sources.scratch import materialize
 

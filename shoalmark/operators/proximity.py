@@ -1,11 +1,10 @@
-"""Exact great-circle searches among indexed points: thin neighbourhoods, nearest neighbours and chains of links.
+"""Exact great-circle searches among indexed points: thin neighbourhoods and nearest neighbours.
 
 None of them pairs up the points of a crowd, so a beach that holds a third of all sightings costs about as much as
 the same number of sightings spread along a coast.
 """
 
 import itertools
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,23 +12,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.geo import cartesian, chord_km, great_circle_km
-from shoalmark.operators.cells import CUBE, LEAF_SIZE, Box, CellTree, cube_of, join_within, packed, separation
-from shoalmark.operators.components import connected_components
+from shoalmark.operators.cells import (
+    CUBE,
+    LEAF_SIZE,
+    Box,
+    CellTree,
+    cells_named_in,
+    cube_of,
+    join_within,
+    packed,
+    separation,
+    tight_side,
+)
 from shoalmark.operators.joins import spread
 from shoalmark.schemas import PLACE
 from shoalmark.sources.scratch import materialize
 
 
-def _tight_side(reach: float) -> float:
-    """The side of a cube in which any two points are within reach of each other."""
-    return reach / math.sqrt(3) * (1 - 1e-9)
-
-
-def _named_in(cells: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    """The cells whose id is in one of the rows' columns."""
-    return cells.join(rows.select(F.explode(F.array(*columns)).alias("cell")).distinct(), "cell", "left_semi")
-
-
 def neighbours(probes: DataFrame, points: DataFrame, by: Sequence[str], radius_km: float) -> DataFrame:
     """Each ``probe`` with each ``other`` point of its group within the radius, as two struct columns.
 
@@ -49,7 +48,7 @@ def thin_points(points: DataFrame, by: Sequence[str], radius_km: float, weight:
     weighted = points.withColumn("_weight", weight)
     in_cube = Window.partitionBy(*CUBE, *by)
     suspects = (
-        weighted.withColumns(cube_of(_tight_side(chord_km(radius_km))))
+        weighted.withColumns(cube_of(tight_side(chord_km(radius_km))))
         .withColumn("_place", F.row_number().over(in_cube.orderBy("point")))
         .where(F.col("_place") <= min_weight)
         .withColumn("_cube_weight", F.sum("_weight").over(in_cube))
@@ -103,10 +102,10 @@ def nearest_values(
         kept = materialize(bounded.where(can_win).withColumn("best_m", F.min("best_m").over(per_place)).where(can_win))
         settled.append(kept.where(~in_doubt))
         doubtful = kept.where(in_doubt)
-        n_comparisons = doubtful.agg(F.sum("size")).first()[0]
+        (n_comparisons,) = doubtful.agg(F.sum("size")).first()
         if not n_comparisons:
             break
-        cells = tree.split(_named_in(cells, doubtful, "cell"), depth, n_comparisons)
+        cells = tree.split(cells_named_in(cells, doubtful, "cell"), depth, n_comparisons)
         candidates = spread(doubtful, "place").join(packed(cells, "near"), F.col("cell") == F.col("near.parent"))
 
     nearest = F.min(F.struct(F.col("min_m").alias("distance_m"), F.col("least").alias(value)))
@@ -116,83 +115,3 @@ def nearest_values(
         .agg(nearest.alias("nearest"))
         .select(*by, *PLACE, "nearest.*")
     )
-
-
-def _judge_pairs(pairs: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
-    """Reduce pairs of cells ``a`` and ``b`` to edges (``src``, ``dst``); those in doubt also name their cells."""
-    a, b = F.col("a"), F.col("b")
-    box_a, box_b = Box.around("a"), Box.around("b")
-    sources_differ = (a.least != b.greatest) | (a.greatest != b.least)
-
-    def speaks_for_all(cell: Column) -> Column:
-        return cell.hub.isNotNull() | (cell["size"] == 1)
-
-    first_points_link = (
-        speaks_for_all(a) & speaks_for_all(b) & (a.first != b.first) & (separation("a", "b") <= reach)
-    )
-    linked = first_points_link | (box_a.span(box_b) <= reach)
-    return (
-        pairs.where(sources_differ & (box_a.gap(box_b) <= reach))
-        .select(
-            *by,
-            F.coalesce(a.hub, a.cell).alias("src"),
-            F.coalesce(b.hub, b.cell).alias("dst"),
-            F.when(~linked, a.cell).alias("cell_a"),
-            F.when(~linked, b.cell).alias("cell_b"),
-            F.when(~linked, a["size"].cast("double") * b["size"]).alias("n_comparisons"),
-        )
-        .distinct()
-    )
-
-
-def chain_points(
-    points: DataFrame, by: Sequence[str], radius_km: float, source: str = "point", leaf_size: int = LEAF_SIZE
-) -> DataFrame:
-    """Add ``chain``, an id that all points joined by chains of links share; it is null for a point without a link.
-
-    Two points of a group are linked if they are within the radius and differ in ``source``. The points of a tight
-    cube with two sources are all joined, so they act as one hub, and a single link between two hubs settles the
-    pair. Likewise two cells wholly within reach of each other give one edge, not one per pair of points.
-    """
-    reach = chord_km(radius_km)
-    side = _tight_side(reach)
-    tree = CellTree(points, by, side, source, leaf_size)
-    roots = cells = tree.roots().withColumn("hub", F.when(F.col("least") != F.col("greatest"), F.col("cell")))
-    left, right = packed(cells, "a", by), packed(cells, "b", by)
-    pairs = join_within(left, Box.around("a"), right, Box.around("b"), by, reach, block_km=16 * side)
-    pairs = pairs.where(F.col("a.cell") < F.col("b.cell"))
-
-    edges = []
-    for depth in itertools.count():
-        verdicts = materialize(_judge_pairs(pairs, by, reach))
-        links = verdicts.where(F.isnull("cell_a")).select(*by, "src", "dst")
-        edges.append(links)
-        if source != "point":
-            # The points of a cell with one source are only joined once a link takes in the whole cell.
-            taken_whole = _named_in(cells.where(F.isnull("hub") & (F.col("size") > 1)), links, "src", "dst")
-            spokes = tree.members(materialize(taken_whole), depth)
-            edges.append(spokes.select(*by, F.col("point").alias("src"), F.col("cell").alias("dst")))
-        doubtful = verdicts.where(F.isnotnull("cell_a"))
-        if doubtful.isEmpty():
-            break
-        doubtful = materialize(doubtful.join(links.select("src", "dst"), ["src", "dst"], "left_anti"))
-        n_comparisons = doubtful.agg(F.sum("n_comparisons")).first()[0]
-        if not n_comparisons:
-            break
-        cells = tree.split(_named_in(cells, doubtful, "cell_a", "cell_b"), depth, n_comparisons, inherit=["hub"])
-        pairs = (
-            spread(doubtful, "cell_a", "cell_b")
-            .join(packed(cells, "a"), F.col("cell_a") == F.col("a.parent"))
-            .join(packed(cells, "b"), F.col("cell_b") == F.col("b.parent"))
-        )
-
-    components = connected_components(reduce(DataFrame.unionByName, edges), by)
-    # A cube of one point is its own node, so only the points of larger cubes without a hub are looked up one by one.
-    as_one = F.isnotnull("hub") | (F.col("size") == 1)
-    roots = roots.join(components, as_one & (F.col("cell") == F.col("node")), "left")
-    roots = materialize(roots.select(*CUBE, *by, "cell", "size", F.coalesce("component", "hub").alias("chain")))
-    chained = tree.members(roots, 0, ["chain"])
-    if source != "point":
-        chained = chained.join(components, F.col("point") == F.col("node"), "left")
-        chained = chained.withColumn("chain", F.coalesce("chain", "component"))
-    return chained.select(*points.columns, "chain")

@@ -19,10 +19,32 @@ TABLE_SCHEMAS = {
     "taxa": schemas.TAXA_SCHEMA,
 }
 
+# The tables whose rows hold whole JSON documents, and their unique columns.
+_DOCUMENT_KEYS = {"api_pages": "request_id", "bronze_files": "file_path"}
+
+_MEGABYTE = 1024 * 1024
+
+
+def _read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _share_out_documents(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread a table of documents over all cores if its scan would leave most of them idle.
+
+    One task reads a whole row group, and a single one can hold minutes of parsing. Large tables have plenty.
+    """
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    if name in _DOCUMENT_KEYS and 1 < Folder(spark, data_dir).size(f"{name}.parquet") / _MEGABYTE < 128 * cores:
+        busy_tasks = _read_stored(spark, data_dir, name).select(F.spark_partition_id()).distinct().count()
+        if 2 * busy_tasks <= cores:
+            return rows.repartition(cores, _DOCUMENT_KEYS[name])
+    return rows
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _share_out_documents(_read_stored(spark, data_dir, name), data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,7 +53,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, but takes a glob that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return _share_out_documents(reader.parquet(f"{data_dir}/{{{name}}}.parquet"), data_dir, name)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.operators.cells import index_points
-from shoalmark.operators.proximity import chain_points, nearest_values, thin_points
+from shoalmark.operators.chains import chain_points
+from shoalmark.operators.proximity import nearest_values, thin_points
 from tests.support import connected_sets, labelled_sets, rows
 
 RADIUS_KM = 10

@@ -74,11 +74,12 @@ def test_shared_items_are_counted_once_per_pair(spark, block_size):
     assert rows(result) == sorted((*pair, count) for pair, count in expected.items())
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1000])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_keys_are_joined_like_any_other(spark, how):
+def test_hot_keys_are_joined_like_any_other(spark, how, max_bytes):
     keys = spark.createDataFrame([(key,) for key in ["hot"] * 50 + ["cold", "absent", None]], "key string")
     lookup = spark.createDataFrame([("hot", 50), ("cold", 1), ("unused", 99)], "key string, n int")
-    joined = join_around_hot_keys(keys, lookup, ["key"], "n", how, hot_key_rows=10)
+    joined = join_around_hot_keys(keys, lookup, ["key"], "n", how, hot_key_rows=10, max_bytes=max_bytes)
     assert rows(joined) == rows(keys.join(lookup, "key", how))
     assert "BroadcastHashJoin" in physical_plan(joined)
 

@@ -1,5 +1,6 @@
 """Keyed tables, scratch folders and file helpers."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -8,8 +9,9 @@ from shoalmark.sources.filesystem import Folder
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.run_log import checked_run_id
 from shoalmark.sources.scratch import materialize, scratch_dir, scratch_scope
+from shoalmark.sources.tables import read_table
 from shoalmark.sources.versioned import SchemaMismatch
-from tests.support import rows
+from tests.support import chunk, rows, write_tables
 
 SCHEMA = "key string, value int"
 
@@ -55,6 +57,13 @@ def test_a_table_cannot_be_opened_with_another_schema(spark, keyed, tmp_path):
         KeyedTable(spark, str(tmp_path / "keyed"), "key string, value double", ["key"]).read()
 
 
+def test_one_large_row_group_of_documents_is_shared_among_the_cores(spark, tmp_path):
+    files = [chunk(f"{number}.json", random.Random(number).randbytes(10_000).hex()) for number in range(200)]
+    documents = read_table(spark, write_tables(tmp_path, bronze_files=files), "bronze_files")
+    assert documents.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert documents.count() == 200
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("log/0.json", "first é")
