@@ -40,6 +40,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def writes_to_lake(query: Query) -> bool:
+    """Whether a named query runs a job whose output can be kept."""
+    return "lake_dir" in inspect.signature(query).parameters
+
+
 def _lake(args: Arguments) -> Lake:
     return Lake(build_session(args.master), args.lake, args.table)
 
@@ -121,7 +126,10 @@ def _queries(args: Arguments) -> None:
 
 def _query(args: Arguments) -> None:
     """Run a named query over the input tables."""
-    result = named_queries()[args.name](build_session(args.master), args.input)
+    query, options = named_queries()[args.name], {"lake_dir": args.lake} if args.lake else {}
+    if options and not writes_to_lake(query):
+        raise SystemExit(f"{args.name} runs no job, so it has no use for --lake")
+    result = query(build_session(args.master), args.input, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -165,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--input", required=True, help="folder of input tables")
+    query.add_argument("--lake", help="for a query that runs a job or a stream: where to keep its tables and state")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     return parser
 

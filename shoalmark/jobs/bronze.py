@@ -26,9 +26,9 @@ def ingest(lake: Lake, fetcher: Fetcher, taxa: DataFrame, max_records: int = pag
     pages = fetcher(taxa)
     walk = paging.walk_fetches(pages, taxa, max_records)
     write_landed(paging.fetched_records(pages, walk).withColumnRenamed("run_date", "ingest_date"), lake.path(BRONZE))
-    audit = materialize(paging.audit_fetches(walk))
+    audit = paging.audit_fetches(walk)
     replace_partitions(audit, lake.path(FETCH_AUDIT), ["run_date"])
-    if n_failed := audit.where(F.col("outcome") == "failed").count():
+    if n_failed := walk.where(F.col("outcome") == "failed").count():
         log.warning("%d fetches failed and landed nothing; see %s", n_failed, lake.path(FETCH_AUDIT))
     return audit
 

@@ -36,6 +36,12 @@ def merge_records(table: KeyedTable, records: DataFrame, latest: str | None = No
     table.upsert(merging.label_merge_actions(incoming, table.lookup(incoming)).withColumn("merge_no", F.lit(merge_no)))
 
 
+def start_from(table: KeyedTable, occurrences: DataFrame) -> None:
+    """Fill a table that has never been written. One that has stays as it is, as it may hold newer versions."""
+    if table.version() < 0:
+        merge_records(table, occurrences)
+
+
 def read_merged(table: KeyedTable) -> DataFrame:
     """The table with what the last merge did to each row: inserted, updated, unchanged, or kept untouched."""
     action = F.when(F.col("merge_no") == table.version(), F.col("merge_action")).otherwise("kept")

@@ -13,7 +13,7 @@ from shoalmark.operators import chunks
 from shoalmark.operators.cleaning import clean_snapshots, type_json_records
 from shoalmark.operators.snapshots import record_versions, snapshot_calendar
 from shoalmark.schemas import OCCURRENCES_SCHEMA, RECORD_KEY, SNAPSHOT_KEY
-from shoalmark.sources.chunk_files import read_latest_chunks
+from shoalmark.sources.chunk_files import read_chunks
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.landing import read_latest_landed
 from shoalmark.sources.scratch import materialize
@@ -72,7 +72,7 @@ def clean_chunk_files(
     Species without files stay as they are. Broken files are quarantined; a strict run fails on them instead, before
     anything is changed.
     """
-    files = chunks.dated_files(read_latest_chunks(lake.spark, chunks_dir, species, run_day))
+    files = chunks.dated_files(read_chunks(lake.spark, chunks_dir, species, run_day, latest=True))
     parsed = materialize(chunks.parse_files(files))
     broken = chunks.broken_files_in(parsed)
     if n_broken := broken.count():

@@ -10,12 +10,14 @@ from shoalmark.sources.scratch import scratch_dir
 WAREHOUSE_TABLE = "warehouse_occurrences"
 
 BRONZE = "bronze/records"
+CHUNKS = "bronze/chunks"
 FETCH_AUDIT = "bronze/fetch_audit"
 COMPACTED = "bronze/compacted"
 BROKEN_FILES = "quarantine/broken_files"
 REJECTS = "quarantine/rejects"
 SILVER = "silver/current"
 HISTORY = "silver/history"
+SPECIES_FOLDERS = "warehouse/species"
 WAREHOUSE = "warehouse/occurrences"
 REPAIRED = "warehouse/repaired"
 MERGED = "warehouse/merged"
@@ -46,9 +48,9 @@ class Lake:
     table: str = WAREHOUSE_TABLE
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the shared checkpoint folder, which lasts as long as the application."""
-        return cls(spark, scratch_dir(spark, "lake"), table="trial_occurrences")
+    def at(cls, spark: SparkSession, root: str | None) -> "Lake":
+        """The lake at ``root``; without one, a new and temporary lake that leaves the real warehouse table alone."""
+        return cls(spark, root) if root else cls(spark, scratch_dir(spark, "lake"), table="trial_occurrences")
 
     def path(self, *names: str) -> str:
         """The location of something in the lake."""

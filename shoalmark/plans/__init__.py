@@ -1,5 +1,5 @@
 """Named queries: functions of ``(spark, data_dir)`` that read the input tables and return a DataFrame.
 
-A query that runs a job gives it a temporary lake; call the job itself to keep its output. Beside each module, a
-``*_sql`` module states the same results in DuckDB SQL where SQL can, and the tests hold the two against each other.
+A query that runs a job also takes a ``lake_dir`` for what the job writes; without one, that is temporary. Beside each
+module, a ``*_sql`` module states the same results in DuckDB SQL where SQL can, and the tests compare the two.
 """

@@ -13,19 +13,19 @@ from shoalmark.schemas import MART_KEY
 from shoalmark.sources.tables import read_table
 
 
-def occurrence_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def occurrence_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge each id's latest raw record into the warehouse table; return the table and what happened to each row."""
-    table = incremental.merged_table(Lake.temporary(spark))
-    incremental.merge_records(table, read_table(spark, data_dir, "occurrences"))
+    table = incremental.merged_table(Lake.at(spark, lake_dir))
+    incremental.start_from(table, read_table(spark, data_dir, "occurrences"))
     incremental.merge_records(table, inputs.raw_records(spark, data_dir), latest="ingest_date")
     return incremental.read_merged(table)
 
 
-def mart_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_incremental_update(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the mart, merge the raw records, and update only the groups they touch; return old and new counts."""
-    lake = Lake.temporary(spark)
+    lake = Lake.at(spark, lake_dir)
     table, mart = incremental.merged_table(lake), incremental.mart_totals_table(lake)
-    incremental.merge_records(table, read_table(spark, data_dir, "occurrences"))
+    incremental.start_from(table, read_table(spark, data_dir, "occurrences"))
     incremental.update_mart(mart, table)
     before = mart.read().select(*MART_KEY, F.col("sighting_count").alias("previous_count"))
     incremental.merge_records(table, inputs.raw_records(spark, data_dir), latest="ingest_date")
@@ -38,9 +38,9 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.record_changes(inputs.raw_records(spark, data_dir))
 
 
-def occurrence_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def occurrence_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every version of every record with the days on which it held, from which any snapshot can be restored."""
-    return silver.extend_history(Lake.temporary(spark), inputs.raw_records(spark, data_dir)).read()
+    return silver.extend_history(Lake.at(spark, lake_dir), inputs.raw_records(spark, data_dir)).read()
 
 
 def mart_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,15 @@ Choice = Sequence[str] | None
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, common_names: Choice = None, life_stages: Choice = None
+    spark: SparkSession,
+    data_dir: str,
+    common_names: Choice = None,
+    life_stages: Choice = None,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Write every feed of the dashboard, and return its headline figures."""
     occurrences = read_table(spark, data_dir, "occurrences")
-    return refresh_dashboard(Lake.temporary(spark), occurrences, common_names, life_stages)["headline_figures"]
+    return refresh_dashboard(Lake.at(spark, lake_dir), occurrences, common_names, life_stages)["headline_figures"]
 
 
 def filtered_sightings(

@@ -17,10 +17,10 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_quantiles(inputs.facts(spark, data_dir))
 
 
-def approx_range_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_range_growth(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store a small sketch per species and month, and estimate from those the cells occupied per year and to date."""
     summaries = sketches.sketch_monthly_cells(inputs.facts(spark, data_dir))
-    return sketches.estimate_range_growth(Lake.temporary(spark).store(summaries, RANGE_SKETCHES))
+    return sketches.estimate_range_growth(Lake.at(spark, lake_dir).store(summaries, RANGE_SKETCHES))
 
 
 def frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:

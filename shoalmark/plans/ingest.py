@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.functions.json_records import field_count, record_id
 from shoalmark.jobs import bronze, silver
-from shoalmark.lake import BRONZE, Lake
+from shoalmark.lake import BRONZE, CHUNKS, Lake
 from shoalmark.operators import chunks, paging
 from shoalmark.operators.cleaning import count_stages
 from shoalmark.operators.quality import RAW_RECORD_CHECKS, run_checks
@@ -17,9 +17,9 @@ from shoalmark.sources.tables import read_table
 from shoalmark.sources.taxa import species_keys
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the records of every successful fetch as raw JSON, and read them back with their id and key count."""
-    lake = Lake.temporary(spark)
+    lake = Lake.at(spark, lake_dir)
     bronze.ingest(lake, StoredPages(read_table(spark, data_dir, "api_pages")), read_table(spark, data_dir, "taxa"))
     return read_landed(spark, lake.path(BRONZE)).select(
         *SNAPSHOT_KEY,
@@ -41,16 +41,16 @@ def capped_fetch(spark: SparkSession, data_dir: str, max_records: int = 25) -> D
     return paging.fetched_records(pages, paging.walk_fetches(pages, taxa, max_records)).drop("record_json")
 
 
-def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_transform(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Unpack the archived chunk files, and clean each species' latest day into one typed row per id."""
-    lake = Lake.temporary(spark)
-    unpack_files(read_table(spark, data_dir, "bronze_files"), lake.path("chunks"))
-    return silver.clean_chunk_files(lake, lake.path("chunks"), species_keys(read_table(spark, data_dir, "taxa"))).read()
+    lake = Lake.at(spark, lake_dir)
+    unpack_files(read_table(spark, data_dir, "bronze_files"), lake.path(CHUNKS))
+    return silver.clean_chunk_files(lake, lake.path(CHUNKS), species_keys(read_table(spark, data_dir, "taxa"))).read()
 
 
-def silver_atomic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_atomic_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish every raw snapshot to the cleaned table in date order, each all or nothing; return the commit log."""
-    return silver.refresh_snapshots(Lake.temporary(spark), inputs.raw_records(spark, data_dir)).commit_log()
+    return silver.refresh_snapshots(Lake.at(spark, lake_dir), inputs.raw_records(spark, data_dir)).commit_log()
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +63,16 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(read_table(spark, data_dir, "bronze_records"), RAW_RECORD_CHECKS, by=SNAPSHOT_KEY)
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rewrite the many small chunk files as few JSON Lines files; count files, records, ids and fields per day."""
     files, taxa = read_table(spark, data_dir, "bronze_files"), read_table(spark, data_dir, "taxa")
-    return bronze.compact(Lake.temporary(spark), files, taxa)
+    return bronze.compact(Lake.at(spark, lake_dir), files, taxa)
 
 
-def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Set aside each broken file, and each record without an id or usable coordinates, with the reason."""
     files, taxa = read_table(spark, data_dir, "bronze_files"), read_table(spark, data_dir, "taxa")
-    return bronze.quarantine(Lake.temporary(spark), files, taxa)
+    return bronze.quarantine(Lake.at(spark, lake_dir), files, taxa)
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

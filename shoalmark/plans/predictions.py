@@ -10,30 +10,31 @@ from shoalmark.plans import inputs
 from shoalmark.sources.tables import read_table
 
 
-def sighting_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+def sighting_forecast(spark: SparkSession, data_dir: str, year: int = 2025, lake_dir: str | None = None) -> DataFrame:
     """A year's monthly sightings per series as forecast from the years before, beside what was seen."""
-    return training.run_forecast(Lake.temporary(spark), inputs.series(spark, data_dir), year).drop("count_year_before")
+    series = inputs.series(spark, data_dir)
+    return training.run_forecast(Lake.at(spark, lake_dir), series, year).drop("count_year_before")
 
 
-def sst_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sst_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every fact's temperature as predicted from place and date, to fill in missing values and expose wrong ones."""
-    return training.train_temperature_model(Lake.temporary(spark), inputs.facts(spark, data_dir))
+    return training.train_temperature_model(Lake.at(spark, lake_dir), inputs.facts(spark, data_dir))
 
 
-def life_stage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def life_stage_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A predicted life stage for every fact, since many do not state one."""
-    return training.train_life_stage_model(Lake.temporary(spark), inputs.facts(spark, data_dir))
+    return training.train_life_stage_model(Lake.at(spark, lake_dir), inputs.facts(spark, data_dir))
 
 
-def species_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def species_mix_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """For each recent fact, the probability of every species given its place, season and sea conditions."""
-    return training.train_species_mix_model(Lake.temporary(spark), inputs.facts(spark, data_dir))
+    return training.train_species_mix_model(Lake.at(spark, lake_dir), inputs.facts(spark, data_dir))
 
 
-def habitat_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def habitat_clusters(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The sightings grouped into six habitat types by temperature, salinity and depth."""
     occurrences = read_table(spark, data_dir, "occurrences")
-    return training.train_habitat_clusters(Lake.temporary(spark), occurrences).drop("squared_distance")
+    return training.train_habitat_clusters(Lake.at(spark, lake_dir), occurrences).drop("squared_distance")
 
 
 def habitat_suitability_map(spark: SparkSession, data_dir: str) -> DataFrame:

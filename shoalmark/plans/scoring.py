@@ -12,14 +12,14 @@ from shoalmark.plans import inputs
 from shoalmark.schemas import MART_KEY
 
 
-def anomaly_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_scoring_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score and record a run: per basin and name with 24 observed months, its anomalies and residual moments."""
-    return scoring.score_mart(Lake.temporary(spark), inputs.mart(spark, data_dir))
+    return scoring.score_mart(Lake.at(spark, lake_dir), inputs.mart(spark, data_dir))
 
 
-def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score a run, then report from its saved CSV: a line per series, and the total of anomalies."""
-    lake = Lake.temporary(spark)
+    lake = Lake.at(spark, lake_dir)
     scoring.score_mart(lake, inputs.mart(spark, data_dir))
     return scoring.emit_report(lake)
 
@@ -35,9 +35,9 @@ def anomalous_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.list_anomalies(anomalies.score_months(inputs.mart(spark, data_dir)))
 
 
-def scoring_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_run_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Backfill a run record for each past ingest day, scoring the data as it stood on that day."""
-    return scoring.backfill_history(Lake.temporary(spark), inputs.raw_records(spark, data_dir))
+    return scoring.backfill_history(Lake.at(spark, lake_dir), inputs.raw_records(spark, data_dir))
 
 
 def calendar_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def cell_anomaly_scoring(spark: SparkSession, data_dir: str, degrees: float = 5)
     return anomalies.summarize_series(anomalies.score_months(counts, keys), keys)
 
 
-def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_threshold_sweep(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How many months each series flags as high and low at 1.5, 2, 2.5 and 3 standard deviations."""
-    return scoring.sweep_thresholds(Lake.temporary(spark), inputs.mart(spark, data_dir))
+    return scoring.sweep_thresholds(Lake.at(spark, lake_dir), inputs.mart(spark, data_dir))
 
 
 def anomaly_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

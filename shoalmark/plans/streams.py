@@ -9,38 +9,38 @@ from shoalmark.streaming.monitors import QualityWindows, SurgeAlerts
 from shoalmark.streaming.records import MonthlyMart, NewOccurrences, SilverUpsert
 
 
-def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_landing(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The records of each page's latest good response, however often the page was requested."""
-    landing = PageLanding(Lake.temporary(spark), read_table(spark, data_dir, "taxa"))
+    landing = PageLanding(Lake.at(spark, lake_dir), read_table(spark, data_dir, "taxa"))
     return landing.catch_up(stream_table(spark, data_dir, "api_pages"))
 
 
-def stream_file_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_cleaning(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The typed, valid records of every chunk file, each with its file and its place in it."""
-    cleaning = FileCleaning(Lake.temporary(spark), read_table(spark, data_dir, "taxa"))
+    cleaning = FileCleaning(Lake.at(spark, lake_dir), read_table(spark, data_dir, "taxa"))
     return cleaning.catch_up(stream_table(spark, data_dir, "bronze_files"))
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The most recently fetched version of every record."""
-    return SilverUpsert(Lake.temporary(spark)).catch_up(stream_table(spark, data_dir, "bronze_records"))
+    return SilverUpsert(Lake.at(spark, lake_dir)).catch_up(stream_table(spark, data_dir, "bronze_records"))
 
 
-def stream_new_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_occurrences(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The feed that announces each species and id once, however often it is fetched again."""
-    return NewOccurrences(Lake.temporary(spark)).catch_up(stream_table(spark, data_dir, "bronze_records"))
+    return NewOccurrences(Lake.at(spark, lake_dir)).catch_up(stream_table(spark, data_dir, "bronze_records"))
 
 
-def stream_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_mart(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The monthly mart of the most recently fetched version of every record."""
-    return MonthlyMart(Lake.temporary(spark)).catch_up(stream_table(spark, data_dir, "bronze_records"))
+    return MonthlyMart(Lake.at(spark, lake_dir)).catch_up(stream_table(spark, data_dir, "bronze_records"))
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each species' raw, rejected, undated and unmeasured records in sliding one-hour windows."""
-    return QualityWindows(Lake.temporary(spark)).catch_up(stream_table(spark, data_dir, "bronze_records"))
+    return QualityWindows(Lake.at(spark, lake_dir)).catch_up(stream_table(spark, data_dir, "bronze_records"))
 
 
-def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_surge_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The months whose sightings far exceed those of the same month in the five years before."""
-    return SurgeAlerts(Lake.temporary(spark)).catch_up(stream_table(spark, data_dir, "occurrences"))
+    return SurgeAlerts(Lake.at(spark, lake_dir)).catch_up(stream_table(spark, data_dir, "occurrences"))

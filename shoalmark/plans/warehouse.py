@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.jobs import warehouse, weekly
-from shoalmark.lake import SUMMARY, Lake
+from shoalmark.lake import SPECIES_FOLDERS, SUMMARY, Lake
 from shoalmark.operators import models
 from shoalmark.operators.quality import check_models
 from shoalmark.operators.series import named_series
@@ -16,9 +16,9 @@ from shoalmark.sources.tables import read_by_species, read_table, write_by_speci
 from shoalmark.sources.taxa import species_keys
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run everything from service pages to the anomaly report; return each series' totals and, if any, its scores."""
-    lake = Lake.temporary(spark)
+    lake = Lake.at(spark, lake_dir)
     weekly.run_weekly_refresh(spark, data_dir, lake.root, table=lake.table)
     totals = (
         named_series(warehouse.read_mart(lake))
@@ -28,25 +28,25 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(read_summary(spark, lake.path(SUMMARY)).drop("n_months"), SERIES_KEY, "left")
 
 
-def weekly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_refresh_resume(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Halt a weekly run after landing, start it again under its id, and return the mart that it then publishes."""
-    lake, run_id = Lake.temporary(spark), checked_run_id()
+    lake, run_id = Lake.at(spark, lake_dir), checked_run_id()
     weekly.run_weekly_refresh(spark, data_dir, lake.root, run_id, until="land", table=lake.table)
     weekly.run_weekly_refresh(spark, data_dir, lake.root, run_id, table=lake.table)
     return warehouse.read_mart(lake)
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the occurrences in a folder per species, load the listed ones into one table, and count what it holds."""
-    lake, taxa = Lake.temporary(spark), read_table(spark, data_dir, "taxa")
-    write_by_species(read_table(spark, data_dir, "occurrences"), lake.path("species"))
-    loaded = warehouse.load_warehouse(lake, read_by_species(spark, lake.path("species")), species_keys(taxa))
+    lake, taxa = Lake.at(spark, lake_dir), read_table(spark, data_dir, "taxa")
+    write_by_species(read_table(spark, data_dir, "occurrences"), lake.path(SPECIES_FOLDERS))
+    loaded = warehouse.load_warehouse(lake, read_by_species(spark, lake.path(SPECIES_FOLDERS)), species_keys(taxa))
     return warehouse.describe_load(loaded, taxa)
 
 
-def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_repair(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rewrite the warehouse table with one complete row per species and id, counting the copies that it had."""
-    return warehouse.repair_warehouse(Lake.temporary(spark), read_table(spark, data_dir, "occurrences"))
+    return warehouse.repair_warehouse(Lake.at(spark, lake_dir), read_table(spark, data_dir, "occurrences"))
 
 
 def staging_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:

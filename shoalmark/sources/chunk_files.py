@@ -53,8 +53,8 @@ def unpack_files(files: DataFrame, root: str) -> None:
     safe.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
-def _inspect_latest_days(days: DataFrame, uri: str) -> DataFrame:
-    """Per species, find the newest of its ``folders`` that has chunk files.
+def _inspect_folders(choices: DataFrame, uri: str) -> DataFrame:
+    """For each row, find the first of its ``folders`` that has chunk files.
 
     One row gives that ``folder`` and its ``size``. Spark's file sources pass over empty files and those whose name
     starts with a dot or an underscore, so each of these gets a further row, with its path and text.
@@ -78,13 +78,13 @@ def _inspect_latest_days(days: DataFrame, uri: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 break
 
-    return days.mapInArrow(inspect, "folder string, size bigint, file_path string, file_text string")
+    return choices.mapInArrow(inspect, "folder string, size bigint, file_path string, file_text string")
 
 
-def read_latest_chunks(
-    spark: SparkSession, root: str, species: Sequence[str], run_day: datetime.date | None = None
+def read_chunks(
+    spark: SparkSession, root: str, species: Sequence[str], run_day: datetime.date | None = None, latest: bool = False
 ) -> DataFrame:
-    """The species' chunk files of one run day, or else of each one's latest: ``file_path`` and ``file_text``."""
+    """The species' chunk files (``file_path``, ``file_text``) of all days, one run day, or each one's latest."""
     storage = Folder(spark, root)
     names = storage.subfolders(f"*/{run_day.isoformat().replace('-', '/')}" if run_day else _DAY_FOLDERS)
     days = (
@@ -94,8 +94,9 @@ def read_latest_chunks(
         .where(parse_day(F.translate(F.substring_index("folder", "/", -3), "/", "-")).isNotNull())
     )
     newest_first = F.sort_array(F.collect_list("folder"), asc=False).alias("folders")
-    per_species = spread(days, "species_key").groupBy("species_key").agg(newest_first)
-    found = materialize(_inspect_latest_days(per_species, storage.uri()))
+    one_folder_per = "species_key" if latest else "folder"
+    choices = spread(days, one_folder_per).groupBy(one_folder_per).agg(newest_first)
+    found = materialize(_inspect_folders(choices, storage.uri()))
 
     passed_over = found.select("file_path", "file_text").dropna()
     sizes = dict(found.select("folder", "size").dropna().collect())

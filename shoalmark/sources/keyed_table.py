@@ -33,12 +33,15 @@ class KeyedTable(VersionedTable):
         self._max_segments = max_segments
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows, now or at an earlier version."""
-        return self._merge(self._segments(version))
+        return self._merge(self._layers(version))
+
+    def segments(self, version: int | None = None) -> list[str]:
+        info = self.commit_info(version)
+        return [*info["segments"], info["written"]] if "written" in info else []
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The table's rows for the keys in ``wanted``. If those are few, the table is scanned but not shuffled."""
-        return self._newest(self._segments(version), wanted)
+        return self._newest(self._layers(version), wanted)
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows of the keys that were upserted after a version."""
@@ -60,7 +63,7 @@ class KeyedTable(VersionedTable):
         written = self._write_segment(rows)
         self._commit(parent, segments=[written], written=written, **notes)
 
-    def _segments(self, version: int | None) -> list[str]:
+    def _layers(self, version: int | None) -> list[str]:
         return self.commit_info(version).get("segments", [])
 
     def _compact(self, segments: list[str]) -> list[str]:

@@ -8,6 +8,7 @@ nothing, and every past version stays readable. Each table expects one writer at
 import bisect
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ class SchemaMismatch(ValueError):
     """A write or a reader disagrees with the table's schema."""
 
 
-class VersionedTable:
+class VersionedTable(ABC):
     """The commit log and the segments of one table. Subclasses say how segments combine into rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
@@ -30,6 +31,20 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
 
+    @abstractmethod
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table's rows, now or at an earlier version."""
+
+    @abstractmethod
+    def segments(self, version: int | None = None) -> list[str]:
+        """The segments that a version, by default the latest, needs."""
+
+    def expired_folders(self, keep_versions: int = 10) -> list[str]:
+        """The data folders that none of the latest versions uses. While no writer runs, they may be deleted."""
+        recent = range(self.version() + 1)[-keep_versions:]
+        in_use = {segment for version in recent for segment in self.segments(version)}
+        return [f"{self._folder.path}/{name}" for name in self._folder.subfolders("data/*") if name not in in_use]
+
     def version(self) -> int:
         """The number of the latest commit, from 0; -1 before the first."""
 

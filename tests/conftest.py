@@ -1,6 +1,7 @@
 """The Spark session and the table folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,6 +23,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request, spark):
+    """Start the Spark work of a module's selected tests, a few at a time: on small tables one query idles most cores.
+
+    ``prepare`` turns a test's parameters into a function of a session. The result maps each test to its future.
+    """
+
+    def start(prepare):
+        futures = {}
+        for test in (item for item in request.session.items if item.module is request.module):
+            # These replace the same catalog table, so they cannot run side by side.
+            loads = test.callspec.params["query"].__name__.startswith(("weekly_refresh", "warehouse_load"))
+            futures[test] = (single if loads else several).submit(prepare(**test.callspec.params), spark.newSession())
+        return futures
+
+    with ThreadPoolExecutor(5) as several, ThreadPoolExecutor(1) as single:
+        yield start
+        for pool in (several, single):
+            pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

@@ -1,8 +1,10 @@
 """The command line, a stage at a time and as a whole."""
 
+import pytest
+
 from shoalmark.cli import main, named_queries
 from shoalmark.jobs import warehouse
-from shoalmark.lake import FEEDS
+from shoalmark.lake import FEEDS, REJECTS
 from shoalmark.plans.warehouse_sql import WEEKLY_MART
 from tests.support import GREEN, assert_matches_sql, occurrence, rows, table
 
@@ -29,3 +31,10 @@ def test_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys)
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     assert main(["query", "quality_gate", "--input", sample_dir, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 7
+
+
+def test_only_a_query_that_runs_a_job_takes_a_lake(lake, sample_dir):
+    assert main(["query", "bronze_quarantine", "--input", sample_dir, "--lake", lake.root]) == 0
+    assert lake.read(REJECTS).count() > 0
+    with pytest.raises(SystemExit, match="no use for --lake"):
+        main(["query", "map_points", "--input", sample_dir, "--lake", lake.root])

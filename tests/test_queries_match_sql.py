@@ -1,7 +1,5 @@
 """Every query whose result SQL can state gives the same rows as that SQL does in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shoalmark.plans import (
@@ -96,32 +94,19 @@ SQL_OF = {
 
 TABLES = ("sample_dir", "awkward_dir", "empty_dir")
 
-# These replace the same catalog table, so they cannot run side by side.
-LOADERS = (warehouse.weekly_refresh_resume, warehouse.warehouse_load)
-
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """Start all selected queries ahead, a few at a time: on tables this small, one query keeps few cores busy."""
-
-    def run(query, data_dir):
-        return query(spark.newSession(), data_dir).toArrow()
+def results(request, run_ahead):
+    def prepare(query, tables):
+        data_dir = request.getfixturevalue(tables)
+        return lambda session: query(session, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(5) as several, ThreadPoolExecutor(1) as single:
-        yield {
-            (case["query"], case["tables"]): (single if case["query"] in LOADERS else several).submit(
-                run, case["query"], request.getfixturevalue(case["tables"])
-            )
-            for case in cases
-        }
-        for pool in (several, single):
-            pool.shutdown(cancel_futures=True)
+    return run_ahead(prepare)
 
 
 @pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_sql(request, results, query, tables):
-    actual, expected = results[query, tables].result(), run_sql(SQL_OF[query], request.getfixturevalue(tables))
+    actual, expected = results[request.node].result(), run_sql(SQL_OF[query], request.getfixturevalue(tables))
     assert_same_table(actual, expected)
     assert len(actual) > 0 or tables == "empty_dir"

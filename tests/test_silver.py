@@ -12,7 +12,7 @@ from shoalmark.lake import BROKEN_FILES
 from shoalmark.operators.cleaning import collapse_copies, deduplicate, standardize, valid_records
 from shoalmark.plans import inputs
 from shoalmark.plans.changes_sql import OCCURRENCE_HISTORY
-from shoalmark.sources.chunk_files import unpack_files
+from shoalmark.sources.chunk_files import read_chunks, unpack_files
 from shoalmark.sources.species_table import Snapshot
 from shoalmark.sources.tables import read_table
 from shoalmark.sources.versioned import SchemaMismatch
@@ -74,6 +74,11 @@ def test_unpacking_stays_inside_its_folder(spark, tmp_path):
     assert data_files(tmp_path) == [tmp_path / "inner/x/2026/03/01/c.json"]
 
 
+def test_chunks_of_all_days_are_read_blank_ones_included(spark, chunks_dir):
+    names = ["01/raw_page_001.json", "08/raw_page_001.json", "08/raw_page_002.json"]
+    assert rows(read_chunks(spark, chunks_dir, [GREEN]), "file_path") == [(f"{GREEN}/2026/03/{n}",) for n in names]
+
+
 def test_each_species_latest_chunks_are_cleaned_and_counted(lake, chunks_dir):
     for _ in range(2):
         cleaned = silver.clean_chunk_files(lake, chunks_dir)
@@ -116,6 +121,7 @@ def test_a_write_that_stops_midway_leaves_the_previous_version(spark, lake):
     with pytest.raises(PySparkException):
         cleaned.publish(cleaned.read().withColumn("species", failing), [Snapshot(GREEN, WEEKS[0], 2)])
     assert rows(cleaned.read(), "occurrence_id", "species") == [("a", None), ("b", None)]
+    assert len(cleaned.expired_folders()) == 1
 
 
 def test_another_schema_is_refused(spark, lake):

@@ -49,6 +49,9 @@ def test_segments_are_merged_without_rewriting_a_large_base(keyed, n_keys, base_
         assert len(keyed.commit_info()["segments"]) <= 3
     assert rows(keyed.read()) == sorted(expected.items())
     assert (base in keyed.commit_info()["segments"]) == base_is_kept
+    expired = keyed.expired_folders(keep_versions=1)
+    assert expired and not any(folder in file for folder in expired for file in keyed.read().inputFiles())
+    assert keyed.expired_folders(keep_versions=6) == []
 
 
 def test_a_table_cannot_be_opened_with_another_schema(spark, keyed, tmp_path):

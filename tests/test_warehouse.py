@@ -53,7 +53,7 @@ def test_the_gate_raises_on_a_failure_and_stores_the_outcomes(spark, lake):
 
 def test_a_second_repair_changes_no_record(spark, lake, awkward_dir):
     once = warehouse.repair_warehouse(lake, read_table(spark, awkward_dir, "occurrences")).drop("n_copies")
-    twice = warehouse.repair_warehouse(Lake.temporary(spark), once)
+    twice = warehouse.repair_warehouse(Lake.at(spark, None), once)
     assert rows(twice) == rows(once.withColumn("n_copies", F.lit(1)))
 
 
