@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side has proved small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterations and batches repeat their plans, which together outnumber the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
