@@ -19,9 +19,14 @@ def is_located() -> Column:
     return is_finite("latitude") & is_finite("longitude")
 
 
+def is_in_box(west: float, east: float, south: float, north: float) -> Column:
+    """True if ``longitude`` and ``latitude`` lie within finite, inclusive bounds."""
+    return F.expr(f"longitude BETWEEN {west}D AND {east}D AND latitude BETWEEN {south}D AND {north}D")
+
+
 def is_on_globe() -> Column:
     """True if ``latitude`` and ``longitude`` both lie in their valid, inclusive ranges."""
-    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return is_in_box(-180, 180, -90, 90)
 
 
 def grid_cell(degrees: float) -> dict[str, Column]:

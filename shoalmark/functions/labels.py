@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoalmark.functions.columns import ColumnOrName, as_column
+from shoalmark.functions.columns import ColumnOrName
+from shoalmark.functions.geo import is_in_box
 
 OTHER = "Other"
 UNKNOWN_STAGE = "Unknown"
@@ -44,15 +45,9 @@ def _first_match(cases: Iterable[tuple[Column, str]]) -> Column:
     return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(OTHER))
 
 
-def ocean_basin(
-    longitude: ColumnOrName = "longitude", latitude: ColumnOrName = "latitude", boxes: Sequence[BasinBox] = BASINS
-) -> Column:
-    """The name of the first box that holds the position, else ``Other``."""
-    longitude, latitude = as_column(longitude), as_column(latitude)
-    return _first_match(
-        (longitude.between(box.min_lon, box.max_lon) & latitude.between(box.min_lat, box.max_lat), box.name)
-        for box in boxes
-    )
+def ocean_basin(boxes: Sequence[BasinBox] = BASINS) -> Column:
+    """The name of the first box that holds a row's position, else ``Other``."""
+    return _first_match((is_in_box(*bounds), name) for name, *bounds in boxes)
 
 
 def common_name(name: ColumnOrName = "scientific_name", patterns: Mapping[str, str] = COMMON_NAMES) -> Column:

@@ -11,18 +11,24 @@ from pyspark.sql.types import StructType
 from shoalmark.operators.series import MIN_MONTHS
 from shoalmark.schemas import SERIES_KEY
 
-HALF_LIFE_YEARS = 3.0
+HALF_LIFE_YEARS = 2.0
 
-_HARMONICS = np.arange(1, 5)
+_HARMONICS = np.arange(1, 7)
 _ITERATIONS = 25
 
-# Ridge penalties on the level, the trend and the sine and cosine of each harmonic. Finer waves need more evidence.
-_PENALTIES = np.concatenate([[1e-3, 100.0], np.tile(10.0 * _HARMONICS**3, 2)])
+# The last year and the last three may have levels of their own, as when a dataset starts or ends.
+_STEP_MONTHS = np.array([-12, -36])
+
+# Ridge penalties on the level, the trend, the steps, and the sine and cosine of each harmonic. They keep a thin series
+# to a level and a smooth season, and let a rich one use every term.
+_PENALTIES = np.concatenate([[1e-3, 100.0], [100.0] * len(_STEP_MONTHS), np.tile(10.0 * _HARMONICS**3, 2)])
 
 
 def _design(months: np.ndarray) -> np.ndarray:
+    """The regression's terms for months counted from the first one to forecast."""
     angles = np.outer(months, _HARMONICS) * (2 * np.pi / 12)
-    return np.column_stack([np.ones(len(months)), months / 12, np.sin(angles), np.cos(angles)])
+    steps = months[:, None] >= _STEP_MONTHS
+    return np.column_stack([np.ones(len(months)), months / 12, steps, np.sin(angles), np.cos(angles)])
 
 
 def _next_twelve_months(history: np.ndarray) -> np.ndarray:
