@@ -94,6 +94,23 @@ def packed(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     return rows.select(*by, F.struct(*(column for column in rows.columns if column not in by)).alias(name))
 
 
+def with_own_block(rows: DataFrame, box: Box, by: Sequence[str], block_km: float) -> DataFrame:
+    """Add as ``block`` the group's large cube of space that holds a row's box.
+
+    It is one hashed key, which sorts much faster than three coordinates. A collision only adds a candidate.
+    """
+    return rows.withColumn("block", F.xxhash64(*(F.floor(low / block_km) for low in box.low), *by))
+
+
+def with_blocks_in_reach(rows: DataFrame, box: Box, by: Sequence[str], reach: float, block_km: float) -> DataFrame:
+    """Repeat each row for every ``block`` that comes within reach of its box."""
+    steps = [f"_step_{axis}" for axis in AXES]
+    for step, low, high in zip(steps, *box):
+        reached = F.sequence(F.floor((low - reach) / block_km), F.floor((high + reach) / block_km))
+        rows = rows.withColumn(step, F.explode(reached))
+    return rows.withColumn("block", F.xxhash64(*steps, *by)).drop(*steps)
+
+
 def join_within(
     left: DataFrame, left_box: Box, right: DataFrame, right_box: Box, by: Sequence[str], reach: float, block_km: float
 ) -> DataFrame:
@@ -102,14 +119,9 @@ def join_within(
     Each right box must lie inside one block: for cells, ``block_km`` is their side times a power of two. One side
     must be thin, with a bounded number of rows per block.
     """
-    steps = [f"_step_{axis}" for axis in AXES]
-    for step, low, high in zip(steps, *left_box):
-        reached = F.sequence(F.floor((low - reach) / block_km), F.floor((high + reach) / block_km))
-        left = left.withColumn(step, F.explode(reached))
-    # One hashed key sorts much faster than three coordinates. The distance test makes a collision harmless.
-    left = left.withColumn("_block", F.xxhash64(*steps, *by)).drop(*steps)
-    right = right.withColumn("_block", F.xxhash64(*(F.floor(low / block_km) for low in right_box.low), *by))
-    return left.join(right, ["_block", *by]).where(left_box.gap(right_box) <= reach).drop("_block")
+    left = with_blocks_in_reach(left, left_box, by, reach, block_km)
+    right = with_own_block(right, right_box, by, block_km)
+    return left.join(right, ["block", *by]).where(left_box.gap(right_box) <= reach).drop("block")
 
 
 class CellTree:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.functions.geo import chord_km
+from shoalmark.functions.geo import cartesian, chord_km
 from shoalmark.operators.cells import (
     CUBE,
     LEAF_SIZE,
@@ -25,12 +25,32 @@ from shoalmark.operators.cells import (
     packed,
     separation,
     tight_side,
+    with_blocks_in_reach,
+    with_own_block,
 )
 from shoalmark.operators.components import connected_components
-from shoalmark.operators.joins import spread
+from shoalmark.operators.joins import join_around_hot_keys, spread
 from shoalmark.sources.scratch import materialize
 
 
+def near_another_source(rows: DataFrame, by: Sequence[str], radius_km: float, source: str) -> DataFrame:
+    """Drop the rows that cannot have a link because no other source comes near their block.
+
+    This takes one narrow shuffle, and where sources seldom meet it leaves ``chain_points`` little to do.
+    """
+    reach = chord_km(radius_km)
+    block_km, position = 8 * reach, Box.at("position")
+    placed = rows.withColumn("position", F.struct(*(value.alias(axis) for axis, value in cartesian().items())))
+    shared_blocks = (
+        with_blocks_in_reach(placed, position, by, reach, block_km)
+        .groupBy("block")
+        .agg((F.min(source) != F.max(source)).alias("is_shared"), F.count("*").alias("n_near"))
+        .where("is_shared")
+    )
+    in_own_block = with_own_block(placed, position, by, block_km)
+    return join_around_hot_keys(in_own_block, materialize(shared_blocks), ["block"], "n_near").select(*rows.columns)
+
+
 def _judge_pairs(pairs: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
     """Reduce pairs of cells ``a`` and ``b`` to edges (``src``, ``dst``); those in doubt also name their cells."""
     a, b = F.col("a"), F.col("b")

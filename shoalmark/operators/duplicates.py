@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoalmark.functions.columns import computed_once
 from shoalmark.functions.geo import grid_cell
 from shoalmark.operators.cells import index_points
-from shoalmark.operators.chains import chain_points
+from shoalmark.operators.chains import chain_points, near_another_source
 from shoalmark.operators.components import connected_components
 from shoalmark.operators.joins import HOT_KEY_ROWS, join_around_hot_keys
 from shoalmark.operators.overlaps import count_shared_items, describe_owners
@@ -93,8 +93,10 @@ def cluster_near_duplicates(facts: DataFrame, radius_km: float = 1) -> DataFrame
 
     One row per record in a cluster of two or more, with the cluster's smallest id and its size.
     """
-    known = facts.select("occurrence_id", *EVENT_KEY, "dataset_id").dropna().distinct()
-    chained = chain_points(index_points(known), ["species_key", "event_date"], radius_km, source="dataset_id")
+    same_day = ["species_key", "event_date"]
+    known = facts.select("occurrence_id", *EVENT_KEY, "dataset_id").dropna()
+    candidates = index_points(near_another_source(known, same_day, radius_km, source="dataset_id").distinct())
+    chained = chain_points(candidates, same_day, radius_km, source="dataset_id")
     memberships = materialize(chained.where(F.isnotnull("chain")).select(*RECORD_KEY, "chain").distinct())
 
     # A record with facts in several chains ties those chains together.

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.operators.cells import index_points
-from shoalmark.operators.chains import chain_points
+from shoalmark.operators.chains import chain_points, near_another_source
 from shoalmark.operators.proximity import nearest_values, thin_points
 from tests.support import connected_sets, labelled_sets, rows
 
@@ -64,6 +64,13 @@ def test_chains_of_points_from_different_sources(crowds, leaf_size):
     assert labelled_sets(rows(chained, "no", "chain")) == connected_sets(links)
 
 
+def test_the_first_sieve_drops_points_but_none_with_a_link(crowds):
+    has_link = ((crowds.km <= 1) & (crowds.source != crowds.source[:, None])).any(axis=1)
+    kept = [number for (number,) in rows(near_another_source(crowds.points, ["g"], 1, "source"), "no")]
+    assert set(np.flatnonzero(has_link)) <= set(kept)
+    assert len(set(kept)) == len(kept) < len(has_link)
+
+
 @pytest.mark.parametrize("leaf_size", [2, 64])
 def test_nearest_values(crowds, leaf_size):
     expected = set()
