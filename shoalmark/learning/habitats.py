@@ -1,16 +1,15 @@
-"""Habitat types from sea conditions, and how well each place and month suits each species."""
+"""Habitat types: k-means clusters of temperature, salinity and depth."""
 
 import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.functions.geo import grid_cell, is_located
+from shoalmark.functions.geo import is_located
 from shoalmark.operators.cleaning import with_finite_numbers
 from shoalmark.sources.scratch import materialize
-from shoalmark.sources.taxa import species_keys
 
 HABITAT_MEASURES = ["sea_surface_temp", "sea_surface_salinity", "depth"]
 N_HABITATS = 6
@@ -65,34 +64,3 @@ def habitat_centres(clustered: DataFrame) -> DataFrame:
 def habitat_metrics(clustered: DataFrame) -> DataFrame:
     """One row: the number of sightings and their mean squared distance to their centre."""
     return clustered.agg(F.count("*").alias("n_sightings"), F.avg("squared_distance").alias("mean_squared_distance"))
-
-
-def map_suitability(facts: DataFrame, degrees: float = 1, region_cells: int = 5, prior_visits: float = 5) -> DataFrame:
-    """For each species and each visited cell and calendar month, the chance that a visit records the species.
-
-    Raw counts mostly show where people look. Following the target-group idea (Phillips et al., 2009), effort is
-    measured by the records of all species: a visit is one dataset in one cell on one day. A thinly visited month
-    borrows from its cell, the cell from its region and the region from the globe, each with the weight of
-    ``prior_visits`` visits. ``relative_suitability`` is above 1 where the species is likelier than overall.
-    """
-    unit = ["cell_x", "cell_y", "month"]
-    visit = [*unit, "event_date", "dataset_id"]
-    detections = materialize(facts.withColumns(grid_cell(degrees)).select(*visit, "species_key").distinct())
-    species = species_keys(detections.select("species_key").distinct())
-    effort = detections.select(*visit).distinct().groupBy(*unit).agg(F.count("*").alias("n_visits"))
-    found = detections.groupBy("species_key", *unit).agg(F.count("*").alias("n_detections"))
-    counts = (
-        effort.withColumn("species_key", F.explode(F.lit(species).cast("array<string>")))
-        .join(found, ["species_key", *unit], "left")
-        .fillna(0, ["n_detections"])
-    )
-
-    def rate(area: list, prior: Column, weight: float) -> Column:
-        pooled = Window.partitionBy("species_key", *area)
-        return (F.sum("n_detections").over(pooled) + weight * prior) / (F.sum("n_visits").over(pooled) + weight)
-
-    overall = rate([], F.lit(0.0), 0)
-    regional = rate([F.floor(F.col(axis) / region_cells) for axis in unit[:2]], overall, prior_visits)
-    local = rate(unit[:2], regional, prior_visits)
-    suitability = (F.col("n_detections") + prior_visits * local) / (F.col("n_visits") + prior_visits)
-    return counts.withColumns({"suitability": suitability, "relative_suitability": suitability / overall})

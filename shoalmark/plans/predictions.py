@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.jobs import training
 from shoalmark.lake import Lake
-from shoalmark.learning.habitats import map_suitability
 from shoalmark.learning.plausibility import score_implausibility
+from shoalmark.learning.suitability import map_suitability
 from shoalmark.plans import inputs
 from shoalmark.sources.tables import read_table
 

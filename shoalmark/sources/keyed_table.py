@@ -33,15 +33,17 @@ class KeyedTable(VersionedTable):
         self._max_segments = max_segments
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self._merge(self._layers(version))
+        """The newest rows of every key, now or at an earlier version."""
+        return self._merge(self._segments(version))
 
-    def segments(self, version: int | None = None) -> list[str]:
+    def segments_in_use(self, version: int | None = None) -> list[str]:
+        """The version's segments, and the one that it wrote, which ``written_since`` reads also after a merge."""
         info = self.commit_info(version)
         return [*info["segments"], info["written"]] if "written" in info else []
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The table's rows for the keys in ``wanted``. If those are few, the table is scanned but not shuffled."""
-        return self._newest(self._layers(version), wanted)
+        return self._newest(self._segments(version), wanted)
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows of the keys that were upserted after a version."""
@@ -63,7 +65,7 @@ class KeyedTable(VersionedTable):
         written = self._write_segment(rows)
         self._commit(parent, segments=[written], written=written, **notes)
 
-    def _layers(self, version: int | None) -> list[str]:
+    def _segments(self, version: int | None) -> list[str]:
         return self.commit_info(version).get("segments", [])
 
     def _compact(self, segments: list[str]) -> list[str]:
@@ -74,6 +76,7 @@ class KeyedTable(VersionedTable):
         return [self._write_segment(self._merge(segments))]
 
     def _merge(self, segments: list[str]) -> DataFrame:
+        """Like ``_newest``, but the large first segment is only filtered by the keys of the others."""
         if len(segments) < 2:
             return self._newest(segments)
         recent = self._newest(segments[1:])

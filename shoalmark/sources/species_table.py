@@ -41,7 +41,8 @@ class SpeciesTable(VersionedTable):
         parts = [self._read_segment(segment).where(snapshot.isin(names)) for segment, names in current_in.items()]
         return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, self.schema)
 
-    def segments(self, version: int | None = None) -> list[str]:
+    def segments_in_use(self, version: int | None = None) -> list[str]:
+        """The segments that hold a current snapshot."""
         return [entry["segment"] for entry in self.commit_info(version).get("current", {}).values()]
 
     def current_days(self) -> dict[str, datetime.date]:

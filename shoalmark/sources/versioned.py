@@ -36,13 +36,13 @@ class VersionedTable(ABC):
         """The table's rows, now or at an earlier version."""
 
     @abstractmethod
-    def segments(self, version: int | None = None) -> list[str]:
+    def segments_in_use(self, version: int | None = None) -> list[str]:
         """The segments that a version, by default the latest, needs."""
 
     def expired_folders(self, keep_versions: int = 10) -> list[str]:
         """The data folders that none of the latest versions uses. While no writer runs, they may be deleted."""
         recent = range(self.version() + 1)[-keep_versions:]
-        in_use = {segment for version in recent for segment in self.segments(version)}
+        in_use = {segment for version in recent for segment in self.segments_in_use(version)}
         return [f"{self._folder.path}/{name}" for name in self._folder.subfolders("data/*") if name not in in_use]
 
     def version(self) -> int:

@@ -9,6 +9,8 @@ from shoalmark.lake import MODELS
 from shoalmark.learning.classifiers import LIFE_STAGES
 from shoalmark.learning.forecast import forecast_year
 from shoalmark.learning.habitats import HABITAT_MEASURES
+from shoalmark.learning.plausibility import score_implausibility
+from shoalmark.learning.suitability import map_suitability
 from shoalmark.plans import inputs, predictions
 from shoalmark.sources.tables import read_table
 from tests.support import GREEN, LOGGERHEAD, occurrence, rows, write_tables
@@ -130,6 +132,27 @@ def test_suitability_follows_the_chance_per_visit_not_the_number_of_records(spar
     assert green[10].relative_suitability < 1 < green[40].relative_suitability
 
 
+def test_suitability_predicts_the_visits_of_later_years(spark, sample_dir):
+    facts, unit = inputs.facts(spark, sample_dir), ["species_key", "cell_x", "cell_y", "month"]
+    earlier = map_suitability(facts.where(F.col("year") < 2023)).drop("n_visits", "n_detections")
+    later = map_suitability(facts.where(F.col("year") >= 2023)).select(*unit, "n_visits", "n_detections")
+    frame = later.join(earlier, unit).toPandas()
+
+    def squared_error(chance) -> float:
+        return (frame.n_detections * (1 - chance) ** 2 + (frame.n_visits - frame.n_detections) * chance**2).sum()
+
+    assert squared_error(frame.suitability) < 0.8 * squared_error(frame.suitability / frame.relative_suitability)
+
+
+def test_errors_planted_in_the_sample_rank_in_the_top_tenth(spark, sample_dir):
+    planted = (F.pmod(F.xxhash64("occurrence_id"), F.lit(200)) == 0) & F.isnotnull("sea_surface_temp")
+    in_kelvin = F.col("sea_surface_temp") + F.when(planted, 273.15).otherwise(0)
+    marker = F.when(planted, "planted")
+    facts = inputs.facts(spark, sample_dir).withColumns({"sea_surface_temp": in_kelvin, "dataset_id": marker})
+    frame = score_implausibility(facts).toPandas()
+    assert (frame[frame.dataset_id == "planted"].score_rank <= len(frame) / 10).mean() >= 0.8
+
+
 def test_planted_oddities_rank_first_with_their_reason(spark, tmp_path):
     usual = {"depth": 5.0, "sea_surface_temp": 27.0, "sea_surface_salinity": 35.0}
     oddities = {
