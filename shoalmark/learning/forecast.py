@@ -33,6 +33,8 @@ def _design(months: np.ndarray) -> np.ndarray:
 
 def _next_twelve_months(history: np.ndarray) -> np.ndarray:
     """The median count of each month after a gapless history. Old months, and months far off the fit, weigh less."""
+    # One bulk upload could otherwise start the fit so far off that every ordinary month looks like the outlier.
+    history = np.minimum(history, 3 * np.quantile(history[history > 0], 0.95, method="lower"))
     months = np.arange(-len(history), 0)
     design, recency = _design(months), 0.5 ** (-months / (12 * HALF_LIFE_YEARS))
     log_range = (-10.0, np.log(2 * history.max()))
@@ -41,7 +43,7 @@ def _next_twelve_months(history: np.ndarray) -> np.ndarray:
     for _ in range(_ITERATIONS):
         expected = np.exp(np.clip(design @ weights, *log_range))
         misfit = np.abs(history - expected) / np.sqrt(expected + 1)
-        scatter = max(1.0, 1.25 * np.average(misfit, weights=recency))
+        scatter = max(1.0, 1.25 * np.average(np.minimum(misfit, np.quantile(misfit, 0.95)), weights=recency))
         trust = recency / np.maximum(1.0, misfit / (1.345 * scatter)) / scatter**2
         gradient = design.T @ (trust * (history - expected)) - _PENALTIES * weights
         curvature = (design.T * (trust * expected)) @ design + np.diag(_PENALTIES)

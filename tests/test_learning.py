@@ -46,6 +46,23 @@ def test_the_forecast_beats_repeating_last_year(spark, lake, sample_dir):
     assert rows(blind.drop("actual_count")) == rows(result.drop("actual_count"))
 
 
+def test_the_forecast_ignores_a_bulk_upload_and_follows_a_lasting_step(spark):
+    season = [1000, 1200, 1600, 2200, 2800, 3000, 2700, 2100, 1500, 1100, 900, 900]
+    factors = {
+        "upload": lambda year, month: 10_000 if (year, month) == (2024, 7) else 1,
+        "step": lambda year, month: 2 if year >= 2023 else 1,
+    }
+    counts = [
+        (name, year, month, usual * factor(year, month))
+        for name, factor in factors.items()
+        for year in range(2012, 2026)
+        for month, usual in enumerate(season, 1)
+    ]
+    series = spark.createDataFrame(counts, "name string, year long, month long, sighting_count long")
+    for row in forecast_year(series, 2025, ["name"]).collect():
+        assert row.forecast == pytest.approx(row.actual_count, rel=0.05 if row.name == "upload" else 0.25)
+
+
 def test_a_series_that_ended_long_ago_is_forecast_as_zero(spark, tmp_path):
     ancient = [occurrence(event_date=f"000{year}-{month}-1") for year in (1, 2) for month in range(1, 13)]
     result = predictions.sighting_forecast(spark, write_tables(tmp_path, occurrences=ancient))
