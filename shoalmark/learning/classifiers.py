@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.learning.features import FIRST_TEST_YEAR, data_split, indicator_features, setting_features
-from shoalmark.operators.joins import spread
 from shoalmark.sources.scratch import materialize
 from shoalmark.sources.taxa import species_keys
 
@@ -39,7 +38,8 @@ def _with_probabilities(
     class_no = (F.array_position(F.lit(list(classes)), F.col(label)) - 1.0).alias("label", metadata=nominal)
     learner = RandomForestClassifier(weightCol="count", predictionCol="", rawPredictionCol="", **FOREST_SETTINGS)
     # The forest draws its samples by row position, so a fixed order makes reruns and retried tasks agree.
-    in_order = spread(examples, *examples.columns).sortWithinPartitions(*examples.columns)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    in_order = examples.repartition(cores, *examples.columns).sortWithinPartitions(*examples.columns)
     forest = learner.fit(in_order.select(features, class_no, "count"))
     scored = forest.transform(rows.withColumns(setting).select(*rows.columns, features))
     return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
