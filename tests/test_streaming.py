@@ -20,6 +20,7 @@ from tests.support import (
     json_record,
     occurrence,
     page,
+    raw_record,
     rows,
     table,
 )
@@ -35,7 +36,8 @@ class Feed:
 
     def add(self, batch) -> None:
         batch = arrow_table(self.name, batch) if isinstance(batch, list) else batch
-        pq.write_table(batch, self.files / f"{len(list(self.files.iterdir()))}.parquet")
+        pq.write_table(batch, self.files / "_draft")
+        (self.files / "_draft").rename(self.files / f"{len(list(self.files.iterdir()))}.parquet")
 
 
 def forget_last_commit(stream) -> None:
@@ -99,6 +101,21 @@ def test_a_late_baseline_withdraws_an_alert(spark, lake, tmp_path):
     assert rows(alerts.catch_up(feed.source)) == []
 
 
+def test_a_running_stream_moves_a_corrected_record_and_ignores_its_late_old_version(spark, lake, tmp_path):
+    mart, feed = MonthlyMart(lake), Feed(spark, tmp_path, "bronze_records")
+    query = mart.start(feed.source, interval="100 milliseconds")
+    try:
+        for batch, (week, month, counted_in) in enumerate([(1, 3, 3), (2, 7, 7), (0, 1, 7)]):
+            feed.add([raw_record(week=week, eventdate=f"2020-{month}-1")])
+            # The first wait can end on a listing that was made just before the file came.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert mart.records.version() == batch
+            assert rows(mart.read(), "month", "sighting_count") == [(counted_in, 1)]
+    finally:
+        query.stop()
+
+
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, lake, tmp_path):
     before = dict(spark.conf.getAll)
     assert NewOccurrences(lake).catch_up(Feed(spark, tmp_path, "bronze_records").source).count() == 0
