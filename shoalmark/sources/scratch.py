@@ -38,7 +38,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result, in their own session or the given one.
 
     This cuts the lineage as ``checkpoint()`` does. Being Parquet, the result also lets later scans skip columns,
@@ -46,5 +46,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_dir(spark, "rows")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
