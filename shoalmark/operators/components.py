@@ -13,8 +13,8 @@ from shoalmark.sources.scratch import materialize
 MAX_EDGES_PER_TASK = 2_000_000
 
 
-def _label_share(edges: pa.Table) -> pa.Table:
-    """Label a share of the graph by hooking each tree onto a smaller neighbour until no edge joins two trees."""
+def label_small_graph(edges: pa.Table) -> pa.Table:
+    """Label nodes by the smallest in their component: trees hook onto smaller neighbours until no edge joins two."""
     nodes, ends = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
@@ -28,7 +28,7 @@ def _label_share(edges: pa.Table) -> pa.Table:
 
 def _label(edges: DataFrame, max_edges: int, seed: int) -> DataFrame:
     if edges.groupBy("share").count().where(F.col("count") > max_edges).isEmpty():
-        return materialize(edges.groupBy("share").applyInArrow(_label_share, "node bigint, component bigint"))
+        return materialize(edges.groupBy("share").applyInArrow(label_small_graph, "node bigint, component bigint"))
 
     def lot(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
@@ -53,7 +53,7 @@ def _label(edges: DataFrame, max_edges: int, seed: int) -> DataFrame:
 
 
 def connected_components(
-    edges: DataFrame, by: Sequence[str], max_edges_per_task: int = MAX_EDGES_PER_TASK
+    edges: DataFrame, by: Sequence[str] = (), max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
     """Give every ``node`` of the edges (``src``, ``dst``) a ``component``: the id of one node in it.
 
@@ -62,5 +62,5 @@ def connected_components(
     joins: each node merges into the neighbour with the lowest hash, which removes a constant fraction of the nodes
     per pass whatever the diameter (Bögeholz, Brand and Todor, 2020). Then each share is finished in a task.
     """
-    share = F.pmod(F.xxhash64(*by), F.lit(4 * edges.sparkSession.sparkContext.defaultParallelism))
+    share = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(4 * edges.sparkSession.sparkContext.defaultParallelism))
     return _label(materialize(edges.select(share.alias("share"), "src", "dst")), max_edges_per_task, seed=0)
