@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoalmark.llm.lookups import look_up
 from shoalmark.llm.texts import or_empty
-from shoalmark.operators.joins import broadcast_if_small, join_around_hot_keys
+from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.sources.filesystem import Folder, escape_glob
 from shoalmark.sources.scratch import materialize, scratch_dir
 from shoalmark.sources.tables import empty_table
@@ -29,8 +30,6 @@ STATE_SETTINGS = {
     # Batches are large and far apart, so an executor should not keep hundreds of databases open between them.
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
-HOT_GROUP_ROWS = 256
-MAX_GROUP_BROADCAST_BYTES = 1 << 20
 MAX_LISTED_FILES = 1_000
 
 
@@ -75,8 +74,7 @@ def _group_summary() -> list[Column]:
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    groups = materialize(groups)
-    return join_around_hot_keys(rows, groups, [key], "group_size", "left", HOT_GROUP_ROWS, MAX_GROUP_BROADCAST_BYTES)
+    return look_up(rows, materialize(groups), key, "group_size", "left")
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.bpe import decode_ids, encode_texts
 from shoalmark.llm.exact_dedup import ExactDeduplicator
+from shoalmark.llm.jaccard_join import JaccardJoin
 from shoalmark.llm.license_scan import scan_licenses
+from shoalmark.llm.markov import RandomnessModel
 from shoalmark.llm.packing import pack_documents
-from shoalmark.llm.tables import read_table, table_path
+from shoalmark.llm.quality_classifier import MAX_POSITIVES, MIN_SCORE, fit_quality_model
+from shoalmark.llm.quality_rules import COUNTS, apply_quality_rules, fit_log_ratios
+from shoalmark.llm.secret_samples import labelled_samples
+from shoalmark.llm.secret_scan import KNOWN_FORMS, scan_secrets
+from shoalmark.llm.style_tree import extract_main_text
+from shoalmark.llm.tables import is_held_out, read_table, table_path, trusted_documents
 from shoalmark.sources.scratch import scratch_dir
 
 
@@ -21,6 +28,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a classifier learnt from the trusted documents and the unlabelled corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(trusted_documents(docs, data_dir, MAX_POSITIVES), docs)
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a licence (the base), and the labels of all names and notices in it."""
 
@@ -48,8 +63,44 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of flaws, its likeness to the trusted documents, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = apply_quality_rules(docs, fit_log_ratios(trusted_documents(docs, data_dir), docs))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "log_ratio")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those of a known form (the base)."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs, known = read_table(spark, data_dir, "documents"), [rule.kind for rule in KNOWN_FORMS]
+    return scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences that mix the sources evenly, and say where each piece lies."""
     return pack_documents(read_table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
     )
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and the number of documents that it is similar to."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without its site's template."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

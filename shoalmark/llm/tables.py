@@ -5,7 +5,10 @@ for some of them; ``pages`` has ``page_id``, ``url`` and ``html``; ``conversatio
 and ``text``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoalmark.operators.joins import broadcast_if_small
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,3 +19,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def is_held_out() -> Column:
+    """Whether a row's ``doc_id`` lies in the fifth of the documents whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def trusted_documents(docs: DataFrame, data_dir: str, max_rows: int | None = None) -> DataFrame:
+    """The documents labelled as good, without those held out. With ``max_rows``, a sample by a hash of their ids."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    ids = labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
+    if max_rows is not None:
+        ids = ids.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_semi")

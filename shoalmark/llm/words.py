@@ -1,5 +1,6 @@
 """The words and word n-grams of a slice of texts, as flat arrays."""
 
+import string
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,7 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shoalmark.llm.arrays import dense_ids, mix, offsets_of, owners_of, ranges
+from shoalmark.llm.arrays import as_binaries, dense_ids, from_binaries, mix, offsets_of, owners_of, ranges
+
+
+def byte_classes(*members: str) -> np.ndarray:
+    """A table from each byte to the number of the class of ASCII characters that holds it, from 1; else to 0."""
+    table = np.zeros(256, np.uint8)
+    for number, characters in enumerate(members, 1):
+        table[list(characters.encode())] = number
+    return table
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -39,6 +48,27 @@ class Words:
         """Split at ASCII white space: the space, and U+0009 to U+000D."""
         return cls.of(pc.ascii_split_whitespace(texts))
 
+    @classmethod
+    def split_off_punctuation(cls, texts: pa.Array) -> "Words":
+        """Split at ASCII white space, and make each run of ASCII punctuation a word of its own."""
+        data, offsets = from_binaries(texts, np.uint8)
+        kinds = byte_classes(string.whitespace, string.punctuation)[data]
+        is_border = np.ones(len(data) + 1, bool)
+        is_border[1:-1] = kinds[1:] != kinds[:-1]
+        is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
+        is_word = kinds[borders[:-1]] != 1
+        encoded = as_binaries(data, borders).filter(is_word).dictionary_encode()
+        counts = np.diff(np.searchsorted(borders[:-1][is_word], offsets))
+        return cls(encoded.indices.to_numpy().astype(np.int64), encoded.dictionary, counts)
+
+    def padded_to(self, n: int) -> "Words":
+        """Fill up each text of under ``n`` words with a blank word, so that it has one window."""
+        missing = np.maximum(n - self.counts, 0)
+        ids = np.insert(self.ids, np.repeat(self.offsets[1:], missing), len(self.vocabulary))
+        vocabulary = pa.concat_arrays([self.vocabulary, pa.array([" "], self.vocabulary.type)])
+        return type(self)(ids, vocabulary, self.counts + missing)
+
     @cached_property
     def offsets(self) -> np.ndarray:
         """Where each text's words start, and where the last text's end."""
@@ -61,15 +91,20 @@ class Words:
         """The first word of every window of ``n`` words that lies within one text."""
         return ranges(self.offsets[:-1], self.ngram_counts(n))
 
-    def rolling_hashes(self, n: int) -> np.ndarray:
-        """For each word, a portable hash of the window of ``n`` words from it on, or of as many as its text has."""
-        hashes = words = self._word_hashes
-        last_words = self.offsets[1:][self.counts > 0] - 1
-        for _ in range(n - 1):
-            following = np.roll(hashes, -1)
-            following[last_words] = 0
-            hashes = words + mix(following)
-        return hashes
+    def ngram_ids(self, n: int) -> np.ndarray:
+        """A number for every window of ``n`` words, which two windows share only if their words are equal."""
+        starts = self.ngram_starts(n)
+        ids = self.ids[starts]
+        for shift in range(1, n):
+            ids = dense_ids(ids * len(self.vocabulary) + self.ids[starts + shift])
+        return ids
+
+    def ngram_hashes(self, n: int) -> np.ndarray:
+        """A 64-bit hash of every window of ``n`` words that is the same in every process."""
+        hashes = self._word_hashes
+        for shift in range(1, n):
+            hashes = mix(hashes[:-1]) + self._word_hashes[shift:]
+        return hashes[self.ngram_starts(n)]
 
     @cached_property
     def _word_hashes(self) -> np.ndarray:
