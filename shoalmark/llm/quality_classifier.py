@@ -28,7 +28,8 @@ MAX_POSITIVES = 20_000
 SHARD_ROWS = 8_192
 MIXING_PASSES = 2
 SCORE_BINS = 1_000
-STYLE_PENALTY = 1e-5
+# Square penalties, divided by the number of positives. The many word weights are held back far more.
+STYLE_PENALTY = 0.003
 WORD_PENALTY = 20.0
 
 
@@ -89,8 +90,7 @@ def _mix(model: QualityModel, slopes: pu_risk.Slopes, positives: Resident[np.nda
     """One pass: descend on every shard, and average the weights by the shards' sizes."""
 
     def weighted_descent(shard: int, unlabelled: np.ndarray) -> np.ndarray:
-        # Word weights are many, so they are held back the more the fewer positives there are.
-        penalties = np.repeat([STYLE_PENALTY, WORD_PENALTY / len(positives.value), 0], [N_STATISTICS, WORD_BUCKETS, 1])
+        penalties = np.repeat([STYLE_PENALTY, WORD_PENALTY, 0], [N_STATISTICS, WORD_BUCKETS, 1]) / len(positives.value)
         rows = model.inputs(positives.value), model.inputs(unlabelled)
         return len(unlabelled) * np.append(pu_risk.descend(slopes, model.weights, penalties, *rows, seed=shard), 1)
 

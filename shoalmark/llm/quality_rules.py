@@ -5,6 +5,7 @@ on the raw corpus (Xie, Santurkar, Ma and Liang, 2023), divided by the text's nu
 against one fixed threshold; nothing is drawn by lot.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,7 +23,8 @@ from shoalmark.llm.workers import Resident
 N_BUCKETS = 1 << 18
 NGRAM_WORDS = (1, 2)
 PSEUDO_COUNT = 1.0
-MIN_LOG_RATIO = -0.5
+# A text goes if its n-grams are on average under half as likely in the target as in the raw corpus.
+MIN_LOG_RATIO = math.log(0.5)
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
