@@ -6,7 +6,6 @@ it agrees exactly with both halves. No white space or other safe place to cut is
 """
 
 import json
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shoalmark.llm.arrays import as_lists, offsets_of
-from shoalmark.llm.codec import Codec
+from shoalmark.llm.codec import ENCODING_SLICE_BYTES, Codec
 from shoalmark.llm.texts import per_text, readable
 from shoalmark.llm.workers import Resident
 from shoalmark.operators.joins import spread
@@ -97,7 +96,10 @@ def encode_texts(
     up to ``leaf_chars`` characters is a tree of one leaf, and is encoded without a shuffle.
     """
     codec = Resident(docs.sparkSession, Codec.load(tokenizer_path))
-    encoded = partial(per_text, lambda texts: as_lists(*codec.value.encode(texts)), "array<int>")
+
+    def encoded(column: str) -> Column:
+        return per_text(lambda texts: as_lists(*codec.value.encode(texts)), "array<int>", column, ENCODING_SLICE_BYTES)
+
     texts = docs.select(F.col(id_column).alias("key"), readable(text).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
 

@@ -1,21 +1,24 @@
-"""A BPE tokenizer as tasks use it: loaded once per worker, and remembering the words that it has encoded."""
+"""A BPE tokenizer as tasks use it: where its rules allow, each distinct word of a slice of texts is encoded once."""
 
 import json
 import os
-from array import array
+import re
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shoalmark.llm.arrays import from_binaries, offsets_of
+from shoalmark.llm.arrays import as_binaries, from_binaries, offsets_of
+from shoalmark.llm.merges import MergeTable, byte_spellings
 from shoalmark.llm.words import Words
 
 WORD_BPE = "word_bpe_49k.json"
-MAX_REMEMBERED_WORDS = 600_000
+MAX_PLAIN_BYTES = 28
+# The more text is encoded at once, the more of its words repeat.
+ENCODING_SLICE_BYTES = 6 << 20
 
 # The normaliser and split pattern of word-level BPE vocabularies. Under them no token reaches across white space.
 _WORD_NORMALIZERS = [
@@ -29,14 +32,9 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _SPECIAL_TOKEN = r"<\|\w+\|>"
-# Printable Latin without "<": already in normal form, the same in all Unicode versions, and free of special tokens.
-_PLAIN_WORD = r"[!-;=-~\xa1-\xff]+"
-
-
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level vocabularies spell the bytes that Latin-1 cannot print as the characters from U+0100 on."""
-    unprintable = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    return {byte: 256 + place for place, byte in enumerate(unprintable)}
+# Latin-1 letters, and ASCII punctuation but for "'" and "<". Such a word is in normal form, holds no contraction or
+# special token, and splits exactly where letters and punctuation meet.
+_PLAIN_WORD = r"^[!-&(-/:;=-~À-ÖØ-öø-ÿ]*$"
 
 
 class Codec:
@@ -44,19 +42,21 @@ class Codec:
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        if settings["model"]["type"] != "BPE" or settings["model"].get("dropout"):
+        model, added = settings["model"], settings["added_tokens"]
+        if model["type"] != "BPE" or model.get("dropout"):
             raise ValueError("The tokenizer must be a BPE model without dropout")
-        added = settings["added_tokens"]
         self._definition = definition
-        self.n_ids = 1 + max([*settings["model"]["vocab"].values(), *(token["id"] for token in added)])
+        self.n_ids = 1 + max([*model["vocab"].values(), *(token["id"] for token in added)])
         self.longest_added_token = max((len(token["content"].encode()) for token in added), default=0)
         self.has_decoder = settings["decoder"] is not None
         self.encodes_word_by_word = (
             settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
             and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_PRE_TOKENIZERS}
-            and all(regex.fullmatch(_SPECIAL_TOKEN, token["content"]) for token in added)
+            and all(re.fullmatch(_SPECIAL_TOKEN, token["content"]) for token in added)
+            and not (model["continuing_subword_prefix"] or model.get("ignore_merges"))
+            and bool(suffix := model["end_of_word_suffix"])
+            and all(byte in model["vocab"] and byte + suffix in model["vocab"] for byte in byte_spellings())
         )
-        self._remembered: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str | None = None) -> "Codec":
@@ -81,31 +81,19 @@ class Codec:
             encoded = [self.encode_text(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         words = Words.split(texts)
-        per_word = pa.array(self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = from_binaries(per_word.take(words.ids), np.int32)
+        ids, word_offsets = from_binaries(self._encode_words(words.vocabulary).take(words.ids), np.int32)
         return ids, word_offsets[words.offsets]
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        """Each word's ids as bytes. New plain words go straight to the merges, which takes a third of the time."""
-        remembered, merge, alphabet = self._remembered, self.tokenizer.model.tokenize, _byte_alphabet()
-        is_plain, pieces_of = regex.compile(_PLAIN_WORD).fullmatch, regex.compile(_WORD_PATTERN).findall
-        if len(remembered) > MAX_REMEMBERED_WORDS:
-            # Frequent words turn up early, so the newest are the ones to forget.
-            for _ in range(len(remembered) - MAX_REMEMBERED_WORDS * 3 // 4):
-                remembered.popitem()
-
-        def encode_piece(piece: str) -> bytes:
-            tokens = merge(piece if piece.isascii() else piece.encode().decode("latin-1").translate(alphabet))
-            return remembered.setdefault(piece, array("i", [token.id for token in tokens]).tobytes())
-
-        def encode_word(word: str) -> bytes:
-            if is_plain(word):
-                ids = b"".join([remembered.get(piece) or encode_piece(piece) for piece in pieces_of(word.lower())])
-            else:
-                ids = self.encode_text(word).tobytes()
-            return remembered.setdefault(word, ids)
-
-        return [
-            remembered.get(word) or (encode_word(word) if len(word) <= 32 else self.encode_text(word).tobytes())
-            for word in words
-        ]
+    @cached_property
+    def _merges(self) -> MergeTable:
+        return MergeTable(json.loads(self._definition)["model"])
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Each word's ids. Plain words are merged in bulk; the few others go through the library one by one."""
+        is_short = pc.less_equal(pc.binary_length(words), MAX_PLAIN_BYTES)
+        is_plain = pc.and_(is_short, pc.match_substring_regex(words, _PLAIN_WORD))
+        pieces = Words.split_off_punctuation(pc.utf8_lower(pc.if_else(is_plain, words, "")))
+        ids, offsets = from_binaries(self._merges.encode(pieces.vocabulary).take(pieces.ids), np.int32)
+        others = [self.encode_text(word).tobytes() for word in words.filter(pc.invert(is_plain)).to_pylist()]
+        plain = as_binaries(ids, offsets[pieces.offsets])
+        return pc.replace_with_mask(plain, pc.invert(is_plain), pa.array(others, pa.binary()))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.llm.arrays import as_binaries, from_binaries, offsets_of, owners_of, ranges
-from shoalmark.llm.codec import Codec
+from shoalmark.llm.codec import ENCODING_SLICE_BYTES, Codec
 from shoalmark.llm.texts import readable, slices
 from shoalmark.llm.workers import Resident
 from shoalmark.operators.joins import broadcast_if_small
@@ -80,7 +80,7 @@ def _enqueue(
 ) -> Iterator[pa.RecordBatch]:
     """Tokenise a partition, and note how many of its tokens stand before each document in its queue."""
     queued = np.zeros(n_queues, np.int64)
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for docs in (batch[part] for batch in batches for part in slices(batch["text"], ENCODING_SLICE_BYTES)):
         ids, offsets = codec.value.encode(docs["text"])
         ids, lengths = np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets) + 1
         queues, places = docs["queue"].to_numpy(), np.zeros(len(docs), np.int64)

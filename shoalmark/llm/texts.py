@@ -33,12 +33,14 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName, max_bytes: int = SLICE_BYTES
+) -> Column:
     """A column made by a function from an array of texts, none of them null, to as many results."""
 
     def compute_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(texts):
+            for part in slices(texts, max_bytes):
                 yield compute(texts[part])
 
     return F.arrow_udf(compute_in_slices, result_type)(readable(text))
