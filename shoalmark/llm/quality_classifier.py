@@ -83,15 +83,17 @@ def _sum_over_shards(shards: DataFrame, compute: Callable[[int, np.ndarray], np.
                 yield pa.record_batch({"place": np.arange(len(values)), "value": values.astype(float)})
 
     places = shards.mapInArrow(vectors, "place bigint, value double").groupBy("place")
-    return np.array([total for _, total in sorted(places.agg(F.sum(F.col("value").cast("decimal(28,9)"))).collect())], float)
+    totals = places.agg(F.sum(F.col("value").cast("decimal(28,9)"))).collect()
+    return np.array([total for _, total in sorted(totals)], float)
 
 
-def _mix(model: QualityModel, slopes: pu_risk.Slopes, positives: Resident[np.ndarray], shards: DataFrame) -> QualityModel:
+def _mix(model: QualityModel, slopes: pu_risk.Slopes, positives: np.ndarray, shards: DataFrame) -> QualityModel:
     """One pass: descend on every shard, and average the weights by the shards' sizes."""
+    penalties = np.repeat([STYLE_PENALTY, WORD_PENALTY, 0], [N_STATISTICS, WORD_BUCKETS, 1]) / len(positives)
+    shared = Resident(shards.sparkSession, positives)
 
     def weighted_descent(shard: int, unlabelled: np.ndarray) -> np.ndarray:
-        penalties = np.repeat([STYLE_PENALTY, WORD_PENALTY, 0], [N_STATISTICS, WORD_BUCKETS, 1]) / len(positives.value)
-        rows = model.inputs(positives.value), model.inputs(unlabelled)
+        rows = model.inputs(shared.value), model.inputs(unlabelled)
         return len(unlabelled) * np.append(pu_risk.descend(slopes, model.weights, penalties, *rows, seed=shard), 1)
 
     totals = _sum_over_shards(shards, weighted_descent)
@@ -122,16 +124,16 @@ def fit_quality_model(
         return QualityModel(np.zeros(N_FEATURES), np.zeros(N_FEATURES + 1), 0.5)
 
     trusted = _matrix(sample["features"].combine_chunks())
-    shared = Resident(unlabelled.sparkSession, trusted)
     with scratch_scope():
         rows = _feature_rows(unlabelled, text).withColumn("shard", F.pmod("lot", F.lit(-(-n_unlabelled // shard_rows))))
         shards = materialize(spread(rows, "shard").groupBy("shard").applyInArrow(_stack, "shard long, features binary"))
         model = QualityModel(trusted.mean(axis=0, dtype=float), np.zeros(N_FEATURES + 1), 0.5)
-        ranking = _mix(model, pu_risk.ranking_slopes, shared, shards)
+        # The prior is read from the half of the positives that the ranking has not seen, and so cannot flatter.
+        ranking = _mix(model, pu_risk.ranking_slopes, trusted[: (len(trusted) + 1) // 2], shards)
         if prior is None:
             counts = _sum_over_shards(shards, lambda _, features: _histogram(ranking, features))
-            prior = pu_risk.estimate_prior(_histogram(ranking, trusted), counts)
+            prior = pu_risk.estimate_prior(_histogram(ranking, trusted[len(trusted) // 2 :]), counts)
         model = replace(ranking, prior=prior)
         for _ in range(MIXING_PASSES):
-            model = _mix(model, partial(pu_risk.non_negative_slopes, prior), shared, shards)
+            model = _mix(model, partial(pu_risk.non_negative_slopes, prior), trusted, shards)
     return model
