@@ -13,20 +13,28 @@ from shoalmark.llm.words import byte_classes
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 ORDER = 2
 BACKOFF_COUNT = 20.0
+SHAPE_WEIGHT = 0.4
 
 # Symbol 0 stands before a string's start, and for any character outside the alphabet.
 _SYMBOL_OF_BYTE = byte_classes(*ALPHABET)
 _SHAPE = (len(ALPHABET) + 1,) * (ORDER + 1)
+_CASE_OF_SYMBOL = byte_classes(string.ascii_lowercase, string.ascii_uppercase, string.digits)[list(f" {ALPHABET}".encode())]
 _LEAD = " " * ORDER
 
 
 def _log_chances(counts: np.ndarray) -> np.ndarray:
-    """The log chance of each symbol after each context. A rare context leans on the next shorter one."""
+    """The log chance of each symbol after each context. A rare context leans on the next shorter one.
+
+    This is blended with a chain that knows only small letters, capitals, digits and signs, so that a word of a language
+    which the samples lack is not taken for random on its letters alone.
+    """
     chances = np.full(_SHAPE[-1], 1 / _SHAPE[-1])
     for length in range(ORDER + 1):
         seen = counts.sum(axis=tuple(range(ORDER - length)))
         chances = (seen + BACKOFF_COUNT * chances) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_COUNT)
-    return np.log(chances)
+    alike = (_CASE_OF_SYMBOL[:, None] == _CASE_OF_SYMBOL).astype(float)
+    shapes = (alike @ counts.sum(axis=tuple(range(ORDER - 1))) @ alike + 1) / alike.sum(axis=0)
+    return np.log((1 - SHAPE_WEIGHT) * chances + SHAPE_WEIGHT * shapes / shapes.sum(axis=1, keepdims=True))
 
 
 @dataclass(frozen=True)
