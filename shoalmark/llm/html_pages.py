@@ -121,8 +121,9 @@ class _PageReader(HTMLParser):
                 self.regions[place].has_title |= self._n_open["h1"] > 0
             self._parts, self._link_chars = [], 0
 
-    def close(self) -> None:
-        super().close()
+    def read(self, html: str) -> None:
+        """Read a whole page. As in a browser, "<![" opens a comment, and a tag that the page cuts off is dropped."""
+        self.feed(html.replace("<![", "<! [") + "<br>")
         while len(self._open) > 1:
             self._pop()
         self.end_block()
@@ -156,8 +157,7 @@ def read_page(site: str, html: str) -> tuple[list[Node], list[Block]]:
     and the number of, such siblings. A region's style is the sequence of its children's looks.
     """
     reader = _PageReader()
-    reader.feed(html)
-    reader.close()
+    reader.read(html)
     regions, keys, nodes = reader.regions, {0: stable_hash(site)}, []
     for place, region in enumerate(regions):
         looks = [regions[child].look for child in region.children]

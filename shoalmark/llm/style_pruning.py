@@ -69,14 +69,22 @@ def composite_importance(nodes: list[RatedNode]) -> list[float]:
     return composite
 
 
-def _furniture(nodes: list[RatedNode], is_important: list[bool]) -> list[bool]:
-    """What the markup marks as no article. Marks on a wrapper of the main element or of the page's title are void."""
-    marked = _inherited(nodes, [node.is_furniture for node in nodes])
-    titles = [place for place, node in enumerate(nodes) if node.has_title and is_important[place]]
-    title = min(titles, key=marked.__getitem__, default=0)
-    main = next((place for place, node in enumerate(nodes) if node.tag == "main"), 0)
-    wrappers = {*_path(nodes, title), *_path(nodes, main)}
-    return _inherited(nodes, [node.is_furniture and place not in wrappers for place, node in enumerate(nodes)])
+def _furniture(nodes: list[RatedNode]) -> list[bool]:
+    """What the markup marks as no article.
+
+    A mark is void on a wrapper of the main element, on the header around an article's title, and on a region that holds
+    both a title and most of the page.
+    """
+    in_article = _inherited(nodes, [node.tag in ("article", "main") for node in nodes])
+    titles = _branch_sums(nodes, [node.has_title for node in nodes])
+    mains = _branch_sums(nodes, [node.tag == "main" for node in nodes])
+    chars = _branch_sums(nodes, [node.chars for node in nodes])
+
+    def is_void(place: int) -> bool:
+        is_heading = in_article[place] and nodes[place].tag not in ("aside", "nav")
+        return mains[place] > 0 or (titles[place] > 0 and (is_heading or 2 * chars[place] > chars[0] + nodes[place].chars))
+
+    return _inherited(nodes, [node.is_furniture and not is_void(place) for place, node in enumerate(nodes)])
 
 
 def article_regions(nodes: list[RatedNode], min_importance: float, is_usual_layout: bool) -> list[bool]:
@@ -88,7 +96,7 @@ def article_regions(nodes: list[RatedNode], min_importance: float, is_usual_layo
     are near copies and say nothing of its template, so only markup and links decide.
     """
     is_important = [node.chars > 0 and node.importance >= min_importance for node in nodes]
-    furniture = _furniture(nodes, is_important)
+    furniture = _furniture(nodes)
     is_informative = not is_usual_layout or any(high and not marked for high, marked in zip(is_important, furniture))
     if not is_informative:
         is_important = [node.chars > 0 and 1 - node.link_share >= min_importance for node in nodes]
