@@ -2,14 +2,12 @@
 
 1. Copies of a text collapse into one *node*.
 2. Nodes are shuffled on their band hashes. Those that share a *bucket* are candidates.
-3. Candidates are gathered in *blocks* of bounded size, by their largest bucket, so a small group of similar texts
-   becomes one block. Two blocks that share a bucket make a *tile*, as does each block with itself.
-4. Each tile verifies its candidate pairs on their full n-gram sets. Every pair lies in exactly one tile, however many
-   bands it shares, and a tile returns a row per node, not per pair.
-5. The tiles' components are joined into classes.
-
-No bucket is capped. A group of m different but similar texts costs m * m comparisons, which counting its links needs,
-but they are spread over tiles of even size and done as matrix products.
+3. Candidates are laid out in tiles of bounded size (see ``tiles``). Each tile verifies its pairs on their full n-gram
+   sets, as a matrix product, and returns a row per node, not per pair.
+4. The tiles' components are joined into classes.
+
+No bucket is capped. Counting the links in a group of m different but similar texts takes m * m comparisons, spread over
+even tiles. Where only the classes are wanted, texts that are already connected are not compared with each other.
 """
 
 from dataclasses import dataclass
@@ -24,15 +22,12 @@ from shoalmark.llm.arrays import as_lists
 from shoalmark.llm.lookups import look_up
 from shoalmark.llm.minhash import Banding, band_hashes, jaccard_matrix, shingle_words
 from shoalmark.llm.texts import or_empty, per_text, readable
+from shoalmark.llm.tiles import NODE_WEIGHT, gather_blocks, visit_tiles
 from shoalmark.operators.components import connected_components, label_small_graph
 from shoalmark.operators.joins import spread
 from shoalmark.operators.ranking import first_per_group
 from shoalmark.sources.scratch import materialize
 
-# A node weighs this many n-grams besides its own, so a block holds neither too many texts nor too long ones.
-NODE_WEIGHT = 1024
-STRIPE_NODES = 4096
-
 
 def _digest(text: str) -> Column:
     return F.unhex(F.left(F.sha2(or_empty(text), 256), F.lit(32)))
@@ -56,6 +51,30 @@ def _verify(n: int, threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table([*labels.columns, in_node_order[in_node_order > 0]], ["node", "root", "n_links"])
 
 
+def _nodes(signed: DataFrame) -> DataFrame:
+    """A numbered ``node`` per distinct text, with its ``copies`` and their smallest ``id``."""
+    distinct = signed.groupBy("digest", "weight", "bands").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    return materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "crowd": F.lit(None).cast("long")}))
+
+
+def _classify(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each linked ``node``: its ``n_links``, and the ``leader`` (by id, nulls last) and size of its class."""
+    linked = links.groupBy("node").agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
+    linked = materialize(linked.join(nodes.select("node", "digest", "id"), "node"))
+
+    # A node that has different roots in different tiles connects them.
+    bridges = links.selectExpr("node", "root AS src").join(linked.selectExpr("node", "root AS dst"), "node")
+    components = connected_components(bridges.where("src != dst").select("src", "dst").distinct())
+    first = F.min(F.struct(F.isnull("id"), "id", "digest", "node")).alias("first")
+    roots = linked.groupBy("root").agg(first, F.count("*").alias("n_nodes"))
+    roots = roots.join(components.withColumnRenamed("node", "root"), "root", "left")
+    roots = materialize(roots.withColumn("component", F.coalesce("component", "root")))
+
+    summary = [F.min("first").alias("leader"), F.sum("n_nodes").alias("class_nodes"), F.count("*").alias("n_roots")]
+    roots = materialize(look_up(roots, materialize(roots.groupBy("component").agg(*summary)), "component", "n_roots"))
+    return look_up(linked, roots, "root", "n_nodes").select("node", "n_links", "leader", "class_nodes")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``n``-word windows have a similarity of ``threshold`` or more.
@@ -85,7 +104,17 @@ class JaccardJoin:
         the row is linked to, its copies and repeats included.
         """
         signed = self._sign(docs)
-        judged = look_up(signed.select("id", "digest"), self._grouped_texts(docs, signed), "digest", "copies", "left")
+        nodes = _nodes(signed)
+        blocks = gather_blocks(nodes, self.block_nodes)
+        linked = _classify(self._links(self._texts(docs, nodes), visit_tiles(blocks)), nodes)
+        grouped = nodes.select("node", "digest", "id", "copies").join(linked, "node", "left")
+        grouped = grouped.where("copies > 1 OR n_links > 0").select(
+            "digest",
+            "copies",
+            F.coalesce("leader.id", "id").alias("class_id"),
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
+        judged = look_up(signed.select("id", "digest"), materialize(grouped), "digest", "copies", "left")
         return judged.select(
             F.col("id").alias(self.id_column),
             F.coalesce("class_id", "id").alias("class_id"),
@@ -94,7 +123,9 @@ class JaccardJoin:
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, with all its columns: one with the smallest id."""
-        dropped = self._grouped_texts(docs, self._sign(docs)).where(~F.col("leads")).select("digest")
+        nodes = _nodes(self._sign(docs))
+        followers = _classify(self._spanning_links(docs, nodes), nodes).where(F.col("node") != F.col("leader.node"))
+        dropped = nodes.join(followers, "node", "left_semi").select("digest")
         rows = docs.select(F.struct("*").alias("row"), _digest(self.text).alias("digest"))
         firsts = first_per_group(rows, ["digest"], [F.col("row")[self.id_column].asc_nulls_last()])
         return firsts.join(dropped, "digest", "left_anti").select("row.*")
@@ -111,66 +142,32 @@ class JaccardJoin:
         rows = docs.select(F.col(self.id_column).alias("id"), _digest(self.text).alias("digest"), signature)
         return materialize(rows.select("id", "digest", "signature.*"))
 
-    def _blocks(self, nodes: DataFrame) -> DataFrame:
-        """For each bucket of several nodes and each block, the ``nodes`` that are in both."""
-        members = nodes.select("node", F.explode("bands").alias("bucket"))
-        sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        members = materialize(look_up(members, sizes, "bucket", "size"))
-
-        homes = members.groupBy("node").agg(F.max(F.struct("size", "bucket")).bucket.alias("home"))
-        homes = materialize(homes.join(nodes.select("node", "weight"), "node"))
-        n_blocks = F.ceil(F.sum("weight") / (self.block_nodes * NODE_WEIGHT)).alias("n_blocks")
-        loads = materialize(homes.groupBy("home").agg(n_blocks, F.count("*").alias("size")).where("n_blocks > 1"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-        blocks = look_up(homes, loads, "home", "size", "left").select("node", block)
-        grouped = members.join(blocks, "node").groupBy("bucket", "size", "block")
-        return materialize(grouped.agg(F.collect_list("node").alias("nodes")))
-
-    @staticmethod
-    def _visits(blocks: DataFrame) -> DataFrame:
-        """A row for each ``node`` and each ``tile`` in which it has a candidate, saying which side it is on.
-
-        A large bucket is cut into stripes, each pair of which is joined under a key of its own.
-        """
-        n_stripes = F.ceil(F.col("size") / STRIPE_NODES)
-        striped = blocks.withColumn("stripe", F.pmod("block", n_stripes))
-        striped = striped.withColumn("facing", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
-        others = striped.selectExpr("bucket", "facing AS stripe", "stripe AS facing", "block AS other")
-        facing = striped.join(others, ["bucket", "stripe", "facing"]).groupBy("block", "other")
-        return facing.agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes")).select(
-            F.explode("nodes").alias("node"),
-            F.array(F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-            (F.col("block") <= F.col("other")).alias("is_left"),
-            (F.col("block") >= F.col("other")).alias("is_right"),
-        )
-
-    def _links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _texts(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         texts = docs.select(_digest(self.text).alias("digest"), readable(self.text).alias("text"))
-        visits = self._visits(self._blocks(nodes)).join(nodes.select("node", "digest", "copies", "bands"), "node")
-        tiles = spread(visits.join(texts.dropDuplicates(["digest"]), "digest").drop("digest"), "tile").groupBy("tile")
-        verify = partial(_verify, self.n, self.threshold)
+        return nodes.join(texts.dropDuplicates(["digest"]), "digest").select("node", "copies", "bands", "text")
+
+    def _links(self, texts: DataFrame, visits: DataFrame) -> DataFrame:
+        tiles, verify = spread(visits.join(texts, "node"), "tile").groupBy("tile"), partial(_verify, self.n, self.threshold)
         return materialize(tiles.applyInArrow(lambda tile: verify(tile), "node long, root long, n_links long"))
 
-    def _grouped_texts(self, docs: DataFrame, signed: DataFrame) -> DataFrame:
-        """For each ``digest`` with copies or links: its ``class_id``, ``n_links``, and whether it ``leads`` the class."""
-        distinct = signed.groupBy("digest", "weight", "bands").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        links = self._links(docs, nodes)
-        linked = links.groupBy("node").agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
-        linked = materialize(linked.join(nodes.select("node", "digest", "id", "copies"), "node"))
-
-        # A node that has different roots in different tiles connects them.
-        bridges = links.selectExpr("node", "root AS src").join(linked.selectExpr("node", "root AS dst"), "node")
-        components = connected_components(bridges.where("src != dst").select("src", "dst").distinct())
-        first = F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first")
-        roots = linked.groupBy("root").agg(first, F.count("*").alias("n_nodes"))
-        roots = roots.join(components.withColumnRenamed("node", "root"), "root", "left")
-        roots = materialize(roots.withColumn("component", F.coalesce("component", "root")))
-        leaders = materialize(roots.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size")))
-        roots = materialize(look_up(roots, leaders, "component", "size").select("root", "n_nodes", "leader"))
-
-        in_classes = look_up(linked, roots, "root", "n_nodes").selectExpr(
-            "digest", "copies", "leader.id AS class_id", "n_links + copies - 1 AS n_links", "leader.digest = digest AS leads"
-        )
-        only_copied = nodes.where("copies > 1").join(linked, "node", "left_anti")
-        return materialize(in_classes.union(only_copied.selectExpr("digest", "copies", "id", "copies - 1", "true")))
+    def _spanning_links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Enough links to give the same classes as all do.
+
+        A crowded bucket is first compared with one of its blocks only, which connects nearly all of a group of similar
+        texts at a cost in proportion to its size. Of the pairs that are left, those within that crowd are then skipped.
+        """
+
+        def nodes_in(blocks: DataFrame) -> DataFrame:
+            return nodes.join(blocks.select(F.explode("nodes").alias("node")).distinct(), "node")
+
+        blocks = gather_blocks(nodes, self.block_nodes)
+        texts = materialize(self._texts(docs, nodes_in(blocks)))
+        links = self._links(texts, visit_tiles(blocks, with_one="is_first"))
+        if blocks.where("NOT is_first").isEmpty():
+            return links
+        crowds = _classify(links, nodes).where(F.col("class_nodes") > self.block_nodes)
+        rest = nodes_in(blocks.where("NOT is_first")).drop("crowd")
+        # The size goes in front of the leader's number, so that the largest crowd of a bucket is the one skipped.
+        crowd = F.shiftleft(F.floor(F.log2("class_nodes")), 57) + F.col("leader.node")
+        rest = materialize(rest.join(crowds.select("node", crowd.alias("crowd")), "node", "left"))
+        return links.union(self._links(texts, visit_tiles(gather_blocks(rest, self.block_nodes), "NOT in_crowd")))
