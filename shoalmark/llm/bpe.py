@@ -103,8 +103,8 @@ def encode_texts(
     texts = docs.select(F.col(id_column).alias("key"), readable(text).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
 
-    leaves = texts.where(is_long).withColumn("text_hash", F.xxhash64("text"))
-    leaves = leaves.select("key", "text_hash", F.posexplode(_leaves(F.col("text"), leaf_chars)).alias("leaf_no", "leaf"))
+    numbered = F.posexplode(_leaves(F.col("text"), leaf_chars)).alias("leaf_no", "leaf")
+    leaves = texts.where(is_long).withColumn("text_hash", F.xxhash64("text")).select("key", "text_hash", numbered)
     result_type = StructType().add("key", texts.schema["key"].dataType).add("ids", ArrayType(IntegerType()))
     joined = (
         spread(leaves, "key", "text_hash", "leaf_no")
@@ -127,7 +127,8 @@ def decode_ids(rows: DataFrame, tokenizer_path: str | None = None, ids: str = "i
     if not codec.has_decoder:
         spellings = json.dumps([codec.tokenizer.id_to_token(token) for token in range(codec.n_ids)])
         vocabulary = F.from_json(F.lit(spellings), "array<string>")
-        return rows.withColumn("decoded", F.array_join(F.transform(tokens, lambda token: F.get(vocabulary, token)), " "))
+        spelt = F.transform(tokens, lambda token: F.get(vocabulary, token))
+        return rows.withColumn("decoded", F.array_join(spelt, " "))
 
     shared = Resident(rows.sparkSession, codec)
 

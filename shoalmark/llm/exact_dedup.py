@@ -1,8 +1,8 @@
 """Exact deduplication as a stateful stream, in DataFrame functions alone.
 
 The state is keyed by the SHA-256 digest of a text, lies in RocksDB and never expires. For each digest it holds the
-number of rows seen and the id and locator (file and row number) of the row that stays; texts are not held. When a digest
-is hit again, the texts are fetched through their locators and compared byte by byte, so not even a collision of
+number of rows seen and the id and locator (file and row number) of the row that stays; texts are not held. When a
+digest is hit again, the texts are fetched through their locators and compared byte by byte, so not even a collision of
 digests can merge different texts.
 """
 
@@ -162,7 +162,8 @@ class ExactDeduplicator:
         """
         arrivals = self._located(scan).select("doc_id", self.digest(F.col("text")).alias("digest"), "locator")
         witness = F.min(F.struct("batch_time", "locator")).locator.alias("witness")
-        state = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(*_group_summary(), witness)
+        timed = arrivals.withColumn("batch_time", F.current_timestamp())
+        state = timed.groupBy("digest").agg(*_group_summary(), witness)
         return arrivals.unionByName(state.where(F.col("group_size") > 1), allowMissingColumns=True)
 
     def _fetch(self, locators: DataFrame) -> DataFrame:

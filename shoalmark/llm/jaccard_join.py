@@ -54,7 +54,8 @@ def _verify(n: int, threshold: float, tile: pa.Table) -> pa.Table:
 def _nodes(signed: DataFrame) -> DataFrame:
     """A numbered ``node`` per distinct text, with its ``copies`` and their smallest ``id``."""
     distinct = signed.groupBy("digest", "weight", "bands").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-    return materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "crowd": F.lit(None).cast("long")}))
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("crowd", F.lit(None).cast("long")))
 
 
 def _classify(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ class JaccardJoin:
         return nodes.join(texts.dropDuplicates(["digest"]), "digest").select("node", "copies", "bands", "text")
 
     def _links(self, texts: DataFrame, visits: DataFrame) -> DataFrame:
-        tiles, verify = spread(visits.join(texts, "node"), "tile").groupBy("tile"), partial(_verify, self.n, self.threshold)
+        tiles = spread(visits.join(texts, "node"), "tile").groupBy("tile")
+        verify = partial(_verify, self.n, self.threshold)
         return materialize(tiles.applyInArrow(lambda tile: verify(tile), "node long, root long, n_links long"))
 
     def _spanning_links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:

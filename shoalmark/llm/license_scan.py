@@ -101,7 +101,7 @@ def _spans(hits: DataFrame, document: Sequence[str], max_drift: int) -> DataFram
     voters = merged.select(*pair, "span", "votes", "diagonal", F.inline("hits"))
     for place in ("place", "template_place"):
         strongest = F.max(F.struct("votes", "diagonal")).over(Window.partitionBy(*pair, "span", place))
-        voters = voters.withColumn("strongest", strongest.diagonal).where(F.col("strongest").eqNullSafe(F.col("diagonal")))
+        voters = voters.withColumn("strongest", strongest.diagonal).where("strongest <=> diagonal")
     return voters.groupBy(*pair, "span").agg(
         F.max("votes").alias("votes"),
         F.sort_array(F.collect_list(F.struct("place", "template_place", "width"))).alias("hits"),
@@ -134,7 +134,8 @@ def scan_licenses(
         raise ValueError("There must be templates, and each must have a word")
     widths = sorted({min(k, length) for length in lengths})
     worded = docs.select(F.col(id_column).alias("key"), or_empty(text).alias("text"))
-    worded = worded.withColumn("text_hash", F.xxhash64("text")).withColumn("words", computed_once(_words(F.col("text"))))
+    worded = worded.withColumn("text_hash", F.xxhash64("text"))
+    worded = worded.withColumn("words", computed_once(_words(F.col("text"))))
     hits = _hits(worded.drop("text"), _template_index(docs.sparkSession, templates, k, widths), widths)
 
     document = ["key", "text_hash", "n_words"]

@@ -18,7 +18,8 @@ SHAPE_WEIGHT = 0.4
 # Symbol 0 stands before a string's start, and for any character outside the alphabet.
 _SYMBOL_OF_BYTE = byte_classes(*ALPHABET)
 _SHAPE = (len(ALPHABET) + 1,) * (ORDER + 1)
-_CASE_OF_SYMBOL = byte_classes(string.ascii_lowercase, string.ascii_uppercase, string.digits)[list(f" {ALPHABET}".encode())]
+_CASE_OF_BYTE = byte_classes(string.ascii_lowercase, string.ascii_uppercase, string.digits)
+_CASE_OF_SYMBOL = _CASE_OF_BYTE[list(f" {ALPHABET}".encode())]
 _LEAD = " " * ORDER
 
 

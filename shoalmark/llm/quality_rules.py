@@ -1,8 +1,8 @@
 """Rule-based quality filtering: counts of a text's own flaws, and its likeness to a trusted target corpus.
 
-Likeness is the log-likelihood ratio between two multinomials over hashed word n-grams, one counted on the target and one
-on the raw corpus (Xie, Santurkar, Ma and Liang, 2023), divided by the text's number of n-grams. Every document is held
-against one fixed threshold; nothing is drawn by lot.
+Likeness is the log-likelihood ratio between two multinomials over hashed word n-grams, one counted on the target and
+one on the raw corpus (Xie, Santurkar, Ma and Liang, 2023), divided by the text's number of n-grams. Every document is
+held against one fixed threshold; nothing is drawn by lot.
 """
 
 import math

@@ -15,7 +15,8 @@ WITH worded AS (
     VALUES (['gnu', 'general', 'public', 'license'], 'gpl'), (['apache', 'license'], 'apache'),
         (['cc', 'by'], 'cc-by'), (['mit', 'license'], 'mit')
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS ahead
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
 ), places AS (
     SELECT doc_id, place, label FROM windows JOIN phrases ON ahead[1] = phrase[1] AND ahead[:len(phrase)] = phrase
@@ -28,10 +29,12 @@ TEXT_FLAWS = r"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE len(ahead) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, ahead) > 1

@@ -28,7 +28,7 @@ CODE_WORDS = """
 
 def _identifiers(words: Column, number: Column) -> list[Column]:
     """The words joined in each common style."""
-    lower, capitalised = F.transform(words, lambda word: F.lower(word)), F.transform(words, lambda word: F.initcap(word))
+    lower, capitalised = F.transform(words, F.lower), F.transform(words, F.initcap)
     return [
         *(F.array_join(lower, separator) for separator in ("", "_", "-", "/")),
         F.array_join(capitalised, ""),

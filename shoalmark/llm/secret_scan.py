@@ -34,7 +34,8 @@ class Rule(NamedTuple):
 
 
 # The names that secrets are assigned to, with each ASCII letter in either case.
-_SECRET_NAMES = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", "password|passwd|secret|token|api_?key")
+_NAMES = "password|passwd|secret|token|api_?key"
+_SECRET_NAMES = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", _NAMES)
 
 KNOWN_FORMS = (
     Rule("assign", rf"""({_SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", min_length=12),
@@ -82,7 +83,9 @@ def _masked(model: Resident[RandomnessModel], rules: Sequence[Rule], mask: str,
     return pa.array(results, pa.string())
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel, text: str = "text", rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add ``secrets``: a list of (``kind``, ``start``, ``end``, ``log_ratio``), by start and then in the rules' order.
 
     Places count code points from 0, and the end is exclusive. Spans of different kinds may overlap. A null or empty

@@ -82,7 +82,8 @@ def _furniture(nodes: list[RatedNode]) -> list[bool]:
 
     def is_void(place: int) -> bool:
         is_heading = in_article[place] and nodes[place].tag not in ("aside", "nav")
-        return mains[place] > 0 or (titles[place] > 0 and (is_heading or 2 * chars[place] > chars[0] + nodes[place].chars))
+        wraps_most = 2 * chars[place] > chars[0] + nodes[place].chars
+        return mains[place] > 0 or (titles[place] > 0 and (is_heading or wraps_most))
 
     return _inherited(nodes, [node.is_furniture and not is_void(place) for place, node in enumerate(nodes)])
 

@@ -27,7 +27,9 @@ DOUBT_PAGES = 3
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _PAGE = """
     layout bigint,
-    nodes array<struct<key: bigint, parent: int, style: bigint, tag: string, is_furniture: boolean, has_title: boolean>>,
+    nodes array<struct<
+        key: bigint, parent: int, style: bigint, tag: string, is_furniture: boolean, has_title: boolean
+    >>,
     blocks array<struct<place: int, text: string, link_chars: int>>
 """
 
@@ -108,7 +110,7 @@ def _kept_regions(layouts: DataFrame, tree: DataFrame, min_importance: float) ->
         )
 
     identity = ["layout", "n_pages", "n_rows"]
-    regions = layouts.select(*identity, F.posexplode("nodes").alias("place", "node")).withColumn("key", F.col("node.key"))
+    regions = layouts.select(*identity, F.posexplode("nodes").alias("place", "node")).select("*", "node.key")
     regions = look_up(regions, tree, "key", "n_layouts").groupBy(*identity)
     regions = regions.agg(F.sort_array(F.collect_list(F.struct("place", "node", *tree.columns))).alias("regions"))
     kept = prune(F.transform("regions", rated), 2 * F.col("n_pages") >= site_pages)
@@ -121,13 +123,14 @@ def extract_main_text(
     """Replace each page's ``html`` by ``text``: the blocks of its article, in page order, one per line.
 
     Character references are decoded, and white space in a block becomes one space. A page whose markup is null or empty
-    or has no article gives an empty text, and broken markup is read as far as it goes. Copies of a page count once
-    in the tree but each gets its row. A page without a host is a site of its own; on a site of one page nothing is known
+    or has no article gives an empty text, and broken markup is read as far as it goes. Copies of a page count once in
+    the tree but each gets its row. A page without a host is a site of its own; on a site of one page nothing is known
     to be template, so markup and links alone decide.
     """
     others = pages.drop(html, "text").columns
     row = F.struct(*(pages[f"`{name}`"] for name in others)).alias("row")
-    parsed = materialize(pages.select(row, _parsed(url, html).alias("page")).select("row", "page.*"), compression="zstd")
+    parsed = pages.select(row, _parsed(url, html).alias("page")).select("row", "page.*")
+    parsed = materialize(parsed, compression="zstd")
     distinct = materialize(_distinct_pages(parsed))
     counts = distinct.groupBy("layout").agg(F.count("*").alias("n_pages"), F.sum("copies").alias("n_rows"))
     layouts = materialize(parsed.select("layout", "nodes").distinct().join(counts, "layout"))

@@ -1,8 +1,8 @@
 """Laying out the candidate pairs of MinHash buckets as tiles of bounded size, without listing the pairs.
 
-Nodes are gathered in *blocks* by their largest bucket, so a small group of similar texts becomes one block and a crowded
-bucket many. Two blocks that share a bucket make a *tile*, as does each block with itself. Every candidate pair lies in
-exactly one tile, however many bands it shares.
+Nodes are gathered in *blocks* by their largest bucket, so a small group of similar texts becomes one block and a
+crowded bucket many. Two blocks that share a bucket make a *tile*, as does each block with itself. Every candidate pair
+lies in exactly one tile, however many bands it shares.
 """
 
 from pyspark.sql import DataFrame

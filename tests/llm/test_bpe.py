@@ -15,8 +15,9 @@ from shoalmark.llm.queries import bpe_round_trip
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file, write_corpus
 from tests.support import rows
 
-FRAGMENTS = ["the", "Ünï", "'s", "'", "''ll", " ", "\n\n", "12", ".,", "<|endoftext|>", "<|", "🐢", "각", "ß", "×", "a" * 150]
-tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, " " * 250, "ab" * 200]), max_size=120).map("".join)
+FRAGMENTS = ["the", "Ünï", "'s", "'", "''ll", " ", "\n\n", "12", ".,", "<|endoftext|>", "<|", "🐢", "각", "ß"]
+RUNS = ["×××", "a" * 150, " " * 250, "ab" * 200]
+tricky_texts = st.lists(st.sampled_from(FRAGMENTS + RUNS), max_size=120).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -55,7 +55,8 @@ def test_calls_and_results_come_in_dependency_order_as_canonical_json(spark):
         '{"content":"high","role":"tool","tool_call_id":"a"},{"content":"low","role":"tool","tool_call_id":"b"},'
         '{"content":"Done.","role":"assistant"}]}'
     )
-    assert rows(formatted(spark, {1: messages, None: messages})) == [(n, 0, expected, 5, 2, [], True) for n in (1, None)]
+    records = formatted(spark, {1: messages, None: messages})
+    assert rows(records) == [(conv_id, 0, expected, 5, 2, [], True) for conv_id in (1, None)]
 
 
 def test_every_problem_is_named_and_no_message_is_lost(spark, as_on_a_cluster):

@@ -31,7 +31,8 @@ def test_state_outlives_restarts_and_replays_and_bytes_decide_when_digests_colli
     def arrive(name: str, texts: dict) -> list[tuple]:
         pq.write_table(document_table(list(texts.values()), list(texts)), table / f"{name}.parquet")
         schema = spark.read.parquet(str(table)).schema
-        return rows(ExactDeduplicator(spark, str(table), schema, str(state), F.length).catch_up().decisions(), *DECISION)
+        deduplicator = ExactDeduplicator(spark, str(table), schema, str(state), digest=F.length)
+        return rows(deduplicator.catch_up().decisions(), *DECISION)
 
     settings = dict(spark.conf.getAll)
     assert arrive("first", {5: "aa", 2: "bbb", 3: "bbb"}) == [(2, 3, 2, False), (3, 3, 2, True), (5, 5, 1, True)]

@@ -34,7 +34,8 @@ def related_texts() -> list[str | None]:
     chain = [" ".join(stream[start : start + 100]) for start in range(0, 500, 7)]
     sharing = [f"{prose('passage', 60)} {prose(number, 25)}" for number in range(60)]
     at_threshold = [" ".join(f"t{n}" for n in range(length)) for length in (54, 44, 35)]
-    texts = [*ODD_TEXTS, "A", *crowd, *chain, *sharing, *at_threshold, *[crowd[0]] * 200, prose(1, 9000), prose(1, 8500)]
+    long = [prose(1, 9000), prose(1, 8500)]
+    texts = [*ODD_TEXTS, "A", *crowd, *chain, *sharing, *at_threshold, *[crowd[0]] * 200, *long]
     return pick.sample(texts, len(texts))
 
 

@@ -49,7 +49,7 @@ def test_each_notice_gets_its_own_label_and_no_other(spark):
 def test_edits_move_votes_to_near_diagonals_but_fragments_do_not_count(spark):
     words = MIT.split()
     edited = " ".join([*words[:12], "kindly", *words[12:30], *words[32:45], "and", "more", *words[45:]])
-    swapped = " ".join(word for start in range(0, len(words), 8) for word in words[start + 4 : start + 8] + words[start : start + 4])
+    swapped = " ".join(words[place] for place in sorted(range(len(words)), key=lambda place: place ^ 4))
     texts = [edited, f"{edited} {MIT}", " ".join(words[:25]), swapped, prose(3)]
     assert labels_of(spark, texts) == [["mit"], ["mit", "mit"], [], [], []]
     assert labels_of(spark, [edited], max_drift=0) == [[]]
@@ -57,7 +57,8 @@ def test_edits_move_votes_to_near_diagonals_but_fragments_do_not_count(spark):
 
 def test_a_match_has_its_span_and_score(spark):
     template = Template("own", "one two three four five six seven eight nine")
-    (found,) = scan_licenses(documents(spark, ["x one two three four AND five six seven eight nine"]), [template]).collect()
+    docs = documents(spark, ["x one two three four AND five six seven eight nine"])
+    (found,) = scan_licenses(docs, [template]).collect()
     assert found.matches == [(1, 10, "own", False, 0.9)]
 
 

@@ -83,7 +83,8 @@ def test_every_token_lies_in_one_piece_and_every_window_holds_the_mixture(spark,
 
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "23")
-    assert set(pack_documents(other.createDataFrame(docs.toArrow()).repartition(3), window=256).collect()) == set(pieces)
+    repartitioned = other.createDataFrame(docs.toArrow()).repartition(3)
+    assert set(pack_documents(repartitioned, window=256).collect()) == set(pieces)
 
 
 def test_stated_shares_hold_until_a_source_runs_dry(spark):

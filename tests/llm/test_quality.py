@@ -44,7 +44,8 @@ def test_positives_alone_teach_the_prior_and_the_verdicts_whatever_the_partition
     again = fit_quality_model(trusted.repartition(3), web.repartition(5), shard_rows=900)
     assert again.weights.tolist() == model.weights.tolist()
 
-    scores = [score for _, score in rows(documents(spark, [*ODD_TEXTS, prose(0, 300_000)]).select("doc_id", model.score()))]
+    odd = documents(spark, [*ODD_TEXTS, prose(0, 300_000)])
+    scores = [score for _, score in rows(odd.select("doc_id", model.score()))]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
 
 

@@ -14,9 +14,9 @@ from shoalmark.llm.queries import secret_spans
 from shoalmark.llm.secret_samples import labelled_samples
 from shoalmark.llm.secret_scan import MIN_LOG_RATIO, mask_secrets, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, prose, write_corpus
-from tests.support import rows
 
-FRAGMENTS = ["token", "PassWord", "API_key", "ſecret", "toKen", " = ", ":", '"', " ", "🐢", "AKIA", "Q7Z2M4X", "0a1b2c3d", "x."]
+NAMES = ["token", "PassWord", "API_key", "\u017fecret", "to\u212aen"]
+FRAGMENTS = [*NAMES, " = ", ":", '"', " ", "🐢", "AKIA", "Q7Z2M4X", "0a1b2c3d", "x."]
 IDENTIFIERS = """
     getUserAccountBalance internationalization MAX_CONNECTION_RETRIES src/main/resources/logging annual-report-2024-03
     convertToUpperCaseString number_of_training_steps Donaudampfschifffahrt 20240301120000123 AbstractSingletonProxyBean
@@ -53,8 +53,8 @@ def test_known_forms_equal_a_plain_search(spark, tmp_path):
 
 def test_unseen_keys_look_random_and_identifiers_do_not(model):
     pick = random.Random(1)
-    for alphabet in (string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789abcdef"):
-        keys = ["".join(pick.choices(alphabet, k=32)) for _ in range(300)]
+    for letters in (string.ascii_letters + "+/", string.ascii_uppercase, "abcdef"):
+        keys = ["".join(pick.choices(letters + string.digits, k=32)) for _ in range(300)]
         assert (model.scores(keys) >= MIN_LOG_RATIO).mean() >= 0.97
     assert model.scores(IDENTIFIERS).max() < MIN_LOG_RATIO
 

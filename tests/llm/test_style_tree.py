@@ -21,7 +21,8 @@ MUTE_SITE = """<body><div class="a1">The Daily Shoal, since 1999</div>{optional}
     <div class="a2">Page {number}. All views are our own.</div>"""
 TABLE_SITE = """<table><tr><td>Home | News | Contact<tr><td>Our sponsors<td><h1>{title}</h1>{first}{rest}
     <tr><td>Written by the staff</table>"""
-MARKED_SITE = """<form><header><h1>The Daily Shoal</h1></header><nav>{teaser}</nav><div class="layout has-sidebar"><main>
+MARKED_SITE = """<form><header><h1>The Daily Shoal</h1></header><nav>{teaser}</nav>
+    <div class="layout has-sidebar"><main>
     <article><header><h1>{title}</h1></header>{first}<div class="ad-slot">{advert}</div>{rest}<footer>{teaser}</footer>
       <section id="readerComments"><article><p>{remark} {remark} {remark}</p></article></section></article></main>
     <aside>{remark}</aside></div><div hidden>{remark}</div></form>"""
@@ -79,7 +80,7 @@ def test_a_site_of_near_copies_keeps_its_article(spark):
 
 def test_odd_pages_each_get_a_text(spark):
     long = prose(0, 200_000)
-    pages = [(None, "<p>no host"), (None, "<p>no host"), ("not a url", None), ("//a.org", ""), ("//b.org", "<nav>x</nav>")]
+    pages = [*[(None, "<p>no host")] * 2, ("not a url", None), ("//a.org", ""), ("//b.org", "<nav>x</nav>")]
     assert extracted(spark, [*pages, ("//c.org", long)]) == ["no host", "no host", "", "", "", long]
     assert extracted(spark, []) == []
 
