@@ -1,5 +1,10 @@
-"""Strict parsing of the JSON that records arrive in: service pages, array files and single records."""
+"""Strict parsing of the JSON that records arrive in: service pages, array files and single records.
 
+Spark's parser passes every fraction and exponent through a double, which would turn ``1.10`` into ``1.1`` and ``1e999``
+into a string. Such numbers are therefore hidden in marked strings while a document is parsed, and come back as written.
+"""
+
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +18,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
+# Text that no record is expected to hold: a word between two DEL characters.
+_MARK = "\x7fnum\x7f"
+
+# From the end of the last match: strings, punctuation and plain integers, then a number that stands as a value.
+_NEXT_FRAGILE_NUMBER = (
+    rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 # Every field is read as text, so that a quoted number or a numeric date does not spoil its record.
 _RECORD_TYPE = "struct<" + ", ".join(f"{field.json_name}: string" for field in RECORD_FIELDS) + ">"
 
@@ -22,15 +36,28 @@ def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), expression)[0]
 
 
-def _parse_whole(text: ColumnOrName, sql_type: str) -> Column:
+def _protect_numbers(text: ColumnOrName) -> Column:
+    """Turn each valid number that is no plain integer into a marked string. Invalid JSON stays invalid."""
+    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _restore_numbers(value: Column) -> Column:
+    """Undo ``_protect_numbers`` in a parsed value: a number that has lost its quotes, or JSON text that holds some."""
+    inner = F.replace(F.replace(value, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"'))
+    return F.when(value.contains(_MARK), F.replace(inner, F.lit(_MARK))).otherwise(value)
+
+
+def _parse_whole(text: ColumnOrName, sql_type: str, sentinel: object) -> Column:
     """Parse text that is exactly one JSON value of the given type; anything else gives null.
 
     ``from_json`` stops reading at the end of the first value and would overlook junk after it. The text is therefore
-    put in an envelope whose last field is only reached if nothing is in the way.
+    put in an array with a sentinel of the same type, which comes second only if nothing is in the way.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}'))
-    parsed = F.from_json(envelope, f"content array<{sql_type}>, envelope_closed boolean", _STRICT)
-    return _using(parsed, lambda read: F.when(read.envelope_closed & (F.size(read.content) == 1), read.content[0]))
+    ending = json.dumps(sentinel)
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{ending}]}}"))
+    parsed = F.from_json(envelope, f"`{_MARK}` array<{sql_type}>", _STRICT)
+    expected = F.from_json(F.lit(ending), sql_type)
+    return _using(parsed, lambda read: F.when(F.get(read[_MARK], 1) == expected, F.get(read[_MARK], 0)))
 
 
 def is_object(record_json: ColumnOrName) -> Column:
@@ -38,67 +65,87 @@ def is_object(record_json: ColumnOrName) -> Column:
     return as_column(record_json).startswith("{")
 
 
+def _blank_strings(text: ColumnOrName) -> Column:
+    """Empty the string values of valid JSON, but not its keys.
+
+    Read as text, a string loses its quotes and can pass for any type. Once emptied, it is the only empty text.
+    """
+    return F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")', "$1$2$3")
+
+
+def _element_texts(text: ColumnOrName, elements: Callable[[Column], Column]) -> Column:
+    """The array that ``elements`` reads from a document, with each element as one line of JSON.
+
+    The rare document whose elements may be anything but objects is read once more, to give strings their quotes back.
+    """
+    text = as_column(text)
+
+    def as_json(element: Column, blanked: Column) -> Column:
+        quoted = F.to_json(element.cast("variant"))
+        return F.when(blanked == "", quoted).otherwise(F.coalesce(_restore_numbers(element), F.lit("null")))
+
+    def restore(found: Column) -> Column:
+        surely_objects = F.forall(found, is_object) & ~text.contains('"{') & ~text.contains('"\\u007')
+        usual = F.when(found.isNull() | surely_objects, F.transform(found, _restore_numbers))
+        return usual.otherwise(F.zip_with(found, elements(_blank_strings(text)), as_json))
+
+    return _using(elements(_protect_numbers(text)), restore)
+
+
+def _if_all(elements: Column, condition: Callable[[Column], Column]) -> Column:
+    return _using(elements, lambda found: F.when(F.forall(found, condition), found))
+
+
 def array_records(text: ColumnOrName) -> Column:
-    """The records of a JSON array of objects, as structs of raw fields; null if the text is anything else."""
-    parsed = _parse_whole(text, f"array<{_RECORD_TYPE}>")
-    return _using(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
+    """The records of a JSON array of objects, as structs for ``raw_field``; null if the text is anything else."""
+    return _if_all(_parse_whole(_protect_numbers(text), f"array<{_RECORD_TYPE}>", [{"id": _MARK}]), F.isnotnull)
 
 
 def array_record_texts(text: ColumnOrName) -> Column:
     """Like ``array_records``, but each record is one line of JSON with all of its fields."""
-    only_objects = F.forall(_parse_whole(text, "array<struct<id: string>>"), F.isnotnull)
-    return F.when(only_objects, F.from_json(text, "array<string>", _STRICT))
-
+    return _if_all(_element_texts(text, lambda source: _parse_whole(source, "array<string>", [_MARK])), is_object)
 
-def page_length(body: ColumnOrName) -> Column:
-    """The length of a page's ``results`` array: 0 without one, null if the body is no JSON object."""
-    parsed = _parse_whole(body, "struct<results: array<string>>")
-    return _using(parsed, lambda page: F.when(page.isNotNull(), F.coalesce(F.array_size(page.results), F.lit(0))))
 
+def _results(body: ColumnOrName) -> Column:
+    parsed = _parse_whole(body, "struct<results: array<string>>", {"results": [_MARK]})
+    return _using(parsed, lambda page: F.when(page.isNotNull(), F.coalesce(page.results, F.array())))
 
-def _blank_strings(text: ColumnOrName) -> Column:
-    """Empty the string values of valid JSON, but not its keys.
 
-    Read as text, a string loses its quotes and can pass for any type. Once emptied, it is the only empty text.
-    """
-    return F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")', "$1$2$3")
+def page_length(body: ColumnOrName) -> Column:
+    """The length of a page's ``results`` array: 0 without one, null if the body is no JSON object."""
+    return F.array_size(_results(body))
 
 
 def page_records(body: ColumnOrName) -> Column:
-    """The elements of a valid page's ``results`` array, objects or not, each as one line of JSON.
+    """Each element of a page's ``results``, object or not, as one line of JSON; null if the body is no JSON object."""
+    return _element_texts(body, _results)
 
-    The rare page that holds anything but objects is read once more, to give bare strings their quotes back.
-    """
 
-    def results(text: ColumnOrName, element_type: str = "string") -> Column:
-        return F.from_json(text, f"results array<{element_type}>", _STRICT).results
+def parse_record(record_json: ColumnOrName) -> Column:
+    """One record as a struct for ``raw_field``; null if it is not an object."""
+    return F.when(is_object(record_json), F.from_json(_protect_numbers(record_json), _RECORD_TYPE, _STRICT))
 
-    def restore(element: Column, blanked: Column) -> Column:
-        quoted = F.to_json(element.cast("variant"))
-        return F.when(blanked == "", quoted).otherwise(F.coalesce(element, F.lit("null")))
 
-    only_objects = F.forall(results(body, "struct<id: string>"), F.isnotnull)
-    restored = F.zip_with(results(body), results(_blank_strings(body)), restore)
-    return F.when(only_objects, results(body)).otherwise(restored)
+def raw_field(record: ColumnOrName, name: str) -> Column:
+    """A field of a parsed record: the content of a string, or the JSON text of anything else."""
+    return _restore_numbers(as_column(record)[name])
 
 
-def parse_record(record_json: ColumnOrName) -> Column:
-    """One record as a struct of raw fields; null if it is not an object."""
-    return F.when(is_object(record_json), F.from_json(record_json, _RECORD_TYPE, _STRICT))
+def typed_fields(record: ColumnOrName) -> list[Column]:
+    """The twelve table columns of a parsed record. Numbers that do not parse become null."""
 
+    def typed(name: str, sql_type: str) -> Column:
+        if sql_type == "double":
+            return parse_number(F.replace(as_column(record)[name], F.lit(_MARK)))
+        return raw_field(record, name)
 
-def typed_fields(record: ColumnOrName) -> list[Column]:
-    """The twelve table columns of a struct of raw fields. Numbers that do not parse become null."""
-    record = as_column(record)
-    return [
-        (parse_number(record[name]) if sql_type == "double" else record[name]).alias(column)
-        for name, column, sql_type in RECORD_FIELDS
-    ]
+    return [typed(name, sql_type).alias(column) for name, column, sql_type in RECORD_FIELDS]
 
 
 def record_id(record_json: ColumnOrName) -> Column:
     """A record's top-level ``id`` as text, or null."""
-    return F.when(is_object(record_json), F.from_json(record_json, "id string", _STRICT).id)
+    found = F.from_json(_protect_numbers(record_json), "id string", _STRICT).id
+    return F.when(is_object(record_json), _using(found, _restore_numbers))
 
 
 def field_count(record_json: ColumnOrName) -> Column:
@@ -107,7 +154,7 @@ def field_count(record_json: ColumnOrName) -> Column:
 
 
 def field_types(record_json: ColumnOrName) -> Column:
-    """A map from a record's top-level keys to their JSON types: string, number, boolean, null, array or object."""
+    """A record's distinct pairs of top-level key and JSON type: string, number, boolean, null, array or object."""
 
     def json_type(_: Column, blanked: Column) -> Column:
         return (
@@ -119,4 +166,5 @@ def field_types(record_json: ColumnOrName) -> Column:
             .otherwise("number")
         )
 
-    return F.transform_values(F.from_json(_blank_strings(record_json), "map<string, string>", _STRICT), json_type)
+    fields = F.from_json(_blank_strings(record_json), "map<string, string>", _STRICT)
+    return F.array_distinct(F.map_entries(F.transform_values(fields, json_type)))

@@ -73,12 +73,12 @@ def broken_files_in(parsed: DataFrame) -> DataFrame:
 
 def find_rejects(files: DataFrame) -> DataFrame:
     """Every broken file (as record 0) and every record that cleaning would drop as invalid, with the reason."""
-    record = F.col("record")
-    coordinates = (record.decimalLatitude, record.decimalLongitude)
+    names = ("id", "decimalLatitude", "decimalLongitude")
+    record_id, *coordinates = (json_records.raw_field("record", name) for name in names)
     reason = (
         F.when(F.isnotnull("broken_text"), "broken_file")
         .when(F.isnull("record_no"), None)
-        .when(record.id.isNull(), "missing_id")
+        .when(record_id.isNull(), "missing_id")
         .when(coordinates[0].isNull() | coordinates[1].isNull(), "missing_coordinate")
         .when(parse_number(coordinates[0]).isNull() | parse_number(coordinates[1]).isNull(), "bad_coordinate")
     )
@@ -89,7 +89,7 @@ def find_rejects(files: DataFrame) -> DataFrame:
             "file_path",
             F.coalesce("record_no", F.lit(0)).alias("record_no"),
             reason.alias("reason"),
-            record.id.alias("occurrence_id"),
+            record_id.alias("occurrence_id"),
             F.coalesce("broken_text", "record_json").alias("raw_text"),
         )
         .where(F.isnotnull("reason"))
@@ -99,6 +99,6 @@ def find_rejects(files: DataFrame) -> DataFrame:
 def field_drift(files: DataFrame) -> DataFrame:
     """Per species, day, JSON field and type: the records that have it, that day and on the previous day with files."""
     by = ["field_name", "json_type"]
-    fields = split_files(files).select(*SNAPSHOT_KEY, F.explode(json_records.field_types("record_json")).alias(*by))
+    fields = split_files(files).select(*SNAPSHOT_KEY, F.inline(json_records.field_types("record_json")).alias(*by))
     compared = beside_previous_counts(fields, by, snapshots=files)
     return compared.withColumnsRenamed({"new_count": "n_records", "old_count": "previous_records"})

@@ -125,14 +125,15 @@ WITH days AS (
     SELECT *, lag(ingest_date) OVER (PARTITION BY species_key ORDER BY ingest_date) AS previous_date
     FROM (SELECT DISTINCT species_key, ingest_date FROM {CHUNK_FILES})
 ), fields AS (
-    SELECT species_key, ingest_date AS seen_on, unnest(json_keys(record)) AS field_name,
-        unnest(json_type(record, '$.*')) AS kind
+    SELECT species_key, ingest_date AS seen_on, (file_path, record_no) AS place,
+        unnest(json_keys(record)) AS field_name, unnest(json_type(record, '$.*')) AS kind
     FROM {CHUNK_RECORDS}
 )
 SELECT species_key, ingest_date, field_name,
     CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(kind)
         ELSE 'number' END AS json_type,
-    count(*) FILTER (seen_on = ingest_date) AS n_records,
-    CASE WHEN max(previous_date) IS NOT NULL THEN count(*) FILTER (seen_on = previous_date) END AS previous_records
+    count(DISTINCT place) FILTER (seen_on = ingest_date) AS n_records,
+    CASE WHEN max(previous_date) IS NOT NULL
+        THEN count(DISTINCT place) FILTER (seen_on = previous_date) END AS previous_records
 FROM days JOIN fields USING (species_key) WHERE seen_on IN (ingest_date, previous_date)
 GROUP BY ALL"""
