@@ -5,6 +5,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.dates import parse_day
 from shoalmark.operators.joins import spread
-from shoalmark.sources.filesystem import Folder, escape_glob
-from shoalmark.sources.scratch import materialize
+from shoalmark.sources.filesystem import Folder
 
 # Five plain segments: such a path can neither leave the target folder nor be another file's parent.
 _SAFE_PATH = r"\A(?!\.\.?/)[^/\x00]+/\d{4}/\d\d/\d\d/(?!\.\.?\z)[^/\x00]+\z"
-_BYTES_PER_TASK = 128 * 1024 * 1024
+_PATHS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 * 1024 * 1024
 _DAY_FOLDERS = "*/[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
@@ -53,38 +54,39 @@ def unpack_files(files: DataFrame, root: str) -> None:
     safe.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
-def _inspect_folders(choices: DataFrame, uri: str) -> DataFrame:
-    """For each row, find the first of its ``folders`` that has chunk files.
-
-    One row gives that ``folder`` and its ``size``. Spark's file sources pass over empty files and those whose name
-    starts with a dot or an underscore, so each of these gets a further row, with its path and text.
-    """
-    schema = pa.schema({"folder": pa.string(), "size": pa.int64(), "file_path": pa.string(), "file_text": pa.string()})
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = _open(uri)
-        for newest_first in (folders for batch in batches for folders in batch["folders"].to_pylist()):
-            for folder in newest_first:
-                listing = storage.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}"))
-                chunks = [file for file in listing if file.is_file and file.base_name.endswith(".json")]
-                if not chunks:
-                    continue
-                rows = [{"folder": folder, "size": sum(file.size for file in chunks)}]
-                for file in chunks:
-                    if file.size == 0 or file.base_name.startswith((".", "_")):
-                        with storage.open_input_stream(file.path) as stream:
-                            text = stream.read().decode(errors="replace")
-                        rows.append({"file_path": f"{folder}/{file.base_name}", "file_text": text})
-                yield pa.RecordBatch.from_pylist(rows, schema)
+def _list_chunks(uri: str, choices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row, the paths of the chunk files in the first of its ``folders`` that has any."""
+    storage, base = _open(uri)
+    for newest_first in (folders for batch in choices for folders in batch["folders"].to_pylist()):
+        for folder in newest_first:
+            listing = storage.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}"))
+            if names := [file.base_name for file in listing if file.is_file and file.base_name.endswith(".json")]:
+                yield from pa.table({"file_path": [f"{folder}/{name}" for name in names]}).to_batches(_PATHS_PER_BATCH)
                 break
 
-    return choices.mapInArrow(inspect, "folder string, size bigint, file_path string, file_text string")
+
+def _read_files(uri: str, paths: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each path with the file's content, handed on a few megabytes at a time."""
+    storage, base = _open(uri)
+    files, size = [], 0
+    for path in (path for batch in paths for path in batch["file_path"].to_pylist()):
+        with storage.open_input_stream(f"{base}/{path}") as stream:
+            files.append({"file_path": path, "content": stream.read()})
+        size += len(path) + len(files[-1]["content"])
+        if size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
 
 
 def read_chunks(
     spark: SparkSession, root: str, species: Sequence[str], run_day: datetime.date | None = None, latest: bool = False
 ) -> DataFrame:
-    """The species' chunk files (``file_path``, ``file_text``) of all days, one run day, or each one's latest."""
+    """The species' chunk files (``file_path``, ``file_text``) of all days, one run day, or each one's latest.
+
+    The driver sees only the folders. Tasks list them, and the paths are dealt out evenly to the tasks that read.
+    """
     storage = Folder(spark, root)
     names = storage.subfolders(f"*/{run_day.isoformat().replace('-', '/')}" if run_day else _DAY_FOLDERS)
     days = (
@@ -96,16 +98,7 @@ def read_chunks(
     newest_first = F.sort_array(F.collect_list("folder"), asc=False).alias("folders")
     one_folder_per = "species_key" if latest else "folder"
     choices = spread(days, one_folder_per).groupBy(one_folder_per).agg(newest_first)
-    found = materialize(_inspect_folders(choices, storage.uri()))
-
-    passed_over = found.select("file_path", "file_text").dropna()
-    sizes = dict(found.select("folder", "size").dropna().collect())
-    if not sizes:
-        return passed_over
-    folders = [escape_glob(f"{storage.path}/{folder}") for folder in sizes]
-    files = spark.read.load(folders, format="binaryFile", pathGlobFilter="*.json").select(
-        F.substring_index("path", "/", -5).alias("file_path"), F.col("content").cast("string").alias("file_text")
-    )
-    # Spark reckons every file as megabytes, and would give each few dozen small ones a task of their own.
-    n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
-    return files.where(~F.col("file_path").rlike(r"/[._][^/]*\z")).coalesce(n_tasks).unionByName(passed_over)
+    paths = choices.mapInArrow(partial(_list_chunks, storage.uri()), "file_path string")
+    read = partial(_read_files, storage.uri())
+    files = spread(paths, "file_path").mapInArrow(read, "file_path string, content binary")
+    return files.select("file_path", F.col("content").cast("string").alias("file_text"))
