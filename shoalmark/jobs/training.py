@@ -18,10 +18,11 @@ def _record(
     return stored
 
 
-def run_forecast(lake: Lake, series: DataFrame, year: int) -> DataFrame:
+def run_forecast(lake: Lake, series: DataFrame, year: int, spike_factor: float = forecast.SPIKE_FACTOR) -> DataFrame:
     """Forecast a year of every series from the years before, and measure the forecast against what was seen."""
     parameters = {"model": "robust Poisson regression", "year": year, "half_life_years": forecast.HALF_LIFE_YEARS}
-    return _record(lake, "forecast", forecast.forecast_year(series, year), forecast.forecast_metrics, **parameters)
+    forecasts = forecast.forecast_year(series, year, spike_factor=spike_factor)
+    return _record(lake, "forecast", forecasts, forecast.forecast_metrics, **parameters, spike_factor=spike_factor)
 
 
 def train_temperature_model(lake: Lake, facts: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:

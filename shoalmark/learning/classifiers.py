@@ -7,13 +7,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.learning.features import FIRST_TEST_YEAR, data_split, indicator_features, setting_features
+from shoalmark.learning.features import FIRST_TEST_YEAR, class_shares, data_split, setting_features
+from shoalmark.operators.joins import join_null_safe
 from shoalmark.sources.scratch import materialize
 from shoalmark.sources.taxa import species_keys
 
 LIFE_STAGES = ["hatchling", "juvenile", "subadult", "adult"]
 FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 8, "maxBins": 64, "featureSubsetStrategy": "0.5", "seed": 0}
 
+_MIN_PARTITIONS = 8
+_EXAMPLES_PER_PARTITION = 100_000
+
 
 def _fold(train: DataFrame, *columns: str) -> DataFrame:
     """Fold the training facts that agree in setting and columns into one example with their ``count``.
@@ -28,20 +32,24 @@ def _with_probabilities(
     rows: DataFrame, examples: DataFrame, label: str, classes: Sequence[str], texts: Sequence[str] = ()
 ) -> DataFrame:
     """Add the classes' ``probabilities`` given setting and text columns, or null if there are no examples."""
-    if examples.isEmpty():
+    n_examples = examples.count()
+    if not n_examples:
         return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
-    setting = setting_features()
-    indicators = [feature for column in texts for feature in indicator_features(examples, column)]
-    features = array_to_vector(F.array(*setting, *indicators)).alias("features")
+    setting, identity = setting_features(), examples.columns
+    described, parts = rows.withColumns(setting), [F.array(*setting)]
+    for column, (shares, overall) in [(column, class_shares(examples, column, label, classes)) for column in texts]:
+        examples, described = (join_null_safe(side, shares, [column], "left") for side in (examples, described))
+        parts.append(F.coalesce(f"{column}_shares", F.lit(overall)))
+    features = array_to_vector(F.concat(*parts)).alias("features")
     # A two-class forest keeps its session in its summary, which cannot always be sent to tasks. Spare classes get 0.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 3)}}
     class_no = (F.array_position(F.lit(list(classes)), F.col(label)) - 1.0).alias("label", metadata=nominal)
     learner = RandomForestClassifier(weightCol="count", predictionCol="", rawPredictionCol="", **FOREST_SETTINGS)
-    # The forest draws its samples by row position, so a fixed order makes reruns and retried tasks agree.
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    in_order = examples.repartition(cores, *examples.columns).sortWithinPartitions(*examples.columns)
+    # The forest draws its samples by row position, so the data alone must fix the order, whatever the cluster.
+    n_partitions = _MIN_PARTITIONS + n_examples // _EXAMPLES_PER_PARTITION
+    in_order = examples.repartition(n_partitions, *identity).sortWithinPartitions(*identity)
     forest = learner.fit(in_order.select(features, class_no, "count"))
-    scored = forest.transform(rows.withColumns(setting).select(*rows.columns, features))
+    scored = forest.transform(described.select(*rows.columns, features))
     return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
 
 

@@ -1,12 +1,17 @@
 """Inputs and data splits that the models share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.operators.joins import broadcast_if_small
+
 FIRST_TEST_YEAR = 2023
 
 # Below every real value, so that a tree can split missing values off.
 _MISSING = -1e6
+_PRIOR_ROWS = 2
 
 
 def data_split(label: str, first_test_year: int = FIRST_TEST_YEAR) -> Column:
@@ -34,8 +39,13 @@ def setting_features() -> dict[str, Column]:
     return {name: F.coalesce(feature.cast("double"), F.lit(_MISSING)) for name, feature in features.items()}
 
 
-def indicator_features(examples: DataFrame, column: str, n_values: int = 16) -> list[Column]:
-    """A 0/1 feature for each of the values that a text column has most often among examples with a ``count``."""
-    counts = examples.where(F.isnotnull(column)).groupBy(column).agg(F.sum("count").alias("count"))
-    commonest = counts.orderBy(F.desc("count"), column).take(n_values)
-    return [F.col(column).eqNullSafe(row[column]).cast("double") for row in commonest]
+def class_shares(examples: DataFrame, column: str, label: str, classes: Sequence[str]) -> tuple[DataFrame, list[float]]:
+    """Encode every value of a text column, null too, by the shares of the classes among its examples with a ``count``.
+
+    Returns a lookup with ``<column>_shares``, and the overall shares. A rare value's shares lean towards these, and a
+    value that no example has takes them.
+    """
+    counts = [F.sum(F.when(F.col(label) == name, F.col("count")).otherwise(0)) for name in classes]
+    overall = list(examples.agg(*(count / F.sum("count") for count in counts)).first())
+    shares = [(count + _PRIOR_ROWS * share) / (F.sum("count") + _PRIOR_ROWS) for count, share in zip(counts, overall)]
+    return broadcast_if_small(examples.groupBy(column).agg(F.array(*shares).alias(f"{column}_shares"))), overall

@@ -12,6 +12,7 @@ from shoalmark.operators.series import MIN_MONTHS
 from shoalmark.schemas import SERIES_KEY
 
 HALF_LIFE_YEARS = 2.0
+SPIKE_FACTOR = 3.0
 
 _HARMONICS = np.arange(1, 7)
 _ITERATIONS = 25
@@ -31,10 +32,19 @@ def _design(months: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(months)), months / 12, steps, np.sin(angles), np.cos(angles)])
 
 
+def _without_spikes(history: np.ndarray, factor: float) -> np.ndarray:
+    """Lower each month to ``factor`` times the greater of its higher neighbour and the usual peak of the series.
+
+    One bulk upload could otherwise start the fit so far off that every ordinary month looks like the outlier. A rise
+    that lasts two months or more is left as it is.
+    """
+    padded = np.pad(history, 1)
+    usual_peak = np.quantile(history[history > 0], 0.95, method="lower")
+    return np.minimum(history, factor * np.maximum(np.maximum(padded[:-2], padded[2:]), usual_peak))
+
+
 def _next_twelve_months(history: np.ndarray) -> np.ndarray:
     """The median count of each month after a gapless history. Old months, and months far off the fit, weigh less."""
-    # One bulk upload could otherwise start the fit so far off that every ordinary month looks like the outlier.
-    history = np.minimum(history, 3 * np.quantile(history[history > 0], 0.95, method="lower"))
     months = np.arange(-len(history), 0)
     design, recency = _design(months), 0.5 ** (-months / (12 * HALF_LIFE_YEARS))
     log_range = (-10.0, np.log(2 * history.max()))
@@ -52,10 +62,13 @@ def _next_twelve_months(history: np.ndarray) -> np.ndarray:
     return np.floor(np.exp(np.clip(_design(np.arange(12)) @ weights, *log_range)) + 1 / 3)
 
 
-def forecast_year(series: DataFrame, year: int, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+def forecast_year(
+    series: DataFrame, year: int, keys: Sequence[str] = SERIES_KEY, spike_factor: float = SPIKE_FACTOR
+) -> DataFrame:
     """Twelve rows per series with two years of observed months before ``year``, from which alone it is forecast.
 
-    Beside the ``forecast`` stand the month's ``actual_count`` and, as a yardstick, its ``count_year_before``.
+    Beside the ``forecast`` stand the month's ``actual_count`` and, as a yardstick, its ``count_year_before``. A
+    lone month counts for at most ``spike_factor`` times its neighbours or a usual peak; infinity turns that off.
     """
     added = StructType.fromDDL("month bigint, actual_count bigint, forecast double, count_year_before bigint")
 
@@ -63,7 +76,8 @@ def forecast_year(series: DataFrame, year: int, keys: Sequence[str] = SERIES_KEY
         months = (rows["year"].to_numpy() - year) * 12 + rows["month"].to_numpy() - 1
         counts = np.zeros(12 - months.min(), dtype=np.int64)
         counts[months - months.min()] = rows["sighting_count"].to_numpy()
-        parts = (np.arange(1, 13), counts[-12:], _next_twelve_months(counts[:-12]), counts[-24:-12])
+        expected = _next_twelve_months(_without_spikes(counts[:-12], spike_factor))
+        parts = (np.arange(1, 13), counts[-12:], expected, counts[-24:-12])
         result = rows.select(list(keys)).take([0] * 12)
         for name, part in zip(added.names, parts):
             result = result.append_column(name, pa.array(part))

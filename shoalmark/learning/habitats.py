@@ -34,8 +34,8 @@ def _find_centres(rows: DataFrame, scaled: list[Column], k: int) -> list[list[fl
     n_boxes = boxes.count()
     if n_boxes < 2:
         return [[0.0] * len(scaled)]
-    # k-means fails if its seeding ends with fewer than k centres; among few boxes that takes more steps.
-    seeding = {"k": min(k, n_boxes), "initSteps": 2 if n_boxes > 100 * k else k, "seed": 0}
+    # k-means fails if its seeding ends with fewer than k centres, which k steps rule out.
+    seeding = {"k": min(k, n_boxes), "initSteps": k, "seed": 0}
     learner = KMeans(weightCol="n", maxIter=30, tol=0.02, **seeding)
     model = learner.fit(boxes.withColumn("features", array_to_vector(F.col("middle"))))
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -192,3 +192,16 @@ def test_odd_rows_get_a_prediction_and_empty_tables_give_no_rows(spark, awkward_
     predicted = query(spark, awkward_dir).toPandas().iloc[:, -1]
     assert len(predicted) > 0 and predicted.notna().all()
     assert query(spark, empty_dir).collect() == []
+
+
+def test_two_rare_species_among_thirty_are_told_apart(spark, tmp_path):
+    stages = {f"common_{number}": ["adult"] * 40 for number in range(28)}
+    stages |= {"rare": ["hatchling"] * 9, "rarer": ["juvenile"] * 9}
+    records = [
+        occurrence(species_key=species, life_stage=stage, event_date=f"2020-{number % 9 + 1}-1")
+        for species, own in stages.items()
+        for number, stage in enumerate([*own, None])
+    ]
+    predicted = predictions.life_stage_model(spark, write_tables(tmp_path, occurrences=records))
+    unlabelled = predicted.where(F.col("data_split") == "unlabelled")
+    assert dict(rows(unlabelled, "species_key", "predicted_stage")) == {key: own[0] for key, own in stages.items()}
