@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoalmark.functions.geo import grid_cell
 from shoalmark.functions.labels import common_name
 from shoalmark.operators.components import connected_components
+from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.overlaps import count_shared_items
 from shoalmark.operators.ranking import exact_quantiles, running_totals
 from shoalmark.schemas import PLACE
@@ -18,6 +19,8 @@ from shoalmark.sources.scratch import materialize
 
 CELL = ["cell_x", "cell_y"]
 
+_BANDS_PER_CELL = 2048
+
 
 def grid_pyramid(points: DataFrame, top_degrees: float = 16, zoom_levels: int = 5) -> DataFrame:
     """Count and mean position per common name and cell, at zoom levels that each divide a cell's side by four.
@@ -43,25 +46,29 @@ def stratified_sample(points: DataFrame, per_stratum: int = 50, degrees: float =
     The draw is systematic: a stratum's points are lined up from south to north and taken at even steps from a
     random start. Each is equally likely to be taken, and the sample follows the stratum's latitudes to within one
     step, which a simple random sample of a crowded stratum would not.
+
+    The draws are placed on counts per narrow band of latitude. Only the bands that get one are then lined up.
     """
-    stratum = ["common_name", *CELL]
-    order = [*PLACE, "occurrence_id"]
-    distinct_points = (
-        points.withColumns({"common_name": common_name(), **grid_cell(degrees)})
-        .groupBy(*stratum, *order)
-        .agg(F.count("*").alias("copies"))
-    )
-    size = F.col("copies_total")
+    stratum, order = ["common_name", *CELL], [*PLACE, "occurrence_id"]
+    band = F.floor(F.col("latitude") / degrees * _BANDS_PER_CELL)
+    banded = points.withColumns({"common_name": common_name(), "band": band, **grid_cell(degrees)})
+    size = F.col("size")
     quota = F.least(size, F.lit(per_stratum))
     start = F.pmod(F.xxhash64(F.lit(seed), *stratum), size)
 
-    def drawn_among(first_points: Column) -> Column:
-        return F.call_function("div", first_points * quota + start, size)
+    def draws(skipped: Column, n_points: Column) -> Column:
+        first, last = (F.call_function("div", place * quota + start, size) for place in (skipped, skipped + n_points))
+        return last - first
+
+    whole, n = Window.partitionBy(*stratum), F.col("count")
+    places = {"size": F.sum(n).over(whole), "south": F.sum(n).over(whole.orderBy("band")) - n}
+    bands = banded.groupBy(*stratum, "band").count().withColumns(places)
+    chosen = materialize(bands.where(draws(F.col("south"), n) > 0).drop("count"))
 
-    draws = drawn_among(F.col("copies_before") + F.col("copies")) - drawn_among(F.col("copies_before"))
-    weights = F.explode(F.array_repeat(size / quota, draws.cast("int")))
-    lined_up = running_totals(distinct_points, stratum, order, ["copies"])
-    return lined_up.select(*stratum, weights.alias("weight"), "occurrence_id", *PLACE)
+    candidates = banded.join(broadcast_if_small(chosen), [*stratum, "band"]).groupBy(*chosen.columns, *order).count()
+    lined_up = running_totals(candidates, [*stratum, "band"], order, ["count"])
+    weights = F.array_repeat(size / quota, draws(F.col("south") + F.col("count_before"), n).cast("int"))
+    return lined_up.select(*stratum, F.explode(weights).alias("weight"), "occurrence_id", *PLACE)
 
 
 def yearly_ranges(facts: DataFrame, keys: Sequence[str] = ("species_key", "ocean_basin")) -> DataFrame:
