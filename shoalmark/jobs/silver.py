@@ -1,8 +1,10 @@
 """Jobs that fill the cleaned table: from chunk files, from landed records and from tables of raw snapshots."""
 
+import bisect
 import datetime
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from shoalmark.jobs.bronze import list_broken_files
 from shoalmark.lake import BROKEN_FILES, BRONZE, HISTORY, SILVER, Lake
 from shoalmark.operators import chunks
 from shoalmark.operators.cleaning import clean_snapshots, type_json_records
-from shoalmark.operators.snapshots import record_versions, snapshot_calendar
+from shoalmark.operators.snapshots import days_by_species, record_versions, snapshot_calendar
 from shoalmark.schemas import OCCURRENCES_SCHEMA, RECORD_KEY, SNAPSHOT_KEY
 from shoalmark.sources.chunk_files import read_chunks
 from shoalmark.sources.keyed_table import KeyedTable
@@ -32,30 +34,40 @@ def silver_table(lake: Lake) -> SpeciesTable:
     return SpeciesTable(lake.spark, lake.path(SILVER))
 
 
-def history_table(lake: Lake) -> KeyedTable:
+class History(KeyedTable):
+    """The table of record versions. One that a late snapshot has made void ends on the day it starts."""
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The versions that held on any day."""
+        return super().read(version).where(~F.col("valid_to").eqNullSafe(F.col("valid_from")))
+
+
+def history_table(lake: Lake) -> History:
     """The lake's table of record versions."""
     schema = f"{OCCURRENCES_SCHEMA}, valid_from date, valid_to date"
-    return KeyedTable(lake.spark, lake.path(HISTORY), schema, [*RECORD_KEY, "valid_from"])
+    return History(lake.spark, lake.path(HISTORY), schema, [*RECORD_KEY, "valid_from"])
 
 
 def _snapshots_in(rows: DataFrame, counted: str = "*") -> list[Snapshot]:
     return [Snapshot(*row) for row in rows.groupBy(*SNAPSHOT_KEY).agg(F.count(counted)).collect()]
 
 
-def _day_of_species(days: dict) -> Column:
-    """Look up a row's species in a mapping to days; null if it has none."""
-    species, texts = F.lit(list(days)), F.lit([str(day) for day in days.values()])
-    return F.map_from_arrays(species.cast("array<string>"), texts.cast("array<date>"))[F.col("species_key")]
+def _days_of_species(days: Mapping[str, Sequence[str]]) -> Column:
+    """Look up a row's species in a mapping to lists of days; the list is empty if it has none."""
+    listed = F.from_json(F.lit(json.dumps(days)), "map<string, array<date>>")
+    return F.coalesce(listed[F.col("species_key")], F.array())
 
 
-def _after(records: DataFrame, last_days: dict) -> DataFrame:
-    return records.where(F.coalesce(F.col("ingest_date") > _day_of_species(last_days), F.lit(True)))
+def _without(records: DataFrame, days: Mapping[str, Sequence[str]]) -> DataFrame:
+    return records.where(~F.array_contains(_days_of_species(days), F.col("ingest_date")))
 
 
-def _publish(lake: Lake, records: DataFrame, snapshots: Sequence[Snapshot]) -> SpeciesTable:
+def _publish(
+    lake: Lake, records: DataFrame, snapshots: Sequence[Snapshot], in_date_order: bool = False
+) -> SpeciesTable:
     table = silver_table(lake)
     if snapshots:
-        for entry in table.publish(clean_snapshots(records).select(*table.schema.names), snapshots):
+        for entry in table.publish(clean_snapshots(records).select(*table.schema.names), snapshots, in_date_order):
             log.info("%(species_key)s, %(ingest_date)s: %(rows_read)d raw records, %(rows_written)d clean", entry)
     return table
 
@@ -87,35 +99,60 @@ def clean_landed(
     lake: Lake, species: Sequence[str] = tuple(SEA_TURTLES), run_day: datetime.date | None = None
 ) -> SpeciesTable:
     """Replace each species' cleaned rows by the records that it landed on the run day, by default its latest."""
-    landed = read_latest_landed(lake.spark, lake.path(BRONZE), species, run_day)
-    return _publish(lake, type_json_records(landed), _snapshots_in(landed))
+    typed = materialize(type_json_records(read_latest_landed(lake.spark, lake.path(BRONZE), species, run_day)))
+    return _publish(lake, typed, _snapshots_in(typed))
 
 
 def refresh_snapshots(lake: Lake, records: DataFrame) -> SpeciesTable:
-    """Publish, in date order, the snapshots that are newer than their species' current one. Others are skipped."""
-    pending = _after(records, silver_table(lake).current_days())
-    return _publish(lake, pending, _snapshots_in(pending))
+    """Publish the snapshots that the table lacks. Its log is in date order, in whatever order they arrive."""
+    logs = silver_table(lake).snapshots()
+    pending = _without(records, {species: [entry["ingest_date"] for entry in logs[species]] for species in logs})
+    return _publish(lake, pending, _snapshots_in(pending), in_date_order=True)
 
 
-def extend_history(lake: Lake, records: DataFrame) -> KeyedTable:
-    """Extend the version history by the snapshots that are newer than the last one applied to their species.
+def extend_history(lake: Lake, records: DataFrame) -> History:
+    """Bring the snapshots that the version history lacks into it, late ones too.
 
-    The open versions stand in for that last snapshot, so earlier ones are not needed again. Only the versions that
-    start or end are written.
+    A species is replayed from its last applied day before the earliest new one. The applied snapshots from then on are
+    restored from the history itself, so they are not needed again. Only the versions that change are written.
     """
     history = history_table(lake)
-    applied = history.commit_info().get("last_days", {})
-    pending = _after(records, applied)
-    reached = {species: str(day) for species, day in pending.groupBy("species_key").agg(F.max("ingest_date")).collect()}
-    if not reached:
+    applied = history.commit_info().get("days", {})
+    pending = _without(records, applied)
+    new = days_by_species(pending)
+    if not new:
         return history
 
-    last_day = _day_of_species(applied)
-    still_open = history.read().where(F.isnull("valid_to") & F.col("species_key").isin(list(reached)))
-    carried = still_open.drop("valid_to").withColumn("ingest_date", last_day)
-    arrived = clean_snapshots(pending).withColumn("valid_from", F.col("ingest_date")).select(*carried.columns)
-    calendar = snapshot_calendar(pending.select(*SNAPSHOT_KEY).unionByName(carried.select(*SNAPSHOT_KEY)))
-    versions = record_versions(carried.unionByName(arrived), calendar)
-    is_stored = F.isnull("valid_to") & F.coalesce(F.col("valid_from") <= last_day, F.lit(False))
-    history.upsert(versions.where(~is_stored), last_days={**applied, **reached})
+    replayed = {}
+    for species, days in new.items():
+        earlier = applied.get(species, [])
+        replayed[species] = earlier[max(bisect.bisect(earlier, days[0]) - 1, 0) :]
+        applied[species] = sorted(earlier + days)
+    held_on = F.filter(
+        _days_of_species(replayed),
+        lambda day: (day >= F.col("valid_from")) & (F.isnull("valid_to") | (day < F.col("valid_to"))),
+    )
+    stored = history.read().where(F.col("species_key").isin(list(new)) & (F.size(held_on) > 0))
+    # Only a version that holds on the first replayed day can have started before it.
+    is_first_day = F.col("ingest_date") == F.get(_days_of_species(replayed), 0)
+    restored = stored.withColumn("ingest_date", F.explode(held_on)).drop("valid_to")
+    start = F.when(is_first_day, F.col("valid_from")).otherwise(F.col("ingest_date"))
+    restored = restored.withColumn("valid_from", start)
+    arrived = clean_snapshots(pending).withColumn("valid_from", F.col("ingest_date")).select(*restored.columns)
+
+    calendar = lake.spark.range(1).select(F.explode(F.lit(list(new))).alias("species_key"))
+    all_days = F.concat(_days_of_species(replayed), _days_of_species(new))
+    calendar = calendar.withColumn("ingest_date", F.explode(all_days))
+    versions = record_versions(restored.unionByName(arrived), snapshot_calendar(calendar))
+    history.upsert(_differences(versions, stored, history.key) if history.version() >= 0 else versions, days=applied)
     return history
+
+
+def _differences(versions: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The versions that are not stored as they are, and the stored ones that no longer exist, made void."""
+    new, old = F.col("new"), F.col("old")
+    both = versions.select(*key, F.struct("*").alias("new")).join(
+        stored.select(*key, F.struct("*").alias("old")), key, "full"
+    )
+    written = F.coalesce(new, old.withField("valid_to", old.valid_from)).alias("written")
+    return both.where(~new.eqNullSafe(old)).select(written).select("written.*")

@@ -17,6 +17,12 @@ from shoalmark.schemas import MART_KEY, RECORD_FIELDS, RECORD_KEY, SERIES_KEY, S
 from shoalmark.sources.scratch import materialize
 
 
+def days_by_species(records: DataFrame) -> dict[str, list[str]]:
+    """The days of each species' snapshots, in order, as ISO text."""
+    days = F.sort_array(F.collect_set(F.col("ingest_date").cast("string")))
+    return dict(records.groupBy("species_key").agg(days).collect())
+
+
 def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
     """A lookup with one row per snapshot, and the ``previous_date`` and ``next_date`` of its species."""
     ordered = Window.partitionBy("species_key").orderBy("ingest_date")

@@ -1,13 +1,14 @@
 """The cleaned (silver) table, in which each species' snapshot is replaced as a whole."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoalmark.operators.ranking import first_per_group
 from shoalmark.schemas import SILVER_SCHEMA, SNAPSHOT_KEY
 from shoalmark.sources.tables import empty_table, read_if_present
 from shoalmark.sources.versioned import VersionedTable
@@ -26,6 +27,16 @@ class Snapshot(NamedTuple):
     rows_read: int
 
 
+def _enter(log: list[dict], new: dict, in_date_order: bool) -> list[dict]:
+    """Add an entry to a species' log. Returns it and those that it had to go before, with their new numbers."""
+    entered = [new]
+    while in_date_order and log and log[-1]["ingest_date"] > new["ingest_date"]:
+        entered.insert(1, log.pop())
+    for entry in entered:
+        log.append({**entry, "commit_no": len(log), "rows_replaced": log[-1]["rows_written"] if log else 0})
+    return log[-len(entered) :]
+
+
 class SpeciesTable(VersionedTable):
     """Holds one current snapshot per species, with a log of every snapshot that was published."""
 
@@ -34,52 +45,59 @@ class SpeciesTable(VersionedTable):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of every species' current snapshot, now or at an earlier version."""
-        current_in: dict[str, list[str]] = {}
-        for species, entry in self.commit_info(version).get("current", {}).items():
-            current_in.setdefault(entry["segment"], []).append(f"{species}/{entry['ingest_date']}")
+        return self._rows_of(self.commit_info(version).get("current", {}).values())
+
+    def read_as_of(self, day: datetime.date) -> DataFrame:
+        """The rows of the snapshot that each species published last among those of this day or earlier."""
+        by_then = ([entry for entry in own if entry["ingest_date"] <= str(day)] for own in self.snapshots().values())
+        return self._rows_of(entries[-1] for entries in by_then if entries)
+
+    def _rows_of(self, entries: Iterable[dict]) -> DataFrame:
+        names_in: dict[str, list[str]] = {}
+        for entry in entries:
+            names_in.setdefault(entry["segment"], []).append(f"{entry['species_key']}/{entry['ingest_date']}")
         snapshot = F.concat_ws("/", *SNAPSHOT_KEY)
-        parts = [self._read_segment(segment).where(snapshot.isin(names)) for segment, names in current_in.items()]
+        parts = [self._read_segment(segment).where(snapshot.isin(names)) for segment, names in names_in.items()]
         return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, self.schema)
 
     def segments_in_use(self, version: int | None = None) -> list[str]:
         """The segments that hold a current snapshot."""
         return [entry["segment"] for entry in self.commit_info(version).get("current", {}).values()]
 
-    def current_days(self) -> dict[str, datetime.date]:
-        """The ingest day of each species' current snapshot."""
-        current = self.commit_info().get("current", {})
-        return {species: datetime.date.fromisoformat(entry["ingest_date"]) for species, entry in current.items()}
+    def snapshots(self) -> dict[str, list[dict]]:
+        """Each species' log entries, by ``commit_no``."""
+        entries: dict[str, list[dict]] = {}
+        for version in range(self.version() + 1):
+            for entry in self.commit_info(version)["published"]:
+                entries.setdefault(entry["species_key"], [])[entry["commit_no"] :] = [entry]
+        return entries
 
-    def publish(self, cleaned: DataFrame, snapshots: Sequence[Snapshot]) -> list[dict]:
+    def publish(self, cleaned: DataFrame, snapshots: Sequence[Snapshot], in_date_order: bool = False) -> list[dict]:
         """Write the snapshots' rows in one job, then commit them day by day. Returns the new log entries.
 
-        Each snapshot replaces its species' rows, also if it has none. Other species keep theirs.
+        Each snapshot replaces its species' rows, also if it has none. Other species keep theirs. With
+        ``in_date_order``, one that comes late takes its place in the log, and the later ones are committed again after
+        it without being rewritten.
         """
         segment = self._write_segment(cleaned)
         counts = self._read_segment(segment).groupBy(*SNAPSHOT_KEY).count().collect()
         rows_written = {(species, day): count for species, day, count in counts}
-        entries = []
+        logs, entries = self.snapshots(), []
         for day in sorted({snapshot.ingest_date for snapshot in snapshots}):
-            parent = self.commit_info()
-            current = parent.get("current", {})
-            published = {}
+            published = []
             for species, _, rows_read in (snapshot for snapshot in snapshots if snapshot.ingest_date == day):
-                previous = current.get(species, {"commit_no": -1, "rows_written": 0})
-                published[species] = {
-                    "species_key": species,
-                    "ingest_date": day.isoformat(),
-                    "commit_no": previous["commit_no"] + 1,
-                    "rows_read": rows_read,
-                    "rows_written": rows_written.get((species, day), 0),
-                    "rows_replaced": previous["rows_written"],
-                    "segment": segment,
-                }
-            self._commit(parent, current={**current, **published}, published=list(published.values()))
-            entries += published.values()
+                sizes = {"rows_read": rows_read, "rows_written": rows_written.get((species, day), 0)}
+                entry = {"species_key": species, "ingest_date": day.isoformat(), "segment": segment, **sizes}
+                published += _enter(logs.setdefault(species, []), entry, in_date_order)
+            self._commit(self.commit_info(), current={key: log[-1] for key, log in logs.items()}, published=published)
+            entries += published
         return entries
 
     def commit_log(self) -> DataFrame:
         """One row per published snapshot: its number within the species, its row counts and ``is_current``."""
-        log = read_if_present(self.spark, f"{self._folder.path}/log", f"published array<struct<{_LOG_ENTRY}>>", "json")
+        schema = f"version bigint, published array<struct<{_LOG_ENTRY}>>"
+        log = read_if_present(self.spark, f"{self._folder.path}/log", schema, "json")
+        entries = log.select("version", F.inline("published"))
+        log = first_per_group(entries, ["species_key", "commit_no"], [F.desc("version")])
         latest = F.max("commit_no").over(Window.partitionBy("species_key"))
-        return log.select(F.inline("published")).withColumn("is_current", F.col("commit_no") == latest)
+        return log.drop("version").withColumn("is_current", F.col("commit_no") == latest)

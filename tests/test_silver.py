@@ -138,3 +138,21 @@ def test_a_history_extended_week_by_week_equals_one_built_at_once(spark, lake, a
         history = silver.extend_history(lake, records.where(F.col("ingest_date").isin(weeks)))
     assert silver.extend_history(lake, records).version() == 3
     assert_matches_sql(history.read(), OCCURRENCE_HISTORY, awkward_dir)
+
+
+def test_a_late_snapshot_takes_its_place_in_the_log(spark, lake):
+    for week, ids in ((0, "a"), (2, "abc"), (1, "ab")):
+        cleaned = silver.refresh_snapshots(lake, raw(spark, *(raw_record(record_id, week) for record_id in ids)))
+    assert rows(cleaned.commit_log().drop("species_key")) == [
+        (WEEKS[0], 0, 1, 1, 0, False),
+        (WEEKS[1], 1, 2, 2, 1, False),
+        (WEEKS[2], 2, 3, 3, 2, True),
+    ]
+    assert [cleaned.read().count(), cleaned.read_as_of(WEEKS[1]).count()] == [3, 2]
+
+
+def test_a_history_extended_in_any_order_equals_one_built_at_once(spark, lake, awkward_dir):
+    records = inputs.raw_records(spark, awkward_dir)
+    for weeks in ([1, 4], [2], [5, 0, 3]):
+        history = silver.extend_history(lake, records.where(F.col("ingest_date").isin([WEEKS[n] for n in weeks])))
+    assert_matches_sql(history.read(), OCCURRENCE_HISTORY, awkward_dir)
