@@ -1,5 +1,7 @@
 """Keeping the warehouse table and the monthly mart current without rebuilding them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,15 @@ from shoalmark.operators.joins import join_null_safe
 from shoalmark.schemas import MART_KEY, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA, RECORD_KEY
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.scratch import materialize
+from shoalmark.sources.tables import read_if_present
+
+log = logging.getLogger(__name__)
 
 
 def merged_table(lake: Lake) -> KeyedTable:
     """The warehouse table that takes merges. Each row says which merge wrote it, and to what effect."""
     schema = f"{OCCURRENCES_SCHEMA}, merge_action string, merge_no int"
-    return KeyedTable(lake.spark, lake.path(MERGED), schema, RECORD_KEY)
+    return KeyedTable(lake.spark, lake.path(MERGED), schema, RECORD_KEY, partition_by=["species_key"])
 
 
 def mart_totals_table(lake: Lake) -> KeyedTable:
@@ -23,29 +28,58 @@ def mart_totals_table(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, lake.path(MART_TOTALS), merging.MART_TOTALS_SCHEMA, MART_KEY)
 
 
+def _unchanged_path(table: KeyedTable, merge_no: int) -> str:
+    return f"{table.path}/unchanged_keys/{merge_no}"
+
+
 def merge_records(table: KeyedTable, records: DataFrame, latest: str | None = None) -> None:
     """Clean the records and let each replace the table's whole row for its key. No key is deleted.
 
-    Of a key's records, those with the greatest value in column ``latest`` compete. The merge is one commit, so it can
-    be run again wherever it stopped.
+    Of a key's records, those with the greatest value in column ``latest`` compete. Rows are written only for inserts
+    and updates; of unchanged records just the keys are noted. The merge is one commit, so it can be run again wherever
+    it stopped.
     """
     incoming = deduplicate(valid_records(records), latest=latest).select(*OCCURRENCE_COLUMNS)
     merge_no = table.version() + 1
+    changes = incoming.withColumn("merge_action", F.lit("inserted"))
     if merge_no > 0:
         incoming = materialize(incoming)
-    table.upsert(merging.label_merge_actions(incoming, table.lookup(incoming)).withColumn("merge_no", F.lit(merge_no)))
+        labelled = materialize(merging.label_merge_actions(incoming, table.lookup(incoming)))
+        is_unchanged = F.col("merge_action") == "unchanged"
+        labelled.where(is_unchanged).select(*RECORD_KEY).write.parquet(_unchanged_path(table, merge_no), "overwrite")
+        changes = labelled.where(~is_unchanged)
+    table.upsert(changes.withColumn("merge_no", F.lit(merge_no)))
 
 
 def start_from(table: KeyedTable, occurrences: DataFrame) -> None:
     """Fill a table that has never been written. One that has stays as it is, as it may hold newer versions."""
     if table.version() < 0:
         merge_records(table, occurrences)
+    else:
+        log.warning("%s is filled already, so the occurrences are not read again", table.path)
 
 
 def read_merged(table: KeyedTable) -> DataFrame:
     """The table with what the last merge did to each row: inserted, updated, unchanged, or kept untouched."""
-    action = F.when(F.col("merge_no") == table.version(), F.col("merge_action")).otherwise("kept")
-    return table.read().select(*OCCURRENCE_COLUMNS, action.alias("merge_action"))
+    merge_no = table.version()
+    keys = read_if_present(table.spark, _unchanged_path(table, merge_no), "occurrence_id string, species_key string")
+    rows = table.read().join(keys.withColumn("unchanged", F.lit("unchanged")), RECORD_KEY, "left")
+    action = F.coalesce(F.when(F.col("merge_no") == merge_no, F.col("merge_action")), "unchanged", F.lit("kept"))
+    return rows.select(*OCCURRENCE_COLUMNS, action.alias("merge_action"))
+
+
+def adjusted_groups(mart: KeyedTable, changes: DataFrame, records: KeyedTable) -> DataFrame:
+    """The new totals of the groups that signed changes touch.
+
+    The records, which must hold the changes already, are read only for a group whose sums have lost their precision.
+    """
+    adjustments = materialize(merging.change_totals(changes))
+    adjusted = materialize(merging.adjust_totals(mart.lookup(adjustments), adjustments))
+    groups = adjusted.where(~F.col("is_inexact")).drop("is_inexact")
+    inexact = adjusted.where("is_inexact").select(*MART_KEY)
+    if inexact.isEmpty():
+        return groups
+    return groups.unionByName(join_null_safe(merging.mart_totals(records.read()), inexact, MART_KEY, "left_semi"))
 
 
 def update_mart(mart: KeyedTable, records: KeyedTable) -> None:
@@ -62,10 +96,5 @@ def update_mart(mart: KeyedTable, records: KeyedTable) -> None:
         return
 
     written = records.written_since(applied)
-    adjustments = materialize(merging.change_totals(merging.signed_changes(written, records.lookup(written, applied))))
-    adjusted = materialize(merging.adjust_totals(mart.lookup(adjustments), adjustments))
-    groups = adjusted.where(~F.col("is_inexact")).drop("is_inexact")
-    inexact = adjusted.where("is_inexact").select(*MART_KEY)
-    if not inexact.isEmpty():
-        groups = groups.unionByName(join_null_safe(merging.mart_totals(records.read()), inexact, MART_KEY, "left_semi"))
-    mart.upsert(groups, records_version=current)
+    changes = merging.signed_changes(merging.beside_stored(written, records.lookup(written, applied)))
+    mart.upsert(adjusted_groups(mart, changes, records), records_version=current)

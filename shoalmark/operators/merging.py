@@ -21,22 +21,25 @@ MART_TOTALS_SCHEMA = ", ".join(
 _CANCELLATION = 1e-6
 
 
-def _beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each incoming row its fields as ``new``, and those stored for its key, or null, as ``old``."""
     old = stored.select(*RECORD_KEY, F.struct(*VALUE_COLUMNS).alias("old"))
     return incoming.withColumn("new", F.struct(*VALUE_COLUMNS)).join(old, RECORD_KEY, "left")
 
 
 def label_merge_actions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each incoming row whether it is ``inserted``, ``updated`` or ``unchanged``. Keys must be unique."""
-    action = F.when(F.isnull("old"), "inserted").when(F.col("old") == F.col("new"), "unchanged").otherwise("updated")
-    return _beside_stored(incoming, stored).select(*incoming.columns, action.alias("merge_action"))
+    """Say whether each row is ``inserted``, ``updated`` or ``unchanged``; the last keep only their unique key."""
+    differs = ~F.col("old").eqNullSafe(F.col("new"))
+    action = F.when(F.isnull("old"), "inserted").when(differs, "updated").otherwise("unchanged")
+    if_changed = {name: F.when(differs, F.col(name)) for name in VALUE_COLUMNS}
+    compared = beside_stored(incoming, stored).withColumns(if_changed)
+    return compared.select(*incoming.columns, action.alias("merge_action"))
 
 
-def signed_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each incoming row that makes a difference: its fields with ``sign`` 1, and those it replaces with -1."""
+def signed_changes(compared: DataFrame) -> DataFrame:
+    """For each row whose ``new`` fields differ from its ``old``: the former with ``sign`` 1, the latter with -1."""
     entries = F.array(F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
-    different = _beside_stored(incoming, stored).where(~F.col("new").eqNullSafe(F.col("old")))
-    return different.select(F.inline(F.array_compact(entries)))
+    return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.inline(F.array_compact(entries)))
 
 
 def _contributions(records: DataFrame, sign: Column) -> DataFrame:

@@ -16,7 +16,8 @@ MAX_SEGMENTS = 8
 class KeyedTable(VersionedTable):
     """Each upsert adds a segment, and a key's rows are those in the newest segment that has the key.
 
-    Null is a key value like any other. Segments are merged when they grow many, so reads stay cheap.
+    Null is a key value like any other, except in ``partition_by``, which must be part of the key. Segments are merged
+    when they grow many, so reads stay cheap.
     """
 
     def __init__(
@@ -42,7 +43,7 @@ class KeyedTable(VersionedTable):
         return [*info["segments"], info["written"]] if "written" in info else []
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The table's rows for the keys in ``wanted``. If those are few, the table is scanned but not shuffled."""
+        """The rows for the keys in ``wanted``. Only their partitions are scanned, and for few keys not shuffled."""
         return self._newest(self._segments(version), wanted)
 
     def written_since(self, version: int) -> DataFrame:
@@ -54,7 +55,7 @@ class KeyedTable(VersionedTable):
         """Replace all rows of the given keys, in one commit. ``notes`` stay in ``commit_info`` until noted again."""
         parent = self.commit_info()
         written = self._write_segment(rows)
-        segments = [*parent.get("segments", []), written]
+        segments = parent.get("segments", []) + ([written] if self._folder.size(written) else [])
         if len(segments) > self._max_segments:
             segments = self._compact(segments)
         self._commit(parent, segments=segments, written=written, **notes)
@@ -89,6 +90,9 @@ class KeyedTable(VersionedTable):
         parts = [self._read_segment(name).withColumn("_segment", F.lit(place)) for place, name in enumerate(segments)]
         rows = reduce(DataFrame.unionByName, parts)
         if wanted is not None:
+            folders = wanted.select(*self._partition_by).distinct().collect() if self._partition_by else []
+            for name in self._partition_by:
+                rows = rows.where(F.col(name).isin(list({folder[name] for folder in folders})))
             rows = join_null_safe(rows, wanted.select(*self.key), self.key, "left_semi")
         if len(segments) > 1:
             newest = F.max("_segment").over(Window.partitionBy(*self.key))

@@ -48,10 +48,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream that picks up files as they are added."""
+    """Read an input table as a stream that picks up files as they are added.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, by default of about a gigabyte per core.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", 1024 * _MEGABYTE * spark.sparkContext.defaultParallelism)
     # A stream refuses the plain path of a single file, but takes a glob that matches it.
     return _share_out_documents(reader.parquet(f"{data_dir}/{{{name}}}.parquet"), data_dir, name)
 

@@ -10,6 +10,14 @@ from shoalmark.lake import STREAMS, Lake
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.scratch import scratch_scope
 
+# State on disk, with only each batch's changes uploaded: for state that outgrows the executors' memory.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Stream(ABC):
     """A streaming job. Its checkpoint and its tables lie together under ``streams/<name>`` and belong together."""
@@ -38,6 +46,25 @@ class Stream(ABC):
         return self.read()
 
 
+class LargeStateStream(Stream):
+    """A stream with state for every record that it has ever seen."""
+
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with the state on disk, unless the session says otherwise.
+
+        A query copies the session's settings when it starts; afterwards they are put back.
+        """
+        conf = source.sparkSession.conf
+        unset = [name for name in _LARGE_STATE if conf.get(name, None) is None]
+        try:
+            for name in unset:
+                conf.set(name, _LARGE_STATE[name])
+            return super().start(source, interval)
+        finally:
+            for name in unset:
+                conf.unset(name)
+
+
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A sink that hands every batch to ``apply``, and keeps none of the scratch data that this makes."""
 

@@ -3,71 +3,100 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from shoalmark.jobs.incremental import mart_totals_table, update_mart
+from shoalmark.functions.columns import smallest_row
+from shoalmark.jobs.incremental import adjusted_groups, mart_totals_table
 from shoalmark.lake import Lake
-from shoalmark.operators.cleaning import deduplicate, is_valid, standardize, valid_records
-from shoalmark.operators.merging import mart_from_totals
-from shoalmark.schemas import OCCURRENCES_SCHEMA, RECORD_KEY
+from shoalmark.operators import merging
+from shoalmark.operators.cleaning import is_valid, standardize, valid_records
+from shoalmark.schemas import OCCURRENCES_SCHEMA, RECORD_KEY, VALUE_COLUMNS
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.scratch import materialize
 from shoalmark.sources.tables import read_if_present
-from shoalmark.streaming.base import Stream, each_batch, has_batch
+from shoalmark.streaming.base import LargeStateStream, each_batch, has_batch
 
-# State on disk, with only each batch's changes uploaded: for state that outgrows the executors' memory.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+class SilverUpsert(LargeStateStream):
+    """Keeps each record's most recently fetched version. An older one that arrives late never replaces it.
 
-class SilverUpsert(Stream):
-    """Keeps each record's most recently fetched version. An older one that arrives late never replaces it."""
+    The state store knows each key's latest version and lets only newer ones through, so the table is never searched.
+    """
 
     name = "silver_upsert"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
+        self.records = self._table("records")
+
+    def _table(self, name: str) -> KeyedTable:
         schema = f"{OCCURRENCES_SCHEMA}, fetched_at timestamp"
-        self.records = KeyedTable(lake.spark, self.home.path("records"), schema, RECORD_KEY)
+        return KeyedTable(self.home.spark, self.home.path(name), schema, RECORD_KEY, partition_by=["species_key"])
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return each_batch(source, self.apply_batch)
+    def _more_state(self) -> list[Column]:
+        return []
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Let the batch's rows compete with the stored rows of their keys."""
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        arrival = {"age": -F.unix_micros("fetched_at"), "batch_time": F.current_timestamp()}
+        latest = smallest_row(["age", *VALUE_COLUMNS, "fetched_at", "batch_time"]).alias("latest")
+        keys = valid_records(standardize(source)).withColumns(arrival).groupBy(*RECORD_KEY)
+        states = keys.agg(latest, F.max("batch_time").alias("now"), *self._more_state())
+        winners = states.where(F.col("latest.batch_time") == F.col("now"))
+        fields = {name: F.col("latest")[name] for name in [*VALUE_COLUMNS, "fetched_at"]}
+        return each_batch(winners.withColumns(fields).drop("latest"), self.apply_batch).outputMode("update")
+
+    def apply_batch(self, winners: DataFrame, batch_id: int) -> None:
+        """Write the rows that are now the latest of their keys. A replayed batch only brings the state up to date."""
         if has_batch(self.records, batch_id):
-            return
-        winners = deduplicate(valid_records(standardize(batch)), latest="fetched_at").select(*self.records.schema.names)
-        if self.records.version() >= 0:
-            arrived = materialize(winners, self.home.spark)
-            winners = deduplicate(arrived.unionByName(self.records.lookup(arrived)), latest="fetched_at")
-        self.records.upsert(winners, batch_id=batch_id)
+            winners.write.format("noop").mode("append").save()
+        else:
+            self.records.upsert(winners.select(*self.records.schema.names), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.records.read()
 
 
 class MonthlyMart(SilverUpsert):
-    """Keeps the monthly mart of the current record versions, taking back what a correction replaces."""
+    """Keeps the monthly mart of the current record versions, taking back what a correction replaces.
+
+    What a row replaces is found without reading the records: it is the key's first version, which the state store also
+    holds, unless the key is in the small table of those that have been corrected since.
+    """
 
     name = "monthly_mart"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.mart = mart_totals_table(self.home)
+        self._corrected = self._table("corrected")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch, then let the mart catch up. A replay after a failure in between does only the latter."""
-        super().apply_batch(batch, batch_id)
-        update_mart(self.mart, self.records)
+    def _more_state(self) -> list[Column]:
+        return [smallest_row(["batch_time", "age", *VALUE_COLUMNS]).alias("first")]
+
+    def apply_batch(self, winners: DataFrame, batch_id: int) -> None:
+        """Commit records, mart and corrections in this order. A replay skips those that are done."""
+        winners = materialize(winners, self.home.spark)
+        super().apply_batch(winners, batch_id)
+        if self.mart.version() < 0:
+            self.mart.upsert(merging.mart_totals(winners), batch_id=batch_id)
+            return
+
+        first = F.col("first")
+        first_fields = F.struct(*(first[name].alias(name) for name in VALUE_COLUMNS))
+        uncorrected = F.when(first.batch_time < F.col("now"), first_fields)
+        compared = merging.beside_stored(winners, self._corrected.lookup(winners))
+        changed = materialize(compared.withColumn("old", F.coalesce("old", uncorrected)).where("NOT old <=> new"))
+        if not has_batch(self.mart, batch_id):
+            groups = adjusted_groups(self.mart, merging.signed_changes(changed), self.records)
+            self.mart.upsert(groups, batch_id=batch_id)
+        if not has_batch(self._corrected, batch_id):
+            corrections = changed.where(F.isnotnull("old")).select(*self._corrected.schema.names)
+            self._corrected.upsert(corrections, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return mart_from_totals(self.mart.read())
+        return merging.mart_from_totals(self.mart.read())
 
 
 def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +105,7 @@ def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-class NewOccurrences(Stream):
+class NewOccurrences(LargeStateStream):
     """Appends each species and id to a feed when it first arrives, and never again."""
 
     name = "new_occurrences"
@@ -87,20 +116,5 @@ class NewOccurrences(Stream):
         first_seen = keys.mapInArrow(_drop_nearby_repeats, self._SCHEMA).dropDuplicates()
         return first_seen.writeStream.format("parquet").option("path", self.home.path("feed"))
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Every id ever seen is state, so keep it on disk unless the session says otherwise.
-
-        A query copies the session's settings when it starts; afterwards they are put back.
-        """
-        conf = source.sparkSession.conf
-        unset = [name for name in _LARGE_STATE if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _LARGE_STATE[name])
-            return super().start(source, interval)
-        finally:
-            for name in unset:
-                conf.unset(name)
-
     def read(self) -> DataFrame:
         return read_if_present(self.home.spark, self.home.path("feed"), self._SCHEMA)

@@ -120,3 +120,11 @@ def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, lake, tmp_pat
     before = dict(spark.conf.getAll)
     assert NewOccurrences(lake).catch_up(Feed(spark, tmp_path, "bronze_records").source).count() == 0
     assert spark.conf.getAll == before
+
+
+def test_a_batch_never_reads_the_stored_records(spark, lake, tmp_path, monkeypatch):
+    mart, feed = MonthlyMart(lake), Feed(spark, tmp_path, "bronze_records")
+    monkeypatch.setattr(mart.records, "_read_segment", lambda segment: pytest.fail("the records were read"))
+    for week, month in enumerate([1, 2, 1, 3]):
+        feed.add([raw_record("moving", week, eventdate=f"2020-{month}-1"), raw_record("still", week)])
+    assert rows(mart.catch_up(feed.source), "month", "sighting_count") == [(1, 1), (3, 1)]
