@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -15,15 +16,14 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the ``scratch_scope``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in one process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shoalmark-"))
-        shared = context.getCheckpointDir()
+        shared = tempfile.gettempdir()
     folder = TemporaryFolder(spark, shared, f"shoalmark-{purpose}")
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
