@@ -53,24 +53,25 @@ def _taxa(lake: Lake, args: Arguments) -> DataFrame:
     return read_table(lake.spark, args.input, "taxa") if args.input else taxa_table(lake.spark)
 
 
-def _fetcher(lake: Lake, args: Arguments, max_records: int = MAX_RECORDS) -> Fetcher:
+def _fetcher(lake: Lake, args: Arguments) -> Fetcher:
     if args.service_url:
-        return ServiceFetcher(args.service_url, datetime.datetime.now(datetime.UTC).date(), max_records=max_records)
+        return ServiceFetcher(args.service_url, args.run_day or datetime.datetime.now(datetime.UTC).date())
     if not args.input:
         raise SystemExit("Give --service-url, or --input with a table of stored pages")
-    return StoredPages(read_table(lake.spark, args.input, "api_pages"))
+    return StoredPages(read_table(lake.spark, args.input, "api_pages"), args.run_day)
 
 
 def _refresh(args: Arguments) -> None:
-    """Run, or resume, the whole weekly refresh."""
-    lake = _lake(args)
-    weekly.WeeklyRun(lake, _fetcher(lake, args), _taxa(lake, args), checked_run_id(args.run_id)).advance(args.until)
+    """Run, or resume, the whole weekly refresh; exit with status 1 if a fetch or a data check fails."""
+    lake, run_id, strict = _lake(args), checked_run_id(args.run_id), not args.tolerate_failed_fetches
+    run = weekly.WeeklyRun(lake, _fetcher(lake, args), _taxa(lake, args), run_id, args.max_records, strict)
+    run.advance(args.until)
 
 
 def _land(args: Arguments) -> None:
     """Fetch the listed taxa and land their raw records."""
     lake = _lake(args)
-    bronze.ingest(lake, _fetcher(lake, args, args.max_records), _taxa(lake, args), args.max_records)
+    bronze.ingest(lake, _fetcher(lake, args), _taxa(lake, args), args.max_records)
 
 
 def _clean(args: Arguments) -> None:
@@ -108,8 +109,10 @@ def _score(args: Arguments) -> None:
 
 def _report(args: Arguments) -> None:
     """Print the anomaly report of the last scoring run."""
-    for row in scoring.emit_report(_lake(args)).select("report_line").orderBy("report_line").toLocalIterator():
-        print(row.report_line)
+    lake = _lake(args)
+    scoring.emit_report(lake)
+    for row in scoring.read_report(lake).orderBy("place").toLocalIterator():
+        print(row.line)
 
 
 def _dashboard(args: Arguments) -> None:
@@ -152,10 +155,14 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--table", default=WAREHOUSE_TABLE, help="catalog name of the warehouse table")
     taxa.add_argument("--input", help="folder of input tables; without it, the four sea turtles are the taxa")
     service.add_argument("--service-url", help="the paged record service; without it, stored pages are replayed")
+    service.add_argument("--run-day", type=datetime.date.fromisoformat, help="by default today, or all stored days")
+    service.add_argument("--max-records", type=int, default=MAX_RECORDS, help="the cap on the records of one fetch")
     run_id.add_argument("--run-id", help="name of the run; that of an interrupted run resumes it")
 
-    command(_refresh, lake, taxa, service, run_id).add_argument("--until", choices=weekly.STAGES, default="report")
-    command(_land, lake, taxa, service).add_argument("--max-records", type=int, default=MAX_RECORDS)
+    refresh = command(_refresh, lake, taxa, service, run_id)
+    refresh.add_argument("--until", choices=weekly.STAGES, default="report")
+    refresh.add_argument("--tolerate-failed-fetches", action="store_true", help="go on with the fetches that succeed")
+    command(_land, lake, taxa, service)
     clean = command(_clean, lake, taxa)
     clean.add_argument("--chunks", help="clean the JSON array files under this folder instead of the landed records")
     clean.add_argument("--strict", action="store_true", help="fail on a broken chunk file")
@@ -185,7 +192,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shoalmark").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (warehouse.QualityGateFailed, silver.BrokenFiles) as refusal:
+    except (warehouse.QualityGateFailed, silver.BrokenFiles, bronze.FetchFailed) as refusal:
         log.error("%s: %s", type(refusal).__name__, refusal)
         return 1
     return 0

@@ -11,6 +11,7 @@ DAYS_PER_YEAR = 365.25
 
 _YEAR = r"(?!0000)\d{4}"
 _DAY = rf"{_YEAR}-\d\d?-\d\d?"
+PLAIN_DAY = rf"\A *{_DAY} *\z"
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -19,7 +20,7 @@ def parse_day(text: ColumnOrName) -> Column:
     Timestamps, ranges and partial dates are not days. The pattern keeps them from the cast, which accepts some.
     """
     text = as_column(text)
-    return F.when(text.rlike(rf"\A *{_DAY} *\z"), text.try_cast("date"))
+    return F.when(text.rlike(PLAIN_DAY), text.try_cast("date"))
 
 
 def event_period(text: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Jobs on raw data: landing fetched records, and compacting and screening chunk files."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +13,61 @@ from shoalmark.schemas import SNAPSHOT_KEY
 from shoalmark.sources.fetchers import Fetcher
 from shoalmark.sources.landing import read_landed, write_landed
 from shoalmark.sources.scratch import materialize
-from shoalmark.sources.tables import append_new, read_if_present, replace_partitions
+from shoalmark.sources.tables import append_new, read_if_present, replace_partitions, restore_species_key
 
 log = logging.getLogger(__name__)
 
+_AUDIT_SCHEMA = (
+    "fetch_id bigint, species_key string, run_date date, n_requests bigint, n_pages bigint, n_records bigint, "
+    "outcome string"
+)
+_INCOMPLETE = {
+    "failed": "failed and landed nothing",
+    "capped": "were capped at {:,} records and may have more",
+    "unfinished": "were unfinished: their pages ran out before the end of the listing",
+}
 
-def ingest(lake: Lake, fetcher: Fetcher, taxa: DataFrame, max_records: int = paging.MAX_RECORDS) -> DataFrame:
+
+class FetchFailed(RuntimeError):
+    """A strict run had a fetch that the service did not answer properly."""
+
+
+def ingest(
+    lake: Lake, fetcher: Fetcher, taxa: DataFrame, max_records: int = paging.MAX_RECORDS, strict: bool = False
+) -> DataFrame:
     """Fetch every listed taxon and land the untouched records by species and run day. Returns the fetch audit.
 
-    A species and day that gets records is replaced as a whole. One that gets none is left alone, so that an outage
-    cannot wipe an earlier, good landing.
+    Each species and day is replaced as a whole, also by no records. Only if all its fetches failed is it left alone,
+    so that an outage cannot wipe a good landing. A strict run with any failed fetch stores its audit, lands nothing and
+    raises ``FetchFailed``.
     """
-    pages = fetcher(taxa)
-    walk = paging.walk_fetches(pages, taxa, max_records)
-    write_landed(paging.fetched_records(pages, walk).withColumnRenamed("run_date", "ingest_date"), lake.path(BRONZE))
+    answers = materialize(paging.split_answers(fetcher(taxa, max_records), taxa).drop("response_body"))
+    walk = paging.walk_fetches(answers, max_records)
     audit = paging.audit_fetches(walk)
-    replace_partitions(audit, lake.path(FETCH_AUDIT), ["run_date"])
-    if n_failed := walk.where(F.col("outcome") == "failed").count():
-        log.warning("%d fetches failed and landed nothing; see %s", n_failed, lake.path(FETCH_AUDIT))
+    replace_partitions(audit, lake.path(FETCH_AUDIT), ["run_date", "species_key"])
+
+    endings = audit.groupBy("species_key", "run_date", "outcome").agg(F.count("*"), F.sum("n_records")).collect()
+    n_fetches, n_records = Counter(), Counter()
+    for species, day, outcome, fetches, records in endings:
+        n_fetches[outcome] += fetches
+        if outcome != "failed":
+            n_records[species, day] += records
+    for outcome, meaning in _INCOMPLETE.items():
+        if count := n_fetches[outcome]:
+            log.warning("%d fetches %s; see %s", count, meaning.format(max_records), lake.path(FETCH_AUDIT))
+    if strict and n_fetches["failed"]:
+        raise FetchFailed(f"{n_fetches['failed']} of {n_fetches.total()} fetches failed")
+
+    records = paging.fetched_records(answers, walk).withColumnRenamed("run_date", "ingest_date")
+    write_landed(records, lake.path(BRONZE), emptied=[snapshot for snapshot, n in n_records.items() if not n])
     return audit
 
 
+def read_audit(lake: Lake) -> DataFrame:
+    """The stored audit of every fetch, those of failed runs included."""
+    return restore_species_key(read_if_present(lake.spark, lake.path(FETCH_AUDIT), _AUDIT_SCHEMA))
+
+
 def list_broken_files(lake: Lake, parsed: DataFrame) -> None:
     """Add the broken ones among parsed files to the lake's list, unless they are on it."""
     append_new(chunks.broken_files_in(parsed), lake.path(BROKEN_FILES), ["file_path"])
@@ -44,8 +79,10 @@ def compact(lake: Lake, files: DataFrame, taxa: DataFrame) -> DataFrame:
     The records are counted from what was written, so the counts can be held against the source.
     """
     lines = materialize(chunks.split_files(chunks.listed_files(files, taxa)))
+    emptied = lines.groupBy(*SNAPSHOT_KEY).agg(F.count("record_no").alias("n")).where("n = 0").drop("n").collect()
     # Rebalancing merges small days into one task and splits a large day over several.
-    write_landed(chunks.records_in(lines).hint("rebalance", *SNAPSHOT_KEY), lake.path(COMPACTED), records_per_file=0)
+    records = chunks.records_in(lines).hint("rebalance", *SNAPSHOT_KEY)
+    write_landed(records, lake.path(COMPACTED), emptied, records_per_file=0)
     list_broken_files(lake, lines)
 
     one_row_per_file = lines.where(F.coalesce("record_no", F.lit(1)) == 1)

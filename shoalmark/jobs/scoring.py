@@ -20,6 +20,8 @@ from shoalmark.sources.tables import append_new, read_if_present
 log = logging.getLogger(__name__)
 
 MODEL = "STL"
+HEADING = "Anomaly report"
+TOTAL_LINE = "Total anomalies detected: %d"
 SWEEP_THRESHOLDS = (1.5, 2.0, 2.5, 3.0)
 
 _HISTORY_SCHEMA = (
@@ -59,14 +61,27 @@ def score_mart(
 
 
 def emit_report(lake: Lake) -> DataFrame:
-    """Write the anomaly report on the saved summary as text, and return its rows. No summary, no rows."""
+    """Write the report on the saved summary as text: a heading, a line per series, and the total. Returns its rows.
+
+    Without a summary there are no rows, and the total is 0.
+    """
     report = anomalies.report_lines(read_summary(lake.spark, lake.path(SUMMARY)))
-    report.select("report_line").write.mode("overwrite").text(lake.path(REPORT))
-    n_series, n_anomalies = report.agg(F.count("*"), F.sum("anomaly_count")).first()
-    log.info("%d anomalies in %d series; see %s", n_anomalies or 0, n_series, lake.path(REPORT))
+    total = F.format_string(TOTAL_LINE, F.coalesce(F.sum("anomaly_count"), F.lit(0)))
+    ends = report.agg(F.create_map(F.lit(0), F.lit(HEADING), F.lit(2), total).alias("ends"))
+    lines = ends.select(F.explode("ends").alias("section", "line")).union(report.select(F.lit(1), "report_line"))
+    lines.orderBy("section", "line").select("line").write.mode("overwrite").text(lake.path(REPORT))
+    log.info("The anomaly report is in %s", lake.path(REPORT))
     return report
 
 
+def read_report(lake: Lake) -> DataFrame:
+    """The lines of the latest report, each with a ``place`` to order them by."""
+    files = read_if_present(lake.spark, lake.path(REPORT), "value string", "text", wholetext=True)
+    numbered = F.posexplode(F.split("value", "\n")).alias("number", "line")
+    lines = files.withColumn("file", F.input_file_name()).select("file", numbered)
+    return lines.where(F.col("line") != "").select(F.struct("file", "number").alias("place"), "line")
+
+
 def sweep_thresholds(
     lake: Lake, mart: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS, run_id: str | None = None
 ) -> DataFrame:

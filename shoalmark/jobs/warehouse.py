@@ -1,33 +1,31 @@
 """Jobs on the warehouse table: loading it, publishing its models, checking them, and repairing it."""
 
+import datetime
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoalmark.lake import CHECKS, MART, REPAIRED, WAREHOUSE, Lake
+from shoalmark.jobs.views import ModelViews, publish_views
+from shoalmark.lake import CHECKS, LOAD_FIGURES, MART, REPAIRED, WAREHOUSE, WAREHOUSE_TABLE, Lake
 from shoalmark.operators.cleaning import collapse_copies
-from shoalmark.operators.models import STAGING_COLUMNS, to_facts, to_monthly_mart, to_staging
+from shoalmark.operators.models import facts_of
 from shoalmark.operators.quality import check_models
-from shoalmark.schemas import MART_KEY, MART_SCHEMA, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA
-from shoalmark.sources.tables import read_by_species, write_by_species
+from shoalmark.schemas import MART_SCHEMA, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA
+from shoalmark.sources.species_table import SpeciesTable
+from shoalmark.sources.tables import read_by_species, read_if_present, replace_partitions, write_by_species
 
 SOURCE_VIEW = "occurrences"
 
+_LOAD_FIGURES_SCHEMA = "load_date date, model string, n_rows bigint, n_names bigint, n_dated bigint"
+
 
 class QualityGateFailed(RuntimeError):
     """A data check found offending rows."""
 
 
-class Models(NamedTuple):
-    """The published views."""
-
-    staging: DataFrame
-    facts: DataFrame
-    mart: DataFrame
-
-
 def load_warehouse(lake: Lake, cleaned: DataFrame, species: Sequence[str]) -> DataFrame:
     """Replace the lake's named table by the cleaned rows of the given species, all as they are. Returns the table."""
     rows = cleaned.where(F.col("species_key").isin(list(species))).select(*OCCURRENCE_COLUMNS)
@@ -49,31 +47,68 @@ def describe_load(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
     return listed.withColumn("total_rows", occurrences.agg(F.count("*")).scalar())
 
 
-def _publish(rows: DataFrame, view: str) -> DataFrame:
-    rows.createOrReplaceTempView(view)
-    return rows.sparkSession.table(view)
+def model_views(lake: Lake) -> ModelViews:
+    """The catalog names of a lake's views. They lie in its table's database, and carry an unusual table's name."""
+    database, dot, table = lake.table.rpartition(".")
+    prefix = database + dot + ("" if table == WAREHOUSE_TABLE else f"{table}_")
+    return ModelViews(*(prefix + name for name in ModelViews()))
 
 
-def publish_models(spark: SparkSession, source: str) -> Models:
-    """Define the views ``staging_occurrences``, ``sighting_facts`` and ``monthly_basin_mart`` over a named table.
+def publish_models(lake: Lake) -> ModelViews:
+    """Publish staging, fact and mart as catalog views over the lake's table. They follow every later load.
 
-    Each reads the one before, and replaces any earlier view of its name.
+    A catalog that does not know the loaded table, as a new in-memory one does not, is first told where it lies.
     """
-    staging = _publish(to_staging(spark.table(source)).select(*STAGING_COLUMNS), "staging_occurrences")
-    facts = _publish(to_facts(staging), "sighting_facts")
-    mart = _publish(to_monthly_mart(facts).orderBy(*MART_KEY), "monthly_basin_mart")
-    return Models(staging, facts, mart)
+    location = lake.folder(WAREHOUSE).uri()
+    if lake.spark.catalog.tableExists(lake.table):
+        lake.spark.sql(f"ALTER TABLE {lake.table} SET LOCATION {{location}}", location=location)
+    else:
+        lake.spark.catalog.createTable(lake.table, location, "parquet", StructType.fromDDL(OCCURRENCES_SCHEMA))
+    publish_views(lake.spark, lake.table, model_views(lake))
+    return model_views(lake)
+
+
+def publish_models_of(occurrences: DataFrame) -> DataFrame:
+    """For this session only, publish the rows as ``occurrences`` and the models over them. Returns the mart."""
+    occurrences.createOrReplaceTempView(SOURCE_VIEW)
+    publish_views(occurrences.sparkSession, SOURCE_VIEW, temporary=True)
+    return occurrences.sparkSession.table(ModelViews().mart)
 
 
-def publish_models_of(occurrences: DataFrame) -> Models:
-    """Publish the rows as the view ``occurrences``, and the models over it."""
-    _publish(occurrences, SOURCE_VIEW)
-    return publish_models(occurrences.sparkSession, SOURCE_VIEW)
+def describe_models(spark: SparkSession, views: ModelViews) -> DataFrame:
+    """A row per view: its rows, its distinct names, and the dated records that it stands for."""
+
+    def figures(model: str, view: str) -> DataFrame:
+        n_dated = F.coalesce(F.sum("sighting_count"), F.lit(0)) if model == "mart" else F.count("year")
+        return spark.table(view).agg(
+            F.lit(model).alias("model"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("scientific_name").alias("n_names"),
+            n_dated.alias("n_dated"),
+        )
+
+    return reduce(DataFrame.unionByName, map(figures, views._fields, views))
+
+
+def replay_loads(lake: Lake, cleaned: SpeciesTable) -> DataFrame:
+    """Load the cleaned table as it stood on each of its days, publishing the views after the first load only.
+
+    Returns what the views showed to a new session after each load.
+    """
+    snapshots = cleaned.snapshots()
+    days = sorted({datetime.date.fromisoformat(entry["ingest_date"]) for own in snapshots.values() for entry in own})
+    for day in days:
+        load_warehouse(lake, cleaned.read_as_of(day), list(snapshots))
+        if day == days[0]:
+            publish_models(lake)
+        shown = describe_models(lake.spark.newSession(), model_views(lake))
+        replace_partitions(shown.withColumn("load_date", F.lit(day)), lake.path(LOAD_FIGURES), ["load_date"])
+    return read_if_present(lake.spark, lake.path(LOAD_FIGURES), _LOAD_FIGURES_SCHEMA)
 
 
 def build_mart(lake: Lake) -> DataFrame:
     """Publish the models over the loaded rows, and store the mart."""
-    return lake.store(publish_models_of(read_warehouse(lake)).mart, MART)
+    return lake.store(lake.spark.table(publish_models(lake).mart), MART)
 
 
 def read_mart(lake: Lake) -> DataFrame:
@@ -95,7 +130,7 @@ def enforce_quality(lake: Lake, facts: DataFrame, mart: DataFrame) -> DataFrame:
 
 def check_warehouse(lake: Lake) -> DataFrame:
     """Enforce quality on the facts of the loaded rows and on the stored mart."""
-    return enforce_quality(lake, publish_models_of(read_warehouse(lake)).facts, read_mart(lake))
+    return enforce_quality(lake, facts_of(read_warehouse(lake)), read_mart(lake))
 
 
 def repair_warehouse(lake: Lake, occurrences: DataFrame) -> DataFrame:

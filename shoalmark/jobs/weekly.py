@@ -4,35 +4,47 @@ Each stage reads only what the one before stored, and leaves a mark once its out
 again under the same id goes on after its last mark, so half-written output is replaced and never read.
 """
 
+import datetime
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoalmark.jobs import bronze, scoring, silver, warehouse
-from shoalmark.lake import PROGRESS, WAREHOUSE_TABLE, Lake
+from shoalmark.lake import PROGRESS, SCORING_LOG, WAREHOUSE_TABLE, Lake
+from shoalmark.operators.paging import MAX_RECORDS
 from shoalmark.sources.fetchers import Fetcher, StoredPages
 from shoalmark.sources.run_log import checked_run_id
-from shoalmark.sources.tables import read_table
+from shoalmark.sources.scratch import materialize, scratch_scope
+from shoalmark.sources.tables import empty_table, read_table
 from shoalmark.sources.taxa import species_keys
 
 log = logging.getLogger(__name__)
 
 STAGES = ("land", "clean", "load", "model", "check", "score", "report")
 
+_SCHEDULE_SCHEMA = (
+    "run_date date, outcome string, n_fetches bigint, n_failed bigint, total_rows bigint, n_sightings bigint, "
+    "n_run_records bigint, report_total string"
+)
+
 
 @dataclass(frozen=True)
 class WeeklyRun:
-    """One run of the weekly refresh, with a method per stage."""
+    """One run of the weekly refresh, with a method per stage. A strict one fails if any fetch does."""
 
     lake: Lake
     fetcher: Fetcher
     taxa: DataFrame
     run_id: str
+    max_records: int = MAX_RECORDS
+    strict: bool = False
 
     def land(self) -> None:
-        bronze.ingest(self.lake, self.fetcher, self.taxa)
+        bronze.ingest(self.lake, self.fetcher, self.taxa, self.max_records, self.strict)
 
     def clean(self) -> None:
         silver.clean_landed(self.lake, species_keys(self.taxa))
@@ -56,8 +68,13 @@ class WeeklyRun:
         """Run the unfinished stages up to and including ``until``. Returns the names of those that ran."""
         marks = self.lake.folder(PROGRESS, checked_run_id(self.run_id))
         unfinished = [stage for stage in STAGES[: STAGES.index(until) + 1] if not marks.exists(f"{stage}.done")]
+        # The catalog may be younger than the run that is resumed.
+        catalog, views = self.lake.spark.catalog, warehouse.model_views(self.lake)
+        if marks.exists("model.done") and not catalog.tableExists(views.mart):
+            warehouse.publish_models(self.lake)
         for stage in unfinished:
-            _with_one_retry(getattr(self, stage))
+            with scratch_scope():
+                _with_one_retry(getattr(self, stage))
             marks.publish_text(f"{stage}.done", "")
             log.info("Run %s finished stage %s", self.run_id, stage)
         return unfinished
@@ -66,7 +83,7 @@ class WeeklyRun:
 def _with_one_retry(stage: Callable[[], None]) -> None:
     try:
         stage()
-    except warehouse.QualityGateFailed:
+    except (warehouse.QualityGateFailed, bronze.FetchFailed):
         raise
     except Exception:
         log.exception("A stage failed; trying it once more")
@@ -81,12 +98,57 @@ def run_weekly_refresh(
     fetcher: Fetcher | None = None,
     until: str = STAGES[-1],
     table: str = WAREHOUSE_TABLE,
+    max_records: int = MAX_RECORDS,
+    strict: bool = False,
 ) -> list[str]:
     """Refresh the lake at ``output_dir`` for the taxa in ``input_dir``. Returns the stages that ran.
 
     Pages come from the fetcher, by default from ``api_pages`` in ``input_dir``. Pass the id of an interrupted run to
-    resume it. A failed data check raises ``QualityGateFailed`` before anything is scored.
+    resume it. A failed data check raises ``QualityGateFailed`` before anything is scored. In a strict run, a failed
+    fetch raises ``FetchFailed`` before anything is landed or marked as finished.
     """
     fetcher = fetcher or StoredPages(read_table(spark, input_dir, "api_pages"))
     taxa = read_table(spark, input_dir, "taxa")
-    return WeeklyRun(Lake(spark, output_dir, table), fetcher, taxa, checked_run_id(run_id)).advance(until)
+    run = WeeklyRun(Lake(spark, output_dir, table), fetcher, taxa, checked_run_id(run_id), max_records, strict)
+    return run.advance(until)
+
+
+def run_for_day(lake: Lake, input_dir: str, run_day: datetime.date, tolerate_failures: bool = False) -> list[str]:
+    """Run, or resume, the refresh of one day from its stored pages. A failed fetch fails it, unless tolerated."""
+    fetcher = StoredPages(read_table(lake.spark, input_dir, "api_pages"), run_day)
+    options = {"table": lake.table, "strict": not tolerate_failures}
+    return run_weekly_refresh(lake.spark, input_dir, lake.root, run_day.isoformat(), fetcher, **options)
+
+
+def _describe_run(lake: Lake, run_day: datetime.date, outcome: str) -> DataFrame:
+    """One row, from storage: the day's fetches, and the mart, run log and report as they stand."""
+    audit, mart = bronze.read_audit(lake).where(F.col("run_date") == run_day), warehouse.read_mart(lake)
+    figures = [
+        audit.agg(F.count("*")),
+        audit.agg(F.count_if(F.col("outcome") == "failed")),
+        mart.agg(F.count("*")),
+        mart.agg(F.coalesce(F.sum("sighting_count"), F.lit(0))),
+        lake.read(SCORING_LOG).agg(F.count("*")),
+        scoring.read_report(lake).agg(F.max_by("line", "place")),
+    ]
+    row = lake.spark.range(1).select(F.lit(run_day), F.lit(outcome), *(figure.scalar() for figure in figures))
+    return row.toDF(*StructType.fromDDL(_SCHEDULE_SCHEMA).names)
+
+
+def replay_schedule(lake: Lake, input_dir: str) -> DataFrame:
+    """Run the refresh for each day of the stored pages in turn, and describe the lake after each.
+
+    The first run tolerates failed fetches, as there is nothing yet to protect. In a later one they leave the last good
+    results in place, and the schedule goes on.
+    """
+    days = read_table(lake.spark, input_dir, "api_pages").select("run_date").distinct().collect()
+    runs = empty_table(lake.spark, StructType.fromDDL(_SCHEDULE_SCHEMA))
+    for number, (day,) in enumerate(sorted(days)):
+        try:
+            run_for_day(lake, input_dir, day, tolerate_failures=number == 0)
+            outcome = "finished"
+        except bronze.FetchFailed as failure:
+            log.error("The run of %s failed: %s", day, failure)
+            outcome = "failed"
+        runs = runs.unionByName(materialize(_describe_run(lake, day, outcome)))
+    return runs

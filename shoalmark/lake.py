@@ -19,6 +19,7 @@ SILVER = "silver/current"
 HISTORY = "silver/history"
 SPECIES_FOLDERS = "warehouse/species"
 WAREHOUSE = "warehouse/occurrences"
+LOAD_FIGURES = "warehouse/load_figures"
 REPAIRED = "warehouse/repaired"
 MERGED = "warehouse/merged"
 MART = "marts/monthly_basin"
@@ -30,6 +31,7 @@ REPORT = "scoring/report"
 SCORING_RUNS = "scoring/runs"
 SCORING_LOG = "scoring/run_log"
 SCORING_HISTORY = "scoring/history"
+ALERTS = "scoring/alerts"
 FEEDS = "dashboard"
 MODELS = "models"
 STREAMS = "streams"

@@ -2,12 +2,13 @@
 
 A fetch walks one listing of one taxon by rising offset. It stops after a short page, or once the record cap is
 reached; pages are never cut. Reaching a bad page fails the whole fetch. The walk is worked out on a few numbers per
-request, so response bodies are only touched again for the pages that are taken.
+request, and each response body is parsed once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalmark.functions.columns import computed_once
 from shoalmark.functions.json_records import page_length, page_records, record_id
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.ranking import running_totals
@@ -29,17 +30,29 @@ def records_on_page() -> Column:
     return F.when(F.col("http_status") == 200, page_length("response_body"))
 
 
-def walk_fetches(pages: DataFrame, taxa: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+def measure_answers(pages: DataFrame, taxa: DataFrame) -> DataFrame:
+    """The requests for listed taxa, each with the ``length`` of a good response or else null."""
+    return listed_pages(pages, taxa).withColumn("length", records_on_page())
+
+
+def split_answers(pages: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Like ``measure_answers``, but a good response's ``records`` take the place of its body."""
+    records = computed_once(F.when(F.col("http_status") == 200, page_records("response_body")))
+    split = listed_pages(pages, taxa).withColumn("records", records)
+    bad_body = F.when(F.isnull("records"), F.col("response_body"))
+    return split.withColumns({"length": F.array_size("records"), "response_body": bad_body})
+
+
+def walk_fetches(answers: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
     """One row per page of every fetch, described by its latest request.
 
     ``is_reached`` says whether the walk gets that far, and ``n_records_before`` how many records it has by then.
     ``outcome`` is set on the page that ends the walk.
     """
-    answer = F.struct("requested_at", "request_id", "page_size", records_on_page().alias("length")).alias("answer")
+    answer = F.struct("requested_at", "request_id", "page_size", "length").alias("answer")
     length = F.col("answer.length")
     latest = (
-        listed_pages(pages, taxa)
-        .select(*PAGE_KEY, answer)
+        answers.select(*PAGE_KEY, answer)
         .groupBy(*PAGE_KEY)
         .agg(F.max("answer").alias("answer"), F.count("*").alias("n_requests"))
         .select(
@@ -87,29 +100,42 @@ def audit_fetches(walk: DataFrame) -> DataFrame:
 
 
 def explode_records(pages: DataFrame) -> DataFrame:
-    """Replace ``response_body`` by a row per record: ``record_no`` from 1, ``record_json`` and ``occurrence_id``.
+    """Replace ``records`` by a row per record: ``record_no`` from 1, ``record_json`` and ``occurrence_id``.
 
     A page without records keeps one row, in which the three are null.
     """
     return (
-        pages.select("*", F.posexplode_outer(page_records("response_body")).alias("record_no", "record_json"))
+        pages.select("*", F.posexplode_outer("records").alias("record_no", "record_json"))
         .withColumns({"record_no": F.col("record_no").cast("long") + 1, "occurrence_id": record_id("record_json")})
-        .drop("response_body")
+        .drop("records")
     )
 
 
-def fetched_records(pages: DataFrame, walk: DataFrame) -> DataFrame:
-    """The records that the fetches yield, numbered within their fetch. Repeats stay."""
+def _taken_pages(walk: DataFrame) -> DataFrame:
+    """The pages whose records the fetches yield."""
     # The record cap bounds the number of pages that a walk reaches, and with it this window.
     failed = F.bool_or(F.col("outcome").eqNullSafe("failed")).over(Window.partitionBy(*FETCH_KEY))
-    taken = (
-        walk.where("is_reached")
-        .withColumn("failed", failed)
-        .where(~F.col("failed") & (F.col("n_records") > 0))
-        .select(*PAGE_KEY, "request_id", "n_records_before")
-    )
-    records = explode_records(pages.select("request_id", "response_body").join(taken, "request_id"))
-    record_no = (F.col("n_records_before") + F.col("record_no")).alias("record_no")
-    return records.select(
-        "fetch_id", "species_key", "run_date", record_no, "page_offset", "occurrence_id", "record_json"
-    )
+    return walk.where("is_reached").withColumn("failed", failed).where(~F.col("failed") & (F.col("n_records") > 0))
+
+
+def fetched_records(answers: DataFrame, walk: DataFrame) -> DataFrame:
+    """The records that the fetches yield, from the rows of ``split_answers``. Repeats stay.
+
+    The answers are filtered by the ids of the requests that are taken or of those that are not, whichever are fewer.
+    Unless both run to millions, the records are therefore not shuffled.
+    """
+    taken = _taken_pages(walk).select("request_id", F.lit(True).alias("is_taken"))
+    verdicts = materialize(answers.where("length > 0").select("request_id").join(taken, "request_id", "left"))
+    (most_are_taken,) = verdicts.agg(2 * F.count("is_taken") > F.count("*")).first()
+    fewer = broadcast_if_small(verdicts.where(F.isnull("is_taken") == most_are_taken).select("request_id"))
+    yielding = answers.join(fewer, "request_id", "left_anti" if most_are_taken else "left_semi")
+    return yielding.select("species_key", "run_date", F.explode("records").alias("record_json"))
+
+
+def fetched_ids(pages: DataFrame, taxa: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+    """The id of each record that the fetches yield, numbered within its fetch. Only ids are stored and shuffled."""
+    answers = materialize(split_answers(pages, taxa).withColumn("records", F.transform("records", record_id)))
+    taken = _taken_pages(walk_fetches(answers, max_records)).select("request_id", "n_records_before")
+    records = answers.join(taken, "request_id").select("*", F.posexplode("records").alias("place", "occurrence_id"))
+    record_no = (F.col("n_records_before") + F.col("place") + 1).alias("record_no")
+    return records.select("fetch_id", "species_key", "run_date", record_no, "page_offset", "occurrence_id")

@@ -32,13 +32,13 @@ def bronze_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch's requests, pages and records, and why it ended, so that an incomplete ingest is noticed."""
     pages, taxa = read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "taxa")
-    return paging.audit_fetches(paging.walk_fetches(pages, taxa))
+    return paging.audit_fetches(paging.walk_fetches(paging.measure_answers(pages, taxa)))
 
 
 def capped_fetch(spark: SparkSession, data_dir: str, max_records: int = 25) -> DataFrame:
     """A trial ingest: the ids that each fetch yields if it stops at the first page that brings it to the cap."""
     pages, taxa = read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "taxa")
-    return paging.fetched_records(pages, paging.walk_fetches(pages, taxa, max_records)).drop("record_json")
+    return paging.fetched_ids(pages, taxa, max_records)
 
 
 def silver_transform(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

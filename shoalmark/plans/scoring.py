@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.functions.geo import grid_cell
-from shoalmark.jobs import scoring
+from shoalmark.jobs import alerts, scoring
 from shoalmark.lake import Lake
 from shoalmark.operators import anomalies
 from shoalmark.operators.series import monthly_counts
@@ -40,6 +40,11 @@ def scoring_run_history(spark: SparkSession, data_dir: str, lake_dir: str | None
     return scoring.backfill_history(Lake.at(spark, lake_dir), inputs.raw_records(spark, data_dir))
 
 
+def anomaly_alert_ledger(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """For each weekly run, only the anomalies that it newly raises, reverses or withdraws, kept in a ledger."""
+    return alerts.announce_changes(Lake.at(spark, lake_dir), inputs.raw_records(spark, data_dir))
+
+
 def calendar_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residuals and flags on a gapless calendar, where a month without sightings can be an anomaly too."""
     scored = anomalies.score_calendar(inputs.mart(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.jobs import warehouse, weekly
+from shoalmark.jobs import silver, warehouse, weekly
 from shoalmark.lake import SPECIES_FOLDERS, SUMMARY, Lake
 from shoalmark.operators import models
 from shoalmark.operators.quality import check_models
@@ -36,6 +36,17 @@ def weekly_refresh_resume(spark: SparkSession, data_dir: str, lake_dir: str | No
     return warehouse.read_mart(lake)
 
 
+def outage_safe_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run week after week in a new lake; a service failure stops a run and leaves the last good results in place."""
+    return weekly.replay_schedule(Lake.at(spark, None), data_dir)
+
+
+def lasting_model_views(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish the models once as catalog views, reload the table week by week, and count what other sessions see."""
+    lake = Lake.at(spark, lake_dir)
+    return warehouse.replay_loads(lake, silver.refresh_snapshots(lake, inputs.raw_records(spark, data_dir)))
+
+
 def warehouse_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the occurrences in a folder per species, load the listed ones into one table, and count what it holds."""
     lake, taxa = Lake.at(spark, lake_dir), read_table(spark, data_dir, "taxa")
@@ -61,7 +72,7 @@ def sighting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_basin_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three models as views; return the mart of monthly sightings and conditions per basin and name."""
-    return warehouse.publish_models_of(read_table(spark, data_dir, "occurrences")).mart
+    return warehouse.publish_models_of(read_table(spark, data_dir, "occurrences"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

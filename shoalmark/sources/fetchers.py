@@ -1,4 +1,4 @@
-"""Fetchers turn a taxa table into a table of answered page requests, with the columns of ``api_pages``."""
+"""Fetchers turn a taxa table and a record cap into a table of answered requests, with the columns of ``api_pages``."""
 
 import datetime
 import http.client
@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.operators.paging import MAX_RECORDS, records_on_page
+from shoalmark.operators.paging import records_on_page
 from shoalmark.sources.scratch import materialize
 
-Fetcher = Callable[[DataFrame], DataFrame]
+Fetcher = Callable[[DataFrame, int], DataFrame]
 HttpGet = Callable[[str], tuple[int | None, str | None]]
 
 PAGE_SIZE = 10_000
@@ -25,12 +25,13 @@ TIMEOUT_SECONDS = 60
 
 @dataclass(frozen=True)
 class StoredPages:
-    """Answers from a table of earlier responses, for replays and tests."""
+    """Answers from a table of earlier responses, those of all days or of one, for replays and tests."""
 
     pages: DataFrame
+    run_day: datetime.date | None = None
 
-    def __call__(self, taxa: DataFrame) -> DataFrame:
-        return self.pages
+    def __call__(self, taxa: DataFrame, max_records: int) -> DataFrame:
+        return self.pages.where(F.col("run_date") == self.run_day) if self.run_day else self.pages
 
 
 def http_get(url: str) -> tuple[int | None, str | None]:
@@ -68,14 +69,13 @@ class ServiceFetcher:
     url: str
     run_date: datetime.date
     page_size: int = PAGE_SIZE
-    max_records: int = MAX_RECORDS
     pages_per_wave: int = 5
     max_connections: int = 16
     attempts: int = 2
     get: HttpGet = http_get
 
-    def __call__(self, taxa: DataFrame) -> DataFrame:
-        page_numbers = range(math.ceil(self.max_records / self.page_size))
+    def __call__(self, taxa: DataFrame, max_records: int) -> DataFrame:
+        page_numbers = range(math.ceil(max_records / self.page_size))
         is_full = F.coalesce(records_on_page() >= self.page_size, F.lit(False))
         unfinished, waves = taxa, []
         for first in page_numbers[:: self.pages_per_wave]:

@@ -1,10 +1,11 @@
 """Raw (bronze) records as JSON Lines, in one folder per species and ingest day."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoalmark.schemas import SNAPSHOT_KEY
@@ -14,29 +15,43 @@ from shoalmark.sources.tables import empty_table, replace_partitions, restore_sp
 RECORDS_PER_FILE = 1_000
 
 _SCHEMA = "species_key string, ingest_date date, record_json string"
+_FOLDERS = "species_key=*/ingest_date=*"
 
 
-def write_landed(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_landed(
+    records: DataFrame,
+    path: str,
+    emptied: Iterable[tuple[str, datetime.date]] = (),
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
     """Write ``record_json``, one record per line, replacing the species and days that have records.
 
-    With ``records_per_file`` 0, each task writes one file per folder.
+    ``emptied`` names the species and days that have none. An earlier landing of theirs is replaced too, by a file with
+    one blank line; without an earlier one they get no file. With ``records_per_file`` 0, each task writes one file per
+    folder.
     """
-    lines = records.select(*SNAPSHOT_KEY, "record_json")
+    spark, lines = records.sparkSession, records.select(*SNAPSHOT_KEY, "record_json")
+    landed = {(_species_of(name), name.rpartition("=")[2]) for name in Folder(spark, path).subfolders(_FOLDERS)}
+    if blanks := [(species, day, "") for species, day in emptied if (species, str(day)) in landed]:
+        lines = lines.union(spark.createDataFrame(blanks, _SCHEMA))
     replace_partitions(lines, path, SNAPSHOT_KEY, "text", maxRecordsPerFile=records_per_file)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Every landed record: ``species_key``, ``ingest_date`` and ``record_json``."""
-    return _read_folders(spark, path, Folder(spark, path).subfolders("species_key=*/ingest_date=*"))
+    return _read_folders(spark, path, Folder(spark, path).subfolders(_FOLDERS))
 
 
 def read_latest_landed(
     spark: SparkSession, path: str, species: Sequence[str], run_day: datetime.date | None = None
 ) -> DataFrame:
-    """The species' records of one run day, or else of each one's latest. Files of other days are not even listed."""
-    oldest_first = Folder(spark, path).subfolders(f"species_key=*/ingest_date={run_day or '*'}")
-    latest = {_species_of(name): name for name in oldest_first}
-    return _read_folders(spark, path, [latest[key] for key in latest.keys() & set(species)])
+    """The species' records of one run day, or else of each one's latest with any. Older files are not even listed."""
+    storage, wanted, latest = Folder(spark, path), set(species), []
+    for name in reversed(storage.subfolders(f"species_key=*/ingest_date={run_day or '*'}")):
+        if _species_of(name) in wanted and storage.size(name) > len("\n"):
+            wanted.remove(_species_of(name))
+            latest.append(name)
+    return _read_folders(spark, path, latest)
 
 
 def _species_of(folder: str) -> str:
@@ -50,4 +65,4 @@ def _read_folders(spark: SparkSession, path: str, names: Sequence[str]) -> DataF
         return empty_table(spark, StructType.fromDDL(_SCHEMA))
     folders = [escape_glob(f"{path}/{name}") for name in names]
     lines = spark.read.load(folders, format="text", schema=_SCHEMA, basePath=path)
-    return restore_species_key(lines.select(*SNAPSHOT_KEY, "record_json"))
+    return restore_species_key(lines.where(F.col("record_json") != "").select(*SNAPSHOT_KEY, "record_json"))

@@ -33,18 +33,17 @@ class PageLanding(Stream):
         self.table = KeyedTable(lake.spark, self.home.path("pages"), schema, paging.PAGE_KEY, partition_by=folders)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        responses = paging.listed_pages(source, self._taxa).withColumn("is_good", paging.records_on_page().isNotNull())
-        return each_batch(responses, self.apply_batch)
+        return each_batch(paging.split_answers(source, self._taxa), self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Report the bad responses, and replace each page for which a newer good one came."""
         if has_batch(self.table, batch_id):
             return
         responses = materialize(batch, self.home.spark)
-        bad = responses.where(~F.col("is_good")).withColumn("batch_id", F.lit(batch_id))
+        bad = responses.where(F.isnull("length")).drop("length", "records").withColumn("batch_id", F.lit(batch_id))
         replace_partitions(bad, self.home.path("bad_responses"), ["batch_id"])
 
-        good = responses.where("is_good")
+        good = responses.where(F.isnotnull("length"))
         recency = F.struct("requested_at", "request_id")
         # A page without records is stored as one empty row, so that an older response cannot refill it.
         stored = self.table.lookup(good.select(*paging.PAGE_KEY).distinct())

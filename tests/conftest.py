@@ -36,7 +36,7 @@ def run_ahead(request, spark):
         futures = {}
         for test in (item for item in request.session.items if item.module is request.module):
             # These replace the same catalog table, so they cannot run side by side.
-            loads = test.callspec.params["query"].__name__.startswith(("weekly_refresh", "warehouse_load"))
+            loads = test.callspec.params["query"].__name__.startswith(("weekly_", "warehouse_load", "lasting_"))
             futures[test] = (single if loads else several).submit(prepare(**test.callspec.params), spark.newSession())
         return futures
 
@@ -64,6 +64,8 @@ def as_on_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

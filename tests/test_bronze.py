@@ -8,7 +8,7 @@ import urllib.request
 
 import pytest
 
-from shoalmark.jobs import bronze
+from shoalmark.jobs import bronze, silver
 from shoalmark.lake import BROKEN_FILES, BRONZE, COMPACTED, FETCH_AUDIT
 from shoalmark.operators import paging
 from shoalmark.sources.fetchers import ServiceFetcher, StoredPages, http_get
@@ -47,7 +47,8 @@ def test_why_each_fetch_ends(spark, taxa, as_on_a_cluster):
     }
     requests = [(fetch_id, *request) for fetch_id, listed in fetches.items() for request in listed]
     pages = [page(n, offset, found, fetch_id=fetch, **more) for n, (fetch, offset, found, more) in enumerate(requests)]
-    audit = paging.audit_fetches(paging.walk_fetches(table(spark, "api_pages", pages), taxa, max_records=5))
+    answers = paging.measure_answers(table(spark, "api_pages", pages), taxa)
+    audit = paging.audit_fetches(paging.walk_fetches(answers, max_records=5))
     assert rows(audit.drop("species_key", "run_date")) == [
         (1, 3, 2, 3, "short_page"),
         (2, 2, 2, 2, "empty_page"),
@@ -93,14 +94,14 @@ def test_the_service_is_asked_from_tasks_until_each_listing_ends(spark, lake, tm
             return None, None
         return 200, json.dumps({"results": [{"id": number} for number in range(available[taxon])[offset:][:size]]})
 
-    limits = {"page_size": 10, "max_records": 55, "pages_per_wave": 2}
+    limits = {"page_size": 10, "pages_per_wave": 2}
     fetcher = ServiceFetcher("https://records.invalid", WEEKS[0], get=service, **limits)
-    audit = bronze.ingest(lake, fetcher, taxa_table(spark, {f"s{taxon}": taxon for taxon in range(1, 6)}))
+    audit = bronze.ingest(lake, fetcher, taxa_table(spark, {f"s{taxon}": taxon for taxon in range(1, 6)}), 55)
     assert rows(audit, "species_key", "n_requests", "n_records", "outcome") == [
         ("s1", 2, 0, "empty_page"),
         ("s2", 4, 20, "empty_page"),
         ("s3", 4, 25, "short_page"),
-        ("s4", 6, 60, "unfinished"),
+        ("s4", 6, 60, "capped"),
         ("s5", 2, 0, "failed"),
     ]
     assert [record_id for species, _, record_id in landed_ids(lake) if species == "s3"] == list(range(25))
@@ -138,3 +139,32 @@ def test_quarantine_grows_by_new_rejects_only(spark, lake, taxa):
     bronze.quarantine(lake, table(spark, "bronze_files", [first]), taxa)
     quarantined = bronze.quarantine(lake, table(spark, "bronze_files", [first, second]), taxa)
     assert rows(quarantined, "record_no", "reason") == [(0, "broken_file"), (2, "missing_id"), (3, "bad_coordinate")]
+
+
+def test_an_empty_rerun_replaces_the_landing_but_an_outage_does_not(lake):
+    ingest(lake, [page(1, 0, records("old"))])
+    week = {"run_date": WEEKS[1]}
+    ingest(lake, [page(1, 0, records("a"), **week), page(2, 0, records("b"), taxon_id=2, **week)])
+    earlier = {file for file in data_files(lake.path(BRONZE)) if '"a"' in file.read_text()}
+    ingest(lake, [page(1, 0, [], **week), page(2, 0, [], taxon_id=2, http_status=500, **week)])
+    assert landed_ids(lake) == [(LOGGERHEAD, WEEKS[1], "b"), (GREEN, WEEKS[0], "old")]
+    assert earlier and earlier.isdisjoint(data_files(lake.path(BRONZE)))
+    assert rows(silver.clean_landed(lake).read(), "occurrence_id") == [("b",), ("old",)]
+
+
+def test_landing_one_species_keeps_the_audit_of_the_others(lake):
+    ingest(lake, [page(1, 0, [], taxon_id=2, http_status=500)])
+    ingest(lake, [page(1, 0, [])])
+    assert rows(bronze.read_audit(lake), "species_key", "outcome") == [(LOGGERHEAD, "failed"), (GREEN, "empty_page")]
+    assert data_files(lake.path(BRONZE)) == []
+
+
+def test_only_taken_pages_land_when_most_are_not(lake):
+    ingest(lake, [page(number, 0, records(f"try{number}")) for number in range(5)])
+    assert landed_ids(lake) == [(GREEN, WEEKS[0], "try4")]
+
+
+def test_an_emptied_day_compacts_to_nothing(spark, lake, taxa):
+    for content, counts in ((records("a", "b"), (2, 2, 10)), ([], (0, 0, 0))):
+        files = table(spark, "bronze_files", [chunk(f"{GREEN}/2026/03/01/1.json", content)])
+        assert rows(bronze.compact(lake, files, taxa), "n_records", "n_ids", "n_fields") == [counts]

@@ -3,19 +3,22 @@
 import pytest
 
 from shoalmark.cli import main, named_queries
-from shoalmark.jobs import warehouse
-from shoalmark.lake import FEEDS, REJECTS
+from shoalmark.jobs import bronze, warehouse
+from shoalmark.lake import FEEDS, PROGRESS, REJECTS, SCORING_LOG
 from shoalmark.plans.warehouse_sql import WEEKLY_MART
-from tests.support import GREEN, assert_matches_sql, occurrence, rows, table
+from tests.support import GREEN, assert_matches_sql, json_record, occurrence, page, rows, table, write_tables
 
 
 def test_the_stages_one_by_one(lake, sample_dir, capsys):
-    assert main(["refresh", "--lake", lake.root, "--input", sample_dir, "--until", "land"]) == 0
+    tolerant = ["--until", "land", "--tolerate-failed-fetches"]
+    assert main(["refresh", "--lake", lake.root, "--input", sample_dir, *tolerant]) == 0
     for stage in ("land", "clean", "load"):
         assert main([stage, "--lake", lake.root, "--input", sample_dir]) == 0
     for stage in ("model", "check", "score", "report"):
         assert main([stage, "--lake", lake.root]) == 0
-    assert "North Atlantic / Dermochelys coriacea: " in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "North Atlantic / Dermochelys coriacea: " in printed
+    assert printed.splitlines()[-1].startswith("Total anomalies detected: ")
     assert_matches_sql(warehouse.read_mart(lake), WEEKLY_MART, sample_dir)
     assert main(["dashboard", "--lake", lake.root, "--life-stages", "adult"]) == 0
     assert rows(lake.read(FEEDS, "life_stage_counts"), "life_stage_clean") == [("adult",)]
@@ -38,3 +41,21 @@ def test_only_a_query_that_runs_a_job_takes_a_lake(lake, sample_dir):
     assert lake.read(REJECTS).count() > 0
     with pytest.raises(SystemExit, match="no use for --lake"):
         main(["query", "map_points", "--input", sample_dir, "--lake", lake.root])
+
+
+def test_an_outage_fails_the_refresh_until_the_service_is_back(lake, tmp_path):
+    def refresh(name: str, status: int) -> int:
+        data_dir = write_tables(tmp_path / name, api_pages=[page(1, 0, [json_record()], http_status=status)])
+        return main(["refresh", "--lake", lake.root, "--input", data_dir, "--run-id", "week", "--until", "clean"])
+
+    assert refresh("down", 500) == 1
+    assert not lake.folder(PROGRESS).exists() and not lake.folder(SCORING_LOG).exists()
+    assert rows(bronze.read_audit(lake), "outcome") == [("failed",)]
+    assert refresh("up", 200) == 0
+
+
+def test_the_refresh_takes_a_cap_and_warns_of_incomplete_fetches(lake, tmp_path, caplog):
+    full = [json_record("a"), json_record("b")]
+    data_dir = write_tables(tmp_path, api_pages=[page(1, 0, full), page(2, 2, full), page(3, 0, full, fetch_id=2)])
+    assert main(["refresh", "--lake", lake.root, "--input", data_dir, "--max-records", "3", "--until", "land"]) == 0
+    assert "1 fetches were capped at 3 records" in caplog.text and "1 fetches were unfinished" in caplog.text

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.jobs.silver import refresh_snapshots
-from shoalmark.operators import chunks
+from shoalmark.operators import chunks, paging
+from shoalmark.operators.cells import Box, join_within
 from shoalmark.operators.cleaning import clean_snapshots, type_json_records
+from shoalmark.operators.grids import stratified_sample
 from shoalmark.plans import audits, dashboard, inputs, scoring, series, spatial, warehouse
+from shoalmark.sources.chunk_files import read_chunks
+from shoalmark.sources.scratch import materialize
 from shoalmark.sources.tables import read_table
 from tests.support import GREEN, physical_plan
 
@@ -79,3 +83,47 @@ def test_no_nested_loop_no_python_and_no_window_over_everything(spark, sample_di
     plan = physical_plan(query(spark, sample_dir))
     assert not re.search(r"CartesianProduct|NestedLoop|Python|Arrow|Pandas", plan)
     assert not re.search(r"(Window|Sort) .*\n.*Exchange SinglePartition", plan)
+
+
+def test_landing_parses_each_body_once_and_shuffles_no_record(spark, sample_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    split = paging.split_answers(read_table(spark, sample_dir, "api_pages"), read_table(spark, sample_dir, "taxa"))
+    # The second parse is the branch for pages that hold anything but objects.
+    assert physical_plan(split).count("from_json") == 2
+    answers = materialize(split)
+    plan = physical_plan(paging.fetched_records(answers, paging.walk_fetches(answers)))
+    assert "from_json" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_the_driver_lists_no_chunk_file(spark, tmp_path):
+    (tmp_path / GREEN / "2026/03/01").mkdir(parents=True)
+    (tmp_path / GREEN / "2026/03/01/_page_10:30.json").write_text("[]")
+    files = read_chunks(spark, str(tmp_path), [GREEN])
+    assert files.inputFiles() == [] and files.first().file_text == "[]"
+
+
+def test_the_sample_lines_up_only_the_bands_that_it_draws_from(spark):
+    place = {"latitude": F.col("id") / 20_000, "longitude": F.lit(1.0)}
+    points = spark.range(100_000).withColumns({**place, "occurrence_id": F.lit("a"), "scientific_name": F.lit("")})
+    sample = stratified_sample(points)
+    assert sample.count() == 50
+    assert spark.read.parquet(*sample.inputFiles()).count() < 3_000
+
+
+def test_a_crowded_block_of_a_distance_join_is_split(spark):
+    for name, value in {
+        "shuffle.partitions": "64",
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+
+    def along_a_line(name: str, n_points: int, x):
+        position = F.struct(x.cast("double").alias("x"), F.lit(5.0).alias("y"), F.lit(5.0).alias("z"), "id")
+        return spark.range(n_points, numPartitions=8).select(position.alias(name))
+
+    crowd = along_a_line("a", 60_000, F.when(F.col("id") % 3 > 0, 5).otherwise(5 + 10 * F.col("id")))
+    joined = join_within(crowd, Box.at("a"), along_a_line("b", 1_000, 5 + 10 * F.col("id")), Box.at("b"), [], 1, 10)
+    assert len(joined.collect()) == 40_000 + 334
+    assert "skew=true" in physical_plan(joined)

@@ -182,7 +182,9 @@ def test_the_report_is_written_as_text(spark, lake):
     assert jobs.emit_report(lake).count() == 0
     write_summary(spark.createDataFrame([("Indian Ocean", "a", 30, 1, 0.0, 1.0)], SUMMARY_SCHEMA), lake.path(SUMMARY))
     jobs.emit_report(lake)
-    assert "".join(file.read_text() for file in data_files(lake.path(REPORT))) == "Indian Ocean / a: 1 anomalies\n"
+    lines = ["Anomaly report", "Indian Ocean / a: 1 anomalies", "Total anomalies detected: 1"]
+    assert "".join(file.read_text() for file in data_files(lake.path(REPORT))).splitlines() == lines
+    assert [row.line for row in jobs.read_report(lake).orderBy("place").collect()] == lines
 
 
 @pytest.mark.parametrize(

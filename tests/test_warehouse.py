@@ -6,11 +6,23 @@ from pyspark.sql import functions as F
 from shoalmark.jobs import incremental, warehouse
 from shoalmark.lake import CHECKS, Lake
 from shoalmark.operators.merging import mart_from_totals
-from shoalmark.operators.models import facts_of, to_monthly_mart
+from shoalmark.operators.models import facts_of, to_monthly_mart, to_staging
 from shoalmark.operators.quality import check_models
+from shoalmark.plans.warehouse import lasting_model_views
 from shoalmark.sources.filesystem import Folder
 from shoalmark.sources.tables import read_table
-from tests.support import GREEN, LOGGERHEAD, assert_same_rows, occurrence, rows, table
+from tests.support import (
+    GREEN,
+    LOGGERHEAD,
+    WEEKS,
+    assert_same_rows,
+    occurrence,
+    physical_plan,
+    raw_record,
+    rows,
+    table,
+    write_tables,
+)
 
 
 def occurrences(spark, *records):
@@ -110,3 +122,53 @@ def test_means_stay_exact_when_values_are_taken_back(spark, lake, before, after)
         incremental.merge_records(merged, records)
         incremental.update_mart(mart, merged)
     assert_same_rows(mart_from_totals(mart.read()).collect(), to_monthly_mart(facts_of(records)).collect(), tolerance=0)
+
+
+def test_catalog_views_follow_a_reload_in_any_session_and_order_the_mart(spark, lake):
+    warehouse.load_warehouse(lake, occurrences(spark, occurrence()), [GREEN])
+    assert warehouse.build_mart(lake).count() == 1
+    days = ["2021-1-1", "2020-10-1", "2020-9-1"]
+    reloaded = [occurrence(event_date=day, longitude=east) for east in (-70.0, 50.0) for day in days]
+    warehouse.load_warehouse(lake, occurrences(spark, *reloaded), [GREEN])
+    months = [(2020, 9), (2020, 10), (2021, 1)]
+    expected = [(basin, *month) for basin in ("Indian Ocean", "North Atlantic") for month in months]
+    for session in (spark, spark.newSession()):
+        assert session.sql("SELECT ocean_basin, year, month FROM monthly_basin_mart").collect() == expected
+
+
+def test_the_views_equal_the_operators(spark, awkward_dir):
+    source = read_table(spark, awkward_dir, "occurrences")
+    warehouse.publish_models_of(source)
+    for view, model in (("staging_occurrences", to_staging), ("sighting_facts", facts_of)):
+        assert rows(spark.table(view)) == rows(model(source), *spark.table(view).columns)
+
+
+def test_each_load_shows_every_species_latest_snapshot(spark, tmp_path):
+    records = [
+        raw_record("a"),
+        raw_record("b", eventdate="2020"),
+        raw_record("c", species_key=LOGGERHEAD, scientificname="Caretta caretta"),
+        raw_record("d", species_key=LOGGERHEAD, scientificname="Caretta caretta"),
+        raw_record("a", week=1, decimallatitude=95.0, scientificname=None),
+        raw_record(None, week=2),
+        raw_record(None, week=2, species_key=LOGGERHEAD),
+    ]
+    assert rows(lasting_model_views(spark, write_tables(tmp_path, bronze_records=records))) == [
+        (WEEKS[0], "fact", 3, 2, 3),
+        (WEEKS[0], "mart", 2, 2, 3),
+        (WEEKS[0], "staging", 4, 2, 3),
+        (WEEKS[1], "fact", 2, 1, 2),
+        (WEEKS[1], "mart", 1, 1, 2),
+        (WEEKS[1], "staging", 3, 1, 3),
+        *((WEEKS[2], model, 0, 0, 0) for model in ("fact", "mart", "staging")),
+    ]
+
+
+def test_a_merge_writes_only_changes_and_reads_only_their_species(spark, lake):
+    merged = incremental.merged_table(lake)
+    incremental.merge_records(merged, occurrences(spark, occurrence("a"), occurrence(species_key=LOGGERHEAD)))
+    source = occurrences(spark, occurrence("a"), occurrence("b"))
+    for version, written in ((0, [("b",)]), (1, [])):
+        incremental.merge_records(merged, source)
+        assert rows(merged.written_since(version), "occurrence_id") == written
+    assert "PartitionFilters: []" not in physical_plan(merged.lookup(source))

@@ -1,16 +1,31 @@
 """The weekly refresh from end to end, interrupted and uninterrupted."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from shoalmark.jobs import silver, warehouse, weekly
 from shoalmark.lake import SCORING_LOG, SUMMARY
-from shoalmark.plans.warehouse import weekly_refresh
+from shoalmark.plans.scoring import anomaly_alert_ledger
+from shoalmark.plans.warehouse import lasting_model_views, outage_safe_schedule, weekly_refresh
 from shoalmark.plans.warehouse_sql import WEEKLY_MART
 from shoalmark.sources.filesystem import Folder
 from tests.naive_stl import ScoredSeries, group_series
-from tests.support import GREEN, assert_matches_sql, assert_same_rows, occurrence, rows, run_sql, table, tuples
+from tests.support import (
+    GREEN,
+    WEEKS,
+    assert_matches_sql,
+    assert_same_rows,
+    json_record,
+    occurrence,
+    page,
+    rows,
+    run_sql,
+    table,
+    tuples,
+    write_tables,
+)
 
 
 def test_every_series_is_scored_or_skipped(spark, sample_dir):
@@ -75,3 +90,38 @@ def test_a_failed_check_stops_the_run_before_scoring(spark, lake, monkeypatch):
         weekly.WeeklyRun(lake, None, None, "faulty").advance()
     assert not Path(lake.path(SUMMARY)).exists()
     assert not Path(lake.path(SCORING_LOG)).exists()
+
+
+def test_an_outage_leaves_the_last_good_results_and_is_never_cleaned(spark, tmp_path):
+    def fetched(request_id, week, taxon_id, n_records, **fields):
+        found = [json_record(f"{week}-{number}") for number in range(n_records)]
+        return page(request_id, 0, found, run_date=WEEKS[week], taxon_id=taxon_id, page_size=99, **fields)
+
+    pages = [
+        fetched(1, 0, 1, 1),
+        fetched(2, 0, 2, 0, http_status=500),
+        fetched(3, 1, 1, 50),
+        fetched(4, 1, 2, 0, http_status=None),
+        fetched(5, 2, 2, 3),
+    ]
+    total = "Total anomalies detected: 0"
+    assert rows(outage_safe_schedule(spark, write_tables(tmp_path, api_pages=pages))) == [
+        (WEEKS[0], "finished", 2, 1, 1, 1, 1, total),
+        (WEEKS[1], "failed", 2, 1, 1, 1, 1, total),
+        (WEEKS[2], "finished", 1, 0, 1, 4, 2, total),
+    ]
+
+
+def test_a_run_resumed_on_a_new_catalog_has_its_views(spark, lake, monkeypatch):
+    for stage in ("land", "clean", "load", "check"):
+        monkeypatch.setattr(weekly.WeeklyRun, stage, lambda run: None)
+    warehouse.load_warehouse(lake, table(spark, "occurrences", [occurrence()]), [GREEN])
+    weekly.WeeklyRun(lake, None, None, "halted").advance("model")
+    # Under another name, the catalog knows neither the table nor its views.
+    weekly.WeeklyRun(replace(lake, table="resumed"), None, None, "halted").advance("check")
+    assert rows(spark.newSession().table("resumed_monthly_basin_mart"), "sighting_count") == [(1,)]
+
+
+@pytest.mark.parametrize("query", [outage_safe_schedule, lasting_model_views, anomaly_alert_ledger])
+def test_without_days_there_are_no_runs(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
