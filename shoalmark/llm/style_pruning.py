@@ -1,8 +1,9 @@
 """Deciding which regions of a layout hold its article, from what the site's style tree knows of each."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 STYLE_DECAY = 0.9
+MIN_ARTICLE_SHARE = 0.3
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,16 @@ def composite_importance(nodes: list[RatedNode]) -> list[float]:
     return composite
 
 
+def _with_inset_tables(nodes: list[RatedNode]) -> list[RatedNode]:
+    """Rate a table no lower than the text that it stands in. Its cells are too short to differ from page to page."""
+    rated, around = [], []
+    for node in nodes:
+        is_inset = node.tag in ("table", "td")
+        around.append(max(node.content * (node.chars > 0), around[node.parent] if is_inset else 0))
+        rated.append(replace(node, content=around[-1]) if is_inset else node)
+    return rated
+
+
 def _furniture(nodes: list[RatedNode]) -> list[bool]:
     """What the markup marks as no article.
 
@@ -92,10 +103,11 @@ def article_regions(nodes: list[RatedNode], min_importance: float, is_usual_layo
     """Whether the text of each region belongs to the article.
 
     Branches and texts of low importance go, as does what the markup marks as furniture. Of the rest, the article is
-    the smallest branch around the title that is an ``article`` element or holds most of the text, which leaves out
+    the smallest branch around the title that is an ``article`` element or holds much of the text, which leaves out
     comments and teasers that vary as much as the article does. Where nothing varies in a site's usual layout, its pages
     are near copies and say nothing of its template, so only markup and links decide.
     """
+    nodes = _with_inset_tables(nodes)
     is_important = [node.chars > 0 and node.importance >= min_importance for node in nodes]
     furniture = _furniture(nodes)
     is_informative = not is_usual_layout or any(high and not marked for high, marked in zip(is_important, furniture))
@@ -113,7 +125,7 @@ def article_regions(nodes: list[RatedNode], min_importance: float, is_usual_layo
 
     totals = _branch_sums(nodes, [0 if pruned[place] else weights[place] for place in places])
     articles = [place for place in around if nodes[place].tag == "article"]
-    holding_most = [place for place in around if title is not None and 2 * totals[place] > totals[0]]
-    scope = [*articles, *holding_most, 0][0]
+    large = [place for place in around if title is not None and totals[place] >= MIN_ARTICLE_SHARE * totals[0]]
+    scope = [*articles, *large, 0][0]
     inside = _inherited(nodes, [place == scope for place in places])
     return [inside[place] and not pruned[place] and weights[place] > 0 for place in places]

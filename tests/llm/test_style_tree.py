@@ -78,6 +78,13 @@ def test_a_site_of_near_copies_keeps_its_article(spark):
     assert extracted(spark, pages) == [text] * 3
 
 
+def test_figures_in_an_articles_table_stay_and_unmarked_comments_longer_than_the_article_go(spark):
+    template = "<div><h1>{title}</h1>{first}{rest}<table><tr><td>Total<td>{number}</table></div><div>" + "{remark}" * 3
+    pages = [page_of(template, number) for number in range(8)]
+    found = extracted(spark, [("http://figures.example.org/", source) for source, _ in pages])
+    assert found == [f"{text}\nTotal\n{number}" for number, (_, text) in enumerate(pages)]
+
+
 def test_odd_pages_each_get_a_text(spark):
     long = prose(0, 200_000)
     pages = [*[(None, "<p>no host")] * 2, ("not a url", None), ("//a.org", ""), ("//b.org", "<nav>x</nav>")]
