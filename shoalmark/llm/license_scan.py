@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from shoalmark.functions.columns import computed_once
 from shoalmark.llm.license_templates import TEMPLATES, Template
 from shoalmark.llm.texts import or_empty
-from shoalmark.operators.joins import broadcast_if_small
 
 # A word of lower-cased text: a run of digits, small letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 MAX_DRIFT_WORDS = 8
 MIN_SCORE = 0.8
+# Bounds the index of templates, which is broadcast.
+MAX_TEMPLATE_WORDS = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -55,16 +56,14 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], k: int,
 
 def _hits(docs: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The grams that documents share with templates, word for word, and for every document a row without template."""
-    grams = docs.withColumn("place", F.explode(F.sequence(F.lit(-1), F.size("words") - 1))).selectExpr(
-        "*", "size(words) AS n_words"
-    )
+    grams = docs.selectExpr("*", "size(words) AS n_words", "explode(sequence(-1, size(words) - 1)) AS place")
     grams = grams.select("*", F.posexplode(F.array(*map(_gram_hash, widths))).alias("width_no", "gram_hash"))
     # Place -1 holds no gram, so it finds no template and can stand for the document itself.
     is_document = (F.col("place") == -1) & (F.col("width_no") == 0)
     same_words = F.slice("words", F.greatest(F.col("place") + 1, F.lit(1)), F.size("gram")) == F.col("gram")
     matching = (grams.gram_hash == index.gram_hash) & (F.col("place") >= 0) & same_words
     return (
-        grams.join(broadcast_if_small(index), matching, "left")
+        grams.join(F.broadcast(index), matching, "left")
         .where(F.isnotnull("template") | is_document)
         .select("key", "text_hash", "n_words", "template", "place", "template_place", F.size("gram").alias("width"))
     )
@@ -130,8 +129,8 @@ def scan_licenses(
     out. Texts are never shuffled, only hits.
     """
     lengths = [len(re.findall(WORD, template.text.encode().lower().decode())) for template in templates]
-    if not lengths or min(lengths) < 1:
-        raise ValueError("There must be templates, and each must have a word")
+    if min(lengths, default=0) < 1 or sum(lengths) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"There must be templates, each with a word, and at most {MAX_TEMPLATE_WORDS:,} words in all")
     widths = sorted({min(k, length) for length in lengths})
     worded = docs.select(F.col(id_column).alias("key"), or_empty(text).alias("text"))
     worded = worded.withColumn("text_hash", F.xxhash64("text"))

@@ -48,7 +48,7 @@ class RandomnessModel:
     def fit(cls, samples: DataFrame) -> "RandomnessModel":
         """Count the transitions in all rows of (``sample``, ``is_random``). Rows with a null in either are ignored.
 
-        The alphabet bounds what reaches the driver. Unless both classes have samples, every string scores 0.
+        The alphabet bounds the size of the model. Unless both classes have samples, every string scores 0.
         """
         spelt = F.concat(F.lit(_LEAD), F.regexp_replace("sample", f"[^{ALPHABET}]", " "))
         transition = F.explode(F.regexp_extract_all(spelt, F.lit(f"(?=(.{{{ORDER + 1}}}))")))
