@@ -85,7 +85,7 @@ def read_chunks(
 ) -> DataFrame:
     """The species' chunk files (``file_path``, ``file_text``) of all days, one run day, or each one's latest.
 
-    The driver sees only the folders. Tasks list them, and the paths are dealt out evenly to the tasks that read.
+    No list of files is collected. Tasks list the folders, and the paths are dealt out evenly to the tasks that read.
     """
     storage = Folder(spark, root)
     names = storage.subfolders(f"*/{run_day.isoformat().replace('-', '/')}" if run_day else _DAY_FOLDERS)

@@ -95,7 +95,7 @@ def test_landing_parses_each_body_once_and_shuffles_no_record(spark, sample_dir)
     assert "from_json" not in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_the_driver_lists_no_chunk_file(spark, tmp_path):
+def test_chunk_files_are_listed_in_tasks_only(spark, tmp_path):
     (tmp_path / GREEN / "2026/03/01").mkdir(parents=True)
     (tmp_path / GREEN / "2026/03/01/_page_10:30.json").write_text("[]")
     files = read_chunks(spark, str(tmp_path), [GREEN])

@@ -7,7 +7,7 @@ from shoalmark.plans import inputs
 from shoalmark.schemas import PLACE
 
 
-def test_planted_slips_are_undone(spark, sample_dir, record_property):
+def test_planted_slips_are_undone(spark, sample_dir):
     north, east = map(F.col, PLACE)
     slips = {"swap": (east, north), "negate_longitude": (north, -east), "wrap_longitude": (north, east + 360)}
     slip = F.get(F.lit(list(slips)), F.pmod(F.hash("occurrence_id"), 200))
@@ -21,5 +21,4 @@ def test_planted_slips_are_undone(spark, sample_dir, record_property):
     suggested = suggest_position_repairs(planted.withColumns(moved)).join(before, PLACE, "left_anti").collect()
     n_right = sum(row.repair == row.occurrence_id for row in suggested)
     precision, recall = n_right / len(suggested), n_right / planted.where(F.isnotnull("occurrence_id")).count()
-    record_property("precision and recall", (precision, recall))
-    assert precision >= 0.95 and recall >= 0.6
+    assert precision >= 0.95 and recall >= 0.7
