@@ -100,7 +100,8 @@ def _rendered_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> Data
         return F.col(name) if name in messages.columns else F.lit(None).cast(sql_type)
 
     answers = optional("tool_call_id", "string").alias("answers")
-    message = F.struct("role", readable("text").alias("text"), optional("tool_calls", CALLS_TYPE).alias("calls"), answers)
+    calls = optional("tool_calls", CALLS_TYPE).alias("calls")
+    message = F.struct("role", readable("text").alias("text"), calls, answers)
     # In a struct, a null id joins and groups like any other.
     chat = F.struct("conv_id").alias("chat")
     rows = messages.select(chat, "turn", answers, F.arrow_udf(render, rendered_type)(message).alias("rendered"))
@@ -132,6 +133,17 @@ def _identifiers(messages: DataFrame) -> DataFrame:
     return named.agg(call.alias("call"), n_results.alias("n_results"), problems.alias("problems"))
 
 
+def _summarize(messages: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Each conversation's ``count`` of messages and its distinct ``problems``."""
+    found = messages.selectExpr("chat", "problems", "1 AS n")
+    found = found.union(identifiers.selectExpr("link.chat", "problems", "0"))
+    found = found.select("chat", "n", F.posexplode_outer("problems").alias("number", "problem"))
+    return found.groupBy("chat").agg(
+        F.sum(F.when(F.col("number") > 0, 0).otherwise(F.col("n"))).alias("count"),
+        F.sort_array(F.collect_set("problem")).alias("problems"),
+    )
+
+
 def _in_parts(messages: DataFrame, lengths: DataFrame, max_messages: int) -> DataFrame:
     """Add ``part``. Only the messages of over-long conversations need numbering, which is spread over many tasks."""
     long = materialize(lengths.where(F.col("count") > max_messages))
@@ -146,7 +158,7 @@ def _in_parts(messages: DataFrame, lengths: DataFrame, max_messages: int) -> Dat
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Schema], max_messages: int = MAX_RECORD_MESSAGES
 ) -> DataFrame:
-    """Turn messages into records: ``conv_id``, ``part``, ``json``, ``n_messages``, ``n_calls``, ``problems``, ``valid``.
+    """Give records of ``conv_id``, ``part``, ``json``, ``n_messages``, ``n_calls``, ``problems``, ``valid``.
 
     Messages have ``conv_id``, ``turn``, ``role`` and ``text``, and may have ``tool_calls`` (see ``CALLS_TYPE``) and
     ``tool_call_id``; other columns are ignored. ``tools`` maps each tool's name to the JSON Schema of its arguments.
@@ -168,23 +180,17 @@ def format_conversations(
     linked = look_up(results, identifiers.drop("problems").hint("shuffle_hash"), "link", "n_results", "left")
     order = F.struct(F.coalesce("call.place", "place"), F.coalesce("call.rank", F.lit(-1)), "place").alias("order")
     ordered = content.where(F.isnull("answers")).unionByName(linked, allowMissingColumns=True)
-    parts = _in_parts(ordered.select("chat", order, "json", "n_calls"), rendered.groupBy("chat").count(), max_messages)
+    summary = materialize(_summarize(rendered, identifiers))
+    parts = _in_parts(ordered.select("chat", order, "json", "n_calls"), summary.drop("problems"), max_messages)
 
+    # The problems join each record as one more row of its group, so the texts are shuffled only once.
+    every_part = F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / max_messages))).alias("part")
+    rows = parts.unionByName(summary.select("chat", every_part, "problems"), allowMissingColumns=True)
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("order", "json"))).json, ",")
-    records = parts.groupBy("chat", "part").agg(
+    records = rows.groupBy("chat", "part").agg(
         F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("json"),
-        F.count("*").alias("n_messages"),
+        F.count("json").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
+        F.max("problems").alias("problems"),
     )
-    found = rendered.select("chat", "problems").union(identifiers.select("link.chat", "problems"))
-    found = found.select("chat", F.explode("problems").alias("problem")).groupBy("chat")
-    found = found.agg(F.sort_array(F.collect_set("problem")).alias("problems"))
-    return records.join(found, "chat", "left").select(
-        "chat.conv_id",
-        "part",
-        "json",
-        "n_messages",
-        "n_calls",
-        F.coalesce("problems", F.array().cast("array<string>")).alias("problems"),
-        F.isnull("problems").alias("valid"),
-    )
+    return records.select("chat.conv_id", *records.columns[1:], (F.size("problems") == 0).alias("valid"))
