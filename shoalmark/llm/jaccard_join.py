@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Copies of a text collapse into one *node*.
-2. Nodes are shuffled on their band hashes. Those that share a *bucket* are candidates.
+2. Nodes are shuffled on their band hashes. Those that share a *bucket* are candidates. Texts that crowd a bucket
+   only by a common passage are taken out of it again (see ``prefix_filter``).
 3. Candidates are laid out in tiles of bounded size (see ``tiles``). Each tile verifies its pairs on their full n-gram
    sets, as a matrix product, and returns a row per node, not per pair.
 4. The tiles' components are joined into classes.
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 from shoalmark.llm.arrays import as_lists
 from shoalmark.llm.lookups import look_up
 from shoalmark.llm.minhash import Banding, band_hashes, jaccard_matrix, shingle_words
+from shoalmark.llm.prefix_filter import thin_out
 from shoalmark.llm.texts import or_empty, per_text, readable
-from shoalmark.llm.tiles import NODE_WEIGHT, gather_blocks, visit_tiles
+from shoalmark.llm.tiles import NODE_WEIGHT, gather_blocks, in_shared_buckets, visit_tiles
 from shoalmark.operators.components import connected_components, label_small_graph
 from shoalmark.operators.joins import spread
 from shoalmark.operators.ranking import first_per_group
 from shoalmark.sources.scratch import materialize
 
+# From this many blocks on, counting a bucket's n-grams costs less than sending each text to all its tiles.
+CROWDED_BLOCKS = 8
+
 
 def _digest(text: str) -> Column:
     return F.unhex(F.left(F.sha2(or_empty(text), 256), F.lit(32)))
@@ -58,6 +63,10 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return materialize(numbered.withColumn("crowd", F.lit(None).cast("long")))
 
 
+def _among(rows: DataFrame, named: DataFrame) -> DataFrame:
+    return rows.join(named.select("node").distinct(), "node", "left_semi")
+
+
 def _classify(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each linked ``node``: its ``n_links``, and the ``leader`` (by id, nulls last) and size of its class."""
     linked = links.groupBy("node").agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
@@ -106,7 +115,7 @@ class JaccardJoin:
         """
         signed = self._sign(docs)
         nodes = _nodes(signed)
-        blocks = gather_blocks(nodes, self.block_nodes)
+        blocks = gather_blocks(self._members(docs, nodes), nodes, self.block_nodes)
         linked = _classify(self._links(self._texts(docs, nodes), visit_tiles(blocks)), nodes)
         grouped = nodes.select("node", "digest", "id", "copies").join(linked, "node", "left")
         grouped = grouped.where("copies > 1 OR n_links > 0").select(
@@ -147,6 +156,15 @@ class JaccardJoin:
         texts = docs.select(_digest(self.text).alias("digest"), readable(self.text).alias("text"))
         return nodes.join(texts.dropDuplicates(["digest"]), "digest").select("node", "copies", "bands", "text")
 
+    def _members(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        members = in_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
+        limit = CROWDED_BLOCKS * self.block_nodes
+        crowded, others = members.where(F.col("size") > limit), members.where(F.col("size") <= limit)
+        if crowded.isEmpty():
+            return members
+        thinned = thin_out(crowded, self._texts(docs, _among(nodes, crowded)), self.n, self.threshold, limit)
+        return in_shared_buckets(others.select("node", "bucket").union(thinned))
+
     def _links(self, texts: DataFrame, visits: DataFrame) -> DataFrame:
         tiles = spread(visits.join(texts, "node"), "tile").groupBy("tile")
         verify = partial(_verify, self.n, self.threshold)
@@ -158,18 +176,17 @@ class JaccardJoin:
         A crowded bucket is first compared with one of its blocks only, which connects nearly all of a group of similar
         texts at a cost in proportion to its size. Of the pairs that are left, those within that crowd are then skipped.
         """
-
-        def nodes_in(blocks: DataFrame) -> DataFrame:
-            return nodes.join(blocks.select(F.explode("nodes").alias("node")).distinct(), "node")
-
-        blocks = gather_blocks(nodes, self.block_nodes)
-        texts = materialize(self._texts(docs, nodes_in(blocks)))
+        members = self._members(docs, nodes)
+        blocks = gather_blocks(members, nodes, self.block_nodes)
+        texts = materialize(self._texts(docs, _among(nodes, members)))
         links = self._links(texts, visit_tiles(blocks, with_one="is_first"))
-        if blocks.where("NOT is_first").isEmpty():
+        unfinished = blocks.where("NOT is_first").select(F.explode("nodes").alias("node"))
+        if unfinished.isEmpty():
             return links
-        crowds = _classify(links, nodes).where(F.col("class_nodes") > self.block_nodes)
-        rest = nodes_in(blocks.where("NOT is_first")).drop("crowd")
+
         # The size goes in front of the leader's number, so that the largest crowd of a bucket is the one skipped.
-        crowd = F.shiftleft(F.floor(F.log2("class_nodes")), 57) + F.col("leader.node")
-        rest = materialize(rest.join(crowds.select("node", crowd.alias("crowd")), "node", "left"))
-        return links.union(self._links(texts, visit_tiles(gather_blocks(rest, self.block_nodes), "NOT in_crowd")))
+        crowd = (F.shiftleft(F.floor(F.log2("class_nodes")), 57) + F.col("leader.node")).alias("crowd")
+        crowds = _classify(links, nodes).where(F.col("class_nodes") > self.block_nodes).select("node", crowd)
+        rest = materialize(_among(members.select("node", "bucket"), unfinished).join(crowds, "node", "left"))
+        blocks = gather_blocks(in_shared_buckets(rest), nodes, self.block_nodes)
+        return links.union(self._links(texts, visit_tiles(blocks, with_one="NOT in_crowd")))

@@ -16,17 +16,24 @@ NODE_WEIGHT = 1024
 STRIPE_NODES = 4096
 
 
-def gather_blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """From (``node``, ``bands``, ``weight``, ``crowd``), the ``nodes`` of each ``block`` in each bucket of several.
+def in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of (``node``, ``bucket``) whose bucket has several, with its ``size``.
 
-    ``is_first`` marks one of the blocks that a bucket's nodes are gathered in. Nodes that are known to be connected
-    have the same ``crowd``, the others null. A crowd has blocks of its own, and ``in_crowd`` marks those of the crowd
-    with the greatest number in a bucket.
+    An optional ``crowd`` numbers the nodes that are known to be connected. ``in_crowd`` then marks the members of each
+    bucket's crowd with the greatest number.
     """
-    members = nodes.select("node", "crowd", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("crowd").alias("greatest_crowd"))
-    members = materialize(look_up(members, materialize(buckets.where("size > 1")), "bucket", "size"))
+    if "crowd" not in members.columns:
+        members = members.withColumn("crowd", F.lit(None).cast("long"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("crowd").alias("greatest"))
+    shared = look_up(members, materialize(buckets.where("size > 1")), "bucket", "size")
+    return materialize(shared.withColumn("in_crowd", F.expr("(crowd = greatest) IS TRUE")).drop("greatest"))
 
+
+def gather_blocks(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """The ``nodes`` of each ``block`` in each shared bucket, given the ``weight`` of every node.
+
+    A crowd has blocks of its own. ``is_first`` marks one of the blocks that a bucket's nodes are gathered in.
+    """
     home = F.coalesce("crowd", F.max(F.struct("size", "bucket")).bucket).alias("home")
     homes = materialize(members.groupBy("node", "crowd").agg(home).join(nodes.select("node", "weight"), "node"))
     n_blocks = F.ceil(F.sum("weight") / (block_nodes * NODE_WEIGHT)).alias("n_blocks")
@@ -35,8 +42,7 @@ def gather_blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
     blocks = look_up(homes, loads, "home", "size", "left").select(
         "node", F.xxhash64("home", number).alias("block"), (number == 0).alias("is_first")
     )
-    in_crowd = F.coalesce(F.col("crowd") == F.col("greatest_crowd"), F.lit(False)).alias("in_crowd")
-    grouped = members.join(blocks, "node").groupBy("bucket", "size", "block", "is_first", in_crowd)
+    grouped = members.join(blocks, "node").groupBy("bucket", "size", "block", "is_first", "in_crowd")
     return materialize(grouped.agg(F.collect_list("node").alias("nodes")))
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shoalmark.llm import tiles
+from shoalmark.llm import jaccard_join, tiles
 from shoalmark.llm.jaccard_join import JaccardJoin
 from shoalmark.llm.minhash import Banding
 from shoalmark.llm.queries import near_copy_classes
@@ -50,15 +50,27 @@ def test_the_banding_is_the_most_selective_that_reaches_the_recall():
 def test_classes_and_links_equal_those_of_all_pairs_across_many_tiles(spark, monkeypatch, as_on_a_cluster):
     monkeypatch.setattr(tiles, "STRIPE_NODES", 20)
     texts = related_texts()
-    assert rows(JaccardJoin(block_nodes=12).classes(documents(spark, texts))) == all_pairs_classes(texts)
+    assert rows(JaccardJoin(block_nodes=5).classes(documents(spark, texts))) == all_pairs_classes(texts)
 
 
 def test_one_document_of_each_class_stays_across_many_tiles(spark):
     texts = related_texts()
-    kept = JaccardJoin(block_nodes=12).keep_one_per_class(documents(spark, texts))
+    kept = JaccardJoin(block_nodes=5).keep_one_per_class(documents(spark, texts))
     assert rows(kept, "doc_id") == sorted({(class_id,) for _, class_id, _ in all_pairs_classes(texts)})
 
 
+def test_a_common_passage_causes_no_comparisons_and_hides_no_link(spark, monkeypatch):
+    def counted(blocks):
+        visits.append(tiles.visit_tiles(blocks))
+        return visits[0]
+
+    visits, texts = [], [f"{prose('passage', 100)} {prose(number, 40)}" for number in range(1500)]
+    texts += [f"{text} And more." for text in texts[:20]]
+    monkeypatch.setattr(jaccard_join, "visit_tiles", counted)
+    assert rows(JaccardJoin(block_nodes=1).classes(documents(spark, texts))) == all_pairs_classes(texts)
+    assert visits[0].count() < 300
+
+
 def test_the_sample_equals_all_pairs(spark, sample_dir):
     ids, texts = zip(*rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     expected = [(ids[place], ids[first], n_links) for place, first, n_links in all_pairs_classes(list(texts))]
