@@ -59,8 +59,7 @@ def _verify(n: int, threshold: float, tile: pa.Table) -> pa.Table:
 def _nodes(signed: DataFrame) -> DataFrame:
     """A numbered ``node`` per distinct text, with its ``copies`` and their smallest ``id``."""
     distinct = signed.groupBy("digest", "weight", "bands").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    return materialize(numbered.withColumn("crowd", F.lit(None).cast("long")))
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _among(rows: DataFrame, named: DataFrame) -> DataFrame:
@@ -115,8 +114,8 @@ class JaccardJoin:
         """
         signed = self._sign(docs)
         nodes = _nodes(signed)
-        blocks = gather_blocks(self._members(docs, nodes), nodes, self.block_nodes)
-        linked = _classify(self._links(self._texts(docs, nodes), visit_tiles(blocks)), nodes)
+        members, texts = self._candidates(docs, nodes)
+        linked = _classify(self._links(texts, visit_tiles(gather_blocks(members, nodes, self.block_nodes))), nodes)
         grouped = nodes.select("node", "digest", "id", "copies").join(linked, "node", "left")
         grouped = grouped.where("copies > 1 OR n_links > 0").select(
             "digest",
@@ -152,18 +151,19 @@ class JaccardJoin:
         rows = docs.select(F.col(self.id_column).alias("id"), _digest(self.text).alias("digest"), signature)
         return materialize(rows.select("id", "digest", "signature.*"))
 
-    def _texts(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _candidates(self, docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of shared buckets, and their texts. The other texts are not needed again."""
+        members = in_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
         texts = docs.select(_digest(self.text).alias("digest"), readable(self.text).alias("text"))
-        return nodes.join(texts.dropDuplicates(["digest"]), "digest").select("node", "copies", "bands", "text")
+        texts = _among(nodes, members).join(texts.dropDuplicates(["digest"]), "digest")
+        texts = materialize(texts.select("node", "copies", "bands", "text"))
 
-    def _members(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        members = in_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
         limit = CROWDED_BLOCKS * self.block_nodes
         crowded, others = members.where(F.col("size") > limit), members.where(F.col("size") <= limit)
         if crowded.isEmpty():
-            return members
-        thinned = thin_out(crowded, self._texts(docs, _among(nodes, crowded)), self.n, self.threshold, limit)
-        return in_shared_buckets(others.select("node", "bucket").union(thinned))
+            return members, texts
+        thinned = thin_out(crowded, _among(texts, crowded), self.n, self.threshold, limit)
+        return in_shared_buckets(others.select("node", "bucket").union(thinned)), texts
 
     def _links(self, texts: DataFrame, visits: DataFrame) -> DataFrame:
         tiles = spread(visits.join(texts, "node"), "tile").groupBy("tile")
@@ -176,9 +176,8 @@ class JaccardJoin:
         A crowded bucket is first compared with one of its blocks only, which connects nearly all of a group of similar
         texts at a cost in proportion to its size. Of the pairs that are left, those within that crowd are then skipped.
         """
-        members = self._members(docs, nodes)
+        members, texts = self._candidates(docs, nodes)
         blocks = gather_blocks(members, nodes, self.block_nodes)
-        texts = materialize(self._texts(docs, _among(nodes, members)))
         links = self._links(texts, visit_tiles(blocks, with_one="is_first"))
         unfinished = blocks.where("NOT is_first").select(F.explode("nodes").alias("node"))
         if unfinished.isEmpty():
