@@ -3,6 +3,7 @@
 from shoalmark.plans.audits_sql import DATED_OCCURRENCES
 from shoalmark.plans.ingest_sql import fetched_records
 from shoalmark.plans.inputs_sql import (
+    CLEAN_SNAPSHOTS,
     FACTS,
     IS_ON_GLOBE,
     IS_VALID,
@@ -67,3 +68,22 @@ SELECT {OCEAN_BASIN} AS ocean_basin, scientific_name, year(first_day) AS year, m
     count(*) AS sighting_count, count(*) FILTER (date_form <> 'day') AS n_recovered
 FROM ({DATED_OCCURRENCES}) WHERE {IS_ON_GLOBE} AND date_trunc('month', first_day) = date_trunc('month', last_day)
 GROUP BY ALL"""
+
+LASTING_MODEL_VIEWS = f"""
+WITH snapshots AS (
+    SELECT DISTINCT species_key, ingest_date FROM bronze_records
+), loads AS (
+    SELECT days.ingest_date AS load_date, snapshots.species_key, max(snapshots.ingest_date) AS ingest_date
+    FROM snapshots AS days JOIN snapshots ON snapshots.ingest_date <= days.ingest_date GROUP BY ALL
+), loaded AS (
+    SELECT * FROM {CLEAN_SNAPSHOTS} JOIN loads USING (species_key, ingest_date)
+), shown AS (
+    SELECT load_date, 'staging' AS model, scientific_name, (year IS NOT NULL)::INT AS dated FROM {staged("loaded")}
+    UNION ALL SELECT load_date, 'fact', scientific_name, 1 FROM {facts("loaded")}
+    UNION ALL SELECT load_date, 'mart', scientific_name, sighting_count
+        FROM {mart(facts("loaded"), "load_date, ocean_basin")}
+    UNION ALL SELECT load_date, unnest(['staging', 'fact', 'mart']), NULL, NULL FROM loads
+)
+SELECT load_date, model, count(dated) AS n_rows, count(DISTINCT scientific_name) AS n_names,
+    coalesce(sum(dated), 0)::BIGINT AS n_dated
+FROM shown GROUP BY ALL"""

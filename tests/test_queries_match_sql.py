@@ -24,6 +24,7 @@ from tests.support import assert_same_table, run_sql
 
 SQL_OF = {
     warehouse.weekly_refresh_resume: warehouse_sql.WEEKLY_MART,
+    warehouse.lasting_model_views: warehouse_sql.LASTING_MODEL_VIEWS,
     warehouse.warehouse_load: warehouse_sql.WAREHOUSE_LOAD,
     warehouse.warehouse_repair: warehouse_sql.WAREHOUSE_REPAIR,
     warehouse.staging_occurrences: warehouse_sql.STAGING_OCCURRENCES,
