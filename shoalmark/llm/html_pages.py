@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import xxhash
@@ -19,6 +21,9 @@ REGION_TAGS = frozenset(
 FLOW_TAGS = frozenset(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li p pre summary th tr".split()
 )
+# Elements that a page's skeleton is built of, where the place among look-alike siblings matters.
+SKELETON_TAGS = frozenset("div table td".split())
+MAX_BARE_PARTS = 4
 # Start tags that end these open elements.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -35,8 +40,8 @@ FURNITURE = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor "
     "sponsored subscribe".split()
 )
-# Class names that describe a region's state or topic, such as "has-sidebar" and "tag-social".
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+# Class names that describe a region's state or topic, such as "has-sidebar", or an article's own heading.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]\S*|(?:article|entry|post)[-_]+header)")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
@@ -73,6 +78,7 @@ class _Region:
     look: str
     is_furniture: bool = False
     has_title: bool = False
+    is_bare: bool = True
     children: list[int] = field(default_factory=list)
 
 
@@ -130,6 +136,7 @@ class _PageReader(HTMLParser):
 
     def _push_block(self, tag: str, attrs: dict[str, str]) -> None:
         _, place, unread = self._open[-1]
+        self.regions[place].is_bare = False
         unread = unread or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         if not unread and (tag in REGION_TAGS or "class" in attrs or "role" in attrs):
             names = _DESCRIPTIVE_CLASS.sub("", " ".join(attrs.get(name, "") for name in ("class", "id", "role")))
@@ -150,21 +157,33 @@ class _PageReader(HTMLParser):
             self._link_depth = 0
 
 
+def _child_keys(key: int, children: list[_Region]) -> Iterator[int]:
+    """The keys of a region's children.
+
+    Siblings that look alike share a key, except for parts of the skeleton, which are told apart by their place among
+    such siblings and by the number of these. Many parts that hold bare text are paragraphs, not skeleton.
+    """
+    n_bare = Counter(child.look for child in children if child.is_bare)
+    in_skeleton = [
+        child.tag in SKELETON_TAGS and not (child.is_bare and n_bare[child.look] > MAX_BARE_PARTS) for child in children
+    ]
+    alike, seen = Counter(child.look for child in compress(children, in_skeleton)), Counter()
+    for child, is_part in zip(children, in_skeleton):
+        seen[child.look] += is_part
+        yield stable_hash(key, child.look, is_part and (seen[child.look], alike[child.look]))
+
+
 def read_page(site: str, html: str) -> tuple[list[Node], list[Block]]:
     """A page's regions, parents first, and its blocks in page order.
 
-    A region's key is its path from the site's root. Siblings that look alike are told apart by their place among,
-    and the number of, such siblings. A region's style is the sequence of its children's looks.
+    A region's key is its path from the site's root, and its style the sequence of its children's looks.
     """
     reader = _PageReader()
     reader.read(html)
-    regions, keys, nodes = reader.regions, {0: stable_hash(site)}, []
-    for place, region in enumerate(regions):
-        looks = [regions[child].look for child in region.children]
-        alike, seen = Counter(looks), Counter()
-        for child, look in zip(region.children, looks):
-            seen[look] += 1
-            keys[child] = stable_hash(keys[place], look, seen[look], alike[look])
-        style = stable_hash(looks)
+    keys, nodes = {0: stable_hash(site)}, []
+    for place, region in enumerate(reader.regions):
+        children = [reader.regions[child] for child in region.children]
+        keys.update(zip(region.children, _child_keys(keys[place], children)))
+        style = stable_hash([child.look for child in children])
         nodes.append(Node(keys[place], region.parent, style, region.tag, region.is_furniture, region.has_title))
     return nodes, reader.blocks

@@ -4,6 +4,8 @@ from dataclasses import dataclass, replace
 
 STYLE_DECAY = 0.9
 MIN_ARTICLE_SHARE = 0.3
+# A branch with less text may hold nothing but a title.
+MIN_ARTICLE_CHARS = 200
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,7 @@ class RatedNode:
     content: float
     chars: float
     link_share: float
+    is_on_most_pages: bool
 
     @property
     def importance(self) -> float:
@@ -93,39 +96,51 @@ def _furniture(nodes: list[RatedNode]) -> list[bool]:
 
     def is_void(place: int) -> bool:
         is_heading = in_article[place] and nodes[place].tag not in ("aside", "nav")
-        wraps_most = 2 * chars[place] > chars[0] + nodes[place].chars
+        wraps_most = chars[place] > max(chars[0] / 2, MIN_ARTICLE_CHARS)
         return mains[place] > 0 or (titles[place] > 0 and (is_heading or wraps_most))
 
     return _inherited(nodes, [node.is_furniture and not is_void(place) for place, node in enumerate(nodes)])
 
 
+def _weights(nodes: list[RatedNode], min_importance: float, is_usual_layout: bool) -> list[float]:
+    """The length of each region's text if it may belong to the article, else 0.
+
+    If nothing but a title varies, the pages are near copies and the article looks like template. Entropy then does not
+    count against regions that most of the site lacks, nor against any if nothing at all varies in its usual layout.
+    """
+    lengths = [node.chars * (not marked) for node, marked in zip(nodes, _furniture(nodes))]
+    weights = [length * (node.importance >= min_importance) for node, length in zip(nodes, lengths)]
+    if any(weight > node.has_title * MIN_ARTICLE_CHARS for node, weight in zip(nodes, weights)):
+        return weights
+    knows_nothing = is_usual_layout and not any(weights)
+    return [
+        length * (1 - node.link_share >= min_importance) if knows_nothing or not node.is_on_most_pages else weight
+        for node, length, weight in zip(nodes, lengths, weights)
+    ]
+
+
 def article_regions(nodes: list[RatedNode], min_importance: float, is_usual_layout: bool) -> list[bool]:
     """Whether the text of each region belongs to the article.
 
     Branches and texts of low importance go, as does what the markup marks as furniture. Of the rest, the article is
     the smallest branch around the title that is an ``article`` element or holds much of the text, which leaves out
-    comments and teasers that vary as much as the article does. Where nothing varies in a site's usual layout, its pages
-    are near copies and say nothing of its template, so only markup and links decide.
+    comments and teasers that vary as much as the article does.
     """
     nodes = _with_inset_tables(nodes)
-    is_important = [node.chars > 0 and node.importance >= min_importance for node in nodes]
-    furniture = _furniture(nodes)
-    is_informative = not is_usual_layout or any(high and not marked for high, marked in zip(is_important, furniture))
-    if not is_informative:
-        is_important = [node.chars > 0 and 1 - node.link_share >= min_importance for node in nodes]
-    weights = [node.chars * (high and not marked) for node, high, marked in zip(nodes, is_important, furniture)]
+    weights = _weights(nodes, min_importance, is_usual_layout)
 
     places = range(len(nodes))
     body = max(places, key=weights.__getitem__)
     title = next((place for place in places if nodes[place].has_title and weights[place]), None)
     around = _path(nodes, body if title is None else title)
     spared = {*around, *_path(nodes, body)}
-    is_low = [is_informative and value < min_importance for value in composite_importance(nodes)]
+    is_low = [value < min_importance for value in composite_importance(nodes)]
     pruned = _inherited(nodes, [is_low[place] and not weights[place] and place not in spared for place in places])
 
     totals = _branch_sums(nodes, [0 if pruned[place] else weights[place] for place in places])
     articles = [place for place in around if nodes[place].tag == "article"]
-    large = [place for place in around if title is not None and totals[place] >= MIN_ARTICLE_SHARE * totals[0]]
+    enough = max(MIN_ARTICLE_SHARE * totals[0], MIN_ARTICLE_CHARS)
+    large = [place for place in around if title is not None and totals[place] >= enough]
     scope = [*articles, *large, 0][0]
     inside = _inherited(nodes, [place == scope for place in places])
     return [inside[place] and not pruned[place] and weights[place] > 0 for place in places]

@@ -64,11 +64,13 @@ def _distinct_pages(parsed: DataFrame) -> DataFrame:
 
 
 def _style_tree(layouts: DataFrame, pages: DataFrame) -> DataFrame:
-    """A row per node of every site, with the sums that its entropies are made of."""
+    """A row per node of every site, with its entropies. A page may have several regions of one node."""
+    reach = layouts.select("n_pages", F.explode(F.array_distinct("nodes.key")).alias("key"))
+    reach = reach.groupBy("key").agg(F.sum("n_pages").alias("node_pages"))
     styles = layouts.select("n_pages", F.inline("nodes")).groupBy("key", "style")
     styles = styles.agg(F.sum("n_pages").alias("n"), F.count("*").alias("n_layouts"))
     presentation = styles.groupBy("key").agg(
-        F.sum("n").alias("node_pages"),
+        F.sum("n").alias("n_regions"),
         F.sum("n_layouts").alias("n_layouts"),
         F.count("*").alias("n_styles"),
         (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("style_entropy"),
@@ -82,7 +84,7 @@ def _style_tree(layouts: DataFrame, pages: DataFrame) -> DataFrame:
         F.sum("chars").alias("chars"),
         (F.sum("link_chars") / F.sum("chars")).alias("link_share"),
     )
-    return presentation.join(content, "key", "left").fillna(0)
+    return reach.join(presentation, "key").join(content, "key", "left").fillna(0)
 
 
 def _kept_regions(layouts: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
@@ -97,16 +99,17 @@ def _kept_regions(layouts: DataFrame, tree: DataFrame, min_importance: float) ->
     site_pages = F.col("regions")[0].node_pages
 
     def rated(region: Column) -> Column:
-        def scaled(entropy: Column, n_pages: Column) -> Column:
-            return F.round(F.coalesce(F.try_divide(entropy, F.log(n_pages)), F.lit(0.0)), 9)
+        def scaled(entropy: Column, n_cases: Column) -> Column:
+            return F.round(F.coalesce(F.try_divide(entropy, F.log(n_cases)), F.lit(0.0)), 9)
 
         return F.struct(
             *(region.node[name].alias(name) for name in ("parent", "tag", "is_furniture", "has_title")),
             region.n_styles.alias("n_styles"),
-            scaled(region.style_entropy, region.node_pages).alias("presentation"),
+            scaled(region.style_entropy, region.n_regions).alias("presentation"),
             (1 - scaled(region.text_entropy, F.least(site_pages, region.node_pages + DOUBT_PAGES))).alias("content"),
-            (region.chars / region.node_pages).alias("chars"),
+            (region.chars / region.n_regions).alias("chars"),
             region.link_share.alias("link_share"),
+            (2 * region.node_pages > site_pages).alias("is_on_most_pages"),
         )
 
     identity = ["layout", "n_pages", "n_rows"]

@@ -85,6 +85,21 @@ def test_figures_in_an_articles_table_stay_and_unmarked_comments_longer_than_the
     assert found == [f"{text}\nTotal\n{number}" for number, (_, text) in enumerate(pages)]
 
 
+def test_near_copies_and_short_articles_stay_whole_where_each_paragraph_is_a_region(spark):
+    def blocks_of(number: int) -> list[str]:
+        if number < 5:
+            return [f"Copy {'abcde'[number]}", *map(prose, range(9))]
+        return [prose(f"title {number}", 9), *(prose(f"{number} {place}", 3) for place in range(1 + number % 3))]
+
+    def source(title: str, *paragraphs: str) -> str:
+        body = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
+        return f'<div>Welcome</div><div class="post-header"><h1>{title}</h1></div><div class="b">{body}</div>'
+
+    articles = list(map(blocks_of, range(20)))
+    found = extracted(spark, [("http://divided.example.org/", source(*blocks)) for blocks in articles])
+    assert found == list(map("\n".join, articles))
+
+
 def test_odd_pages_each_get_a_text(spark):
     long = prose(0, 200_000)
     pages = [*[(None, "<p>no host")] * 2, ("not a url", None), ("//a.org", ""), ("//b.org", "<nav>x</nav>")]
