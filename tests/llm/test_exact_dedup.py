@@ -57,3 +57,13 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     kept = ExactDeduplicator.over(docs).catch_up().kept_rows()
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id", "text") == [(1, "a"), (1, "b"), (3, None), (None, "c")]
+
+
+def test_a_batch_opens_no_earlier_file_that_its_hits_do_not_point_into(spark, tmp_path):
+    (table := tmp_path / "documents").mkdir()
+    pq.write_table(document_table(["old"], [1]), table / "first.parquet")
+    deduplicator = ExactDeduplicator(spark, str(table), spark.read.parquet(str(table)).schema, str(tmp_path / "state"))
+    deduplicator.catch_up()
+    (table / "first.parquet").write_text("Spoilt for the test: opening this file would fail the stream.")
+    pq.write_table(document_table(["new", "new"], [2, 3]), table / "second.parquet")
+    assert rows(deduplicator.catch_up().decisions(), "doc_id", "keep_id") == [(1, 1), (2, 3), (3, 3)]
