@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.columns import computed_once
 from shoalmark.functions.json_records import page_length, page_records, record_id
-from shoalmark.operators.joins import broadcast_if_small
+from shoalmark.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from shoalmark.operators.ranking import running_totals
 from shoalmark.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def walk_fetches(answers: DataFrame, max_records: int = MAX_RECORDS) -> DataFram
     """One row per page of every fetch, described by its latest request.
 
     ``is_reached`` says whether the walk gets that far, and ``n_records_before`` how many records it has by then.
-    ``outcome`` is set on the page that ends the walk.
+    ``outcome`` is set on the page that ends the walk. A page ``is_taken`` if it is reached and its fetch does not fail.
     """
     answer = F.struct("requested_at", "request_id", "page_size", "length").alias("answer")
     length = F.col("answer.length")
@@ -80,7 +80,10 @@ def walk_fetches(answers: DataFrame, max_records: int = MAX_RECORDS) -> DataFram
         reached.alias("is_reached"),
         F.when(reached, outcome).alias("outcome"),
     )
-    return materialize(walk)
+    # Only the pages that a walk reaches share this window, and the record cap bounds their number.
+    reached_together = Window.partitionBy(*FETCH_KEY, F.when(~F.col("is_reached"), F.col("page_offset")))
+    failed = F.bool_or(F.col("outcome").eqNullSafe("failed")).over(reached_together)
+    return materialize(walk.withColumn("is_taken", F.col("is_reached") & ~failed))
 
 
 def audit_fetches(walk: DataFrame) -> DataFrame:
@@ -111,31 +114,25 @@ def explode_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def _taken_pages(walk: DataFrame) -> DataFrame:
-    """The pages whose records the fetches yield."""
-    # The record cap bounds the number of pages that a walk reaches, and with it this window.
-    failed = F.bool_or(F.col("outcome").eqNullSafe("failed")).over(Window.partitionBy(*FETCH_KEY))
-    return walk.where("is_reached").withColumn("failed", failed).where(~F.col("failed") & (F.col("n_records") > 0))
-
-
 def fetched_records(answers: DataFrame, walk: DataFrame) -> DataFrame:
     """The records that the fetches yield, from the rows of ``split_answers``. Repeats stay.
 
     The answers are filtered by the ids of the requests that are taken or of those that are not, whichever are fewer.
     Unless both run to millions, the records are therefore not shuffled.
     """
-    taken = _taken_pages(walk).select("request_id", F.lit(True).alias("is_taken"))
-    verdicts = materialize(answers.where("length > 0").select("request_id").join(taken, "request_id", "left"))
-    (most_are_taken,) = verdicts.agg(2 * F.count("is_taken") > F.count("*")).first()
-    fewer = broadcast_if_small(verdicts.where(F.isnull("is_taken") == most_are_taken).select("request_id"))
-    yielding = answers.join(fewer, "request_id", "left_anti" if most_are_taken else "left_semi")
+    n_taken, n_requests = walk.agg(F.count_if("is_taken"), F.coalesce(F.sum("n_requests"), F.lit(0))).first()
+    ids, how = walk.where("is_taken").select("request_id"), "left_semi"
+    if 2 * n_taken > n_requests:
+        ids, how = materialize(answers.select("request_id").join(ids, "request_id", "left_anti")), "left_anti"
+    fits = 8 * min(n_taken, n_requests - n_taken) <= MAX_BROADCAST_BYTES
+    yielding = answers.join(F.broadcast(ids) if fits else ids, "request_id", how)
     return yielding.select("species_key", "run_date", F.explode("records").alias("record_json"))
 
 
 def fetched_ids(pages: DataFrame, taxa: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
     """The id of each record that the fetches yield, numbered within its fetch. Only ids are stored and shuffled."""
     answers = materialize(split_answers(pages, taxa).withColumn("records", F.transform("records", record_id)))
-    taken = _taken_pages(walk_fetches(answers, max_records)).select("request_id", "n_records_before")
+    taken = walk_fetches(answers, max_records).where("is_taken").select("request_id", "n_records_before")
     records = answers.join(taken, "request_id").select("*", F.posexplode("records").alias("place", "occurrence_id"))
     record_no = (F.col("n_records_before") + F.col("place") + 1).alias("record_no")
     return records.select("fetch_id", "species_key", "run_date", record_no, "page_offset", "occurrence_id")
