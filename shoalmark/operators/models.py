@@ -58,16 +58,20 @@ def facts_of(occurrences: DataFrame) -> DataFrame:
     return to_facts(to_staging(occurrences))
 
 
+def monthly_groups(facts: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """The mart's figures, and any ``extra`` aggregates, for all facts: also those outside the named basins."""
+    means = [F.avg(column).alias(f"avg_{name}") for name, column in CONDITIONS.items()]
+    return facts.groupBy(*by, *MART_KEY).agg(F.count("*").alias("sighting_count"), *means, *extra)
+
+
+def is_in_mart() -> Column:
+    """Whether a monthly group is a row of the mart."""
+    return F.col("ocean_basin") != OTHER
+
+
 def to_monthly_mart(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sightings and mean sea conditions per named basin, scientific name and month (and ``by``, if given)."""
-    return (
-        facts.groupBy(*by, *MART_KEY)
-        .agg(
-            F.count("*").alias("sighting_count"),
-            *(F.avg(column).alias(f"avg_{name}") for name, column in CONDITIONS.items()),
-        )
-        .where(F.col("ocean_basin") != OTHER)
-    )
+    return monthly_groups(facts, by).where(is_in_mart())
 
 
 def count_with_recovered_dates(occurrences: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.labels import BASINS, OTHER
+from shoalmark.operators.models import is_in_mart, monthly_groups
 
 
 @dataclass(frozen=True)
@@ -52,23 +53,20 @@ RAW_RECORD_CHECKS = (
 )
 
 
+def _outcome(check: Check, n_rows: Column, failures: Column) -> Column:
+    return F.struct(
+        F.lit(check.name).alias("check_name"),
+        F.lit(check.column).alias("column_name"),
+        n_rows.alias("n_rows"),
+        failures.alias("failures"),
+        (failures == 0).alias("passed"),
+    )
+
+
 def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """One row per check (and group of ``by``) with ``n_rows``, ``failures`` and ``passed``."""
-    outcomes = [
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(check.offends()).alias("failures"),
-        )
-        for check in checks
-    ]
-    return (
-        rows.groupBy(*by)
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(*by, F.inline("outcomes"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    outcomes = [_outcome(check, F.count("*"), F.count_if(check.offends())) for check in checks]
+    return rows.groupBy(*by).agg(F.array(*outcomes).alias("outcomes")).select(*by, F.inline("outcomes"))
 
 
 def check_models(facts: DataFrame, mart: DataFrame) -> DataFrame:
@@ -76,3 +74,19 @@ def check_models(facts: DataFrame, mart: DataFrame) -> DataFrame:
     on_facts = run_checks(facts, FACT_CHECKS).select(F.lit("fact").alias("model"), "*")
     on_mart = run_checks(mart, MART_CHECKS).select(F.lit("mart").alias("model"), "*")
     return on_facts.unionByName(on_mart)
+
+
+def check_facts_and_their_mart(facts: DataFrame) -> DataFrame:
+    """The same outcomes where no mart is stored. Offending facts are counted in the one pass that builds it."""
+    offenders = {f"failures_{number}": check for number, check in enumerate(FACT_CHECKS)}
+    groups = monthly_groups(facts, extra=[F.count_if(check.offends()).alias(name) for name, check in offenders.items()])
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    in_mart = is_in_mart()
+    on_facts = [_outcome(check, total("sighting_count"), total(name)) for name, check in offenders.items()]
+    on_mart = [_outcome(check, F.count_if(in_mart), F.count_if(in_mart & check.offends())) for check in MART_CHECKS]
+    by_model = F.create_map(F.lit("fact"), F.array(*on_facts), F.lit("mart"), F.array(*on_mart))
+    models = groups.agg(by_model.alias("by_model")).select(F.explode("by_model").alias("model", "outcomes"))
+    return models.select("model", F.inline("outcomes"))

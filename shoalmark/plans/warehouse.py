@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoalmark.jobs import silver, warehouse, weekly
 from shoalmark.lake import SPECIES_FOLDERS, SUMMARY, Lake
 from shoalmark.operators import models
-from shoalmark.operators.quality import check_models
+from shoalmark.operators.quality import check_facts_and_their_mart
 from shoalmark.operators.series import named_series
 from shoalmark.plans import inputs
 from shoalmark.schemas import SERIES_KEY
@@ -77,8 +77,7 @@ def monthly_basin_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of the seven checks that guard scoring. ``jobs.warehouse.enforce_quality`` acts on them."""
-    facts = inputs.facts(spark, data_dir)
-    return check_models(facts, models.to_monthly_mart(facts))
+    return check_facts_and_their_mart(inputs.facts(spark, data_dir))
 
 
 def mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,10 @@ def test_scoring_reads_four_columns_and_enters_python_once(spark, sample_dir):
     assert re.findall(r"\w*(?:Arrow|Python|Pandas)\w*", plan) == ["FlatMapGroupsInArrow"]
 
 
+def test_the_gate_checks_both_models_in_one_scan(spark, sample_dir):
+    assert physical_plan(warehouse.quality_gate(spark, sample_dir)).count("FileScan") == 1
+
+
 def test_point_feeds_do_not_shuffle(spark, sample_dir):
     plan = physical_plan(dashboard.map_points(spark, sample_dir))
     assert columns_read(plan) == [["latitude", "longitude"]]
