@@ -2,7 +2,7 @@
 
 Raw counts mostly show where people look. Following the target-group idea (Phillips et al., 2009), effort is measured
 by the records of all species: a visit is one dataset in one cell on one day, and suitability is the chance that a
-visit records the species. A species has one row per cell and month, which bounds every window here.
+visit records the species. Windows span one pool of cells, of a few thousand rows at most.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +32,12 @@ def _count_visits(facts: DataFrame, degrees: float) -> DataFrame:
     )
 
 
+def _with_species_figures(units: DataFrame, *figures: Column) -> DataFrame:
+    """Add aggregates over each species. ``species_keys`` has refused more species than can be broadcast."""
+    units = materialize(units)
+    return units.join(F.broadcast(units.groupBy("species_key").agg(*figures)), "species_key")
+
+
 def _refine(units: DataFrame, cells: int, months: int) -> DataFrame:
     """Move ``suitability`` towards what each pool of units shows, as far as the evidence warrants.
 
@@ -44,22 +50,23 @@ def _refine(units: DataFrame, cells: int, months: int) -> DataFrame:
     visits, found, expected, noise = map(F.col, sums)
 
     def over_all_pools(value: Column) -> Column:
-        return F.sum(value * n / visits).over(Window.partitionBy("species_key"))
+        return F.sum(value * n / visits)
 
     # A pool with a large share of all visits has itself shaped the estimate, and so strays from it less by chance.
-    by_chance = noise * (1 - visits / over_all_pools(visits))
+    by_chance = noise * (1 - visits / F.col("all_visits"))
     excess_scatter = over_all_pools((F.pow(found - expected, 2) - by_chance) / visits)
     dispersion = F.try_divide(excess_scatter, over_all_pools(by_chance * (visits - 1) / visits))
     prior_visits = 1 / F.least(F.greatest(dispersion, F.lit(0.001)), F.lit(0.5)) - 1
-    shift = (found - expected) * visits / (visits + prior_visits)
+    shift = (found - expected) * visits / (visits + F.col("prior_visits"))
 
     # The odds of all units in a pool change by the same factor, so a chance stays between 0 and 1.
     hit = chance * (1 + F.try_divide("shift", expected))
     miss = (1 - chance) * (1 - F.try_divide("shift", visits - expected))
     steps = [F.col("cell_x") / cells, F.col("cell_y") / cells, (F.col("month") - 1) / months]
+    pooled = units.withColumn("pool", F.struct(*map(F.floor, steps)))
+    pooled = pooled.withColumns({name: F.sum(value).over(pool) for name, value in sums.items()})
     return (
-        units.withColumn("pool", F.struct(*map(F.floor, steps)))
-        .withColumns({name: F.sum(value).over(pool) for name, value in sums.items()})
+        _with_species_figures(pooled, prior_visits.alias("prior_visits"))
         .withColumn("shift", shift)
         .withColumn("suitability", F.coalesce(F.try_divide(hit, hit + miss), chance))
         .select(*units.columns)
@@ -71,9 +78,9 @@ def map_suitability(facts: DataFrame, degrees: float = 1) -> DataFrame:
 
     ``relative_suitability`` is above 1 where a visit is likelier to record the species than visits are overall.
     """
-    species = Window.partitionBy("species_key")
-    overall = F.sum("n_detections").over(species) / F.sum("n_visits").over(species)
-    units = _count_visits(facts, degrees).withColumns({"overall": overall, "suitability": overall})
+    figures = F.sum("n_visits").alias("all_visits"), (F.sum("n_detections") / F.sum("n_visits")).alias("overall")
+    units = _with_species_figures(_count_visits(facts, degrees), *figures).withColumn("suitability", F.col("overall"))
     for cells, months in _POOLS:
         units = _refine(units, cells, months)
-    return units.withColumn("relative_suitability", F.col("suitability") / F.col("overall")).drop("overall")
+    relative = F.col("suitability") / F.col("overall")
+    return units.withColumn("relative_suitability", relative).drop("overall", "all_visits")
