@@ -7,8 +7,9 @@
    sets, as a matrix product, and returns a row per node, not per pair.
 4. The tiles' components are joined into classes.
 
-No bucket is capped. Counting the links in a group of m different but similar texts takes m * m comparisons, spread over
-even tiles. Where only the classes are wanted, texts that are already connected are not compared with each other.
+No bucket is capped. In a large group of near copies, the links among those close to the group's consensus are proved and
+counted without comparisons (see ``cores``); each text further out is compared with the whole group, in even tiles.
+Where only the classes are wanted, texts that are already connected are not compared with each other.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.llm.arrays import as_lists
+from shoalmark.llm.cores import find_cores
 from shoalmark.llm.lookups import look_up
 from shoalmark.llm.minhash import Banding, band_hashes, jaccard_matrix, shingle_words
 from shoalmark.llm.prefix_filter import thin_out
@@ -39,11 +41,14 @@ def _digest(text: str) -> Column:
 
 
 def _verify(n: int, threshold: float, tile: pa.Table) -> pa.Table:
-    """For each node with a link in the tile: the smallest node connected to it there, and its linked rows."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    """For each node with a link in the tile: the smallest node connected to it there, and its linked rows.
+
+    Links within a ``core`` are known already, and left out.
+    """
+    nodes, copies, cores = (tile[name].to_numpy() for name in ("node", "copies", "core"))
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    is_candidate = (bands[left, None] == bands[right]).any(axis=2)
+    is_candidate = (bands[left, None] == bands[right]).any(axis=2) & (cores[left, None] != cores[right])
     if len(left) == len(tile):
         is_candidate = np.triu(is_candidate, 1)
     similarity = jaccard_matrix(shingle_words(tile["text"].combine_chunks(), n), n, left, right)
@@ -114,8 +119,7 @@ class JaccardJoin:
         """
         signed = self._sign(docs)
         nodes = _nodes(signed)
-        members, texts = self._candidates(docs, nodes)
-        linked = _classify(self._links(texts, visit_tiles(gather_blocks(members, nodes, self.block_nodes))), nodes)
+        linked = _classify(self._all_links(docs, nodes), nodes)
         grouped = nodes.select("node", "digest", "id", "copies").join(linked, "node", "left")
         grouped = grouped.where("copies > 1 OR n_links > 0").select(
             "digest",
@@ -139,6 +143,10 @@ class JaccardJoin:
         firsts = first_per_group(rows, ["digest"], [F.col("row")[self.id_column].asc_nulls_last()])
         return firsts.join(dropped, "digest", "left_anti").select("row.*")
 
+    @property
+    def _max_uncrowded(self) -> int:
+        return CROWDED_BLOCKS * self.block_nodes
+
     def _sign(self, docs: DataFrame) -> DataFrame:
         n, banding = self.n, self.banding
 
@@ -152,13 +160,13 @@ class JaccardJoin:
         return materialize(rows.select("id", "digest", "signature.*"))
 
     def _candidates(self, docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members of shared buckets, and their texts. The other texts are not needed again."""
+        """The members of shared buckets, and their texts, each as its own core. Other texts are not needed again."""
         members = in_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
         texts = docs.select(_digest(self.text).alias("digest"), readable(self.text).alias("text"))
         texts = _among(nodes, members).join(texts.dropDuplicates(["digest"]), "digest")
-        texts = materialize(texts.select("node", "copies", "bands", "text"))
+        texts = materialize(texts.select("node", "copies", "bands", "text")).withColumn("core", F.col("node"))
 
-        limit = CROWDED_BLOCKS * self.block_nodes
+        limit = self._max_uncrowded
         crowded, others = members.where(F.col("size") > limit), members.where(F.col("size") <= limit)
         if crowded.isEmpty():
             return members, texts
@@ -170,6 +178,20 @@ class JaccardJoin:
         verify = partial(_verify, self.n, self.threshold)
         return materialize(tiles.applyInArrow(lambda tile: verify(tile), "node long, root long, n_links long"))
 
+    def _all_links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Every link, counted once: in a core if both its ends lie in the same one, and else in a tile."""
+        members, texts = self._candidates(docs, nodes)
+        crowded = members.where(F.col("size") > self._max_uncrowded)
+        if crowded.isEmpty():
+            return self._links(texts, visit_tiles(gather_blocks(members, nodes, self.block_nodes)))
+
+        cores = find_cores(crowded, nodes, texts, self.n, self.threshold, self.block_nodes)
+        crowds = cores.select("node", F.col("core").alias("crowd"))
+        members = in_shared_buckets(materialize(members.select("node", "bucket").join(crowds, "node", "left")))
+        texts = texts.join(crowds, "node", "left").withColumn("core", F.coalesce("crowd", "core")).drop("crowd")
+        visits = visit_tiles(gather_blocks(members, nodes, self.block_nodes), with_one="NOT in_crowd")
+        return self._links(texts, visits).unionByName(cores.withColumnRenamed("core", "root"))
+
     def _spanning_links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """Enough links to give the same classes as all do.
 

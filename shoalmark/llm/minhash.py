@@ -48,14 +48,20 @@ def band_hashes(words: Words, n: int, banding: Banding) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text, as their numbers in order and the text of each. Nothing is hashed."""
+    n_texts = len(words.counts)
+    entries = np.sort(words.ngram_ids(n) * n_texts + words.owners[words.ngram_starts(n)])
+    return np.divmod(entries[np.diff(entries, prepend=-1) > 0], n_texts)
+
+
 def jaccard_matrix(words: Words, n: int, left: np.ndarray, right: np.ndarray, width: int = 4096) -> np.ndarray:
     """The exact similarity of the full n-gram sets of each left text and each right text.
 
     Intersections are products of incidence matrices, ``width`` n-grams at a time, over those that two texts share.
     """
     n_texts = len(words.counts)
-    entries = np.sort(words.ngram_ids(n) * n_texts + words.owners[words.ngram_starts(n)])
-    grams, texts = np.divmod(entries[np.diff(entries, prepend=-1) > 0], n_texts)
+    grams, texts = ngram_sets(words, n)
     sizes = np.bincount(texts, minlength=n_texts)
     is_shared = np.bincount(grams)[grams] > 1
     columns, texts = np.cumsum(np.diff(grams[is_shared], prepend=-1) > 0) - 1, texts[is_shared]

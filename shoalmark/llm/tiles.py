@@ -5,7 +5,9 @@ crowded bucket many. Two blocks that share a bucket make a *tile*, as does each
 lies in exactly one tile, however many bands it shares.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.llm.lookups import look_up
@@ -29,6 +31,11 @@ def in_shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(shared.withColumn("in_crowd", F.expr("(crowd = greatest) IS TRUE")).drop("greatest"))
 
 
+def blocks_needed(block_nodes: int) -> Column:
+    """Aggregate: the ``n_blocks`` that nodes fill by their ``weight``."""
+    return F.ceil(F.sum("weight") / (block_nodes * NODE_WEIGHT)).alias("n_blocks")
+
+
 def gather_blocks(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
     """The ``nodes`` of each ``block`` in each shared bucket, given the ``weight`` of every node.
 
@@ -36,7 +43,7 @@ def gather_blocks(members: DataFrame, nodes: DataFrame, block_nodes: int) -> Dat
     """
     home = F.coalesce("crowd", F.max(F.struct("size", "bucket")).bucket).alias("home")
     homes = materialize(members.groupBy("node", "crowd").agg(home).join(nodes.select("node", "weight"), "node"))
-    n_blocks = F.ceil(F.sum("weight") / (block_nodes * NODE_WEIGHT)).alias("n_blocks")
+    n_blocks = blocks_needed(block_nodes)
     loads = materialize(homes.groupBy("home").agg(n_blocks, F.count("*").alias("size")).where("n_blocks > 1"))
     number = F.coalesce(F.pmod(F.xxhash64("node"), "n_blocks"), F.lit(0))
     blocks = look_up(homes, loads, "home", "size", "left").select(
@@ -46,13 +53,20 @@ def gather_blocks(members: DataFrame, nodes: DataFrame, block_nodes: int) -> Dat
     return materialize(grouped.agg(F.collect_list("node").alias("nodes")))
 
 
-def _facing(blocks: DataFrame, others: DataFrame) -> DataFrame:
-    """Give blocks each ``other`` block of their bucket. A large bucket is joined stripe by stripe, under many keys."""
+def _facing(left: DataFrame, right: DataFrame, striped: Sequence[str] = ("left", "right")) -> DataFrame:
+    """Give the left blocks each ``other`` block of their bucket on the right.
+
+    A large bucket is joined under many keys: each ``striped`` side is cut into stripes, and the opposite side repeated
+    for every stripe. A side that may have few blocks must not be cut, or the many opposite it are repeated in vain.
+    """
     n_stripes = F.ceil(F.col("size") / STRIPE_NODES)
     own, every = F.pmod("block", n_stripes), F.explode(F.sequence(F.lit(0), n_stripes - 1))
-    left = blocks.select("bucket", "block", "nodes", own.alias("left"), every.alias("right"))
-    right = others.select("bucket", F.col("block").alias("other"), every.alias("left"), own.alias("right"))
-    return left.join(right, ["bucket", "left", "right"])
+
+    def stripes(side: str) -> list[Column]:
+        return [(own if name == side else every).alias(name) for name in striped]
+
+    others = right.select("bucket", F.col("block").alias("other"), *stripes("right"))
+    return left.select("bucket", "block", "nodes", *stripes("left")).join(others, ["bucket", *striped])
 
 
 def visit_tiles(blocks: DataFrame, with_one: str | None = None) -> DataFrame:
@@ -64,7 +78,7 @@ def visit_tiles(blocks: DataFrame, with_one: str | None = None) -> DataFrame:
         facing = _facing(blocks, blocks)
     else:
         meeting, failing = blocks.where(with_one), blocks.where(f"NOT ({with_one})")
-        facing = _facing(meeting, blocks).union(_facing(failing, meeting))
+        facing = _facing(meeting, blocks, ["right"]).union(_facing(failing, meeting, ["left"]))
     sides = facing.groupBy("block", "other").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     return sides.select(
         F.explode("nodes").alias("node"),

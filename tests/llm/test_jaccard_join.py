@@ -2,11 +2,17 @@
 
 import itertools
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoalmark.llm import jaccard_join, tiles
+from shoalmark.llm.cores import near_consensus
 from shoalmark.llm.jaccard_join import JaccardJoin
 from shoalmark.llm.minhash import Banding
 from shoalmark.llm.queries import near_copy_classes
@@ -18,13 +24,16 @@ from tests.support import connected_sets, rows
 def all_pairs_classes(texts: list[str | None]) -> list[tuple]:
     words = [(text or "").lower().split() for text in texts]
     sets = [{tuple(own[start : start + 5]) for start in range(max(len(own) - 4, 1))} for own in words]
+    bits = {gram: bit for bit, (gram, n) in enumerate(Counter(itertools.chain(*sets)).most_common()) if n > 1}
+    masks = [sum(1 << bits[gram] for gram in own if gram in bits) for own in sets]
     links = [
         (a, b)
         for a, b in itertools.combinations(range(len(texts)), 2)
-        if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))
+        if 9 * (masks[a] & masks[b]).bit_count() >= 4 * (len(sets[a]) + len(sets[b]))
     ]
     class_of = {member: min(members) for members in connected_sets(links) for member in members}
-    return [(n, class_of.get(n, n), sum(n in link for link in links)) for n in range(len(texts))]
+    n_links = Counter(itertools.chain.from_iterable(links))
+    return [(n, class_of.get(n, n), n_links[n]) for n in range(len(texts))]
 
 
 def related_texts() -> list[str | None]:
@@ -39,6 +48,19 @@ def related_texts() -> list[str | None]:
     return pick.sample(texts, len(texts))
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """The tables of nodes that a join sends to tiles."""
+
+    def recorded(blocks, with_one=None):
+        tables.append(tiles.visit_tiles(blocks, with_one))
+        return tables[-1]
+
+    tables = []
+    monkeypatch.setattr(jaccard_join, "visit_tiles", recorded)
+    return tables
+
+
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     banding = JaccardJoin().banding
     assert banding == Banding(bands=24, rows=5)
@@ -59,18 +81,34 @@ def test_one_document_of_each_class_stays_across_many_tiles(spark):
     assert rows(kept, "doc_id") == sorted({(class_id,) for _, class_id, _ in all_pairs_classes(texts)})
 
 
-def test_a_common_passage_causes_no_comparisons_and_hides_no_link(spark, monkeypatch):
-    def counted(blocks):
-        visits.append(tiles.visit_tiles(blocks))
-        return visits[0]
-
-    visits, texts = [], [f"{prose('passage', 100)} {prose(number, 40)}" for number in range(1500)]
+def test_a_common_passage_causes_no_comparisons_and_hides_no_link(spark, visits):
+    texts = [f"{prose('passage', 100)} {prose(number, 40)}" for number in range(1500)]
     texts += [f"{text} And more." for text in texts[:20]]
-    monkeypatch.setattr(jaccard_join, "visit_tiles", counted)
     assert rows(JaccardJoin(block_nodes=1).classes(documents(spark, texts))) == all_pairs_classes(texts)
     assert visits[0].count() < 300
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sets(st.integers(0, 39), max_size=5), st.booleans()), min_size=1, max_size=12))
+def test_any_two_texts_of_a_core_are_similar_whoever_is_on_the_panel(edits):
+    sets, on_panel = [set(range(30)) ^ changed for changed, _ in edits], np.array([votes for _, votes in edits])
+    in_core = near_consensus(pa.array([" ".join(map(str, words)) for words in sets]), on_panel, 1, 0.8)
+    pairs = itertools.combinations(itertools.compress(sets, in_core), 2)
+    assert all(5 * len(a & b) >= 4 * len(a | b) for a, b in pairs)
+
+
+def test_the_links_of_a_large_group_of_near_copies_are_counted_without_comparing_all(spark, visits, as_on_a_cluster):
+    def edited(number: int, n_edits: int) -> str:
+        places = random.Random(number).sample(range(len(base)), n_edits)
+        return " ".join(f"edit{number}" if place in places else word for place, word in enumerate(base))
+
+    base = prose("group", 150).split()
+    close, further_out = [edited(number, 1) for number in range(900)], [edited(-n, n) for n in (2, 3, 4)]
+    texts = [*close, *further_out, *close[:50], *further_out, prose("alone")]
+    assert rows(JaccardJoin(block_nodes=8).classes(documents(spark, texts))) == all_pairs_classes(texts)
+    assert visits[0].count() < 4 * len(texts)
+
+
 def test_the_sample_equals_all_pairs(spark, sample_dir):
     ids, texts = zip(*rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     expected = [(ids[place], ids[first], n_links) for place, first, n_links in all_pairs_classes(list(texts))]
