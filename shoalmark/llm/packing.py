@@ -25,6 +25,8 @@ WINDOW_TOKENS = 4096
 END_OF_DOCUMENT = 2
 MIN_TURN_TOKENS = 16
 ID_BYTES = 4
+# Windows times queues that are scheduled at a time.
+SCHEDULE_CELLS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -51,16 +53,38 @@ class RoundRobin:
     def _served_after(self, rounds: np.ndarray) -> np.ndarray:
         return np.minimum(rounds[:, None], self._rounds_until_dry) * self.quanta // self.cost
 
+    def _rounds_if_fluid(self, totals: np.ndarray) -> np.ndarray:
+        """When each total would be reached if queues were served fractions of tokens and kept no deficits."""
+        rates = self.quanta / self.cost
+        dry = np.sort(np.append(0, self.sizes / rates))
+        return np.interp(totals, np.minimum(dry[:, None] * rates, self.sizes).sum(axis=1), dry).astype(np.int64)
+
     def served_among(self, totals: np.ndarray) -> np.ndarray:
-        """For each total, how many of that many first tokens come from each queue."""
-        rounds = np.zeros_like(totals)
-        for bit in reversed(range(int(self._rounds_until_dry.max()).bit_length())):
+        """For each total, how many of that many first tokens come from each queue.
+
+        Each queue's deficit is worth under a token, so only the few rounds after the fluid estimate need searching.
+        """
+        rounds, latest = self._rounds_if_fluid(np.stack([totals - 1, totals + len(self.sizes) + 1]))
+        for bit in reversed(range(int((latest - rounds).max() + 1).bit_length())):
             more = rounds + (1 << bit)
             rounds = np.where(self._served_after(more).sum(axis=1) <= totals, more, rounds)
         served = self._served_after(rounds)
         due = self._served_after(rounds + 1) - served
         return served + due * (due.cumsum(axis=1) <= (totals - served.sum(axis=1))[:, None])
 
+    def turns_in(self, windows: np.ndarray, queues: np.ndarray, window: int) -> np.ndarray:
+        """For each window and queue, in three rows: the queue's tokens before it, those in it, and their offset."""
+        order, turns = np.argsort(windows), np.empty((3, len(windows)), np.int64)
+        firsts = np.flatnonzero(np.diff(windows[order], prepend=-1))
+        step = max(SCHEDULE_CELLS // len(self.sizes), 1)
+        for some in np.split(order, firsts[step::step]):
+            edges = np.union1d(windows[some], windows[some] + 1)
+            served = self.served_among(edges * window)
+            taken = np.diff(served, axis=0)
+            turn = np.searchsorted(edges, windows[some]), queues[some]
+            turns[:, some] = served[turn], taken[turn], taken.cumsum(axis=1)[turn] - taken[turn]
+        return turns
+
     def turn_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How many tokens are served before the one at each place of each queue."""
         rounds = -(-(places + 1) * self.cost // self.quanta[queues])
@@ -101,12 +125,9 @@ def _cut(
         n_windows = schedule.turn_of(queues, places + lengths - 1) // window - first + 1
         doc, windows = owners_of(n_windows), ranges(first, n_windows)
 
-        distinct, row = np.unique(windows, return_inverse=True)
-        before = schedule.served_among(distinct * window)
-        taken = schedule.served_among((distinct + 1) * window) - before
-        turn = row, queues[doc]
-        start = np.maximum(before[turn], places[doc])
-        length = np.minimum(before[turn] + taken[turn], (places + lengths)[doc]) - start
+        before, taken, offset = schedule.turns_in(windows, queues[doc], window)
+        start = np.maximum(before, places[doc])
+        length = np.minimum(before + taken, (places + lengths)[doc]) - start
         ids, _ = from_binaries(docs["ids"], id_type)
         pieces = {
             "doc_id": docs["doc_id"].take(doc),
@@ -115,7 +136,7 @@ def _cut(
             "length": length,
             "doc_tokens": lengths[doc],
             "sequence_id": windows,
-            "offset": (taken.cumsum(axis=1) - taken)[turn] + start - before[turn],
+            "offset": offset + start - before,
             "ids": as_binaries(ids.astype("<u4"), offsets_of(length)),
         }
         yield pa.record_batch(pieces).filter(length > 0)

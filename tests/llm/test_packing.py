@@ -65,6 +65,23 @@ def test_the_schedule_holds_for_forty_trillion_tokens():
     assert np.abs(taken - 4096 * sizes / sizes.sum()).max() < 3
 
 
+def test_a_window_of_many_queues_is_found_in_a_few_steps_however_late_it_comes(monkeypatch):
+    def counted(self, rounds):
+        steps.append(len(rounds))
+        return served_after(self, rounds)
+
+    steps, served_after, sizes = [], RoundRobin._served_after, np.arange(1000, 1250) * 10**8
+    schedule, chosen = RoundRobin.weighted(sizes, sizes / sizes.sum()), np.arange(300) * 2 * 10**7
+    windows, queues = np.tile(chosen, len(sizes)), np.repeat(np.arange(len(sizes)), len(chosen))
+    monkeypatch.setattr(RoundRobin, "_served_after", counted)
+    before, taken, offset = schedule.turns_in(windows, queues, 4096)
+    assert sum(steps) <= 10 * len(chosen)
+
+    for place, shift in ((before - 1, -1), (before, 0), (before + taken - 1, 0), (before + taken, 1)):
+        assert (schedule.turn_of(queues, place) // 4096 == windows + shift)[place >= 0].all()
+    assert (offset + taken == taken.reshape(len(sizes), -1).cumsum(axis=0).ravel()).all()
+
+
 def test_every_token_lies_in_one_piece_and_every_window_holds_the_mixture(spark, tokens_of, as_on_a_cluster):
     texts = [*ODD_TEXTS, prose("long", 4000), *map(prose, range(92))]
     docs = documents(spark, texts, sources=[["hot", "hot", "books", None][number % 4] for number in range(len(texts))])
