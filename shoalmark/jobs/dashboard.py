@@ -1,7 +1,8 @@
 """The tables that a dashboard reads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame
 from shoalmark.lake import FEEDS, Lake
 from shoalmark.operators import explore
 from shoalmark.operators.models import facts_of, to_monthly_mart
+from shoalmark.sources.scratch import materialize, scratch_scope
+
+N_FEEDS = 7
 
 
 def refresh_dashboard(
@@ -19,25 +23,27 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace every feed, for a selection of common names and life stages (by default all). Returns them by name.
 
-    The filter choices and the timeline ignore the selection. Each feed scans only the few columns that it needs,
-    which costs less than caching the table, and the feeds are written side by side.
+    The filter choices and the timeline ignore the selection. One scan reduces the table to totals per dataset, which
+    give all figures, choices, counts and bin edges. The other four feeds each scan only the few columns that they need,
+    which costs less than caching the table. The feeds are written side by side.
     """
-    everything = explore.label_sightings(occurrences)
-    selected = explore.select_facets(everything, common_names, life_stages)
-    feeds = {
-        "headline_figures": (explore.headline_figures, selected),
-        "facet_values": (explore.life_stage_choices, everything),
-        "life_stage_counts": (explore.count_life_stages, selected),
-        "measure_histograms": (explore.histograms, selected),
-        "map_points": (explore.positions, selected),
-        "sst_depth_pairs": (explore.temperature_depth_pairs, selected),
-        "basin_timeline": (explore.timeline, to_monthly_mart(facts_of(occurrences))),
-    }
-
-    def write(name: str) -> DataFrame:
-        build, source = feeds[name]
-        return lake.store(build(source), FEEDS, name)
-
-    with ThreadPoolExecutor(len(feeds)) as pool:
-        written = {name: pool.submit(inheritable_thread_target(lake.spark)(write), name) for name in feeds}
+    select = partial(explore.select_facets, common_names=common_names, life_stages=life_stages)
+    everything, written = explore.label_sightings(occurrences), {}
+
+    with scratch_scope(), ThreadPoolExecutor(N_FEEDS) as pool:
+
+        def write(name: str, build: Callable[[DataFrame], DataFrame], source: DataFrame) -> None:
+            store = inheritable_thread_target(lake.spark)(lambda: lake.store(build(source), FEEDS, name))
+            written[name] = pool.submit(store)
+
+        write("map_points", explore.positions, select(everything))
+        write("sst_depth_pairs", explore.temperature_depth_pairs, select(everything))
+        write("basin_timeline", explore.timeline, to_monthly_mart(facts_of(occurrences)))
+
+        totals = materialize(explore.dataset_totals(everything))
+        extremes = explore.extremes_from_totals(select(totals))
+        write("measure_histograms", partial(explore.histograms, extremes=extremes), select(everything))
+        write("headline_figures", explore.headline_from_totals, select(totals))
+        write("facet_values", explore.life_stage_choices, totals)
+        write("life_stage_counts", explore.life_stages_from_totals, select(totals))
     return {name: future.result() for name, future in written.items()}

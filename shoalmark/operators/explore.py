@@ -41,13 +41,15 @@ def select_facets(
     return sightings
 
 
-def _per_dataset(sightings: DataFrame, by: Sequence[str]) -> DataFrame:
+def dataset_totals(sightings: DataFrame, by: Sequence[str] = FACETS) -> DataFrame:
+    """Counts, sums and extremes per dataset and labels. The ``..._from_totals`` functions need nothing else."""
     return sightings.groupBy(*by, "dataset_id").agg(
         F.count("*").alias("n"),
         F.sum("sea_surface_temp").alias("sum_sst"),
         F.count("sea_surface_temp").alias("n_sst"),
         F.sum("depth").alias("sum_depth"),
         F.count("depth").alias("n_depth"),
+        *(F.array(F.min(name), F.max(name)).alias(name) for name in HISTOGRAM_MEASURES),
     )
 
 
@@ -61,11 +63,16 @@ def _totals_and_means() -> list[Column]:
 
 def headline_figures(sightings: DataFrame) -> DataFrame:
     """One row: the number of sightings and of datasets, mean temperature and depth, and their display texts."""
+    return headline_from_totals(dataset_totals(sightings, []))
+
+
+def headline_from_totals(totals: DataFrame) -> DataFrame:
+    """The headline figures of the sightings that the totals stand for."""
 
     def one_decimal(name: str) -> Column:
         return F.when(F.isnotnull(name), F.format_string("%.1f", name))
 
-    figures = _per_dataset(sightings, []).agg(*_totals_and_means(), F.count("dataset_id").alias("unique_datasets"))
+    figures = totals.agg(*_totals_and_means(), F.count_distinct("dataset_id").alias("unique_datasets"))
     return figures.select(
         "*",
         F.format_number("total_sightings", 0).alias("total_text"),
@@ -76,7 +83,7 @@ def headline_figures(sightings: DataFrame) -> DataFrame:
 
 def headline_cube(sightings: DataFrame) -> DataFrame:
     """The headline figures for every pair of labels, every single label and the total. A null label means all."""
-    cube = _per_dataset(sightings, FACETS).cube(*FACETS)
+    cube = dataset_totals(sightings).cube(*FACETS)
     return cube.agg(*_totals_and_means(), F.count_distinct("dataset_id").alias("unique_datasets"))
 
 
@@ -87,16 +94,36 @@ def life_stage_choices(sightings: DataFrame) -> DataFrame:
 
 def count_life_stages(sightings: DataFrame) -> DataFrame:
     """Sightings per life stage, numbered from the most frequent."""
-    counts = sightings.groupBy("life_stage_clean").agg(F.count("*").alias("n_sightings"))
+    return life_stages_from_totals(sightings.withColumn("n", F.lit(1)))
+
+
+def life_stages_from_totals(totals: DataFrame) -> DataFrame:
+    """The life stage counts of the sightings that the totals stand for."""
+    counts = totals.groupBy("life_stage_clean").agg(F.sum("n").alias("n_sightings"))
     return number_rows(counts, "sort_order", [F.desc("n_sightings"), "life_stage_clean"])
 
 
+def extremes_from_totals(totals: DataFrame) -> DataFrame:
+    """Rows that hold the smallest and largest value of each histogram measure."""
+    return totals.select(F.inline(F.arrays_zip(*HISTOGRAM_MEASURES)))
+
+
 def histograms(
-    sightings: DataFrame, measures: Sequence[str] = HISTOGRAM_MEASURES, bins: int = HISTOGRAM_BINS
+    sightings: DataFrame,
+    measures: Sequence[str] = HISTOGRAM_MEASURES,
+    bins: int = HISTOGRAM_BINS,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
-    """Each measure's values counted in equal bins from its minimum to its maximum. Empty bins get no row."""
-    values = sightings.unpivot([], list(measures), "measure", "value").where(F.isnotnull("value"))
-    one_row_per_measure = values.groupBy("measure").agg(
+    """Each measure's values counted in equal bins from its minimum to its maximum. Empty bins get no row.
+
+    ``extremes``, a few rows with the same minima and maxima, saves the scan that finds these.
+    """
+
+    def values_of(rows: DataFrame) -> DataFrame:
+        return rows.unpivot([], list(measures), "measure", "value").where(F.isnotnull("value"))
+
+    values, bounds = values_of(sightings), values_of(sightings if extremes is None else extremes)
+    one_row_per_measure = bounds.groupBy("measure").agg(
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("extent")
     )
     place = F.coalesce(F.try_divide(bins * (F.col("value") - F.col("low")), "extent"), F.lit(0.0))

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from shoalmark.jobs.dashboard import refresh_dashboard
+from shoalmark.lake import Lake
 from shoalmark.operators import explore
 from shoalmark.operators.grids import stratified_sample
 from shoalmark.plans import inputs
 from shoalmark.plans.dashboard import map_sample
 from shoalmark.plans.inputs_sql import COMMON_NAME, POINTS
-from tests.support import occurrence, rows, run_sql, table, tuples
+from shoalmark.sources.tables import read_table
+from tests.support import assert_same_rows, occurrence, rows, run_sql, table, tuples
 
 
 def sightings(spark, records):
@@ -40,6 +42,27 @@ def test_a_rerun_replaces_the_feeds_with_the_new_selection(spark, lake):
     }
 
 
+def test_feeds_made_from_totals_equal_those_made_from_sightings(spark, lake, awkward_dir, monkeypatch):
+    def recorded(self, feed, *names):
+        if any("occurrences.parquet" in path for path in feed.inputFiles()):
+            scanning.add(names[-1])
+        return store(self, feed, *names)
+
+    scanning, store, occurrences = set(), Lake.store, read_table(spark, awkward_dir, "occurrences")
+    monkeypatch.setattr(Lake, "store", recorded)
+    feeds, everything = refresh_dashboard(lake, occurrences, ["Green Turtle"]), explore.label_sightings(occurrences)
+    assert scanning == {"map_points", "sst_depth_pairs", "basin_timeline", "measure_histograms"}
+
+    selected = explore.select_facets(everything, ["Green Turtle"])
+    for name, expected in {
+        "headline_figures": explore.headline_figures(selected),
+        "facet_values": explore.life_stage_choices(everything),
+        "life_stage_counts": explore.count_life_stages(selected),
+        "measure_histograms": explore.histograms(selected),
+    }.items():
+        assert_same_rows(feeds[name].collect(), expected.collect())
+
+
 def test_an_empty_list_selects_nothing(spark):
     nothing = explore.select_facets(sightings(spark, [occurrence()]), life_stages=[])
     assert rows(explore.headline_figures(nothing)) == [(0, None, None, 0, "0", None, None)]
