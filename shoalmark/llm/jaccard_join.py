@@ -7,8 +7,8 @@
    sets, as a matrix product, and returns a row per node, not per pair.
 4. The tiles' components are joined into classes.
 
-No bucket is capped. In a large group of near copies, the links among those close to the group's consensus are proved and
-counted without comparisons (see ``cores``); each text further out is compared with the whole group, in even tiles.
+No bucket is capped. In a large group of near copies, the links among those close to the group's consensus are proved
+and counted without comparisons (see ``cores``); each text further out is compared with the whole group, in even tiles.
 Where only the classes are wanted, texts that are already connected are not compared with each other.
 """
 
