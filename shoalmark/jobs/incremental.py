@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoalmark.lake import MART_TOTALS, MERGED, Lake
 from shoalmark.operators import merging
 from shoalmark.operators.cleaning import deduplicate, valid_records
-from shoalmark.operators.joins import join_null_safe
+from shoalmark.operators.joins import join_few_matches, join_null_safe
 from shoalmark.schemas import MART_KEY, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA, RECORD_KEY
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.scratch import materialize
@@ -63,7 +63,7 @@ def read_merged(table: KeyedTable) -> DataFrame:
     """The table with what the last merge did to each row: inserted, updated, unchanged, or kept untouched."""
     merge_no = table.version()
     keys = read_if_present(table.spark, _unchanged_path(table, merge_no), "occurrence_id string, species_key string")
-    rows = table.read().join(keys.withColumn("unchanged", F.lit("unchanged")), RECORD_KEY, "left")
+    rows = join_few_matches(table.read(), keys.withColumn("unchanged", F.lit("unchanged")), RECORD_KEY, "left")
     action = F.coalesce(F.when(F.col("merge_no") == merge_no, F.col("merge_action")), "unchanged", F.lit("kept"))
     return rows.select(*OCCURRENCE_COLUMNS, action.alias("merge_action"))
 

@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from shoalmark.functions.columns import all_of
+from shoalmark.functions.columns import all_of, computed_once
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
+# A block of a Bloom filter is a row of four 64-bit words. This many stay within the size of a broadcast.
+MAX_FILTER_BLOCKS = 2**19
+# A block with the usual number of keys lets about 0.3 % of all others through, and a full one over half.
+_USUAL_BLOCK_KEYS = 16
+_FULL_BLOCK_KEYS = 128
+
 
 def _total_bytes(rows: DataFrame) -> Column:
     """Aggregate: about the memory that the rows take. Nested values are reckoned by their length as JSON."""
@@ -50,6 +56,48 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _filter_place(key_hash: Column, n_blocks: int) -> tuple[Column, dict[str, Column]]:
+    """A key's block among a power of two, and its bit in each of the block's words."""
+    bits = {f"_word_{word}": F.shiftright(key_hash, 40 + 6 * word).bitwiseAND(63).cast("int") for word in range(4)}
+    return key_hash.bitwiseAND(n_blocks - 1), bits
+
+
+def _split_by_keys(rows: DataFrame, listed: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be listed, and those whose key surely is not, told apart by a broadcast Bloom filter."""
+    keys = listed.columns
+    n_blocks = min(2 ** (n_keys // _USUAL_BLOCK_KEYS).bit_length(), MAX_FILTER_BLOCKS)
+    # Equal values hash alike only if they have the same type.
+    listed_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    block, bits = _filter_place(listed_hash, n_blocks)
+    one = F.lit(1).cast("long")
+    words = [F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in bits.items()]
+    bloom = listed.groupBy(block.alias("_block")).agg(*words)
+
+    block, bits = _filter_place(F.col("_hash"), n_blocks)
+    probed = rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(bloom), block == F.col("_block"), "left")
+    may_match = all_of(F.getbit(word, bit).eqNullSafe(1) for word, bit in bits.items())
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
+
+
+def join_few_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A null-safe ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spares unmatched rows the shuffle.
+
+    A small lookup is broadcast whole. Of a large one, only a Bloom filter of bounded size is, and the rows that pass
+    it go through an exact join. All rows do if there are keys enough to fill the filter. The lookup's plan runs up to
+    three times, so materialize an expensive one first.
+    """
+    size, n_keys = lookup.agg(_total_bytes(lookup), F.count("*")).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    if n_keys > _FULL_BLOCK_KEYS * MAX_FILTER_BLOCKS:
+        return join_null_safe(rows, lookup, keys, how)
+    candidates, unmatched = _split_by_keys(rows, lookup.select(*keys), n_keys)
+    # Spark would otherwise move a semi or anti join ahead of the filter, and shuffle every row after all.
+    candidates = candidates.withColumn(keys[0], computed_once(F.col(keys[0])))
+    joined = join_null_safe(candidates, lookup, keys, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def join_around_hot_keys(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalmark.operators.joins import join_null_safe
+from shoalmark.operators.joins import join_few_matches
 from shoalmark.sources.tables import empty_table
 from shoalmark.sources.versioned import VersionedTable
 
@@ -43,7 +43,7 @@ class KeyedTable(VersionedTable):
         return [*info["segments"], info["written"]] if "written" in info else []
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows for the keys in ``wanted``. Only their partitions are scanned, and for few keys not shuffled."""
+        """The rows for the keys in ``wanted``. Only their partitions are scanned, and filtered before any shuffle."""
         return self._newest(self._segments(version), wanted)
 
     def written_since(self, version: int) -> DataFrame:
@@ -80,9 +80,10 @@ class KeyedTable(VersionedTable):
         """Like ``_newest``, but the large first segment is only filtered by the keys of the others."""
         if len(segments) < 2:
             return self._newest(segments)
-        recent = self._newest(segments[1:])
-        untouched = join_null_safe(self._read_segment(segments[0]), recent.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(recent)
+        base, *recent = segments
+        replaced = reduce(DataFrame.unionByName, map(self._read_segment, recent)).select(*self.key)
+        untouched = join_few_matches(self._read_segment(base), replaced, self.key, "left_anti")
+        return untouched.unionByName(self._newest(recent))
 
     def _newest(self, segments: list[str], wanted: DataFrame | None = None) -> DataFrame:
         if not segments:
@@ -93,7 +94,7 @@ class KeyedTable(VersionedTable):
             folders = wanted.select(*self._partition_by).distinct().collect() if self._partition_by else []
             for name in self._partition_by:
                 rows = rows.where(F.col(name).isin(list({folder[name] for folder in folders})))
-            rows = join_null_safe(rows, wanted.select(*self.key), self.key, "left_semi")
+            rows = join_few_matches(rows, wanted.select(*self.key), self.key, "left_semi")
         if len(segments) > 1:
             newest = F.max("_segment").over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_newest", newest).where(F.col("_segment") == F.col("_newest"))

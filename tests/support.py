@@ -1,9 +1,12 @@
 """Builders for small made-up inputs, and comparisons of results."""
 
 import datetime
+import io
 import json
 import math
+import re
 from collections import defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -136,6 +139,14 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> float:
+    """Run the frame, and add up the rounded row counts of its shuffles."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def connected_sets(edges) -> set[frozenset]:
     """The node sets of a graph's components, by flooding."""
     adjacent = defaultdict(set)

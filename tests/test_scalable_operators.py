@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoalmark.operators import joins
 from shoalmark.operators.components import connected_components
-from shoalmark.operators.joins import broadcast_if_small, join_around_hot_keys
+from shoalmark.operators.joins import broadcast_if_small, join_around_hot_keys, join_few_matches, join_null_safe
 from shoalmark.operators.overlaps import count_shared_items
 from shoalmark.operators.ranking import exact_quantiles, number_rows, running_totals
 from tests.support import assert_same_rows, connected_sets, labelled_sets, physical_plan, rows
@@ -89,3 +90,16 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, max_bytes, is_broadc
     joined = spark.range(5000).join(broadcast_if_small(spark.range(1000), max_bytes), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
     assert joined.count() == 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("max_blocks", [64, 2, 1], ids=["roomy", "crowded", "full"])
+def test_a_filtered_join_is_exact_however_many_rows_the_filter_lets_through(spark, monkeypatch, max_blocks, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", max_blocks)
+    keys = list(itertools.product([None, "", "a"], [None, *range(200)]))
+    listed = [(*key, note) for note, key in enumerate(keys[::3] + keys[:10])]
+    left = spark.createDataFrame(keys + keys[:20], "name string, number bigint").coalesce(2)
+    right = spark.createDataFrame(listed, "name string, number int, note int").coalesce(2)
+    on = ["name", "number"]
+    assert rows(join_few_matches(left, right, on, how)) == rows(join_null_safe(left, right, on, how))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoalmark.jobs import incremental, warehouse
 from shoalmark.lake import CHECKS, Lake
-from shoalmark.operators.merging import mart_from_totals
+from shoalmark.operators import joins
+from shoalmark.operators.merging import label_merge_actions, mart_from_totals
 from shoalmark.operators.models import facts_of, to_monthly_mart, to_staging
 from shoalmark.operators.quality import check_models
 from shoalmark.plans.warehouse import lasting_model_views
@@ -20,6 +21,7 @@ from tests.support import (
     physical_plan,
     raw_record,
     rows,
+    shuffled_rows,
     table,
     write_tables,
 )
@@ -172,3 +174,19 @@ def test_a_merge_writes_only_changes_and_reads_only_their_species(spark, lake):
         incremental.merge_records(merged, source)
         assert rows(merged.written_since(version), "occurrence_id") == written
     assert "PartitionFilters: []" not in physical_plan(merged.lookup(source))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_merge_too_large_to_broadcast_does_not_shuffle_the_untouched_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    merged = incremental.merged_table(lake)
+    incremental.merge_records(merged, occurrences(spark, *(occurrence(str(number)) for number in range(5_000))))
+    fetched = [occurrence(str(number), depth=1.0 if number < 30 else None) for number in range(-20, 80)]
+    source = occurrences(spark, *fetched)
+    assert 0 < shuffled_rows(label_merge_actions(source, merged.lookup(source))) < 400
+
+    incremental.merge_records(merged, source)
+    result = incremental.read_merged(merged)
+    assert 0 < shuffled_rows(result) < 1_000
+    actions = rows(result.groupBy("merge_action").count())
+    assert actions == [("inserted", 20), ("kept", 4_920), ("unchanged", 50), ("updated", 30)]
