Stop rescanning stored keys and rows in occurrence_upsert

Symptom: occurrence_upsert read 6,246,343 rows to merge inputs of 1,989,823.
Evidence: Four of its 15 scans reread freshly written rows only to learn their size or species. With keys too many to broadcast, two stacked filtered joins also rescanned the stored table.
Fix: Observe key sizes and species during the writes and keep the sizes in the commit. Large lists of replaced and unchanged keys from one merge share one join. Tables written earlier stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 848 -> 595 s, shuffle 3.57 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.91 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2767 -> 2088 s, shuffle 22.12 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 29.94 -> 23.98 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 612 -> 596 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.90 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoalmark.lake import MART_TOTALS, MERGED, Lake
 from shoalmark.operators import merging
 from shoalmark.operators.cleaning import deduplicate, valid_records
-from shoalmark.operators.joins import join_few_matches, join_null_safe
+from shoalmark.operators.joins import join_null_safe, measured, size_figures
 from shoalmark.schemas import MART_KEY, OCCURRENCE_COLUMNS, OCCURRENCES_SCHEMA, RECORD_KEY
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.scratch import materialize
@@ -32,6 +32,14 @@ def _unchanged_path(table: KeyedTable, merge_no: int) -> str:
     return f"{table.path}/unchanged_keys/{merge_no}"
 
 
+def _note_unchanged(table: KeyedTable, merge_no: int, unchanged: DataFrame) -> dict:
+    """Write the rows' keys. Return their size together with the action, which is how ``read_merged`` joins them."""
+    marks, size = unchanged.select(*RECORD_KEY, "merge_action"), Observation()
+    keys = marks.observe(size, *size_figures(marks)).select(*RECORD_KEY)
+    keys.write.parquet(_unchanged_path(table, merge_no), "overwrite")
+    return size.get
+
+
 def merge_records(table: KeyedTable, records: DataFrame, latest: str | None = None) -> None:
     """Clean the records and let each replace the table's whole row for its key. No key is deleted.
 
@@ -41,14 +49,16 @@ def merge_records(table: KeyedTable, records: DataFrame, latest: str | None = No
     """
     incoming = deduplicate(valid_records(records), latest=latest).select(*OCCURRENCE_COLUMNS)
     merge_no = table.version() + 1
-    changes = incoming.withColumn("merge_action", F.lit("inserted"))
-    if merge_no > 0:
-        incoming = materialize(incoming)
-        labelled = materialize(merging.label_merge_actions(incoming, table.lookup(incoming)))
-        is_unchanged = F.col("merge_action") == "unchanged"
-        labelled.where(is_unchanged).select(*RECORD_KEY).write.parquet(_unchanged_path(table, merge_no), "overwrite")
-        changes = labelled.where(~is_unchanged)
-    table.upsert(changes.withColumn("merge_no", F.lit(merge_no)))
+    if merge_no == 0:
+        table.upsert(incoming.withColumns({"merge_action": F.lit("inserted"), "merge_no": F.lit(merge_no)}))
+        return
+
+    keys = Observation()
+    incoming = materialize(incoming.observe(keys, *table.key_figures(incoming)))
+    labelled = materialize(merging.label_merge_actions(incoming, table.lookup(incoming, figures=keys.get)))
+    is_unchanged = F.col("merge_action") == "unchanged"
+    unchanged_size = _note_unchanged(table, merge_no, labelled.where(is_unchanged))
+    table.upsert(labelled.where(~is_unchanged).withColumn("merge_no", F.lit(merge_no)), unchanged_size=unchanged_size)
 
 
 def start_from(table: KeyedTable, occurrences: DataFrame) -> None:
@@ -61,9 +71,11 @@ def start_from(table: KeyedTable, occurrences: DataFrame) -> None:
 
 def read_merged(table: KeyedTable) -> DataFrame:
     """The table with what the last merge did to each row: inserted, updated, unchanged, or kept untouched."""
-    merge_no = table.version()
+    commit = table.commit_info()
+    merge_no = commit["version"]
     keys = read_if_present(table.spark, _unchanged_path(table, merge_no), "occurrence_id string, species_key string")
-    rows = join_few_matches(table.read(), keys.withColumn("unchanged", F.lit("unchanged")), RECORD_KEY, "left")
+    marks = measured(keys.withColumn("unchanged", F.lit("unchanged")), commit.get("unchanged_size"))
+    rows = table.read(merge_no, marks)
     action = F.coalesce(F.when(F.col("merge_no") == merge_no, F.col("merge_action")), "unchanged", F.lit("kept"))
     return rows.select(*OCCURRENCE_COLUMNS, action.alias("merge_action"))
 

@@ -13,6 +13,7 @@ from shoalmark.jobs.bronze import list_broken_files
 from shoalmark.lake import BROKEN_FILES, BRONZE, HISTORY, SILVER, Lake
 from shoalmark.operators import chunks
 from shoalmark.operators.cleaning import clean_snapshots, type_json_records
+from shoalmark.operators.joins import Measured
 from shoalmark.operators.snapshots import days_by_species, record_versions, snapshot_calendar
 from shoalmark.schemas import OCCURRENCES_SCHEMA, RECORD_KEY, SNAPSHOT_KEY
 from shoalmark.sources.chunk_files import read_chunks
@@ -37,9 +38,9 @@ def silver_table(lake: Lake) -> SpeciesTable:
 class History(KeyedTable):
     """The table of record versions. One that a late snapshot has made void ends on the day it starts."""
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, marks: Measured | None = None) -> DataFrame:
         """The versions that held on any day."""
-        return super().read(version).where(~F.col("valid_to").eqNullSafe(F.col("valid_from")))
+        return super().read(version, marks).where(~F.col("valid_to").eqNullSafe(F.col("valid_from")))
 
 
 def history_table(lake: Lake) -> History:

@@ -1,6 +1,7 @@
 """Joins that stay safe when a lookup grows large or a key grows hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,30 @@ def _total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def size_figures(rows: DataFrame) -> list[Column]:
+    """Aggregates: ``n_rows`` and ``n_bytes``. Observed while the rows are written, they cost no scan."""
+    return [F.count("*").alias("n_rows"), _total_bytes(rows).alias("n_bytes")]
+
+
+class Measured(NamedTuple):
+    """A lookup with its size, which decides how it is joined."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the lookup may be broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+
+def measured(lookup: DataFrame, figures: Mapping | None = None) -> Measured:
+    """A lookup with its ``size_figures``. Its plan is run only if they are not given."""
+    figures = figures or lookup.agg(*size_figures(lookup)).first()
+    return Measured(lookup, figures["n_rows"], figures["n_bytes"])
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a lookup and mark it for broadcast if it fits; a larger one is left to a shuffle join.
 
@@ -79,14 +104,21 @@ def _split_by_keys(rows: DataFrame, listed: DataFrame, n_keys: int) -> tuple[Dat
     return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
 
 
-def join_few_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def can_share_filter(*lookups: Measured) -> bool:
+    """Whether one Bloom filter for all the lookups would still let under 3 % of the unmatched rows through."""
+    return sum(lookup.n_rows for lookup in lookups) <= 2 * _USUAL_BLOCK_KEYS * MAX_FILTER_BLOCKS
+
+
+def join_few_matches(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A null-safe ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spares unmatched rows the shuffle.
 
     A small lookup is broadcast whole. Of a large one, only a Bloom filter of bounded size is, and the rows that pass
     it go through an exact join. All rows do if there are keys enough to fill the filter. The lookup's plan runs up to
-    three times, so materialize an expensive one first.
+    twice, and once more unless it comes measured, so materialize an expensive one first.
     """
-    size, n_keys = lookup.agg(_total_bytes(lookup), F.count("*")).first()
+    lookup, n_keys, size = lookup if isinstance(lookup, Measured) else measured(lookup)
     if size <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     if n_keys > _FULL_BLOCK_KEYS * MAX_FILTER_BLOCKS:

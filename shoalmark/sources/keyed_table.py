@@ -1,12 +1,12 @@
 """A table that takes upserts at a cost that follows the size of the change, not that of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalmark.operators.joins import join_few_matches
+from shoalmark.operators.joins import Measured, can_share_filter, join_few_matches, measured, size_figures
 from shoalmark.sources.tables import empty_table
 from shoalmark.sources.versioned import VersionedTable
 
@@ -17,7 +17,8 @@ class KeyedTable(VersionedTable):
     """Each upsert adds a segment, and a key's rows are those in the newest segment that has the key.
 
     Null is a key value like any other, except in ``partition_by``, which must be part of the key. Segments are merged
-    when they grow many, so reads stay cheap.
+    when they grow many, so reads stay cheap. A commit notes the size of the keys in all segments but the first, by
+    which a read chooses its join.
     """
 
     def __init__(
@@ -33,18 +34,29 @@ class KeyedTable(VersionedTable):
         self.key = list(key)
         self._max_segments = max_segments
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The newest rows of every key, now or at an earlier version."""
-        return self._merge(self._segments(version))
+    def read(self, version: int | None = None, marks: Measured | None = None) -> DataFrame:
+        """The newest rows of every key, now or at an earlier version.
+
+        ``marks`` has further columns for some of the keys that this version did not write; other rows get nulls.
+        """
+        return self._merge(self.commit_info(version), marks)
 
     def segments_in_use(self, version: int | None = None) -> list[str]:
         """The version's segments, and the one that it wrote, which ``written_since`` reads also after a merge."""
         info = self.commit_info(version)
         return [*info["segments"], info["written"]] if "written" in info else []
 
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows for the keys in ``wanted``. Only their partitions are scanned, and filtered before any shuffle."""
-        return self._newest(self._segments(version), wanted)
+    def key_figures(self, wanted: DataFrame) -> list[Column]:
+        """Aggregates: the size of the keys in ``wanted``, and the partitions that they lie in."""
+        partitions = [F.collect_set(name).alias(name) for name in self._partition_by]
+        return [*size_figures(wanted.select(*self.key)), *partitions]
+
+    def lookup(self, wanted: DataFrame, version: int | None = None, figures: Mapping | None = None) -> DataFrame:
+        """The rows for the keys in ``wanted``. Only their partitions are scanned, and filtered before any shuffle.
+
+        Giving the ``key_figures``, as observed while ``wanted`` was written, saves a scan of it.
+        """
+        return self._newest(self._segments(version), wanted, figures)
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows of the keys that were upserted after a version."""
@@ -54,47 +66,80 @@ class KeyedTable(VersionedTable):
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Replace all rows of the given keys, in one commit. ``notes`` stay in ``commit_info`` until noted again."""
         parent = self.commit_info()
-        written = self._write_segment(rows)
-        segments = parent.get("segments", []) + ([written] if self._folder.size(written) else [])
+        segments, sizes = parent.get("segments", []), dict(parent.get("key_sizes", {}))
+        if segments:
+            written, size = self._write_measured(rows)
+            sizes[written] = size
+        else:
+            written = self._write_segment(rows)
+        segments = segments + ([written] if self._folder.size(written) else [])
+        layout = {"segments": segments, "key_sizes": {name: sizes[name] for name in segments if name in sizes}}
         if len(segments) > self._max_segments:
-            segments = self._compact(segments)
-        self._commit(parent, segments=segments, written=written, **notes)
+            layout = self._compact(layout)
+        self._commit(parent, **layout, written=written, **notes)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Replace the whole table, in one commit."""
         parent = self.commit_info()
         written = self._write_segment(rows)
-        self._commit(parent, segments=[written], written=written, **notes)
+        self._commit(parent, segments=[written], key_sizes={}, written=written, **notes)
 
     def _segments(self, version: int | None) -> list[str]:
         return self.commit_info(version).get("segments", [])
 
-    def _compact(self, segments: list[str]) -> list[str]:
+    def _write_measured(self, rows: DataFrame) -> tuple[str, dict]:
+        """Write a segment; return its name and the size of its keys."""
+        self._require_schema(rows.schema.simpleString())
+        size = Observation()
+        segment = self._write_segment(rows.observe(size, *size_figures(rows.select(*self.key))))
+        return segment, size.get
+
+    def _compact(self, layout: Mapping) -> dict:
         """Merge the later segments into one. The first and largest is only rewritten once they have caught up."""
-        base, *recent = segments
+        base, *recent = layout["segments"]
         if sum(map(self._folder.size, recent)) < self._folder.size(base) / 2:
-            return [base, self._write_segment(self._newest(recent))]
-        return [self._write_segment(self._merge(segments))]
-
-    def _merge(self, segments: list[str]) -> DataFrame:
+            merged, size = self._write_measured(self._newest(recent))
+            return {"segments": [base, merged], "key_sizes": {merged: size}}
+        return {"segments": [self._write_segment(self._merge(layout))], "key_sizes": {}}
+
+    def _keys_of(self, segments: list[str], sizes: Mapping) -> Measured:
+        """The keys in the segments. They are scanned for their size only if the commit lacks it."""
+        keys = reduce(DataFrame.unionByName, map(self._read_segment, segments)).select(*self.key)
+        if any(name not in sizes for name in segments):
+            return measured(keys)
+        return Measured(keys, *(sum(sizes[name][figure] for name in segments) for figure in ("n_rows", "n_bytes")))
+
+    def _merge(self, layout: Mapping, marks: Measured | None = None) -> DataFrame:
         """Like ``_newest``, but the large first segment is only filtered by the keys of the others."""
+        segments = layout.get("segments", [])
         if len(segments) < 2:
-            return self._newest(segments)
-        base, *recent = segments
-        replaced = reduce(DataFrame.unionByName, map(self._read_segment, recent)).select(*self.key)
-        untouched = join_few_matches(self._read_segment(base), replaced, self.key, "left_anti")
-        return untouched.unionByName(self._newest(recent))
-
-    def _newest(self, segments: list[str], wanted: DataFrame | None = None) -> DataFrame:
+            rows = self._newest(segments)
+        else:
+            base, recent = self._read_segment(segments[0]), segments[1:]
+            replaced, later = self._keys_of(recent, layout.get("key_sizes", {})), self._newest(recent)
+            if marks and not replaced.is_small and recent == [layout["written"]] and can_share_filter(replaced, marks):
+                return self._drop_and_mark(base, replaced, marks).unionByName(later, allowMissingColumns=True)
+            rows = join_few_matches(base, replaced, self.key, "left_anti").unionByName(later)
+        return join_few_matches(rows, marks, self.key, "left") if marks else rows
+
+    def _drop_and_mark(self, rows: DataFrame, replaced: Measured, marks: Measured) -> DataFrame:
+        """Apply two lists that share no key in one join, as each join to a large list costs a further scan."""
+        keys = replaced.rows.withColumn("_replaced", F.lit(True)).unionByName(marks.rows, allowMissingColumns=True)
+        listed = Measured(keys, replaced.n_rows + marks.n_rows, replaced.n_bytes + marks.n_bytes)
+        return join_few_matches(rows, listed, self.key, "left").where(F.isnull("_replaced")).drop("_replaced")
+
+    def _newest(
+        self, segments: list[str], wanted: DataFrame | None = None, figures: Mapping | None = None
+    ) -> DataFrame:
         if not segments:
             return empty_table(self.spark, self.schema)
         parts = [self._read_segment(name).withColumn("_segment", F.lit(place)) for place, name in enumerate(segments)]
         rows = reduce(DataFrame.unionByName, parts)
         if wanted is not None:
-            folders = wanted.select(*self._partition_by).distinct().collect() if self._partition_by else []
+            figures = figures or wanted.agg(*self.key_figures(wanted)).first()
             for name in self._partition_by:
-                rows = rows.where(F.col(name).isin(list({folder[name] for folder in folders})))
-            rows = join_few_matches(rows, wanted.select(*self.key), self.key, "left_semi")
+                rows = rows.where(F.col(name).isin(figures[name]))
+            rows = join_few_matches(rows, measured(wanted.select(*self.key), figures), self.key, "left_semi")
         if len(segments) > 1:
             newest = F.max("_segment").over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_newest", newest).where(F.col("_segment") == F.col("_newest"))

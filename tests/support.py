@@ -5,6 +5,7 @@ import io
 import json
 import math
 import re
+import uuid
 from collections import defaultdict
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -147,6 +148,18 @@ def shuffled_rows(frame: DataFrame) -> float:
     return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
 
 
+def jobs_started(spark, action) -> int:
+    """Call the function, and count the Spark jobs that it starts."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 def connected_sets(edges) -> set[frozenset]:
     """The node sets of a graph's components, by flooding."""
     adjacent = defaultdict(set)

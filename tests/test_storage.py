@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from shoalmark.operators.joins import measured
 from shoalmark.sources.filesystem import Folder
 from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.run_log import checked_run_id
 from shoalmark.sources.scratch import materialize, scratch_dir, scratch_scope
 from shoalmark.sources.tables import read_table
 from shoalmark.sources.versioned import SchemaMismatch
-from tests.support import chunk, rows, write_tables
+from tests.support import chunk, jobs_started, rows, write_tables
 
 SCHEMA = "key string, value int"
 
@@ -54,6 +55,27 @@ def test_segments_are_merged_without_rewriting_a_large_base(keyed, n_keys, base_
     assert keyed.expired_folders(keep_versions=6) == []
 
 
+@pytest.mark.parametrize("n_keys", [2, 20_000], ids=["base rewritten", "base kept"])
+def test_planning_a_read_scans_nothing_also_after_segments_are_merged(spark, keyed, n_keys):
+    upsert(keyed, *((f"k{number}", 0) for number in range(n_keys)))
+    upsert(keyed, (None, 1), (None, 2))
+    marks = measured(spark.createDataFrame([("k0", "first"), (None, "later")], "key string, mark string"))
+    for value in range(3):
+        upsert(keyed, ("k1", value))
+        assert jobs_started(spark, keyed.read) == 0
+        marked = keyed.read(marks=marks).where("mark IS NOT NULL OR key = 'k1'")
+        assert rows(marked) == [("k0", 0, "first"), ("k1", value, None), (None, 1, "later"), (None, 2, "later")]
+
+
+def test_a_commit_without_key_sizes_is_still_read(keyed):
+    upsert(keyed, ("a", 1), ("b", 1))
+    upsert(keyed, ("a", 2))
+    keyed._commit({name: value for name, value in keyed.commit_info().items() if name != "key_sizes"})
+    assert rows(keyed.read()) == [("a", 2), ("b", 1)]
+    upsert(keyed, ("c", 3))
+    assert rows(keyed.read()) == [("a", 2), ("b", 1), ("c", 3)]
+
+
 def test_a_table_cannot_be_opened_with_another_schema(spark, keyed, tmp_path):
     upsert(keyed, ("a", 1))
     with pytest.raises(SchemaMismatch):

@@ -17,6 +17,7 @@ from tests.support import (
     LOGGERHEAD,
     WEEKS,
     assert_same_rows,
+    jobs_started,
     occurrence,
     physical_plan,
     raw_record,
@@ -190,3 +191,41 @@ def test_a_merge_too_large_to_broadcast_does_not_shuffle_the_untouched_rows(spar
     assert 0 < shuffled_rows(result) < 1_000
     actions = rows(result.groupBy("merge_action").count())
     assert actions == [("inserted", 20), ("kept", 4_920), ("unchanged", 50), ("updated", 30)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    ("max_bytes", "max_blocks", "scans"),
+    [(joins.MAX_BROADCAST_BYTES, 64, 2), (0, 64, 3), (0, 1, 6)],
+    ids=["broadcast", "one filter", "too many keys for one filter"],
+)
+def test_a_merged_table_is_read_in_few_scans_and_without_measuring(
+    spark, lake, monkeypatch, max_bytes, max_blocks, scans
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", max_blocks)
+    merged, added = incremental.merged_table(lake), [occurrence(str(number)) for number in range(40)]
+    incremental.merge_records(merged, occurrences(spark, *map(occurrence, "abc")))
+    incremental.merge_records(merged, occurrences(spark, occurrence("a"), occurrence("b", depth=1.0), *added))
+    plan = physical_plan(incremental.read_merged(merged)).splitlines()
+    assert sum("FileScan" in line and "latitude" in line for line in plan) == scans
+    assert jobs_started(spark, lambda: incremental.read_merged(merged)) == 0
+
+
+@pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "filtered"])
+def test_actions_stay_right_over_several_merges_of_odd_records(spark, lake, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    merged = incremental.merged_table(lake)
+
+    def merge(*records):
+        unusable = [occurrence(None), occurrence("z", latitude=float("nan"))]
+        incremental.merge_records(merged, occurrences(spark, *records, *records, *unusable))
+        return rows(incremental.read_merged(merged), "occurrence_id", "depth", "merge_action")
+
+    blank, deep = occurrence("", species_key="", scientific_name=None), occurrence("a", depth=1.0)
+    merge(blank, occurrence("a"))
+    result = merge(blank, deep, occurrence("b"))
+    assert result == [("", None, "unchanged"), ("a", 1, "updated"), ("b", None, "inserted")]
+    assert merge(deep) == [("", None, "kept"), ("a", 1, "unchanged"), ("b", None, "kept")]
+    assert merge(deep, occurrence("b", depth=2.0)) == [("", None, "kept"), ("a", 1, "unchanged"), ("b", 2, "updated")]
+    assert merge() == [("", None, "kept"), ("a", 1, "kept"), ("b", 2, "kept")]
