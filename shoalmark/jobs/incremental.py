@@ -1,6 +1,7 @@
 """Keeping the warehouse table and the monthly mart current without rebuilding them."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ from shoalmark.sources.tables import read_if_present
 log = logging.getLogger(__name__)
 
 
+class Replaced(NamedTuple):
+    """The stored rows that one merge overwrote. They are scratch data, so they do not outlast the application."""
+
+    merge_no: int
+    rows: DataFrame
+
+
 def merged_table(lake: Lake) -> KeyedTable:
     """The warehouse table that takes merges. Each row says which merge wrote it, and to what effect."""
     schema = f"{OCCURRENCES_SCHEMA}, merge_action string, merge_no int"
@@ -40,25 +48,30 @@ def _note_unchanged(table: KeyedTable, merge_no: int, unchanged: DataFrame) -> d
     return size.get
 
 
-def merge_records(table: KeyedTable, records: DataFrame, latest: str | None = None) -> None:
+def merge_records(table: KeyedTable, records: DataFrame, latest: str | None = None) -> Replaced | None:
     """Clean the records and let each replace the table's whole row for its key. No key is deleted.
 
     Of a key's records, those with the greatest value in column ``latest`` compete. Rows are written only for inserts
     and updates; of unchanged records just the keys are noted. The merge is one commit, so it can be run again wherever
-    it stopped.
+    it stopped. The rows that it replaced are returned for ``update_mart``, if they are known.
     """
     incoming = deduplicate(valid_records(records), latest=latest).select(*OCCURRENCE_COLUMNS)
     merge_no = table.version() + 1
     if merge_no == 0:
         table.upsert(incoming.withColumns({"merge_action": F.lit("inserted"), "merge_no": F.lit(merge_no)}))
-        return
+        return None
 
-    keys = Observation()
-    incoming = materialize(incoming.observe(keys, *table.key_figures(incoming)))
+    keys, n_without_species = Observation(), F.count_if(F.isnull("species_key")).alias("n_without_species")
+    incoming = materialize(incoming.observe(keys, *table.key_figures(incoming), n_without_species))
     labelled = materialize(merging.label_merge_actions(incoming, table.lookup(incoming, figures=keys.get)))
-    is_unchanged = F.col("merge_action") == "unchanged"
-    unchanged_size = _note_unchanged(table, merge_no, labelled.where(is_unchanged))
-    table.upsert(labelled.where(~is_unchanged).withColumn("merge_no", F.lit(merge_no)), unchanged_size=unchanged_size)
+    action = F.col("merge_action")
+    unchanged_size = _note_unchanged(table, merge_no, labelled.where(action == "unchanged"))
+    changes = labelled.where(action != "unchanged").drop("old")
+    table.upsert(changes.withColumn("merge_no", F.lit(merge_no)), unchanged_size=unchanged_size)
+    if keys.get["n_without_species"]:
+        # Such a record is stored under the empty species, where it may replace a row that it was not compared with.
+        return None
+    return Replaced(merge_no, labelled.where(action == "updated").select(*RECORD_KEY, "old.*"))
 
 
 def start_from(table: KeyedTable, occurrences: DataFrame) -> None:
@@ -85,20 +98,24 @@ def adjusted_groups(mart: KeyedTable, changes: DataFrame, records: KeyedTable) -
 
     The records, which must hold the changes already, are read only for a group whose sums have lost their precision.
     """
-    adjustments = materialize(merging.change_totals(changes))
-    adjusted = materialize(merging.adjust_totals(mart.lookup(adjustments), adjustments))
+    keys, precision = Observation(), Observation()
+    adjustments = merging.change_totals(changes)
+    adjustments = materialize(adjustments.observe(keys, *mart.key_figures(adjustments)))
+    adjusted = merging.adjust_totals(mart.lookup(adjustments, figures=keys.get), adjustments)
+    adjusted = materialize(adjusted.observe(precision, F.count_if("is_inexact").alias("n_inexact")))
     groups = adjusted.where(~F.col("is_inexact")).drop("is_inexact")
-    inexact = adjusted.where("is_inexact").select(*MART_KEY)
-    if inexact.isEmpty():
+    if not precision.get["n_inexact"]:
         return groups
+    inexact = adjusted.where("is_inexact").select(*MART_KEY)
     return groups.unionByName(join_null_safe(merging.mart_totals(records.read()), inexact, MART_KEY, "left_semi"))
 
 
-def update_mart(mart: KeyedTable, records: KeyedTable) -> None:
+def update_mart(mart: KeyedTable, records: KeyedTable, replaced: Replaced | None = None) -> None:
     """Bring a stored mart up to the current version of its records, writing only the groups that change.
 
     The mart notes which version it reflects. An update that was already applied therefore does nothing, and one that
-    was missed is caught up.
+    was missed is caught up. If ``replaced`` comes from the only merge of these records that the mart lacks, they are
+    not searched again for the old versions.
     """
     applied, current = mart.commit_info().get("records_version", -1), records.version()
     if applied == current:
@@ -108,5 +125,7 @@ def update_mart(mart: KeyedTable, records: KeyedTable) -> None:
         return
 
     written = records.written_since(applied)
-    changes = merging.signed_changes(merging.beside_stored(written, records.lookup(written, applied)))
+    is_only_merge = replaced is not None and applied + 1 == replaced.merge_no == current
+    old = replaced.rows if is_only_merge else records.lookup(written, applied)
+    changes = merging.signed_changes(merging.beside_stored(written, old))
     mart.upsert(adjusted_groups(mart, changes, records), records_version=current)

@@ -30,12 +30,15 @@ def beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def label_merge_actions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Say whether each row is ``inserted``, ``updated`` or ``unchanged``; the last keep only their unique key."""
+    """Say whether each row is ``inserted``, ``updated`` or ``unchanged``; the last keep only their unique key.
+
+    An updated row also gets the fields that it replaces, as ``old``.
+    """
     differs = ~F.col("old").eqNullSafe(F.col("new"))
     action = F.when(F.isnull("old"), "inserted").when(differs, "updated").otherwise("unchanged")
     if_changed = {name: F.when(differs, F.col(name)) for name in VALUE_COLUMNS}
     compared = beside_stored(incoming, stored).withColumns(if_changed)
-    return compared.select(*incoming.columns, action.alias("merge_action"))
+    return compared.select(*incoming.columns, action.alias("merge_action"), F.when(differs, F.col("old")).alias("old"))
 
 
 def signed_changes(compared: DataFrame) -> DataFrame:

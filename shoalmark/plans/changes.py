@@ -28,8 +28,8 @@ def mart_incremental_update(spark: SparkSession, data_dir: str, lake_dir: str |
     incremental.start_from(table, read_table(spark, data_dir, "occurrences"))
     incremental.update_mart(mart, table)
     before = mart.read().select(*MART_KEY, F.col("sighting_count").alias("previous_count"))
-    incremental.merge_records(table, inputs.raw_records(spark, data_dir), latest="ingest_date")
-    incremental.update_mart(mart, table)
+    replaced = incremental.merge_records(table, inputs.raw_records(spark, data_dir), latest="ingest_date")
+    incremental.update_mart(mart, table, replaced)
     return join_null_safe(mart_from_totals(mart.read()), before, MART_KEY, "left").fillna(0, ["previous_count"])
 
 

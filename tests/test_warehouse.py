@@ -9,13 +9,18 @@ from shoalmark.operators import joins
 from shoalmark.operators.merging import label_merge_actions, mart_from_totals
 from shoalmark.operators.models import facts_of, to_monthly_mart, to_staging
 from shoalmark.operators.quality import check_models
+from shoalmark.plans.changes import mart_incremental_update
+from shoalmark.plans.changes_sql import MART_INCREMENTAL_UPDATE
 from shoalmark.plans.warehouse import lasting_model_views
+from shoalmark.schemas import MART_KEY, RECORD_KEY
 from shoalmark.sources.filesystem import Folder
+from shoalmark.sources.keyed_table import KeyedTable
 from shoalmark.sources.tables import read_table
 from tests.support import (
     GREEN,
     LOGGERHEAD,
     WEEKS,
+    assert_matches_sql,
     assert_same_rows,
     jobs_started,
     occurrence,
@@ -229,3 +234,42 @@ def test_actions_stay_right_over_several_merges_of_odd_records(spark, lake, monk
     assert merge(deep) == [("", None, "kept"), ("a", 1, "unchanged"), ("b", None, "kept")]
     assert merge(deep, occurrence("b", depth=2.0)) == [("", None, "kept"), ("a", 1, "unchanged"), ("b", 2, "updated")]
     assert merge() == [("", None, "kept"), ("a", 1, "kept"), ("b", 2, "kept")]
+
+
+def test_a_mart_update_reuses_the_old_rows_that_the_merge_found(spark, tmp_path, monkeypatch):
+    searched, lookup = [], KeyedTable.lookup
+
+    def noted_lookup(self, *arguments, **options):
+        searched.append(self.key)
+        return lookup(self, *arguments, **options)
+
+    monkeypatch.setattr(KeyedTable, "lookup", noted_lookup)
+    stored = [*map(occurrence, [*"aabc", None]), occurrence("d", event_date=None), occurrence("e", depth=1e36)]
+    fetched = [
+        *map(raw_record, ["a", "d", "d", "new", None]),
+        raw_record("b", scientificname=None),
+        raw_record("c", eventdate=""),
+        raw_record("e", depth=0.1),
+    ]
+    data_dir = write_tables(tmp_path, occurrences=stored, bronze_records=fetched)
+    assert_matches_sql(mart_incremental_update(spark, data_dir), MART_INCREMENTAL_UPDATE, data_dir)
+    assert searched == [RECORD_KEY, MART_KEY]
+
+
+@pytest.mark.parametrize(
+    ("merges", "given"),
+    [
+        ([[occurrence("a", depth=2.0)], [occurrence("b", depth=4.0)]], 0),
+        ([[occurrence("a", depth=2.0)], [occurrence("b", depth=4.0)]], 1),
+        ([[occurrence("c", species_key=None, depth=2.0)]], 0),
+        ([[]], 0),
+    ],
+    ids=["a later merge", "an earlier merge", "no species", "no records"],
+)
+def test_a_mart_stays_right_whichever_merge_it_is_told_of(spark, lake, merges, given):
+    merged, mart = incremental.merged_table(lake), incremental.mart_totals_table(lake)
+    incremental.merge_records(merged, occurrences(spark, *map(occurrence, "ab"), occurrence("c", species_key="")))
+    incremental.update_mart(mart, merged)
+    replaced = [incremental.merge_records(merged, occurrences(spark, *records)) for records in merges]
+    incremental.update_mart(mart, merged, replaced[given])
+    assert_same_rows(mart_from_totals(mart.read()).collect(), to_monthly_mart(facts_of(merged.read())).collect())
