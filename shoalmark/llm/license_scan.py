Cut the work per word in license_labels

Symptom: license_labels took 163 CPU seconds per GB, nearly all of it in the stage that scans the texts.
Evidence: That stage used 75 s of JVM CPU on 0.51 GB. It ran a regex with a negated class over every character after lower-casing, then hashed and probed two grams at every word.
Fix: Blank the separators in the pass that lower-cases, split on spaces, and hash only the grams whose leading words occur in a template. Voting and verification are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 381 -> 217 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 2516 -> 904 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 53 -> 20 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 0.6 GB of input CPU 225 -> 181 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -1,9 +1,10 @@
 """Finding licence wordings by diagonal voting, in DataFrame functions alone.
 
-Every rolling word k-gram of a document is hashed and joined to the places where templates have it. A hit votes for the
-diagonal "place in the document minus place in the template". A verbatim copy puts all its votes on one diagonal, and
-each inserted or deleted word moves the rest to a neighbouring one. So near diagonals are merged into a span, which is
-then verified by how many of the template's words it holds in the template's order.
+Every rolling word k-gram of a document that its leading words do not rule out is hashed and joined to the places where
+templates have it. A hit votes for the diagonal "place in the document minus place in the template". A verbatim copy
+puts all its votes on one diagonal, and each inserted or deleted word moves the rest to a neighbouring one. So near
+diagonals are merged into a span, which is then verified by how many of the template's words it holds in the template's
+order.
 """
 
 import re
@@ -13,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalmark.functions.columns import computed_once
+from shoalmark.functions.columns import all_of, computed_once
 from shoalmark.llm.license_templates import TEMPLATES, Template
 from shoalmark.llm.texts import or_empty
 
 # A word of lower-cased text: a run of digits, small letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not re.match(WORD, char.lower()))
 GRAM_WORDS = 3
 MAX_DRIFT_WORDS = 8
 MIN_SCORE = 0.8
@@ -27,7 +29,9 @@ MAX_TEMPLATE_WORDS = 500_000
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+    """Each ``WORD`` of the text. The pass that lower-cases also blanks the separators, which spares a costly regex."""
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _gram_hash(width: int) -> Column:
@@ -54,9 +58,17 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], k: int,
     )
 
 
-def _hits(docs: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _may_hit(wordings: Sequence[Sequence[str]], k: int) -> Column:
+    """Whether each leading word of the grams at ``place`` has that position in some gram of the templates."""
+    grams = [words[place : place + k] for words in wordings for place in range(max(len(words) - k, 0) + 1)]
+    leading = [sorted({gram[shift] for gram in grams}) for shift in range(min(map(len, grams)))]
+    return all_of(F.get("words", F.col("place") + shift).isin(words) for shift, words in enumerate(leading))
+
+
+def _hits(docs: DataFrame, index: DataFrame, widths: Sequence[int], may_hit: Column) -> DataFrame:
     """The grams that documents share with templates, word for word, and for every document a row without template."""
     grams = docs.selectExpr("*", "size(words) AS n_words", "explode(sequence(-1, size(words) - 1)) AS place")
+    grams = grams.where((F.col("place") == -1) | may_hit)
     grams = grams.select("*", F.posexplode(F.array(*map(_gram_hash, widths))).alias("width_no", "gram_hash"))
     # Place -1 holds no gram, so it finds no template and can stand for the document itself.
     is_document = (F.col("place") == -1) & (F.col("width_no") == 0)
@@ -128,14 +140,16 @@ def scan_licenses(
     A null or empty text has no words and no matches. Null and repeated ids are carried along; other columns are left
     out. Texts are never shuffled, only hits.
     """
-    lengths = [len(re.findall(WORD, template.text.encode().lower().decode())) for template in templates]
+    wordings = [re.findall(WORD, template.text.encode().lower().decode()) for template in templates]
+    lengths = [len(words) for words in wordings]
     if min(lengths, default=0) < 1 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"There must be templates, each with a word, and at most {MAX_TEMPLATE_WORDS:,} words in all")
     widths = sorted({min(k, length) for length in lengths})
     worded = docs.select(F.col(id_column).alias("key"), or_empty(text).alias("text"))
     worded = worded.withColumn("text_hash", F.xxhash64("text"))
     worded = worded.withColumn("words", computed_once(_words(F.col("text"))))
-    hits = _hits(worded.drop("text"), _template_index(docs.sparkSession, templates, k, widths), widths)
+    index = _template_index(docs.sparkSession, templates, k, widths)
+    hits = _hits(worded.drop("text"), index, widths, _may_hit(wordings, k))
 
     document = ["key", "text_hash", "n_words"]
     spans = _spans(hits.repartition("key", "text_hash"), document, max_drift)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoalmark.llm.license_scan import scan_licenses
+from shoalmark.llm.license_scan import WORD, scan_licenses
 from shoalmark.llm.license_templates import NOTICES, Template
 from shoalmark.llm.queries import license_labels
 from shoalmark.llm.queries_sql import LICENSE_NAMES
@@ -66,3 +66,31 @@ def test_repeated_rows_null_ids_and_clashing_columns_keep_their_rows(spark):
     docs = documents(spark, ["CC BY", "CC BY", "no licence", None], ids=[1, 1, 1, None]).withColumn("words", F.lit(0))
     found = scan_licenses(docs).select("doc_id", "n_words", F.size("matches"))
     assert rows(found) == [(1, 2, 0), (1, 2, 1), (1, 2, 1), (None, 0, 0)]
+
+
+def test_words_are_split_without_a_regex_and_sifted_before_grams_are_hashed(spark, tmp_path):
+    plan = physical_plan(license_labels(spark, write_corpus(tmp_path, NAMING[:2])))
+    assert "regexp_extract_all" not in plan
+    assert re.search(r"Generate posexplode\(array\(xxhash64.*Filter [^\n]* INSET .*FileScan", plan, re.S)
+
+
+def test_only_ascii_separators_part_words_and_only_a_to_z_are_lower_cased(spark):
+    characters = [*map(chr, range(256)), *"\u0130\u212a\u2028\u3000\ufffd🐢"]
+    texts = [*ODD_TEXTS, *(f"{char}O{char}{char}K O{char}" for char in characters)]
+    found = sorted(scan_licenses(documents(spark, texts), [Template("ok", "ok"), Template("oé", "Oé")]).collect())
+    for text, row in zip(texts, found, strict=True):
+        words = re.findall(WORD, (text or "").encode().lower().decode())
+        assert row.n_words == len(words)
+        expected = [(place, word) for place, word in enumerate(words) if word in ("ok", "oé")]
+        assert [(match.first_word, match.label) for match in row.matches] == expected
+
+
+@pytest.mark.parametrize(("k", "shortest"), [(1, 2), (3, 1), (3, 2), (3, 4), (6, 4)])
+def test_templates_of_any_length_are_found_up_to_both_ends_of_a_text(spark, k, shortest):
+    short, long = " ".join("abcd"[:shortest]), "one two three four five"
+    templates = [Template("short", short, exact=True), Template("long", long, exact=True)]
+    found = scan_licenses(documents(spark, [f"{short} {long}", f"{long}, {short}"]), templates, k=k)
+    assert [[match[:3] for match in row.matches] for row in sorted(found.collect())] == [
+        [(0, shortest - 1, "short"), (shortest, shortest + 4, "long")],
+        [(0, 4, "long"), (5, shortest + 4, "short")],
+    ]
